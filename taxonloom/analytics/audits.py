@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
-from taxonloom.functions.attributes import attribute, first_text, joined_texts
+from taxonloom.functions.attributes import attribute_texts, attribute_values, first_text
 from taxonloom.functions.lists import or_empty
 from taxonloom.functions.structs import named_struct
 from taxonloom.functions.text import ascii_lower, ascii_upper, whole_number
@@ -60,8 +60,9 @@ def unlinked_records(
         reduce(DataFrame.union, by_kind)
         .join(studies, "study_id", "left")
         .join(samples, "sample_accession", "left")
-        .select("kind", "study_id", "record_accession", "sample_accession", problem.alias("problem"))
+        .withColumn("problem", problem)
         .where(F.isnotnull("problem"))
+        .select("kind", "study_id", "record_accession", "sample_accession", "problem")
     )
 
 
@@ -97,9 +98,9 @@ def completeness_profile(archive: DataFrame) -> DataFrame:
 def changed_attributes(exported: DataFrame, archive: DataFrame) -> DataFrame:
     """The attributes in which a sample's newest exported row and its archive row differ."""
     versions = exported.where(F.isnotnull("accession")).select(
-        "accession", "updated_at", "line_id", _attribute_values().alias("old")
+        "accession", "updated_at", "line_id", attribute_values().alias("old")
     )
-    current = readable(archive).select("accession", _attribute_values().alias("new"))
+    current = readable(archive).select("accession", attribute_values().alias("new"))
     change = (
         F.when(F.isnull("sides.old"), "added")
         .when(F.isnull("sides.new"), "removed")
@@ -121,14 +122,6 @@ def changed_attributes(exported: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def _attribute_values() -> Column:
-    """A map from attribute to its value, in a struct so that a null value isn't an absent one."""
-    return F.transform_values(
-        F.coalesce("characteristics", F.create_map()),
-        lambda _, entries: F.when(entries.isNotNull(), named_struct(text=joined_texts(entries))),
-    )
-
-
 def conflicting_individuals(archive: DataFrame) -> DataFrame:
     """The individuals whose samples give more than one taxon or more than one sex."""
     return (
@@ -156,7 +149,7 @@ def inconsistent_links(archive: DataFrame) -> DataFrame:
         )
         return named_struct(
             link_type=F.lit(link_type),
-            stated=or_empty(F.array_compact(attribute(name)["text"])),
+            stated=or_empty(F.array_compact(attribute_texts(name))),
             declared=or_empty(F.array_compact(own["target"])),
         )
 

@@ -114,5 +114,6 @@ def _tile_pairs(sites: DataFrame, reach: float) -> DataFrame:
         spread(probes, *AXES, "share")
         .join(homes, [*AXES, "share"])
         .where(norm(nearest) <= reach)
-        .select("tile", "other_tile", "sites", "total", (norm(farthest) <= reach).alias("is_covered"))
+        .withColumn("is_covered", norm(farthest) <= reach)
+        .select("tile", "other_tile", "sites", "total", "is_covered")
     )

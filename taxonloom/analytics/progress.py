@@ -28,7 +28,8 @@ def lead_times(archive: DataFrame, runs: DataFrame, assemblies: DataFrame) -> Da
     """
     by_sample = F.col("sample_accession").alias("accession")
     sequenced = runs.groupBy(by_sample).agg(F.min("first_public").alias("sequenced"))
-    assembled = assemblies.groupBy(by_sample).agg(F.min(iso_date("last_updated")).alias("assembled"))
+    first_version = F.min(iso_date("last_updated"))
+    assembled = assemblies.groupBy(by_sample).agg(first_version.alias("assembled"))
     return (
         archive.where(F.isnotnull("tax_id"))
         .select("accession", "tax_id", utc_date("released_at").alias("sampled"))
@@ -42,7 +43,7 @@ def lead_times(archive: DataFrame, runs: DataFrame, assemblies: DataFrame) -> Da
 
 
 def monthly_totals(firsts: DataFrame) -> DataFrame:
-    """From ``lead_times``, the new and total taxa at each milestone, month by month without gaps."""
+    """From ``lead_times``, the new and total taxa at each milestone, for every month."""
     events = firsts.unpivot([], list(MILESTONES.values()), "column", "day").dropna()
     busy_months = events.groupBy(F.trunc("day", "month").alias("month")).agg(
         *(F.count_if(F.col("column") == column).alias(name) for name, column in MILESTONES.items())
@@ -86,8 +87,10 @@ def tree_nodes(lineages: DataFrame, archive: DataFrame) -> DataFrame:
     Lineages may disagree. That of the lowest taxon id decides, and ``n_parents`` shows conflicts.
     """
     samples = archive.groupBy("tax_id").agg(F.count("*").alias("samples"))
+    with_ids = F.filter("ancestors", lambda ancestor: ancestor["ancestor_id"] != "")
+    is_first_mention = F.array_position("ids", F.col("node.ancestor_id")) > F.col("position")
     steps = (
-        lineages.select("tax_id", F.filter("ancestors", lambda a: a["ancestor_id"] != "").alias("up"))
+        lineages.select("tax_id", with_ids.alias("up"))
         .join(samples, "tax_id", "left")
         .select("*", F.col("up.ancestor_id").alias("ids"))
         .select("tax_id", "samples", "ids", F.posexplode("up").alias("position", "node"))
@@ -99,7 +102,7 @@ def tree_nodes(lineages: DataFrame, archive: DataFrame) -> DataFrame:
             "tax_id",
             "position",
             "samples",
-            (F.array_position("ids", F.col("node.ancestor_id")) > F.col("position")).alias("is_new"),
+            is_first_mention.alias("is_new"),
         )
     )
     nodes = earliest(

@@ -11,7 +11,7 @@ from taxonloom.workspace import materialize
 
 
 def ancestry(archive: DataFrame) -> DataFrame:
-    """Every readable ancestor of every readable sample, with ``hops`` and whether it ``is_root``."""
+    """Every readable ancestor of every readable sample, with ``hops`` and ``is_root``."""
     samples = materialize(
         readable(archive).select(F.col("accession").alias("node"), parent_link().alias("parent"))
     )
@@ -34,9 +34,11 @@ def families(archive: DataFrame) -> DataFrame:
         .join(accessions.toDF("target"), "target", "semi")
         .select("source", "target")
     )
+    components = connected_components(edges).toDF("accession", "family")
     members = materialize(
-        archive.join(connected_components(edges).toDF("accession", "family"), "accession", "left")
-        .select("accession", "tax_id", F.coalesce("family", "accession").alias("family"))
+        archive.select("accession", "tax_id")
+        .join(components, "accession", "left")
+        .withColumn("family", F.coalesce("family", "accession"))
     )
     sizes = members.groupBy("family").agg(
         F.count("*").alias("n_members"), F.count_distinct("tax_id").alias("n_taxa")
@@ -46,9 +48,8 @@ def families(archive: DataFrame) -> DataFrame:
 
 def nearest_locations(archive: DataFrame) -> DataFrame:
     """Each readable sample's coordinates, or else those of its nearest ancestor that has some."""
-    samples = materialize(
-        with_coordinates(readable(archive)).select("accession", parent_link().alias("parent"), *SITE)
-    )
+    placed = with_coordinates(readable(archive))
+    samples = materialize(placed.select("accession", parent_link().alias("parent"), *SITE))
     is_located = F.isnotnull("latitude")
     passed = samples.where(~is_located & F.isnotnull("parent"))
     ends = chain_ends(passed.select(F.col("accession").alias("node"), "parent"))

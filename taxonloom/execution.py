@@ -19,3 +19,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by the bytes going in, and would give such a step too few.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def widen_scan(scan: DataFrame) -> DataFrame:
+    """``spread`` a scan that would leave most cores idle during costly parsing.
+
+    Repetitive text packs into few small files. A large input has splits enough, and isn't shuffled.
+    """
+    is_narrow = scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan) if is_narrow else scan

@@ -3,19 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from taxonloom.functions.text import quoted
 from taxonloom.vocabulary import DERIVED_FROM, SYMBIONT_OF
 
-_SEPARATOR = ", "
 
-
-def attribute(name: str) -> Column:
-    """The entries of one attribute, null if the sample lacks it."""
-    return F.col("characteristics")[name]
+def attribute_texts(name: str) -> Column:
+    """The texts of an attribute's entries, null if the sample lacks the attribute."""
+    return F.expr(f"{_entries(name)}.text")
 
 
 def first_text(name: str) -> Column:
     """The text of an attribute's first entry, null if any part of that is missing."""
-    return F.get(attribute(name), 0)["text"]
+    return F.expr(f"get({_entries(name)}, 0).text")
 
 
 def parent_link() -> Column:
@@ -23,28 +22,59 @@ def parent_link() -> Column:
     return F.coalesce(first_text(DERIVED_FROM), first_text(SYMBIONT_OF))
 
 
-def joined_texts(entries: Column) -> Column:
+def joined_texts(name: str) -> Column:
     """All texts of an attribute as one value; null if an entry has no text."""
-    texts = entries["text"]
-    return F.when(F.forall(texts, F.isnotnull), F.array_join(texts, _SEPARATOR))
+    return F.expr(_joined_texts(_entries(name)))
 
 
-def joined_units(entries: Column) -> Column:
+def joined_units(name: str) -> Column:
     """The units that an attribute's entries have, as one value."""
-    return F.array_join(entries["unit"], _SEPARATOR)
+    return F.expr(_joined_units(_entries(name)))
+
+
+def joined_terms(name: str) -> Column:
+    """The first ontology term of each of an attribute's entries that has one, as one value."""
+    return F.expr(_joined_terms(_entries(name)))
+
+
+def collapsed_entry(name: str, entries: str) -> Column:
+    """The attribute in two columns as a struct: field_name, field_value, unit, ontology_term."""
+    return F.expr(_collapsed(name, entries))
+
+
+def collapsed_attributes() -> Column:
+    """``collapsed_entry`` for each attribute whose entry list isn't null, in stored order."""
+    present = "filter(map_entries(characteristics), item -> item.value IS NOT NULL)"
+    return F.expr(f"transform({present}, item -> {_collapsed('item.key', 'item.value')})")
+
+
+def attribute_values() -> Column:
+    """A map from attribute to its joined ``text``, in a struct so that null isn't absent."""
+    value = f"if(entries IS NULL, NULL, struct({_joined_texts('entries')} AS text))"
+    return F.expr(f"transform_values(coalesce(characteristics, map()), (name, entries) -> {value})")
+
+
+def _entries(name: str) -> str:
+    return f"characteristics[{quoted(name)}]"
+
+
+def _joined_texts(entries: str) -> str:
+    # Filling the gaps changes nothing only if there are none. Unlike a lambda, this is compiled.
+    return f"""
+        CASE WHEN size({entries}.text) = 1 THEN {entries}[0].text
+             WHEN array_join({entries}.text, ', ') = array_join({entries}.text, ', ', '?')
+             THEN array_join({entries}.text, ', ') END"""
+
+
+def _joined_units(entries: str) -> str:
+    return f"array_join({entries}.unit, ', ')"
 
 
-def joined_terms(entries: Column) -> Column:
-    """The first ontology term of each entry that has one, as one value."""
-    first_terms = F.transform(entries["ontology_terms"], lambda terms: F.get(terms, 0))
-    return F.array_join(first_terms, _SEPARATOR)
+def _joined_terms(entries: str) -> str:
+    return f"array_join(transform({entries}.ontology_terms, terms -> get(terms, 0)), ', ')"
 
 
-def collapsed(name: Column, entries: Column) -> list[Column]:
-    """An attribute as the columns field_name, field_value, unit and ontology_term."""
-    return [
-        name.alias("field_name"),
-        joined_texts(entries).alias("field_value"),
-        joined_units(entries).alias("unit"),
-        joined_terms(entries).alias("ontology_term"),
-    ]
+def _collapsed(name: str, entries: str) -> str:
+    return f"""
+        struct({name} AS field_name, {_joined_texts(entries)} AS field_value,
+               {_joined_units(entries)} AS unit, {_joined_terms(entries)} AS ontology_term)"""

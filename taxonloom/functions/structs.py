@@ -1,7 +1,5 @@
 """Building struct values."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +11,11 @@ def named_struct(**fields: Column | str) -> Column:
     return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))
 
 
-def narrowed(entries: str, fields: Iterable[str]) -> Column:
-    """The list of structs in column ``entries`` with only the given fields, in that order."""
-    kept = ", ".join(f"entry.`{name}` AS `{name}`" for name in fields)
-    return F.expr(f"transform(`{entries}`, entry -> struct({kept}))")
+def reshaped(entries: str, *kept: str, **renamed: str) -> Column:
+    """The structs in the list column ``entries``, with only some of their fields.
+
+    First come the ``kept`` fields, then one per keyword, from the field that its value names.
+    """
+    sources = {name: name for name in kept} | renamed
+    fields = ", ".join(f"entry.{source} AS {name}" for name, source in sources.items())
+    return F.expr(f"transform({entries}, entry -> struct({fields}))")

@@ -16,6 +16,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(*texts: str) -> str:
+    """The texts as SQL string literals, separated by commas."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+
 def matching(text: Column | str, pattern: str) -> Column:
     """The text if all of it matches ``pattern``, else null."""
     text = as_column(text)

@@ -32,12 +32,9 @@ def cluster_sites(
     centres = _settle(points, _on_sphere(np.array(model.clusterCenters())), n_regions, tolerance_km)
 
     x, y, z = centres.T
-    degrees = {"centre_lat": np.arctan2(z, np.hypot(x, y)), "centre_lon": np.arctan2(y, x)}
-    return _assign(points, centres).select(
-        *sites.columns,
-        "region",
-        *(F.get(F.lit(np.degrees(angles)), "region").alias(name) for name, angles in degrees.items()),
-    )
+    radians = {"centre_lat": np.arctan2(z, np.hypot(x, y)), "centre_lon": np.arctan2(y, x)}
+    centre = {name: F.degrees(F.get(F.lit(angles), "region")) for name, angles in radians.items()}
+    return _assign(points, centres).select(*sites.columns, "region").withColumns(centre)
 
 
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:

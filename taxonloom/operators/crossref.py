@@ -32,7 +32,7 @@ def assembly_entries(species: DataFrame) -> DataFrame:
 def with_study(entries: DataFrame, record_xml: DataFrame) -> DataFrame:
     """Add the ``study`` that each assembly's XML names. Only the records asked for are parsed."""
     asked_for = record_xml.join(entries.select("accession").distinct(), "accession")
-    studies = with_xml_element(asked_for, F.col("xml"), _STUDY_PATH, STRING).select(
+    studies = with_xml_element(asked_for, _STUDY_PATH, STRING).select(
         "accession", non_empty("element").alias("study")
     )
     return entries.join(studies, "accession", "left")

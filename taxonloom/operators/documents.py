@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
 from taxonloom.functions.lists import n_entries, or_empty
-from taxonloom.functions.structs import named_struct
+from taxonloom.functions.structs import reshaped
 from taxonloom.operators.groups import split_large_groups
 from taxonloom.operators.samples import has_role, is_continuation, member_order
-from taxonloom.operators.species import STAGES, SYMBIONT_STATUSES, has_lineage
-from taxonloom.operators.taxonomy import ranked_ancestors
+from taxonloom.operators.species import STAGE_COLUMNS, SYMBIONT_STATUSES, has_lineage
+from taxonloom.operators.taxonomy import with_taxonomies
 
 # At about 2 KB per run, this keeps a document well below Spark's limit of 2 GB for a row.
 MAX_DOCUMENT_ENTRIES = 400_000
@@ -26,7 +26,7 @@ DOCUMENT_FIELDS = (
     *(prefix + name for prefix in v.ROLE_PREFIXES.values() for name in _LISTS),
     "taxonomies",
     *SYMBIONT_STATUSES,
-    *STAGES.values(),
+    *STAGE_COLUMNS,
     "trackingSystem",
     "tolid",
     "orgGeoList",
@@ -73,17 +73,10 @@ def gather_members(
 
 def member_record() -> Column:
     """A row of ``samples.describe_members`` as a document shows it."""
-    return named_struct(
-        accession="accession",
-        organism=named_struct(text="organism", ontologyTerm="ontology_term"),
-        commonName="common_name",
-        sex="sex",
-        organismPart="organism_part",
-        tolid="tolid",
-        lat="lat",
-        lon="lon",
-        locality="locality",
-        trackingSystem="tracking_status",
+    return F.expr(
+        """struct(accession, struct(organism AS text, ontology_term AS ontologyTerm) AS organism,
+                  common_name AS commonName, sex, organism_part AS organismPart, tolid, lat, lon,
+                  locality, tracking_status AS trackingSystem)"""
     )
 
 
@@ -94,18 +87,10 @@ def individuals() -> Column:
 
 def map_entries() -> Column:
     """One entry for each specimen in ``records``, with or without coordinates."""
-    return F.transform(
-        "records",
-        lambda specimen: named_struct(
-            organism=specimen["organism"]["text"],
-            accession=specimen["accession"],
-            commonName=specimen["commonName"],
-            sex=specimen["sex"],
-            organismPart=specimen["organismPart"],
-            lat=specimen["lat"],
-            lng=specimen["lon"],
-            locality=specimen["locality"],
-        ),
+    return F.expr(
+        """transform(records, r -> struct(
+               r.organism.text AS organism, r.accession, r.commonName, r.sex, r.organismPart,
+               r.lat, r.lon AS lng, r.locality))"""
     )
 
 
@@ -140,12 +125,18 @@ def assemble_documents(
     lists = gather_members(
         in_parts, [*keys, "part"], member_record(), F.col("experiments"), F.col("assemblies")
     )
-    return lists.join(documented, keys).withColumns(
+    ancestors = reshaped(
+        "taxonomies",
+        scientificName="scientific_name",
+        commonName="common_name",
+        tax_id="ancestor_id",
+    )
+    return with_taxonomies(lists.join(documented, keys)).withColumns(
         {
             "commonName": F.col("common_name"),
             "commonNameSource": F.col("common_name_source"),
             "currentStatus": F.col("current_status"),
-            "taxonomies": F.map_from_entries(F.transform(ranked_ancestors(), _taxonomy_entry)),
+            "taxonomies": F.map_from_arrays("taxonomies.taxon_rank", ancestors),
             "trackingSystem": F.col("tracking_system"),
             "tolid": individuals(),
             "orgGeoList": map_entries(),
@@ -155,15 +146,6 @@ def assemble_documents(
     )
 
 
-def _taxonomy_entry(ancestor: Column) -> Column:
-    names = named_struct(
-        scientificName=ancestor["scientific_name"],
-        commonName=ancestor["common_name"],
-        tax_id=ancestor["ancestor_id"],
-    )
-    return F.struct(ancestor["taxon_rank"], names)
-
-
 def document_json() -> Column:
     """An assembled document as JSON, nulls written. Only a split one has the extra key ``part``."""
 

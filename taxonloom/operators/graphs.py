@@ -7,7 +7,6 @@ stored in the shared folder. No path is kept as a list, and no depth limit appli
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxonloom.functions.lists import or_zero
 from taxonloom.workspace import materialize_measuring
 
 _JUMPS_PER_PASS = 3
@@ -19,37 +18,29 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns ``node``, ``end`` (the first id on its chain that has no link) and ``hops``. Both are
     null for a node that lies on a cycle or leads into one. ``links`` is read several times.
     """
-    walks = links.select(
-        "node",
-        F.col("parent").alias("at"),
-        F.lit(1).cast("bigint").alias("hops"),
-        F.lit(False).alias("ended"),
-    )
+    walks = links.selectExpr("node", "parent AS at", "1L AS hops", "false AS ended")
     stride = 1
     while True:
-        onward = walks.toDF("start", "onward_at", "onward_hops", "onward_ended")
+        onward = walks.toDF("at", "onward_at", "onward_hops", "onward_ended")
         for _ in range(_JUMPS_PER_PASS):
             walks = _jump(walks, onward)
         stride *= _JUMPS_PER_PASS + 1
-        walks, longest = materialize_measuring(walks, F.max(F.when(F.col("ended"), F.col("hops"))))
+        walks, longest = materialize_measuring(walks, F.expr("max(if(ended, hops, 0))"))
         # Every chain shorter than the stride has ended. A longer one would pass through a chain
         # of exactly stride - 1 hops, so without such a chain the open walks are all cyclic.
         if (longest or 0) < stride - 1:
             break
-    ended = F.col("ended")
-    return walks.select(
-        "node",
-        F.when(ended, F.col("at")).alias("end"),
-        F.when(ended, F.col("hops")).cast("int").alias("hops"),
+    return walks.selectExpr(
+        "node", "if(ended, at, NULL) AS `end`", "if(ended, int(hops), NULL) AS hops"
     )
 
 
 def _jump(walks: DataFrame, onward: DataFrame) -> DataFrame:
-    return walks.join(onward.withColumnRenamed("start", "at"), "at", "left").select(
+    return walks.join(onward, "at", "left").selectExpr(
         "node",
-        F.coalesce("onward_at", "at").alias("at"),
-        (F.col("hops") + or_zero("onward_hops")).alias("hops"),
-        F.coalesce("onward_ended", F.lit(True)).alias("ended"),
+        "coalesce(onward_at, at) AS at",
+        "hops + coalesce(onward_hops, 0) AS hops",
+        "coalesce(onward_ended, true) AS ended",
     )
 
 
@@ -63,7 +54,7 @@ def all_ancestors(links: DataFrame) -> DataFrame:
         if (longest or 0) < reach:
             return paths
         # Only each node's farthest ancestor is extended, so no path is built twice.
-        farthest = paths.where(F.col("hops") == reach).select("node", F.col("ancestor").alias("via"))
+        farthest = paths.where(F.col("hops") == reach).selectExpr("node", "ancestor AS via")
         longer = farthest.join(paths.withColumnRenamed("node", "via"), "via").select(
             "node", "ancestor", (F.col("hops") + reach).alias("hops")
         )

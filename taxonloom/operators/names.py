@@ -16,7 +16,7 @@ DEFAULT_NAME_SOURCE = "NCBI_taxon"
 
 
 def _answers(name_lookups: DataFrame, body: str) -> DataFrame:
-    return with_json(name_lookups, "answer", F.col(body), VariantType())
+    return with_json(name_lookups, "answer", body, VariantType())
 
 
 def _lookup(path: str, as_type: str = "variant") -> Column:

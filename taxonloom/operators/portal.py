@@ -1,55 +1,48 @@
 """Reshaping species documents into rows of the portal table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
-from taxonloom.functions.structs import named_struct, narrowed
+from taxonloom.functions.structs import reshaped
 from taxonloom.operators.species import data_status
-from taxonloom.operators.taxonomy import ranked_ancestors
+from taxonloom.operators.taxonomy import with_taxonomies
 from taxonloom.schemas import PORTAL, PORTAL_ASSEMBLY, PORTAL_RUN
 
+# The portal's name for each field of a document's member record.
+_MEMBER_FIELDS = {
+    "biosample_id": "accession",
+    "organism": "organism.text",
+    "common_name": "commonName",
+    "sex": "sex",
+    "organism_part": "organismPart",
+}
+
 
 def portal_rows(documents: DataFrame) -> DataFrame:
     """Assembled documents in the shape of ``schemas.PORTAL``, plus their ``part``.
 
     Every host member is a specimen, so ``organisms`` stays empty.
     """
-    tree = F.col("tree")
+    by_rank = ", ".join(f"tree[{i}] AS `{rank}`" for i, rank in enumerate(v.MAIN_RANKS))
     columns = {
         "scientific_name": F.col("organism"),
         "organisms": F.array().cast(PORTAL["organisms"].dataType),
-        "specimens": F.transform("records", _specimen),
-        "phylogenetic_tree": named_struct(**{rank: tree[i] for i, rank in enumerate(v.MAIN_RANKS)}),
-        "phylogenetic_tree_scientific_names": tree["scientific_name"],
-        "phylogenetic_tree_common_names": tree["common_name"],
+        "specimens": reshaped("records", **_MEMBER_FIELDS, latitude="lat", longitude="lon"),
+        "phylogenetic_tree": F.expr(f"struct({by_rank})"),
+        "phylogenetic_tree_scientific_names": F.col("tree.scientific_name"),
+        "phylogenetic_tree_common_names": F.col("tree.common_name"),
     }
     for role, prefix in v.ROLE_PREFIXES.items():
-        columns[f"{prefix}raw_data"] = narrowed(f"{prefix}experiment", PORTAL_RUN.names)
-        columns[f"{prefix}assemblies"] = narrowed(f"{prefix}assemblies", PORTAL_ASSEMBLY.names)
+        columns[f"{prefix}raw_data"] = reshaped(f"{prefix}experiment", *PORTAL_RUN.names)
+        columns[f"{prefix}assemblies"] = reshaped(f"{prefix}assemblies", *PORTAL_ASSEMBLY.names)
         if role != v.SPECIMEN:
             status = F.when(F.col(f"n_{role}s") > 0, data_status(prefix)).otherwise(v.NOT_SPECIFIED)
-            columns[f"{role}s"] = F.transform(f"{prefix}records", _member)
+            columns[f"{role}s"] = reshaped(f"{prefix}records", **_MEMBER_FIELDS)
             columns[f"{prefix}status"] = status
-    main_ranks = narrowed("tree", ["scientific_name", "common_name"])
     return (
-        documents.withColumn("tree", ranked_ancestors(v.MAIN_RANKS))
-        .withColumn("tree", main_ranks)
+        with_taxonomies(documents, v.MAIN_RANKS)
+        .withColumn("tree", reshaped("taxonomies", "scientific_name", "common_name"))
         .withColumns(columns)
         .select(*PORTAL.names, "part")
     )
-
-
-def _member(record: Column) -> Column:
-    return named_struct(
-        biosample_id=record["accession"],
-        organism=record["organism"]["text"],
-        common_name=record["commonName"],
-        sex=record["sex"],
-        organism_part=record["organismPart"],
-    )
-
-
-def _specimen(record: Column) -> Column:
-    located = _member(record).withField("latitude", record["lat"])
-    return located.withField("longitude", record["lon"])

@@ -14,6 +14,7 @@ from taxonloom.vocabulary import NOT_SPECIFIED
 
 RUNS_PER_SAMPLE = 1000
 PROTOCOL = "library_construction_protocol"
+RUN_COLUMNS = ("study_id", *RUN_FIELDS)
 REPORT_ORDER = ("fetched_at", "row_id")
 
 _PROTOCOL_PATH = "EXPERIMENT/DESIGN/LIBRARY_DESCRIPTOR/LIBRARY_CONSTRUCTION_PROTOCOL"
@@ -33,7 +34,7 @@ def typed_runs(reports: DataFrame) -> DataFrame:
     return reports.where(F.col("run_accession") != "").withColumns(converted)
 
 
-def latest_runs(reports: DataFrame, fields: Sequence[str] = ("study_id", *RUN_FIELDS)) -> DataFrame:
+def latest_runs(reports: DataFrame, fields: Sequence[str] = RUN_COLUMNS) -> DataFrame:
     """One typed row per run: ``fields`` of the report fetched last, its row_id and n_reports.
 
     Only the fields asked for are read and shuffled.
@@ -57,7 +58,7 @@ def with_protocols(runs: DataFrame, record_xml: DataFrame) -> DataFrame:
         .when(F.col("is_readable"), "absent")
         .otherwise("unreadable")
     )
-    experiments = with_xml_element(record_xml, F.col("xml"), _PROTOCOL_PATH, STRING).select(
+    experiments = with_xml_element(record_xml, _PROTOCOL_PATH, STRING).select(
         F.col("accession").alias("experiment_accession"), "is_readable", "element"
     )
     protocol = F.when(text.isNull(), NOT_SPECIFIED).when(text != "", text)

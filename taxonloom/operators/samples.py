@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
 from taxonloom.functions.attributes import (
-    attribute,
-    collapsed,
+    attribute_texts,
+    collapsed_attributes,
+    collapsed_entry,
     first_text,
     joined_terms,
     joined_texts,
 )
 from taxonloom.functions.lists import n_entries, or_empty, or_zero
+from taxonloom.functions.text import quoted
 from taxonloom.operators.names import with_common_name
 from taxonloom.schemas import RECORD_KINDS, SPECIMENS
 
@@ -31,7 +33,7 @@ MEMBER_ATTRIBUTES = {
 
 def has_role(*roles: str) -> Column:
     """Whether a classified sample has one of the roles."""
-    return F.col("role").isin(*roles)
+    return F.expr(f"role IN ({quoted(*roles)})")
 
 
 def _line_part(samples: DataFrame) -> Column:
@@ -54,8 +56,8 @@ def assign_roles(samples: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKL
     Under a host checklist a sample is a symbiont if its first symbiont flag is 'Y', an error if
     that flag has no text, and else a specimen. A sample without accession or taxon is rejected.
     """
-    checklist, flags = F.col("checklist"), attribute(v.SYMBIONT_FLAG)
-    flag = first_text(v.SYMBIONT_FLAG)
+    checklist, flags = F.col("checklist"), attribute_texts(v.SYMBIONT_FLAG)
+    flag = F.get(flags, 0)
     host_role = (
         F.when(flag == "Y", v.SYMBIONT)
         .when(flag.isNull() & (F.size(flags) > 0), v.ERROR)
@@ -103,22 +105,19 @@ def attribute_rows(samples: DataFrame) -> DataFrame:
     return (
         samples.select("accession", F.explode("characteristics"))
         .where(F.isnotnull("value"))
-        .select("accession", *collapsed(F.col("key"), F.col("value")))
+        .select("accession", collapsed_entry("key", "value").alias("attribute"))
+        .select("accession", "attribute.*")
     )
 
 
 def specimen_rows(classified: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The specimens in the shape of ``schemas.SPECIMENS``, whose data lists stay empty."""
-    attributes = F.filter(F.map_entries("characteristics"), lambda item: item["value"].isNotNull())
-    characteristics = F.transform(
-        attributes, lambda item: F.struct(*collapsed(item["key"], item["value"]))
-    )
     data_lists = [SPECIMENS[kind.sample_list] for kind in RECORD_KINDS]
     return classified.where(has_role(v.SPECIMEN)).select(
         *scope,
         F.col("accession").alias("biosample_id"),
         sample_status().alias("tracking_status"),
-        characteristics.alias("characteristics"),
+        collapsed_attributes().alias("characteristics"),
         *(F.array().cast(field.dataType).alias(field.name) for field in data_lists),
         or_empty("relationships").alias("relationships"),
     )
@@ -127,15 +126,15 @@ def specimen_rows(classified: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 def describe_members(
     classified: DataFrame,
     name_lookups: DataFrame,
-    organism_terms: Callable[[Column], Column] = joined_terms,
+    organism_terms: Callable[[str], Column] = joined_terms,
 ) -> DataFrame:
     """The members among the samples, with the flat fields that species documents show.
 
     Adds ``MEMBER_ATTRIBUTES``, ontology_term, common_name and tracking_status. For consumers that
     expect the organism's units in ontology_term, pass ``joined_units`` as ``organism_terms``.
     """
-    texts = {column: joined_texts(attribute(name)) for column, name in MEMBER_ATTRIBUTES.items()}
-    terms = F.when(F.isnotnull("organism"), organism_terms(attribute(v.ORGANISM)))
+    texts = {column: joined_texts(name) for column, name in MEMBER_ATTRIBUTES.items()}
+    terms = F.when(F.isnotnull("organism"), organism_terms(v.ORGANISM))
     members = (
         classified.where(has_role(*v.MEMBER_ROLES))
         .withColumns(texts)

@@ -5,26 +5,37 @@ is built, so a taxon with a third of all samples costs no more than any other.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
-from taxonloom.functions.attributes import attribute, joined_texts
-from taxonloom.functions.lists import n_entries, total
+from taxonloom.functions.attributes import joined_texts
+from taxonloom.functions.lists import n_entries
 from taxonloom.operators.hosts import LINK_ATTRIBUTES
 from taxonloom.operators.names import with_common_name, with_portal_fields
 from taxonloom.operators.samples import has_role, is_continuation, member_order
 
-# The tracking stages in rank order: each one's name in the stage list, and its own column.
-STAGES = {
-    "biosamples": "biosamples",
-    "mapped_reads": "mapped_reads",
-    "assemblies": "assemblies_status",
-    "raw_data": "raw_data",
-    "annotation": "annotation_status",
-    "annotation_complete": "annotation_complete",
-}
+
+class Stage(NamedTuple):
+    """A tracking stage: its name in the stage list, its own column, and SQL for when it is done."""
+
+    name: str
+    column: str
+    is_done: str
+
+
+# The stages that the portal shows, in rank order.
+STAGES = (
+    Stage("biosamples", "biosamples", "true"),
+    Stage("mapped_reads", "mapped_reads", "n_runs > 0"),
+    Stage("assemblies", "assemblies_status", "n_assemblies > 0"),
+    Stage("raw_data", "raw_data", "n_runs > 0"),
+    Stage("annotation", "annotation_status", "false"),
+    Stage("annotation_complete", "annotation_complete", "annotation IS NOT NULL"),
+)
+STAGE_COLUMNS = tuple(stage.column for stage in STAGES)
 SYMBIONT_STATUSES = ("symbionts_biosamples_status", "symbionts_assemblies_status")
 
 
@@ -34,62 +45,53 @@ def count_members(placed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     Has ``tax_id``, the first specimen's ``organism`` and for each role its number of members
     (n_specimens, ...), of runs (n_runs, n_symbionts_runs, ...) and of assemblies.
     """
-    is_member = ~is_continuation(placed)
-    counts = []
+    counts = {}
     for role, prefix in v.ROLE_PREFIXES.items():
-        of_role = has_role(role)
-        counts += [
-            F.count_if(of_role & is_member).alias(f"n_{role}s"),
-            total(F.when(of_role, F.col("runs"))).alias(f"n_{prefix}runs"),
-            total(F.when(of_role, F.col("assemblies"))).alias(f"n_{prefix}assemblies"),
-        ]
+        counts[f"n_{role}s"] = f"count_if(role = '{role}' AND NOT is_continuation)"
+        counts[f"n_{prefix}runs"] = f"sum(if(role = '{role}', runs, 0))"
+        counts[f"n_{prefix}assemblies"] = f"sum(if(role = '{role}', assemblies, 0))"
     return (
         placed.where(F.isnotnull("host_tax_id"))
         .withColumns(
             {
                 "tax_id": F.col("host_tax_id"),
-                "organism": joined_texts(attribute(v.ORGANISM)),
+                "organism": joined_texts(v.ORGANISM),
+                "is_continuation": is_continuation(placed),
                 "runs": n_entries("experiments.run_accession"),
                 "assemblies": n_entries("assemblies.accession"),
                 "turn": F.when(has_role(v.SPECIMEN), member_order(placed)),
             }
         )
         .groupBy(*scope, "tax_id")
-        .agg(F.min_by("organism", "turn").alias("organism"), *counts)
-        .where(F.col("n_specimens") > 0)
+        .agg(
+            F.min_by("organism", "turn").alias("organism"),
+            *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
+        )
+        .where("n_specimens > 0")
     )
 
 
 def data_status(prefix: str = "") -> Column:
     """How far a role's data has got, from its counts. Assemblies outrank runs."""
-    return (
-        F.when(F.col(f"n_{prefix}assemblies") > 0, v.ASSEMBLIES_SUBMITTED)
-        .when(F.col(f"n_{prefix}runs") > 0, v.RAW_DATA_SUBMITTED)
-        .otherwise(v.SUBMITTED)
+    return F.expr(
+        f"""CASE WHEN n_{prefix}assemblies > 0 THEN '{v.ASSEMBLIES_SUBMITTED}'
+                 WHEN n_{prefix}runs > 0 THEN '{v.RAW_DATA_SUBMITTED}'
+                 ELSE '{v.SUBMITTED}' END"""
     )
 
 
 def with_tracking(species: DataFrame) -> DataFrame:
     """Add current_status, the ``STAGES`` and their list tracking_system, and symbiont statuses."""
-    is_annotated, has_runs = F.isnotnull("annotation"), F.col("n_runs") > 0
-    is_done = {
-        "biosamples": F.lit(True),
-        "mapped_reads": has_runs,
-        "assemblies_status": F.col("n_assemblies") > 0,
-        "raw_data": has_runs,
-        "annotation_status": F.lit(False),
-        "annotation_complete": is_annotated,
-    }
-    flags = {column: F.when(done, "Done").otherwise("Waiting") for column, done in is_done.items()}
-    stages = [
-        F.struct(F.lit(name).alias("name"), flags[column].alias("status"), F.lit(n).alias("rank"))
-        for n, (name, column) in enumerate(STAGES.items(), start=1)
-    ]
-    return species.withColumns(
+    flags = {stage.column: F.expr(f"if({stage.is_done}, 'Done', 'Waiting')") for stage in STAGES}
+    ranked = ", ".join(
+        f"struct('{stage.name}' AS name, {stage.column} AS status, {rank} AS rank)"
+        for rank, stage in enumerate(STAGES, start=1)
+    )
+    status = F.when(F.isnotnull("annotation"), v.ANNOTATION_COMPLETE).otherwise(data_status())
+    return species.withColumns(flags).withColumns(
         {
-            "current_status": F.when(is_annotated, v.ANNOTATION_COMPLETE).otherwise(data_status()),
-            **flags,
-            "tracking_system": F.array(*stages),
+            "current_status": status,
+            "tracking_system": F.expr(f"array({ranked})"),
             "symbionts_biosamples_status": F.when(F.col("n_symbionts") > 0, v.SUBMITTED),
             "symbionts_assemblies_status": F.when(
                 F.col("n_symbionts_assemblies") > 0, "Assemblies Submitted"

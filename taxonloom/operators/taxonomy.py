@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
-from taxonloom.functions.text import non_empty, or_placeholder
+from taxonloom.execution import with_column_once
+from taxonloom.functions.structs import named_struct
+from taxonloom.functions.text import non_empty, or_placeholder, quoted
 from taxonloom.schemas import record, repeated
 from taxonloom.sources.parsing import with_xml_element
 
@@ -26,7 +28,7 @@ def parse_lineages(taxon_xml: DataFrame) -> DataFrame:
         .when(F.isnull("element"), v.NO_LINEAGE)
         .otherwise(v.LINEAGE_OK)
     )
-    return with_xml_element(taxon_xml, F.col("xml"), "taxon/lineage", _LINEAGE).select(
+    return with_xml_element(taxon_xml, "taxon/lineage", _LINEAGE).select(
         "tax_id",
         outcome.alias("lineage_outcome"),
         F.col("element.taxon").cast(_ANCESTORS.dataType).alias("ancestors"),
@@ -41,25 +43,34 @@ def lineage_rows(lineages: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_at(rank: Column | str) -> Column:
+def ancestor_at(rank: str) -> Column:
     """The names and id that a lineage gives for a rank; the farthest ancestor of that rank wins.
 
     A missing or empty name is 'Other' and a missing or empty id is null.
     """
-    rank = F.lit(rank)
-    found = F.try_element_at(F.filter("ancestors", lambda a: a["taxon_rank"] == rank), F.lit(-1))
-    described = F.transform(
-        F.array(found),
-        lambda ancestor: F.struct(
-            rank.alias("taxon_rank"),
-            or_placeholder(ancestor["scientific_name"], v.OTHER).alias("scientific_name"),
-            or_placeholder(ancestor["common_name"], v.OTHER).alias("common_name"),
-            non_empty(ancestor["ancestor_id"]).alias("ancestor_id"),
-        ),
+    return _describe(F.lit(rank), _find(F.lit(rank), F.reverse("ancestors.taxon_rank")))
+
+
+def with_taxonomies(lineages: DataFrame, ranks: Sequence[str] = v.RANKS) -> DataFrame:
+    """Add ``taxonomies``: the list of ``ancestor_at`` for each of ``ranks``."""
+    wanted = F.expr(f"array({quoted(*ranks)})")
+    found = F.transform(wanted, lambda rank: _find(rank, F.col("_ranks")))
+    return (
+        with_column_once(lineages, "_ranks", F.reverse("ancestors.taxon_rank"))
+        .withColumn("taxonomies", F.zip_with(wanted, found, _describe))
+        .drop("_ranks")
     )
-    return described[0]
 
 
-def ranked_ancestors(ranks: Sequence[str] = v.RANKS) -> Column:
-    """``ancestor_at`` for each of ``ranks``, as a list."""
-    return F.transform(F.lit(list(ranks)), ancestor_at)
+def _find(rank: Column, ranks_from_the_top: Column) -> Column:
+    from_the_top = F.array_position(ranks_from_the_top, rank).cast("int")
+    return F.get("ancestors", F.size("ancestors") - from_the_top)
+
+
+def _describe(rank: Column, ancestor: Column) -> Column:
+    return named_struct(
+        taxon_rank=rank,
+        scientific_name=or_placeholder(ancestor["scientific_name"], v.OTHER),
+        common_name=or_placeholder(ancestor["common_name"], v.OTHER),
+        ancestor_id=non_empty(ancestor["ancestor_id"]),
+    )

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from taxonloom.execution import with_column_once
-from taxonloom.functions.lists import or_zero
+from taxonloom.functions.text import quoted
 
 FAILURE_COLUMNS = ("failed_paths", "n_failures", "error_message")
 
+_MESSAGE = "missing required values: "
+
 
 def quarantine(
     rows: DataFrame,
@@ -21,12 +23,9 @@ def quarantine(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Rows in the form that all quarantine tables share: stage, key, reason and payload."""
-    return rows.select(
-        *scope,
-        F.lit(stage).alias("stage"),
-        F.col(key).cast("string").alias("key"),
-        reason.alias("reason"),
-        F.lit(payload).cast("string").alias("payload"),
+    chosen = rows.select(*scope, key, reason, F.lit(payload))
+    return chosen.toDF(*scope, "key", "reason", "payload").selectExpr(
+        *scope, f"{quoted(stage)} AS stage", "string(key)", "reason", "string(payload)"
     )
 
 
@@ -36,9 +35,13 @@ def check_required(rows: DataFrame, schema: StructType) -> DataFrame:
     A null list entry lacks each of its required fields. Null and empty lists pass, and so does a
     null optional struct. ``error_message`` is null for a row that passes.
     """
+    counts = ", ".join(
+        f"struct({quoted(path)} AS path, {n_missing} AS n)" for path, n_missing in _checks(schema)
+    )
+    failures = F.expr(f"filter(array({counts}), failure -> failure.n > 0)")
     return (
-        with_column_once(rows, "_failures", _failures(schema))
-        .withColumns(_verdict(F.col("_failures.path"), _sum(F.col("_failures.n"))))
+        with_column_once(rows, "_failures", failures)
+        .withColumns(_verdict(F.col("_failures.path"), F.expr(_sum("_failures.n"))))
         .drop("_failures")
     )
 
@@ -53,31 +56,24 @@ def share_failures(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType, scope: Sequence[str] = ()) -> DataFrame:
     """The declared columns of rows that must all pass; a row that doesn't fails the job."""
-    message = _message(_failures(schema)["path"])
-    first, *others = schema.names
-    guarded = F.when(message.isNull(), F.col(first)).otherwise(F.raise_error(message))
-    return rows.select(*scope, guarded.alias(first), *others)
+    first, *others = (f"`{name}`" for name in schema.names)
+    guards = " ".join(
+        f"WHEN {n_missing} > 0 THEN raise_error({quoted(_MESSAGE + path)})"
+        for path, n_missing in _checks(schema)
+    )
+    return rows.selectExpr(*scope, f"CASE {guards} ELSE {first} END AS {first}", *others)
 
 
 def _verdict(paths: Column, n_failures: Column) -> dict[str, Column]:
-    return dict(zip(FAILURE_COLUMNS, (F.sort_array(paths), n_failures, _message(paths))))
-
-
-def _message(paths: Column) -> Column:
-    listed = F.array_join(F.sort_array(paths), ", ")
-    return F.when(F.size(paths) > 0, F.concat(F.lit("missing required values: "), listed))
+    paths = F.sort_array(paths)
+    message = F.when(F.size(paths) > 0, F.concat(F.lit(_MESSAGE), F.array_join(paths, ", ")))
+    return dict(zip(FAILURE_COLUMNS, (paths, n_failures, message)))
 
 
-def _failures(schema: StructType) -> Column:
-    """A list with the ``path`` and the number ``n`` of nulls for each required path that fails."""
-    counts = [
-        F.struct(
-            F.lit(".".join(field.name for field in path)).alias("path"),
-            _n_missing(F.col(path[0].name), path).alias("n"),
-        )
-        for path in _required_paths(schema)
-    ]
-    return F.filter(F.array(*counts), lambda count: count["n"] > 0)
+def _checks(schema: StructType) -> Iterator[tuple[str, str]]:
+    """Each required path, and the SQL that counts a row's nulls there."""
+    for path in _required_paths(schema):
+        yield ".".join(field.name for field in path), _n_missing(f"`{path[0].name}`", path)
 
 
 def _required_paths(schema: StructType) -> Iterator[tuple[StructField, ...]]:
@@ -91,15 +87,16 @@ def _required_paths(schema: StructType) -> Iterator[tuple[StructField, ...]]:
             yield from ((field, *path) for path in _required_paths(inner))
 
 
-def _n_missing(value: Column, path: Sequence[StructField]) -> Column:
+def _n_missing(value: str, path: Sequence[StructField]) -> str:
     """Count the nulls at the end of ``path``, given the ``value`` of its first field."""
     field, *below = path
     if not below:
-        return value.isNull().cast("bigint")
+        return f"if({value} IS NULL, 1L, 0L)"
     if isinstance(field.dataType, ArrayType):
-        return _sum(F.transform(value, lambda entry: _n_missing(entry[below[0].name], below)))
-    return F.when(value.isNull(), 0).otherwise(_n_missing(value[below[0].name], below))
+        in_entry = _n_missing(f"entry.`{below[0].name}`", below)
+        return _sum(f"transform({value}, entry -> {in_entry})")
+    return f"if({value} IS NULL, 0L, {_n_missing(f'{value}.`{below[0].name}`', below)})"
 
 
-def _sum(numbers: Column) -> Column:
-    return or_zero(F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n))
+def _sum(numbers: str) -> str:
+    return f"coalesce(aggregate({numbers}, 0L, (so_far, n) -> so_far + n), 0L)"

@@ -30,8 +30,9 @@ def run_crossref(
         reason=F.lit("no_study"),
         payload=F.col("organism"),
     )
+    nested = nest_entries(species, with_analyses(entries, analyses), last_only)
     publish(
         folder,
-        Output(CROSSREF, nest_entries(species, with_analyses(entries, analyses), last_only), "json"),
+        Output(CROSSREF, nested, "json"),
         Output(f"{CROSSREF}_{QUARANTINE}", unusable_pages(parsed).unionByName(no_study)),
     )

@@ -52,6 +52,13 @@ class Rollup:
         index = hosts.host_index(self.landing.read("sample_archive"), self.checklists)
         return hosts.attach_hosts(self.classified, materialize(index))
 
+    @cached_property
+    def host_searches(self) -> DataFrame:
+        """For every symbiont and metagenome, just how the search for its host ended."""
+        searched = F.isnotnull("host_outcome") & ~samples.is_continuation(self.samples)
+        columns = ("accession", "role", "link", "host_outcome", "host_tax_id")
+        return materialize(self.placed.where(searched).select(*self.scope, *columns))
+
     @cached_property
     def species(self) -> DataFrame:
         """The summary and lineage of every taxon that has a specimen."""
@@ -75,14 +82,13 @@ class Rollup:
 
     def outputs(self) -> list[Output]:
         """Everything that the roll-up writes."""
-        is_sample = ~samples.is_continuation(self.samples)
-        classified, placed = self.classified.where(is_sample), self.placed.where(is_sample)
+        classified = self.classified.where(~samples.is_continuation(self.samples))
         return [
             self.document_output(),
             *specimen_outputs(classified, self.scope),
             checklist_error_output(classified, self.checklists, self.scope),
-            *host_link_outputs(placed, self.scope),
-            hostless_member_output(placed, self.species, self.scope),
+            *host_link_outputs(self.host_searches, self.scope),
+            hostless_member_output(self.host_searches, self.species, self.scope),
             *taxonomy_outputs(self.species, self.scope),
         ]
 

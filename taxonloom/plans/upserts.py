@@ -1,73 +1,100 @@
 """Bringing stored tables up to date with a delivery. Repeating a step changes nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
 from taxonloom.functions.attributes import first_text
 from taxonloom.operators import species, versions
 from taxonloom.operators.groups import latest
-from taxonloom.operators.hosts import attach_hosts
-from taxonloom.operators.runs import typed_runs
+from taxonloom.operators.hosts import attach_hosts, host_index
+from taxonloom.operators.runs import RUN_COLUMNS, latest_runs, typed_runs
 from taxonloom.operators.samples import assign_roles
-from taxonloom.schemas import LANDED_TABLES, RUN_FIELDS, RUN_KIND
+from taxonloom.operators.taxonomy import parse_lineages
+from taxonloom.schemas import LANDED_TABLES, RUN_KIND
 from taxonloom.sinks.dataset import QUARANTINE, Output, publish
 from taxonloom.sinks.keyed_table import KeyedTable
+from taxonloom.sources.landing import Landing
 from taxonloom.sources.pages import parse_report_pages, report_records
 from taxonloom.sources.sample_lines import accepted_samples, parse_sample_lines, refused_lines
 from taxonloom.workspace import materialize
 
-RUN_COLUMNS = ("study_id", *RUN_FIELDS)
 SAMPLE_HISTORY = "sample_history"
 
 
-def merge_newer(table: KeyedTable, changes: DataFrame, time: str) -> DataFrame:
-    """Commit the changes, one per key, that aren't stale, and return each key's ``action``."""
-    exists = table.version() is not None
-    stored = table.read() if exists else changes.limit(0)
-    decided = materialize(versions.with_merge_action(changes, stored, table.keys, time))
-    table.commit(decided.where(F.col("action") != versions.STALE).select(stored.columns))
-    return decided.select(*table.keys, "action")
+def run_table(landing: Landing, folder: str) -> KeyedTable:
+    """The stored runs. The first time, they are each run's latest landed report."""
+    table = KeyedTable(landing.spark, f"{folder}/runs", ["run_accession"])
+    if table.version() is None:
+        table.commit(latest_runs(landing.read("read_runs")).select(*RUN_COLUMNS))
+    return table
+
+
+def sample_table(landing: Landing, folder: str) -> KeyedTable:
+    """The stored samples. The first time, they are each sample's newest exported row."""
+    table = KeyedTable(landing.spark, f"{folder}/samples", ["accession"])
+    if table.version() is None:
+        table.commit(_newest_samples(landing.read("samples")))
+    return table
+
+
+def species_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored species that ``refresh_species`` keeps."""
+    return KeyedTable(spark, f"{folder}/species", ["tax_id"])
 
 
 def upsert_run_reports(table: KeyedTable, api_pages: DataFrame) -> DataFrame:
-    """Merge the landed run reports into a table of ``RUN_COLUMNS`` keyed by run_accession."""
+    """Merge the landed run reports into the ``run_table``, and return each run's ``action``."""
     reported = typed_runs(report_records(parse_report_pages(api_pages, RUN_KIND)))
     changes = latest(reported, table.keys, ["last_updated", "page_id", "position"])
-    return merge_newer(table, changes.select(*RUN_COLUMNS), "last_updated")
-
-
-def newest_samples(samples: DataFrame) -> DataFrame:
-    """The newest version of each sample that has an accession and a taxon."""
-    usable = samples.select(LANDED_TABLES["samples"].names).dropna(subset=["accession", "tax_id"])
-    return latest(usable, ["accession"], ["updated_at", "line_id"])
+    return _merge_newer(table, changes.select(*RUN_COLUMNS), "last_updated")
 
 
 def upsert_sample_lines(table: KeyedTable, lines: DataFrame, folder: str) -> DataFrame:
-    """Merge delivered lines into a table keyed by accession; refused lines go to ``folder``."""
+    """Merge delivered lines into the ``sample_table``, and return each sample's ``action``.
+
+    The lines that aren't accepted are quarantined in ``folder``.
+    """
     parsed = materialize(parse_sample_lines(lines))
     publish(folder, Output(f"samples_{QUARANTINE}", refused_lines(parsed)))
-    return merge_newer(table, newest_samples(accepted_samples(parsed)), "updated_at")
+    return _merge_newer(table, _newest_samples(accepted_samples(parsed)), "updated_at")
+
 
+def _newest_samples(samples: DataFrame) -> DataFrame:
+    usable = samples.select(LANDED_TABLES["samples"].names).dropna(subset=["accession", "tax_id"])
+    return latest(usable, ["accession"], ["updated_at", "line_id"])
 
-def species_rows(
-    samples: DataFrame, host_index: DataFrame, name_lookups: DataFrame, lineages: DataFrame
-) -> DataFrame:
-    """The rows of the stored species table: tax_id, organism, current_status and two counts."""
-    placed = attach_hosts(assign_roles(samples), host_index)
-    summaries = species.with_lineage(species.summarize_species(placed, name_lookups), lineages)
-    n_members = sum(F.col(f"n_{role}s") for role in v.MEMBER_ROLES).alias("n_members")
-    return summaries.where(species.has_lineage()).select(
-        "tax_id", "organism", "current_status", n_members, "n_runs"
-    )
+
+def _merge_newer(table: KeyedTable, changes: DataFrame, time: str) -> DataFrame:
+    """Commit the changes that aren't stale. Of the stored rows, only key and time are read."""
+    decided = materialize(versions.with_merge_action(changes, table.read(), table.keys, time))
+    table.commit(decided.where(F.col("action") != versions.STALE))
+    return decided.select(*table.keys, "action")
 
 
-def synchronize(table: KeyedTable, wanted: DataFrame) -> DataFrame:
-    """Insert, update and delete just the rows in which the table differs from ``wanted``.
+def refresh_species(landing: Landing, folder: str) -> DataFrame:
+    """Merge the delivered lines into the stored samples, and bring the stored species in line.
 
-    Returns the comparison, as ``versions.compare_tables`` gives it.
+    The summaries are narrow, so all are computed anew and only those that differ are written. The
+    table then equals a rebuild wherever an earlier run stopped, and also when a lookup table has
+    changed. Returns the comparison, as ``versions.compare_tables`` gives it.
     """
-    compared = materialize(versions.compare_tables(table.read(), wanted, table.keys))
+    hosts = materialize(host_index(landing.read("sample_archive")))
+    lineages = materialize(parse_lineages(landing.read("taxon_xml")).drop("ancestors"))
+    samples, table = sample_table(landing, folder), species_table(landing.spark, folder)
+
+    def summaries() -> DataFrame:
+        placed = attach_hosts(assign_roles(samples.read()), hosts)
+        counted = species.summarize_species(placed, landing.read("name_lookups"))
+        n_members = sum(F.col(f"n_{role}s") for role in v.MEMBER_ROLES).alias("n_members")
+        documented = species.with_lineage(counted, lineages).where(species.has_lineage())
+        return documented.select("tax_id", "organism", "current_status", n_members, "n_runs")
+
+    if table.version() is None:
+        table.commit(summaries())
+    upsert_sample_lines(samples, landing.read("sample_lines"), folder)
+
+    compared = materialize(versions.compare_tables(table.read(), summaries(), table.keys))
     change = F.col("change")
     differing = compared.where(change != versions.SAME).select(*table.keys, "new.*", change)
     table.commit(differing, delete_where=change == versions.REMOVED)
@@ -93,6 +120,6 @@ def write_sample_history(exported: DataFrame, lines: DataFrame, folder: str) ->
 
     delivered = accepted_samples(parse_sample_lines(lines))
     every_version = identifications(exported, 0).union(identifications(delivered, 1))
-    one_per_time = latest(every_version, ["accession", "updated_at"], ["precedence"])
-    periods = versions.validity_periods(one_per_time.drop("precedence"), ["accession"], "updated_at")
+    winners = latest(every_version, ["accession", "updated_at"], ["precedence"])
+    periods = versions.validity_periods(winners.drop("precedence"), ["accession"], "updated_at")
     publish(folder, Output(SAMPLE_HISTORY, periods))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxonloom.analytics import genes
+from taxonloom.execution import widen_scan
 from taxonloom.operators.annotations import annotation_rows
 from taxonloom.queries import sql_fragments as sql
 from taxonloom.queries.assemblies import LATEST_ASSEMBLIES_SQL, landed_assemblies
@@ -14,11 +15,10 @@ from taxonloom.sources.landing import Landing
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_annotation_lines(Landing(spark, data_dir).read("annotation_lines"))
+    return landed_annotation_lines(widen_scan(Landing(spark, data_dir).read("annotation_lines")))
 
 
-def landed_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the annotations table gets from the landed lines."""
+def _annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotation_rows(_lines(spark, data_dir))
 
 
@@ -48,7 +48,7 @@ WHERE record_type = 'gene' AND gene_name IS NOT NULL
 
 def annotation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each annotated assembly: its genes, transcripts, exons and proteins."""
-    return genes.feature_counts(landed_annotations(spark, data_dir))
+    return genes.feature_counts(_annotations(spark, data_dir))
 
 
 ANNOTATION_SUMMARY_SQL = f"""
@@ -66,7 +66,7 @@ FROM ({FEATURES_SQL}) GROUP BY accession
 
 def gene_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest the flat annotation rows into one record per gene, with its transcripts and exons."""
-    return genes.nest_genes(landed_annotations(spark, data_dir))
+    return genes.nest_genes(_annotations(spark, data_dir))
 
 
 GENE_MODELS_SQL = f"""
@@ -94,7 +94,7 @@ LEFT JOIN nested USING (accession, gene_id)
 
 def annotation_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the transcripts whose gene, transcript and exon rows don't fit together."""
-    return genes.transcript_problems(landed_annotations(spark, data_dir))
+    return genes.transcript_problems(_annotations(spark, data_dir))
 
 
 ANNOTATION_INTEGRITY_SQL = f"""
@@ -145,7 +145,7 @@ WHERE reason IS NOT NULL GROUP BY ALL
 def species_annotation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the annotations to their species, and show where the portal's status lags behind."""
     return genes.annotated_taxa(
-        landed_annotations(spark, data_dir),
+        _annotations(spark, data_dir),
         landed_assemblies(spark, data_dir),
         specimen_summaries(spark, data_dir),
     )
@@ -164,7 +164,7 @@ QUALIFY row_number() OVER (PARTITION BY tax_id ORDER BY n_coding_genes DESC, acc
 def gene_name_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how widely each named gene occurs across assemblies, taxa, families and orders."""
     return genes.name_spread(
-        landed_annotations(spark, data_dir),
+        _annotations(spark, data_dir),
         landed_assemblies(spark, data_dir),
         landed_lineages(spark, data_dir),
     )
@@ -183,9 +183,9 @@ GROUP BY gene_name
 
 def similar_gene_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of assemblies that have largely the same named genes."""
-    return genes.similar_assemblies(landed_annotations(spark, data_dir))
+    return genes.similar_assemblies(_annotations(spark, data_dir))
 
 
 def approx_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct genes, transcripts and gene names per biotype, over all files."""
-    return genes.estimated_features(landed_annotations(spark, data_dir))
+    return genes.estimated_features(_annotations(spark, data_dir))

@@ -19,7 +19,7 @@ def landed_assemblies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_assemblies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest version of each assembly, tie it to its taxon and mark each taxon's newest."""
+    """Keep each assembly's latest version, tie it to its taxon and mark each taxon's newest."""
     return assemblies.with_is_newest(materialize(landed_assemblies(spark, data_dir)))
 
 

@@ -75,7 +75,8 @@ WITH paired AS (
 )
 SELECT accession, field_name,
        CASE WHEN earlier.accession IS NULL THEN 'added' WHEN later.accession IS NULL THEN 'removed'
-            WHEN earlier.field_value IS DISTINCT FROM later.field_value THEN 'changed' END AS change,
+            WHEN earlier.field_value IS DISTINCT FROM later.field_value THEN 'changed'
+       END AS change,
        earlier.field_value AS old_value, later.field_value AS new_value
 FROM earlier FULL JOIN later USING (accession, field_name) WHERE change IS NOT NULL
 """

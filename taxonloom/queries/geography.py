@@ -34,7 +34,8 @@ COORDINATE_AUDIT_SQL = f"""
 SELECT accession,
        CASE WHEN lat IS NULL AND lon IS NULL THEN 'missing'
             WHEN lat IS NULL OR lon IS NULL THEN 'incomplete'
-            WHEN NOT (lat ~ {_DECIMAL_SQL} AND lon ~ {_DECIMAL_SQL}) THEN 'not_numeric'
+            WHEN NOT (regexp_full_match(lat, {_DECIMAL_SQL})
+                      AND regexp_full_match(lon, {_DECIMAL_SQL})) THEN 'not_numeric'
             WHEN abs(north) > 90 OR abs(east) > 180 THEN 'out_of_range'
             WHEN north = 0 AND east = 0 THEN 'zero' ELSE 'valid' END AS status,
        if(status = 'valid', north + 0, NULL) AS latitude,

@@ -17,7 +17,7 @@ TRAIN_BEFORE = date(2024, 1, 1)
 def checklist_suggestions(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
-    """Suggest a checklist for every sample that isn't both well labelled and old enough to train."""
+    """Learn from the older, well-labelled samples, and suggest a checklist for all others."""
     samples = checklists.labelled_tokens(readable(Landing(spark, data_dir).read("sample_archive")))
     is_example = (F.isnotnull("label") & (utc_date("released_at") < train_before)).eqNullSafe(True)
     path = scratch_path(spark, "checklist-model")
@@ -29,10 +29,10 @@ def checklist_suggestions(
 def run_size_model(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
-    """Predict the file size of every run that isn't both measured and old enough to train on."""
+    """Learn from the older runs that have files, and predict the file size of all others."""
     latest = landed_runs(spark, data_dir, *run_sizes.INPUT_FIELDS, "fastq_bytes", "first_public")
-    sized = latest.where(F.col("base_count") > 0).withColumn("actual_bytes", run_sizes.fastq_bytes())
-    runs = materialize(sized.drop("fastq_bytes"))
+    sized = latest.withColumn("actual_bytes", run_sizes.fastq_bytes()).drop("fastq_bytes")
+    runs = materialize(sized.where(F.col("base_count") > 0))
     is_old = F.col("first_public") < train_before
     is_example = (F.isnotnull("actual_bytes") & is_old).eqNullSafe(True)
     path = scratch_path(spark, "size-model")

@@ -192,8 +192,8 @@ LEFT JOIN (({SYMBIONT_HOSTS_SQL}) UNION ALL BY NAME ({METAGENOME_HOSTS_SQL})) h
 def host_link_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the two error tables of symbionts and metagenomes that lack a link to a host."""
     landing, folder = Landing(spark, data_dir), scratch_path(spark, "host-links")
-    placed = rollup.Rollup(landing.read("samples"), landing).placed
-    publish(folder, *rollup.host_link_outputs(placed))
+    searches = rollup.Rollup(landing.read("samples"), landing).host_searches
+    publish(folder, *rollup.host_link_outputs(searches))
     symbionts, metagenomes = (
         spark.read.parquet(f"{folder}/{name}").select(F.lit(name).alias("error_table"), "*")
         for name in ("symbionts_errors", "metagenomes_errors")

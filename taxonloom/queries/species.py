@@ -67,7 +67,7 @@ FROM placed LEFT JOIN ({TAXON_RANKS_SQL}) ranks ON ranks.tax_id = host_tax_id
 
 
 def species_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each host taxon's specimens, symbionts and metagenomes, and their runs and assemblies."""
+    """List each host taxon's members by role, with their runs and assemblies."""
     placed = exported_rollup(spark, data_dir).placed
     taxa = materialize(species.count_members(hosts.own_hosts(classified_samples(spark, data_dir))))
     publish(scratch_path(spark, "members"), rollup.hostless_member_output(placed, taxa))
@@ -164,7 +164,7 @@ def species_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracked_species(spark, data_dir).select(
         "tax_id",
         "current_status",
-        *species.STAGES.values(),
+        *species.STAGE_COLUMNS,
         "tracking_system",
         *species.SYMBIONT_STATUSES,
     )

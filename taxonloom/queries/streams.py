@@ -12,6 +12,7 @@ from taxonloom.schemas import ANNOTATION_KEYS
 from taxonloom.sources.annotation_files import landed_annotation_lines
 from taxonloom.sources.landing import Landing
 from taxonloom.streaming import appends, matches, upserts
+from taxonloom.streaming.control import await_all
 from taxonloom.workspace import scratch_path
 
 
@@ -83,8 +84,7 @@ def stream_annotation_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load annotation lines as they arrive, each exactly once, and count what the table holds."""
     folder = scratch_path(spark, "annotations")
     lines = landed_annotation_lines(Landing(spark, data_dir).stream("annotation_lines"))
-    for stream in appends.start_annotation_load(lines, folder):
-        stream.awaitTermination()
+    await_all(appends.start_annotation_load(lines, folder))
     return record_type_counts(appends.loaded_annotations(spark, folder))
 
 

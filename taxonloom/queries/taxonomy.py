@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from taxonloom.analytics import progress
 from taxonloom.operators.hosts import own_hosts
 from taxonloom.operators.species import count_members, has_lineage
-from taxonloom.operators.taxonomy import lineage_rows, parse_lineages, ranked_ancestors
+from taxonloom.operators.taxonomy import lineage_rows, parse_lineages, with_taxonomies
 from taxonloom.plans.lookup_table import build_lookup_table
 from taxonloom.queries import sql_fragments as sql
 from taxonloom.queries.samples import CLASSIFIED_SQL, classified_samples
@@ -47,10 +47,10 @@ FROM (SELECT tax_id, unnest(tags) AS tag, generate_subscripts(tags, 1) AS place
 
 def taxon_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot each taxon's lineage onto the 33 ranks that species documents carry."""
-    return landed_lineages(spark, data_dir).select(
+    return with_taxonomies(landed_lineages(spark, data_dir)).select(
         "tax_id",
         F.col("lineage_outcome").alias("outcome"),
-        F.when(has_lineage(), ranked_ancestors()).alias("taxonomies"),
+        F.when(has_lineage(), F.col("taxonomies")).alias("taxonomies"),
     )
 
 
@@ -129,7 +129,8 @@ def lookup_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOOKUP_TABLE_SQL = """
-SELECT s.tax_id, CASE WHEN t.tax_id IS NULL THEN 404 WHEN xml IS NULL THEN 500 ELSE 200 END AS status,
+SELECT s.tax_id,
+       CASE WHEN t.tax_id IS NULL THEN 404 WHEN xml IS NULL THEN 500 ELSE 200 END AS status,
        xml AS body
 FROM (SELECT DISTINCT tax_id FROM samples WHERE tax_id IS NOT NULL) s
 LEFT JOIN taxon_xml t ON t.tax_id = s.tax_id

@@ -5,17 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from taxonloom import vocabulary as v
 from taxonloom.functions.attributes import first_text
 from taxonloom.functions.lists import n_entries
-from taxonloom.operators.hosts import host_index
 from taxonloom.operators.versions import UNTOUCHED
 from taxonloom.plans import upserts
 from taxonloom.queries import sql_fragments as sql
 from taxonloom.queries.harvest import REPORTED_RECORDS_SQL
-from taxonloom.queries.runs import LATEST_RUNS_SQL, landed_runs
+from taxonloom.queries.runs import LATEST_RUNS_SQL
 from taxonloom.queries.species import SPECIES_OVERVIEW_SQL
-from taxonloom.queries.taxonomy import landed_lineages
 from taxonloom.sinks.keyed_table import KeyedTable
 from taxonloom.sources.landing import Landing
-from taxonloom.workspace import materialize, scratch_path
+from taxonloom.workspace import scratch_path
 
 
 def _with_actions(table: KeyedTable, actions: DataFrame) -> DataFrame:
@@ -24,9 +22,9 @@ def _with_actions(table: KeyedTable, actions: DataFrame) -> DataFrame:
 
 def run_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly landed run reports into the stored run table; stale ones overwrite nothing."""
-    table = KeyedTable(spark, scratch_path(spark, "runs"), ["run_accession"])
-    table.commit(landed_runs(spark, data_dir, *upserts.RUN_COLUMNS).select(*upserts.RUN_COLUMNS))
-    actions = upserts.upsert_run_reports(table, Landing(spark, data_dir).read("api_pages"))
+    landing = Landing(spark, data_dir)
+    table = upserts.run_table(landing, scratch_path(spark, "run-store"))
+    actions = upserts.upsert_run_reports(table, landing.read("api_pages"))
     return _with_actions(table, actions).select(
         "run_accession", "study_id", "sample_accession", "base_count", "last_updated", "action"
     )
@@ -45,7 +43,8 @@ WITH changes AS (
            {sql.date("(item ->> 'last_updated')")} AS last_updated
     FROM ({REPORTED_RECORDS_SQL}) WHERE kind = 'read_run' AND run_accession <> ''
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY run_accession ORDER BY last_updated DESC NULLS LAST, page_id DESC, position DESC)
+        PARTITION BY run_accession
+        ORDER BY last_updated DESC NULLS LAST, page_id DESC, position DESC)
 )
 SELECT run_accession, study_id, sample_accession, base_count, last_updated,
        {_MERGE_ACTION_SQL} AS action
@@ -55,16 +54,10 @@ QUALIFY row_number() OVER (same_key ORDER BY last_updated DESC NULLS LAST, is_ch
 """
 
 
-def _stored_samples(landing: Landing, folder: str) -> KeyedTable:
-    table = KeyedTable(landing.spark, f"{folder}/samples", ["accession"])
-    table.commit(upserts.newest_samples(landing.read("samples")))
-    return table
-
-
 def sample_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly delivered sample lines into the stored sample table; the newest version wins."""
     landing, folder = Landing(spark, data_dir), scratch_path(spark, "sample-store")
-    table = _stored_samples(landing, folder)
+    table = upserts.sample_table(landing, folder)
     actions = upserts.upsert_sample_lines(table, landing.read("sample_lines"), folder)
     return _with_actions(table, actions).select(
         "accession",
@@ -100,20 +93,10 @@ FROM ({_MERGED_SAMPLES_SQL})
 
 def species_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored species after a sample delivery, and report how each has changed."""
-    landing, folder = Landing(spark, data_dir), scratch_path(spark, "species-store")
-    lookups = (
-        materialize(host_index(landing.read("sample_archive"))),
-        landing.read("name_lookups"),
-        materialize(landed_lineages(spark, data_dir).drop("ancestors")),
-    )
-    samples = _stored_samples(landing, folder)
-    species = KeyedTable(spark, f"{folder}/species", ["tax_id"])
-    species.commit(upserts.species_rows(samples.read(), *lookups))
-
-    upserts.upsert_sample_lines(samples, landing.read("sample_lines"), folder)
-    changes = upserts.synchronize(species, upserts.species_rows(samples.read(), *lookups))
+    folder = scratch_path(spark, "species-store")
+    changes = upserts.refresh_species(Landing(spark, data_dir), folder)
     return changes.selectExpr("tax_id", "change", "old.current_status AS old_status").join(
-        species.read(), "tax_id", "left"
+        upserts.species_table(spark, folder).read(), "tax_id", "left"
     )
 
 

@@ -6,7 +6,7 @@ becomes null as a whole, so that a cut-off response is never mistaken for a shor
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructType
 
@@ -35,24 +35,22 @@ def read_text_lines(spark: SparkSession, path: str, partitions: Sequence[str] =
     return spark.read.schema(schema).text(path).where(F.col("value") != "")
 
 
-def with_json(rows: DataFrame, name: str, text: Column, shape: DataType) -> DataFrame:
-    """Add ``name``: the text parsed if it is exactly one JSON value of that shape, else null."""
+def with_json(rows: DataFrame, name: str, text: str, shape: DataType) -> DataFrame:
+    """Add ``name``: column ``text`` parsed if it is one JSON value of that shape, else null."""
     # Spark ignores whatever follows the first value. Inside an envelope that ends with the text's
     # length, anything extra is a syntax error, a second element or a missing length.
-    length = F.octet_length(text)
-    envelope = F.concat(
-        F.lit('{"values":['), text, F.lit('],"length":'), length.cast("string"), F.lit("}")
+    envelope = f"""concat('{{"items":[', {text}, '],"length":', octet_length({text}), '}}')"""
+    schema = record(repeated("items", shape), optional("length", LongType()), _DAMAGED)
+    whole_value = F.expr(
+        f"""CASE WHEN {name}.{_DAMAGED} IS NULL AND {name}.length = octet_length({text})
+                      AND size({name}.items) = 1 THEN get({name}.items, 0) END"""
     )
-    schema = record(repeated("values", shape), optional("length", LongType()), _DAMAGED)
-    parsed = F.col(name)
-    values = parsed["values"]
-    is_whole = parsed[_DAMAGED].isNull() & (F.size(values) == 1) & (parsed["length"] == length)
-    rows = with_column_once(rows, name, F.from_json(envelope, schema, _JSON_OPTIONS))
-    return rows.withColumn(name, F.when(is_whole, F.get(values, 0)))
+    parsed = with_column_once(rows, name, F.from_json(F.expr(envelope), schema, _JSON_OPTIONS))
+    return parsed.withColumn(name, whole_value)
 
 
-def with_xml_element(rows: DataFrame, text: Column, path: str, shape: DataType) -> DataFrame:
-    """Add ``is_readable`` and ``element``, the one at ``path`` below the root.
+def with_xml_element(rows: DataFrame, path: str, shape: DataType) -> DataFrame:
+    """Add ``is_readable`` and ``element``, the one at ``path`` below the root of column ``xml``.
 
     Each step of the path takes the first child of that name. ``element`` is null if a step finds
     none or the text isn't well-formed XML. White space is kept and entities are decoded.
@@ -66,7 +64,7 @@ def with_xml_element(rows: DataFrame, text: Column, path: str, shape: DataType)
     for step in steps:
         element = F.get(element[step], 0)
     is_readable = root.isNotNull() & root[_DAMAGED].isNull()
-    document = F.when(text.rlike(_ENDS_WITH_ROOT), text)
+    document = F.when(F.col("xml").rlike(_ENDS_WITH_ROOT), F.col("xml"))
     return (
         with_column_once(rows, "_root", F.from_xml(document, schema, _XML_OPTIONS))
         .withColumns({"is_readable": is_readable, "element": F.when(is_readable, element)})

@@ -10,7 +10,7 @@ from taxonloom.functions.lists import n_entries, or_zero
 from taxonloom.functions.text import iso_instant, whole_number
 from taxonloom.operators.validation import quarantine
 from taxonloom.schemas import LANDED_TABLES, RECORD_KINDS, SAMPLE_LINE, optional, record, repeated
-from taxonloom.sources.parsing import with_json
+from taxonloom.sources.parsing import read_text_lines, with_json
 
 ACCEPTED = "accepted"
 LINE_FORMATS = ("bare", "enveloped")
@@ -19,14 +19,18 @@ RECORD_COUNTS = ("n_runs", "n_assemblies", "n_analyses")
 _ATTRIBUTES = LANDED_TABLES["samples"]["characteristics"].dataType
 
 
-def read_sample_lines(spark: SparkSession, path: str, line_format: str = "bare") -> DataFrame:
-    """Read JSON-line files as ``line_id`` and the raw ``line``.
+def read_sample_lines(
+    spark: SparkSession, path: str, line_format: str = "bare", partitions: Sequence[str] = ()
+) -> DataFrame:
+    """Read JSON-line files as ``line_id``, the raw ``line`` and the folders' ``partitions``.
 
-    A *bare* line is the sample itself. An *enveloped* line is a row of the landed
-    ``sample_lines`` table as JSON: the sample as text, with its id, study and time of arrival.
+    A *bare* line is the sample itself. Its id is a hash of its text, so that how the files are cut
+    changes nothing. An *enveloped* line is a row of the landed ``sample_lines`` table as JSON: the
+    sample as text, with its own id, study and time of arrival.
     """
     if line_format == "bare":
-        return identify_lines(spark.read.text(path))
+        text = read_text_lines(spark, path, partitions)
+        return text.withColumn("line_id", F.xxhash64("value")).withColumnRenamed("value", "line")
     if line_format == "enveloped":
         # A damaged envelope goes on as the line, and so reaches quarantine with its text.
         schema = record(*LANDED_TABLES["sample_lines"], "damaged")
@@ -35,11 +39,6 @@ def read_sample_lines(spark: SparkSession, path: str, line_format: str = "bare")
     raise ValueError(f"line_format must be one of {LINE_FORMATS}, not {line_format!r}")
 
 
-def identify_lines(text: DataFrame) -> DataFrame:
-    """Give bare lines an id from their content, so that how files are cut changes nothing."""
-    return text.withColumn("line_id", F.xxhash64("value")).withColumnRenamed("value", "line")
-
-
 def sample_columns(sample: Column) -> dict[str, Column]:
     """The typed columns of a sample parsed as ``schemas.LISTED_SAMPLE``."""
     return {
@@ -73,7 +72,7 @@ def parse_sample_lines(lines: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        with_json(lines, "sample", F.col("line"), SAMPLE_LINE)
+        with_json(lines, "sample", "line", SAMPLE_LINE)
         .withColumns(
             {
                 **sample_columns(sample),

@@ -1,6 +1,6 @@
 """Starting streams, and the micro-batch handling that they share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +18,16 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def for_each_batch(stream: DataFrame, step: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that calls ``step`` on each micro-batch and then discards its intermediate results.
 
