@@ -61,7 +61,7 @@ def _entries(name: str) -> str:
 def _joined_texts(entries: str) -> str:
     # Filling the gaps changes nothing only if there are none. Unlike a lambda, this is compiled.
     return f"""
-        CASE WHEN size({entries}.text) = 1 THEN {entries}[0].text
+        CASE WHEN size({entries}.text) = 1 THEN get({entries}, 0).text
              WHEN array_join({entries}.text, ', ') = array_join({entries}.text, ', ', '?')
              THEN array_join({entries}.text, ', ') END"""
 

@@ -1,76 +1,108 @@
 """Communities in the network of host and symbiont taxa, by Barber's bipartite modularity.
 
 With one side's modules held fixed, every node of the other side can pick its best module on its
-own (Barber 2007, "Modularity and community detection in bipartite networks"). The sides take
-turns. Each turn is a join and two groupings, and can only raise the modularity.
+own (Barber 2007), so the sides take turns. Turns alone leave a community in several pieces, so
+modules that are each other's best partner are also merged (Liu and Murata 2010). Every step is a
+few joins and groupings, and none can lower the modularity.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxonloom.functions.lists import or_zero
 from taxonloom.functions.structs import named_struct
 from taxonloom.operators.groups import latest
 from taxonloom.workspace import materialize, materialize_measuring
 
+SIDES = ("host", "symbiont")
+
 
 def find_modules(pairs: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     """Put each taxon of the distinct host_tax_id and symbiont_tax_id ``pairs`` into a module.
 
     Returns one row per ``side`` ('host' or 'symbiont') and ``tax_id``: its ``module`` (named
     after the symbiont taxon that seeded it), its n_partners and n_partners_inside the module, the
-    module's n_hosts and n_symbionts, and the ``modularity`` of the whole division. Turns go on
-    until one gains less than ``min_gain``.
+    module's n_hosts and n_symbionts, and the ``modularity`` of the whole division. Passes go on
+    until one gains less than ``min_gain``. ``pairs`` is read in every pass.
     """
-    edges = pairs.select("host_tax_id", "symbiont_tax_id").toDF("host", "symbiont")
-    seeds = edges.groupBy(F.col("symbiont").alias("tax_id")).agg(F.count("*").alias("n_partners"))
-    seeds, n_edges = materialize_measuring(seeds, F.sum("n_partners"))
-
-    nodes = {"symbiont": seeds.withColumn("module", F.col("tax_id"))}
-    moving, fixed = "host", "symbiont"
-    history = []
-    while len(history) < 2 or history[-1] - history[-2] >= min_gain:
-        best = _best_modules(edges.select(moving, fixed), nodes[fixed], n_edges or 1)
-        nodes[moving], excess = materialize_measuring(best, F.sum("excess"))
-        history.append((excess or 0.0) / (n_edges or 1))
-        moving, fixed = fixed, moving
-
-    placed = edges
-    for side, rows in nodes.items():
-        placed = placed.join(rows.select("tax_id", "module").toDF(side, f"{side}_module"), side)
-    ends = F.array(
-        *(named_struct(side=F.lit(side), tax_id=side, module=f"{side}_module") for side in nodes)
+    edges = pairs.select("host_tax_id", "symbiont_tax_id").toDF(*SIDES)
+    n_edges = max(edges.count(), 1)
+    seeds = _degrees(edges, "symbiont").withColumn("module", F.col("symbiont"))
+
+    reached = -1.0
+    while True:
+        hosts = materialize(_best_modules(edges, "host", seeds, n_edges))
+        symbionts, excess = materialize_measuring(
+            _best_modules(edges, "symbiont", hosts, n_edges), F.sum("excess")
+        )
+        placed = edges.join(hosts.selectExpr("host", "module AS host_module"), "host").join(
+            symbionts.selectExpr("symbiont", "module AS symbiont_module"), "symbiont"
+        )
+        modularity = (excess or 0.0) / n_edges
+        if modularity - reached < min_gain:
+            return _members(placed).withColumn("modularity", F.lit(modularity))
+        reached = modularity
+        seeds = materialize(
+            symbionts.join(_mergers(placed, hosts, symbionts, n_edges), "module", "left")
+            .withColumn("module", F.coalesce("partner", "module"))
+            .drop("partner")
+        )
+
+
+def _degrees(edges: DataFrame, side: str) -> DataFrame:
+    return edges.groupBy(side).agg(F.count("*").alias("degree"))
+
+
+def _volumes(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("module").agg(F.sum("degree").cast("double").alias("volume"))
+
+
+def _best_modules(edges: DataFrame, side: str, partners: DataFrame, n_edges: int) -> DataFrame:
+    """For each node of ``side``, the module to which it has the greatest ``excess`` of edges."""
+    excess = F.col("count") - F.col("degree") * F.col("volume") / n_edges
+    options = (
+        edges.join(partners, [other for other in SIDES if other != side])
+        .groupBy(side, "module")
+        .count()
+        .join(_volumes(partners), "module")
+        .join(_degrees(edges, side), side)
+        .select(side, "degree", "module", excess.alias("excess"))
     )
+    return latest(options, [side], ["excess", "module"])
+
+
+def _mergers(placed: DataFrame, hosts: DataFrame, symbionts: DataFrame, n_edges: int) -> DataFrame:
+    """Each ``module`` and ``partner`` that gain most by merging with one another."""
+    volumes = (
+        _volumes(hosts)
+        .toDF("module", "hosts")
+        .join(_volumes(symbionts), "module", "full")
+        .select("module", or_zero("hosts"), or_zero("volume"))
+    )
+    ends = ("host_module", "symbiont_module")
+    by_chance = F.expr("hosts_a * guests_b + hosts_b * guests_a") / n_edges
+    offers = (
+        placed.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .count()
+        .join(volumes.toDF("a", "hosts_a", "guests_a"), "a")
+        .join(volumes.toDF("b", "hosts_b", "guests_b"), "b")
+        .withColumn("gain", F.col("count") - by_chance)
+        .where("a < b AND gain > 0")
+        .selectExpr("explode(array(a, b)) AS chooser", "gain", "b AS module", "a AS partner")
+    )
+    chosen = latest(offers, ["chooser"], ["gain", "module", "partner"])
+    return chosen.groupBy("module", "partner").count().where("count = 2").drop("count")
+
+
+def _members(placed: DataFrame) -> DataFrame:
+    ends = [named_struct(side=F.lit(side), tax_id=side, module=f"{side}_module") for side in SIDES]
     is_inside = (F.col("host_module") == F.col("symbiont_module")).alias("is_inside")
     members = materialize(
-        placed.select(is_inside, F.inline(ends))
+        placed.select(is_inside, F.inline(F.array(*ends)))
         .groupBy("side", "tax_id", "module")
         .agg(F.count("*").alias("n_partners"), F.count_if("is_inside").alias("n_partners_inside"))
     )
     sizes = members.groupBy("module").agg(
-        *(F.count_if(F.col("side") == side).alias(f"n_{side}s") for side in ("host", "symbiont"))
-    )
-    return members.join(sizes, "module").select(
-        *members.columns, "n_hosts", "n_symbionts", F.lit(history[-1]).alias("modularity")
-    )
-
-
-def _best_modules(edges: DataFrame, partners: DataFrame, n_edges: int) -> DataFrame:
-    """For each node, the partners' module to which it has the greatest ``excess`` of edges."""
-    edges = edges.toDF("node", "tax_id")
-    degrees = edges.groupBy("node").agg(F.count("*").alias("n_partners"))
-    volumes = partners.groupBy("module").agg(F.sum("n_partners").alias("volume"))
-    by_chance = F.col("n_partners") * (F.col("volume") / n_edges)
-    options = (
-        edges.join(partners, "tax_id")
-        .groupBy("node", "module")
-        .count()
-        .join(volumes, "module")
-        .join(degrees, "node")
-        .select(
-            F.col("node").alias("tax_id"),
-            "n_partners",
-            "module",
-            (F.col("count") - by_chance).alias("excess"),
-        )
+        *(F.count_if(F.col("side") == side).alias(f"n_{side}s") for side in SIDES)
     )
-    return latest(options, ["tax_id"], ["excess", "module"])
+    return members.join(sizes, "module").select(*members.columns, "n_hosts", "n_symbionts")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
-from taxonloom.functions.lists import n_entries, or_empty
+from taxonloom.functions.lists import or_empty
 from taxonloom.functions.structs import reshaped
 from taxonloom.operators.groups import split_large_groups
 from taxonloom.operators.samples import has_role, is_continuation, member_order
@@ -108,7 +108,7 @@ def assemble_documents(
     """
     keys = [*scope, "tax_id"]
     size = sum(
-        F.col(f"n_{role}s") + F.col(f"n_{prefix}runs") + F.col(f"n_{prefix}assemblies")
+        F.expr(f"n_{role}s + n_{prefix}runs + n_{prefix}assemblies")
         for role, prefix in v.ROLE_PREFIXES.items()
     )
     documented = species.where(has_lineage())
@@ -118,7 +118,7 @@ def assemble_documents(
         .join(documented, keys, "semi"),
         documented.select(*keys, size.alias("size")),
         order=["turn"],
-        weight=1 + n_entries("experiments") + n_entries("assemblies"),
+        weight=F.expr("1 + n_runs + n_assemblies"),
         limit=max_entries,
         name="part",
     )

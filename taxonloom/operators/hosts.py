@@ -81,15 +81,12 @@ def _direct_hosts(samples: DataFrame) -> DataFrame:
 
 
 def look_up_hosts(dependants: DataFrame, index: DataFrame) -> DataFrame:
-    """Add link, host_outcome, host_accession, host_tax_id and hops to symbionts and metagenomes."""
-    link = F.coalesce(
-        *(F.when(has_role(role), first_text(name)) for role, name in LINK_ATTRIBUTES.items())
-    )
+    """Add host_outcome, host_accession, host_tax_id and hops to symbionts and metagenomes."""
     unmatched = F.when(F.isnull("link"), v.MISSING_LINK).otherwise(v.HOST_NOT_FOUND)
     return (
-        dependants.withColumn("link", link)
-        .join(index.withColumnRenamed("outcome", "host_outcome"), ["role", "link"], "left")
-        .withColumn("host_outcome", F.coalesce("host_outcome", unmatched))
+        dependants.join(index, ["role", "link"], "left")
+        .withColumn("host_outcome", F.coalesce(index["outcome"], unmatched))
+        .drop(index["outcome"])
     )
 
 

@@ -51,13 +51,13 @@ def member_order(samples: DataFrame) -> Column:
 
 
 def assign_roles(samples: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKLISTS) -> DataFrame:
-    """Add each sample's ``checklist`` and its ``role``, one of ``vocabulary.ROLES``.
+    """Add each sample's ``checklist``, its ``role`` and the ``link`` towards its host.
 
     Under a host checklist a sample is a symbiont if its first symbiont flag is 'Y', an error if
     that flag has no text, and else a specimen. A sample without accession or taxon is rejected.
     """
-    checklist, flags = F.col("checklist"), attribute_texts(v.SYMBIONT_FLAG)
-    flag = F.get(flags, 0)
+    checklist, flags = first_text(v.CHECKLIST), attribute_texts(v.SYMBIONT_FLAG)
+    flag, has_host_checklist = F.get(flags, 0), checklist.isin(*checklists.host)
     host_role = (
         F.when(flag == "Y", v.SYMBIONT)
         .when(flag.isNull() & (F.size(flags) > 0), v.ERROR)
@@ -65,11 +65,28 @@ def assign_roles(samples: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKL
     )
     role = (
         F.when(F.isnull("accession") | F.isnull("tax_id"), v.REJECTED)
-        .when(checklist.isin(*checklists.host), host_role)
+        .when(has_host_checklist, host_role)
         .when(checklist.isin(*checklists.metagenome), v.METAGENOME)
         .otherwise(v.ERROR)
     )
-    return samples.withColumn("checklist", first_text(v.CHECKLIST)).withColumn("role", role)
+    host, source = first_text(v.SYMBIONT_OF), first_text(v.DERIVED_FROM)
+    link = F.when(has_host_checklist, host).otherwise(source)
+    return samples.withColumns({"checklist": checklist, "role": role, "link": link})
+
+
+def classify(samples: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKLISTS) -> DataFrame:
+    """``assign_roles``, and add each sample's ``organism``, ``n_runs`` and ``n_assemblies``.
+
+    Spark prunes nested fields only right above a scan. Taking these here lets summaries read one
+    field of each run instead of all, whatever joins and unions follow.
+    """
+    return assign_roles(samples, checklists).withColumns(
+        {
+            "organism": joined_texts(v.ORGANISM),
+            "n_runs": n_entries("experiments.run_accession"),
+            "n_assemblies": n_entries("assemblies.accession"),
+        }
+    )
 
 
 def split_by_role(classified: DataFrame) -> dict[str, DataFrame]:
@@ -78,10 +95,10 @@ def split_by_role(classified: DataFrame) -> dict[str, DataFrame]:
 
 
 def sample_status() -> Column:
-    """How far one sample has got. Unlike for a species, runs outrank assemblies."""
+    """How far a classified sample has got. Unlike for a species, runs outrank assemblies."""
     return (
-        F.when(n_entries("experiments") > 0, v.RAW_DATA_SUBMITTED)
-        .when(n_entries("assemblies") > 0, v.ASSEMBLIES_SUBMITTED)
+        F.when(F.col("n_runs") > 0, v.RAW_DATA_SUBMITTED)
+        .when(F.col("n_assemblies") > 0, v.ASSEMBLIES_SUBMITTED)
         .otherwise(v.SUBMITTED)
     )
 

@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
-from taxonloom.functions.attributes import joined_texts
-from taxonloom.functions.lists import n_entries
 from taxonloom.operators.hosts import LINK_ATTRIBUTES
 from taxonloom.operators.names import with_common_name, with_portal_fields
 from taxonloom.operators.samples import has_role, is_continuation, member_order
@@ -48,17 +46,14 @@ def count_members(placed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     counts = {}
     for role, prefix in v.ROLE_PREFIXES.items():
         counts[f"n_{role}s"] = f"count_if(role = '{role}' AND NOT is_continuation)"
-        counts[f"n_{prefix}runs"] = f"sum(if(role = '{role}', runs, 0))"
-        counts[f"n_{prefix}assemblies"] = f"sum(if(role = '{role}', assemblies, 0))"
+        counts[f"n_{prefix}runs"] = f"sum(if(role = '{role}', n_runs, 0))"
+        counts[f"n_{prefix}assemblies"] = f"sum(if(role = '{role}', n_assemblies, 0))"
     return (
         placed.where(F.isnotnull("host_tax_id"))
         .withColumns(
             {
                 "tax_id": F.col("host_tax_id"),
-                "organism": joined_texts(v.ORGANISM),
                 "is_continuation": is_continuation(placed),
-                "runs": n_entries("experiments.run_accession"),
-                "assemblies": n_entries("assemblies.accession"),
                 "turn": F.when(has_role(v.SPECIMEN), member_order(placed)),
             }
         )

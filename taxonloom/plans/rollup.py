@@ -44,7 +44,7 @@ class Rollup:
     @cached_property
     def classified(self) -> DataFrame:
         """Every sample with its role."""
-        return samples.assign_roles(self.samples, self.checklists)
+        return samples.classify(self.samples, self.checklists)
 
     @cached_property
     def placed(self) -> DataFrame:

@@ -9,7 +9,7 @@ from taxonloom.operators import species, versions
 from taxonloom.operators.groups import latest
 from taxonloom.operators.hosts import attach_hosts, host_index
 from taxonloom.operators.runs import RUN_COLUMNS, latest_runs, typed_runs
-from taxonloom.operators.samples import assign_roles
+from taxonloom.operators.samples import classify
 from taxonloom.operators.taxonomy import parse_lineages
 from taxonloom.schemas import LANDED_TABLES, RUN_KIND
 from taxonloom.sinks.dataset import QUARANTINE, Output, publish
@@ -84,7 +84,7 @@ def refresh_species(landing: Landing, folder: str) -> DataFrame:
     samples, table = sample_table(landing, folder), species_table(landing.spark, folder)
 
     def summaries() -> DataFrame:
-        placed = attach_hosts(assign_roles(samples.read()), hosts)
+        placed = attach_hosts(classify(samples.read()), hosts)
         counted = species.summarize_species(placed, landing.read("name_lookups"))
         n_members = sum(F.col(f"n_{role}s") for role in v.MEMBER_ROLES).alias("n_members")
         documented = species.with_lineage(counted, lineages).where(species.has_lineage())

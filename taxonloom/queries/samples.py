@@ -14,7 +14,7 @@ from taxonloom.workspace import scratch_path
 
 def classified_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported samples with their roles."""
-    return samples.assign_roles(Landing(spark, data_dir).read("samples"))
+    return samples.classify(Landing(spark, data_dir).read("samples"))
 
 
 def sample_roles(spark: SparkSession, data_dir: str) -> DataFrame:

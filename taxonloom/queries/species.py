@@ -68,20 +68,24 @@ FROM placed LEFT JOIN ({TAXON_RANKS_SQL}) ranks ON ranks.tax_id = host_tax_id
 
 def species_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each host taxon's members by role, with their runs and assemblies."""
-    placed = exported_rollup(spark, data_dir).placed
-    taxa = materialize(species.count_members(hosts.own_hosts(classified_samples(spark, data_dir))))
-    publish(scratch_path(spark, "members"), rollup.hostless_member_output(placed, taxa))
+    landing = Landing(spark, data_dir)
+    ids = classified_samples(spark, data_dir).withColumns(
+        {"runs": F.col("experiments.run_accession"), "assemblies": F.col("assemblies.accession")}
+    )
+    placed = hosts.attach_hosts(ids, hosts.host_index(landing.read("sample_archive")))
+    members = materialize(
+        placed.where(F.isnotnull("host_tax_id"))
+        .withColumn("tax_id", F.col("host_tax_id"))
+        .drop("characteristics", "relationships", "experiments", "analyses")
+    )
+    taxa = species.count_members(members)
+    publish(scratch_path(spark, "members"), rollup.hostless_member_output(members, taxa))
 
     lists = documents.gather_members(
-        placed.where(F.isnotnull("host_tax_id")).withColumn("tax_id", F.col("host_tax_id")),
-        keys=["tax_id"],
-        record=F.col("accession"),
-        runs=F.col("experiments.run_accession"),
-        assemblies=F.col("assemblies.accession"),
+        members, ["tax_id"], F.col("accession"), F.col("runs"), F.col("assemblies")
     )
-    names = Landing(spark, data_dir).read("name_lookups")
     return (
-        with_common_name(taxa, names)
+        with_common_name(taxa, landing.read("name_lookups"))
         .select("tax_id", "organism", "common_name")
         .join(lists, "tax_id")
         .withColumnsRenamed({f"{p}experiment": f"{p}runs" for p in v.ROLE_PREFIXES.values()})

@@ -1,15 +1,15 @@
 """Genome annotation files: one JSON line per feature.
 
 Every reader returns ``accession``, ``record_type``, ``info``, ``file_name`` and ``malformed``,
-which holds the raw text of a line that isn't such a JSON object and is null otherwise.
+which holds the raw text of a line that isn't one JSON object and is null otherwise.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from taxonloom.schemas import ANNOTATION_LINE, record
+from taxonloom.schemas import ANNOTATION_LINE
 from taxonloom.sources.landing import MAX_BYTES_PER_BATCH
+from taxonloom.sources.parsing import with_json
 
 FILE_PATTERN = "annotations*.jsonl"
 
@@ -18,7 +18,7 @@ def read_annotation_files(
     spark: SparkSession, folder: str, pattern: str = FILE_PATTERN
 ) -> DataFrame:
     """The lines of all files in ``folder`` whose name matches ``pattern``."""
-    return _read(spark.read, f"{folder}/{pattern}")
+    return _parse(spark.read.text(f"{folder}/{pattern}"))
 
 
 def stream_annotation_files(
@@ -26,7 +26,7 @@ def stream_annotation_files(
 ) -> DataFrame:
     """The lines of the matching files as a stream, while the files arrive."""
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return _read(reader, f"{folder}/{pattern}")
+    return _parse(reader.text(f"{folder}/{pattern}"))
 
 
 def landed_annotation_lines(table: DataFrame) -> DataFrame:
@@ -37,11 +37,8 @@ def landed_annotation_lines(table: DataFrame) -> DataFrame:
     return matching.withColumn("malformed", F.lit(None).cast("string"))
 
 
-def _read(reader: DataFrameReader | DataStreamReader, glob: str) -> DataFrame:
-    lines = reader.json(
-        glob,
-        record(*ANNOTATION_LINE, "malformed"),
-        columnNameOfCorruptRecord="malformed",
-        allowSingleQuotes=False,
+def _parse(text: DataFrame) -> DataFrame:
+    lines = text.select("value", "_metadata.file_name").where(F.col("value") != "")
+    return with_json(lines, "line", "value", ANNOTATION_LINE).selectExpr(
+        "line.*", "file_name", "if(line IS NULL, value, NULL) AS malformed"
     )
-    return lines.withColumn("file_name", F.col("_metadata.file_name"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxonloom import vocabulary as v
-from taxonloom.functions.attributes import first_text
 from taxonloom.operators.annotations import annotation_rows, refused_annotation_lines
 from taxonloom.operators.hosts import symbiont_host_index
 from taxonloom.operators.samples import assign_roles, has_role
@@ -25,7 +24,7 @@ def route_lines(
     A specimen is its own host and a symbiont's is looked up. Metagenomes are left to the roll-up.
     """
     classified = assign_roles(parse_sample_lines(lines), checklists)
-    link = F.when(has_role(v.SYMBIONT), first_text(v.SYMBIONT_OF))
+    link = F.when(has_role(v.SYMBIONT), F.col("link"))
     hosts = symbiont_host_index(archive).select("link", F.lit(0).alias("salt"), "host_tax_id")
     # Most lines have no link. The salt keeps those from all landing in one task of the join.
     salt = F.when(F.isnull("link"), F.col("line_id")).otherwise(0)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxonloom import vocabulary as v
-from taxonloom.functions.lists import n_entries, or_zero
+from taxonloom.functions.lists import or_zero
 from taxonloom.functions.text import or_placeholder, utc_date
 from taxonloom.operators.groups import latest
 from taxonloom.operators.runs import REPORT_ORDER, typed_runs
-from taxonloom.operators.samples import assign_roles, has_role
+from taxonloom.operators.samples import classify, has_role
 from taxonloom.operators.species import data_status
 from taxonloom.sinks.keyed_table import KeyedTable
 from taxonloom.sources.sample_lines import accepted_samples, parse_sample_lines
@@ -124,14 +124,8 @@ def start_species_status(
 ) -> StreamingQuery:
     """Keep each species' specimens, runs, assemblies and status, by the newest sample versions."""
     spark = lines.sparkSession
-    versions = assign_roles(accepted_samples(parse_sample_lines(lines)), checklists).select(
-        "accession",
-        "updated_at",
-        "line_id",
-        "tax_id",
-        "role",
-        n_entries("experiments").alias("n_runs"),
-        n_entries("assemblies").alias("n_assemblies"),
+    versions = classify(accepted_samples(parse_sample_lines(lines)), checklists).select(
+        "accession", "updated_at", "line_id", "tax_id", "role", "n_runs", "n_assemblies"
     )
     totals = Totals(
         species_status_table(spark, folder),
