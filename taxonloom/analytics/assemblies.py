@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxonloom.execution import join_back
 from taxonloom.functions.lists import total
 from taxonloom.functions.text import iso_date, whole_number
 from taxonloom.operators.groups import latest
@@ -32,7 +33,7 @@ def with_is_newest(current: DataFrame) -> DataFrame:
     """Mark each taxon's most recently updated assembly; ties go to the first accession."""
     age = F.struct(F.isnull("last_updated"), -F.unix_date("last_updated"), "accession")
     newest = current.groupBy("tax_id").agg(F.min_by("accession", age).alias("newest"))
-    return current.join(newest, "tax_id", "left").select(
+    return join_back(current, newest, ["tax_id"], "left").select(
         *current.columns, F.col("accession").eqNullSafe(F.col("newest")).alias("is_newest")
     )
 

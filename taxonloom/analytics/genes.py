@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxonloom.execution import with_column_once
+from taxonloom.execution import join_back, with_column_once
 from taxonloom.functions.feature_items import counting_item_names, misshapen_item_names
 from taxonloom.functions.lists import total
 from taxonloom.functions.structs import named_struct
@@ -124,11 +124,13 @@ def transcript_problems(annotations: DataFrame) -> DataFrame:
         "exon_numbers": F.bool_or(is_misnumbered) | (F.max("number") > F.count_distinct("number")),
     }
     found = F.array(*(F.when(applies, name) for name, applies in problems.items()))
-    return (
+    kinds_of_line = (
         rows.where(F.isnotnull("transcript_id"))
         .groupBy("accession", "transcript_id", "gene_id", "record_type", number)
         .count()
-        .join(gene_lines.distinct(), ["accession", "gene_id"], "left")
+    )
+    return (
+        join_back(kinds_of_line, gene_lines.distinct(), ["accession", "gene_id"], "left")
         .groupBy("accession", "transcript_id")
         .agg(F.array_compact(found).alias("problems"))
         .select("accession", "transcript_id", F.explode("problems").alias("problem"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
-from taxonloom.execution import with_column_once
+from taxonloom.execution import join_back, with_column_once
 from taxonloom.functions.attributes import first_text
 from taxonloom.functions.geo import AXES, great_circle_km, norm, unit_vector, vector
 from taxonloom.functions.structs import named_struct
@@ -95,12 +95,10 @@ def stray_sites(
         .where((F.col("n_sites") >= min_sites) & (F.col("length") >= _MIN_MEAN_LENGTH))
     )
     from_centre = great_circle_km(vector(), [component / F.col("length") for component in mean])
-    measured = materialize(
-        points.join(centres, "tax_id").select(*sites.columns, from_centre.alias("distance_km"))
-    )
+    centred = join_back(points, centres, ["tax_id"])
+    measured = materialize(centred.select(*sites.columns, from_centre.alias("distance_km")))
+
     distance = F.col("distance_km")
-    return (
-        measured.where(distance > min_km)
-        .join(exact_medians(measured, ["tax_id"], distance, "median_km"), "tax_id")
-        .where(distance > min_ratio * F.col("median_km"))
-    )
+    medians = exact_medians(measured, ["tax_id"], distance, "median_km")
+    far = join_back(measured.where(distance > min_km), medians, ["tax_id"])
+    return far.where(distance > min_ratio * F.col("median_km"))

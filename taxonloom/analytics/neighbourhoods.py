@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom.analytics.geography import SITE
-from taxonloom.execution import spread
+from taxonloom.execution import join_back, spread
 from taxonloom.functions.geo import AXES, EARTH_RADIUS_KM, chord, norm, unit_vector, vector
 from taxonloom.functions.lists import or_zero
 from taxonloom.workspace import materialize
 
 _COUNTS = ("n_sites", "n_samples", "n_taxa")
+_TILES_PER_SHARE = 64
 
 
 def neighbourhood_counts(
@@ -83,7 +84,7 @@ def _tiled_sites(finds: DataFrame, reach: float, sites_per_tile: int) -> DataFra
     # Sites lie on a surface, so cutting each edge into n gives about n * n tiles.
     edge = chord(vector("low_"), vector("high_")) / F.sqrt(2 * F.col("sites") / sites_per_tile)
     offsets = [F.floor(F.try_divide(at - low, edge)) for at, low in zip(vector(), vector("low_"))]
-    return sites.join(cubes, "cube").select(
+    return join_back(sites, cubes, ["cube"]).select(
         *SITE, *AXES, "samples", F.xxhash64("cube", *offsets).alias("tile")
     )
 
@@ -102,10 +103,10 @@ def _tile_pairs(sites: DataFrame, reach: float) -> DataFrame:
         homes = homes.withColumn(axis, _cube_index(F.col(f"other_low_{axis}"), reach))
 
     # The tiles of a crowded cube are dealt into shares, which go to different tasks.
-    crowds = homes.groupBy(*AXES).agg(F.ceil(F.count("*") / 64).alias("n_shares"))
-    homes = homes.join(crowds, list(AXES)).withColumn("share", F.pmod("other_tile", "n_shares"))
+    crowds = homes.groupBy(*AXES).agg(F.ceil(F.count("*") / _TILES_PER_SHARE).alias("n_shares"))
+    homes = join_back(homes, crowds, AXES).withColumn("share", F.pmod("other_tile", "n_shares"))
     shares = F.sequence(F.lit(0), F.col("n_shares") - 1)
-    probes = probes.join(crowds, list(AXES)).withColumn("share", F.explode(shares))
+    probes = join_back(probes, crowds, AXES).withColumn("share", F.explode(shares))
 
     bounds = list(zip(*(vector(side) for side in ("low_", "high_", "other_low_", "other_high_"))))
     nearest = [F.greatest(lo - hi_2, lo_2 - hi, F.lit(0.0)) for lo, hi, lo_2, hi_2 in bounds]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
+from taxonloom.execution import join_back
 from taxonloom.functions.lists import or_zero, total
 from taxonloom.functions.text import iso_date, utc_date
 from taxonloom.operators.groups import earliest
@@ -133,11 +134,8 @@ def assembled_relatives(species: DataFrame, lineages: DataFrame) -> DataFrame:
             F.min("tax_id").alias("relative_tax_id"),
         )
     )
-    candidates = (
-        ancestry.where(~is_assembled)
-        .select("tax_id", "ancestor_id", "taxon_rank", "position")
-        .join(clades, "ancestor_id")
-    )
+    own = ancestry.where(~is_assembled).select("tax_id", "ancestor_id", "taxon_rank", "position")
+    candidates = join_back(own, clades, ["ancestor_id"])
     return (
         flagged.where(~is_assembled)
         .select("tax_id")

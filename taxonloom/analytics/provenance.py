@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom.analytics.geography import SITE, with_coordinates
+from taxonloom.execution import join_back
 from taxonloom.functions.attributes import parent_link
 from taxonloom.operators.graphs import all_ancestors, chain_ends, connected_components
 from taxonloom.sources.landing import readable
@@ -43,7 +44,7 @@ def families(archive: DataFrame) -> DataFrame:
     sizes = members.groupBy("family").agg(
         F.count("*").alias("n_members"), F.count_distinct("tax_id").alias("n_taxa")
     )
-    return members.join(sizes, "family").select("accession", *sizes.columns)
+    return join_back(members, sizes, ["family"]).select("accession", *sizes.columns)
 
 
 def nearest_locations(archive: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
+from taxonloom.execution import join_back
 from taxonloom.operators.hosts import look_up_hosts, symbiont_host_index
 from taxonloom.operators.pairs import count_shared
 from taxonloom.operators.samples import has_role
@@ -39,7 +40,7 @@ def with_host_range(pairs: DataFrame, lineages: DataFrame) -> DataFrame:
         )
     )
     share = (F.col("n_samples") / F.col("all_samples")).alias("share")
-    return pairs.join(ranges, "symbiont_tax_id").select(
+    return join_back(pairs, ranges, ["symbiont_tax_id"]).select(
         *pairs.columns, share, "n_hosts", "n_host_families"
     )
 

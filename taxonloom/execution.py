@@ -1,5 +1,7 @@
 """Steps that leave the rows as they are and only change how Spark spends its effort."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,18 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(costly)).alias(name))
 
 
+def join_back(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate onto the rows of its groups, in a way that lets Spark split a hot group.
+
+    Adaptive execution splits a skewed key only if both sides come straight from a shuffle, and an
+    aggregate is already partitioned by its keys. Passing them through a generator hides that.
+    """
+    others = [name for name in per_group.columns if name not in keys]
+    return rows.join(per_group.select(F.inline(F.array(F.struct(*keys))), *others), list(keys), how)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores ahead of a step that multiplies them.
 

@@ -9,6 +9,7 @@ few joins and groupings, and none can lower the modularity.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxonloom.execution import join_back
 from taxonloom.functions.lists import or_zero
 from taxonloom.functions.structs import named_struct
 from taxonloom.operators.groups import latest
@@ -60,15 +61,11 @@ def _volumes(nodes: DataFrame) -> DataFrame:
 def _best_modules(edges: DataFrame, side: str, partners: DataFrame, n_edges: int) -> DataFrame:
     """For each node of ``side``, the module to which it has the greatest ``excess`` of edges."""
     excess = F.col("count") - F.col("degree") * F.col("volume") / n_edges
-    options = (
-        edges.join(partners, [other for other in SIDES if other != side])
-        .groupBy(side, "module")
-        .count()
-        .join(_volumes(partners), "module")
-        .join(_degrees(edges, side), side)
-        .select(side, "degree", "module", excess.alias("excess"))
-    )
-    return latest(options, [side], ["excess", "module"])
+    (other_side,) = set(SIDES) - {side}
+    options = edges.join(partners, other_side).groupBy(side, "module").count()
+    options = join_back(options, _volumes(partners), ["module"])
+    options = join_back(options, _degrees(edges, side), [side]).withColumn("excess", excess)
+    return latest(options.drop("count", "volume"), [side], ["excess", "module"])
 
 
 def _mergers(placed: DataFrame, hosts: DataFrame, symbionts: DataFrame, n_edges: int) -> DataFrame:
@@ -105,4 +102,4 @@ def _members(placed: DataFrame) -> DataFrame:
     sizes = members.groupBy("module").agg(
         *(F.count_if(F.col("side") == side).alias(f"n_{side}s") for side in SIDES)
     )
-    return members.join(sizes, "module").select(*members.columns, "n_hosts", "n_symbionts")
+    return join_back(members, sizes, ["module"]).select(*members.columns, "n_hosts", "n_symbionts")

@@ -8,6 +8,7 @@ takes the strongest such evidence along its lineage.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxonloom.execution import join_back
 from taxonloom.functions.lists import or_empty
 from taxonloom.operators.groups import first_n, latest
 from taxonloom.workspace import materialize
@@ -30,13 +31,13 @@ def host_clades(hosts: DataFrame, lineages: DataFrame) -> DataFrame:
 def clade_prevalence(pairs: DataFrame, screened_clades: DataFrame) -> DataFrame:
     """Per clade and symbiont: n_carriers among the clade's n_screened hosts, and the ``score``."""
     sizes = screened_clades.groupBy("clade_id").agg(F.count("*").alias("n_screened"))
-    return (
+    carriers = (
         pairs.join(screened_clades, "host_tax_id")
         .groupBy("clade_id", "symbiont_tax_id")
         .agg(F.count("*").alias("n_carriers"))
-        .join(sizes, "clade_id")
-        .withColumn("score", _wilson_lower_bound(F.col("n_carriers"), F.col("n_screened")))
     )
+    score = _wilson_lower_bound(F.col("n_carriers"), F.col("n_screened"))
+    return join_back(carriers, sizes, ["clade_id"]).withColumn("score", score)
 
 
 def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
@@ -61,9 +62,8 @@ def suggest_symbionts(
     clades = materialize(host_clades(everyone, lineages))
     best_first = [F.desc("score"), "symbiont_tax_id"]
     prevalence = clade_prevalence(pairs, clades.where("is_screened"))
-    evidence = clades.where("NOT is_screened").join(
-        first_n(prevalence, ["clade_id"], best_first, n).drop("place"), "clade_id"
-    )
+    short_lists = first_n(prevalence, ["clade_id"], best_first, n).drop("place")
+    evidence = join_back(clades.where("NOT is_screened"), short_lists, ["clade_id"])
     strongest = latest(evidence, ["host_tax_id", "symbiont_tax_id"], ["score", "clade_id"])
     return first_n(strongest, ["host_tax_id"], best_first, n).select(
         "host_tax_id", "place", "symbiont_tax_id", "score", "clade_id", "n_carriers", "n_screened"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxonloom.execution import join_back
 from taxonloom.functions.lists import or_empty
 from taxonloom.functions.structs import named_struct
 from taxonloom.functions.text import non_empty
@@ -35,7 +36,7 @@ def with_study(entries: DataFrame, record_xml: DataFrame) -> DataFrame:
     studies = with_xml_element(asked_for, _STUDY_PATH, STRING).select(
         "accession", non_empty("element").alias("study")
     )
-    return entries.join(studies, "accession", "left")
+    return join_back(entries, studies, ["accession"], "left")
 
 
 def with_analyses(entries: DataFrame, analyses: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def with_analyses(entries: DataFrame, analyses: DataFrame) -> DataFrame:
         .groupBy("study")
         .agg(F.sort_array(F.collect_list("analysis_accession")).alias("analyses"))
     )
-    return entries.join(lists, "study", "left").withColumn("analyses", or_empty("analyses"))
+    return join_back(entries, lists, ["study"], "left").withColumn("analyses", or_empty("analyses"))
 
 
 def nest_entries(species: DataFrame, entries: DataFrame, last_only: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ stored in the shared folder. No path is kept as a list, and no depth limit appli
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxonloom.workspace import materialize_measuring
+from taxonloom.workspace import materialize, materialize_measuring
 
 _JUMPS_PER_PASS = 3
 
@@ -73,7 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merged = edges.limit(0).toDF("node", "parent")
     while n_edges:
         hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-        roots = chain_ends(hooks).select("node", "end")
+        roots = chain_ends(materialize(hooks)).select("node", "end")
         merged = merged.union(roots)
         for side in ("high", "low"):
             edges = edges.join(roots.toDF(side, "root"), side, "left")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxonloom.execution import join_back
 from taxonloom.functions.lists import or_zero
 from taxonloom.workspace import materialize
 
@@ -121,9 +122,9 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str
     counts = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n"))
     sliced = slice_groups(counts, keys, ["value"])
     halves = sliced.groupBy(*keys).agg((F.sum("n") / 2).alias("half"))
+    ranked = with_earlier_sum(sliced, keys, ["value"], F.col("n"), "n_below")
     return (
-        with_earlier_sum(sliced, keys, ["value"], F.col("n"), "n_below")
-        .join(halves, list(keys))
+        join_back(ranked, halves, keys)
         .where(F.col("half").between(F.col("n_below"), F.col("n_below") + F.col("n")))
         .groupBy(*keys)
         .agg(F.avg("value").alias(name))

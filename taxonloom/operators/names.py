@@ -31,29 +31,26 @@ def known_names(name_lookups: DataFrame) -> DataFrame:
 
 def with_common_name(rows: DataFrame, name_lookups: DataFrame) -> DataFrame:
     """Add ``common_name``: that of the first match for ``organism``; null without an organism."""
-    given = _lookup("$[0].commonName")
-    names = _answers(name_lookups, "match_body").select(
-        "organism", given.isNotNull().alias("is_given"), given.cast("string").alias("common_name")
-    )
-    name = F.when(F.col("is_given"), F.col("common_name")).otherwise(NOT_SPECIFIED)
-    return (
-        rows.join(names, "organism", "left")
-        .withColumn("common_name", F.when(F.col("organism") != "", name))
-        .drop("is_given")
-    )
+    names = _answers(name_lookups, "match_body").select("organism", _first_match().alias("match"))
+    named = rows.join(names, "organism", "left")
+    return named.withColumn("common_name", _common_name(F.col("match"))).drop("match")
 
 
 def with_portal_fields(species: DataFrame, name_lookups: DataFrame) -> DataFrame:
-    """Lay the portal's record for each ``organism`` over rows that have a ``common_name``.
+    """Add the portal's fields for each ``organism``, laid over their defaults.
 
-    The name from before is kept as ``looked_up_name``. annotation, genome_notes and goat_info
-    pass through as JSON text; n_annotations and n_genome_notes are the lengths of the first two.
+    The default ``common_name`` is the name service's, which is also kept as ``looked_up_name``.
+    annotation, genome_notes and goat_info pass through as JSON text; n_annotations and
+    n_genome_notes are the lengths of the first two.
     """
-    records = species.join(name_lookups.select("organism", "portal_body"), "organism", "left")
+    records = (
+        _answers(species.join(name_lookups, "organism", "left"), "match_body")
+        .withColumn("looked_up_name", _common_name(_first_match()))
+        .drop("match_body", "answer")
+    )
     goat_info = _lookup("$.goat_info")
     fields = {
-        "looked_up_name": F.col("common_name"),
-        "common_name": _overriding("commonName", "string", F.col("common_name")),
+        "common_name": _overriding("commonName", "string", F.col("looked_up_name")),
         "common_name_source": _overriding("commonNameSource", "string", DEFAULT_NAME_SOURCE),
         "show_tolqc": _overriding("show_tolqc", "boolean", False),
         "nbnatlas": _overriding("nbnatlas", "string", None),
@@ -68,6 +65,15 @@ def with_portal_fields(species: DataFrame, name_lookups: DataFrame) -> DataFrame
     return _answers(records, "portal_body").withColumns(fields).drop("portal_body", "answer")
 
 
+def _first_match() -> Column:
+    return _lookup("$[0].commonName")
+
+
+def _common_name(given: Column) -> Column:
+    name = F.when(given.isNull(), NOT_SPECIFIED).otherwise(given.cast("string"))
+    return F.when(F.col("organism") != "", name)
+
+
 def _overriding(key: str, as_type: str, default: Column | str | bool | None) -> Column:
     value = _lookup(f"$.{key}")
     has_type = F.schema_of_variant(value) == as_type.upper()

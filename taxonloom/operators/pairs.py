@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxonloom.execution import spread
+from taxonloom.execution import join_back, spread
 
 TILE_SIZE = 256
 
@@ -25,7 +25,7 @@ def count_shared(
         .select(group, F.ceil(F.col("count") / tile_size).alias("n_tiles"))
     )
     tiles = (
-        memberships.join(tilings, group)
+        join_back(memberships, tilings, [group])
         .groupBy(group, "n_tiles", F.pmod(F.xxhash64(member), "n_tiles").alias("tile"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )

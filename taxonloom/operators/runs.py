@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxonloom.execution import join_back
 from taxonloom.functions.lists import n_entries, or_empty, or_zero
 from taxonloom.functions.text import iso_date, whole_number
 from taxonloom.operators.groups import first_n, latest
@@ -93,10 +94,9 @@ def runs_of_samples(
             F.sum("base_count").alias("base_count"),
         )
     )
-    return (
-        samples.where(F.isnotnull("accession"))
-        .join(found.join(listed, "accession", "left"), "accession", "left")
-        .withColumns({"n_found": or_zero("n_found"), "runs": or_empty("runs")})
+    named, lists = samples.where(F.isnotnull("accession")), found.join(listed, "accession", "left")
+    return join_back(named, lists, ["accession"], "left").withColumns(
+        {"n_found": or_zero("n_found"), "runs": or_empty("runs")}
     )
 
 

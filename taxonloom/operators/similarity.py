@@ -6,7 +6,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxonloom.execution import spread
+from taxonloom.execution import join_back, spread
 from taxonloom.operators.pairs import TILE_SIZE, count_shared
 from taxonloom.workspace import materialize
 
@@ -109,7 +109,8 @@ def _equal_sets(elements: DataFrame) -> DataFrame:
         F.min("owner").alias("set_id"), F.ceil(F.count("*") / TILE_SIZE).alias("n_tiles")
     )
     tile = F.pmod(F.xxhash64("owner"), "n_tiles").alias("tile")
-    return owners.join(sets, ["size", "digest"]).select("owner", "set_id", "size", "n_tiles", tile)
+    named = join_back(owners, sets, ["size", "digest"])
+    return named.select("owner", "set_id", "size", "n_tiles", tile)
 
 
 def _band_buckets(elements: DataFrame, threshold: float, miss_rate: float) -> DataFrame:

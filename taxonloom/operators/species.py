@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
+from taxonloom.execution import join_back
 from taxonloom.operators.hosts import LINK_ATTRIBUTES
-from taxonloom.operators.names import with_common_name, with_portal_fields
+from taxonloom.operators.names import with_portal_fields
 from taxonloom.operators.samples import has_role, is_continuation, member_order
 
 
@@ -99,8 +100,7 @@ def summarize_species(
     placed: DataFrame, name_lookups: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """``count_members`` with the common name, the portal's fields and the tracking columns."""
-    named = with_common_name(count_members(placed, scope), name_lookups)
-    return with_tracking(with_portal_fields(named, name_lookups))
+    return with_tracking(with_portal_fields(count_members(placed, scope), name_lookups))
 
 
 def with_lineage(species: DataFrame, lineages: DataFrame) -> DataFrame:
@@ -143,4 +143,5 @@ def with_destination(placed: DataFrame, species: DataFrame, scope: Sequence[str]
         .when(lineage == v.NO_LINEAGE, "phylogenetic_errors")
         .otherwise("document")
     )
-    return placed.join(taxa, [*scope, "host_tax_id"], "left").withColumn("destination", destination)
+    with_taxon = join_back(placed, taxa, [*scope, "host_tax_id"], "left")
+    return with_taxon.withColumn("destination", destination)

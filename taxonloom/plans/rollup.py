@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from taxonloom import schemas
 from taxonloom import vocabulary as v
+from taxonloom.execution import join_back
 from taxonloom.operators import documents, hosts, samples, species
 from taxonloom.operators.taxonomy import parse_lineages
 from taxonloom.operators.validation import check_required, conform, quarantine
@@ -155,7 +156,7 @@ def hostless_member_output(placed: DataFrame, taxa: DataFrame, scope: Sequence[s
     """For quarantine, the members whose host taxon isn't among the ``taxa`` with a specimen."""
     host_taxa = taxa.select(*scope, F.col("tax_id").alias("host_tax_id"))
     resolved = placed.where(F.col("host_outcome") == v.RESOLVED)
-    hostless = resolved.join(host_taxa, host_taxa.columns, "anti")
+    hostless = join_back(resolved, host_taxa, host_taxa.columns, "anti")
     reason = F.lit("no_host_specimen")
     return _set_aside(hostless, "species", "accession", reason, F.col("host_tax_id"), scope)
 

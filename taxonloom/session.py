@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables grow manyfold when read, which a choice to broadcast one must allow for.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Recording the Python call site of every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from taxonloom.execution import join_back
 from taxonloom.operators.annotations import annotation_rows
 from taxonloom.queries import assemblies, audits, geography, runs, samples, species, taxonomy
 from taxonloom.sources.annotation_files import landed_annotation_lines
@@ -64,3 +65,14 @@ def test_species_summaries_read_one_field_of_each_run_and_build_no_lists(spark,
 
 def test_runs_are_trimmed_per_sample_before_the_shuffle(spark, data_dir, plan_of):
     assert "row_number(), 1000, Partial" in plan_of(runs.sample_run_lists(spark, data_dir))
+
+
+def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    rows = session.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 0) AS key", "id")
+    joined = join_back(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 90_000
+    assert "skew=true" in plan_of(joined)

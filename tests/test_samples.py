@@ -100,8 +100,9 @@ def test_a_portal_key_that_is_present_overrides_even_when_null(frame):
         "wrong types": dict.fromkeys(keys, 1),
         "given": dict(zip(keys, ("wren", "list", True, "N1", [{"a": 1}], [2, 3], {"b": "c"}))),
     }
-    lookups = frame("name_lookups", [(name, None, json.dumps(b)) for name, b in bodies.items()])
-    species = frame("organism STRING, common_name STRING", [(name, "own") for name in bodies])
+    match = '[{"commonName": "own"}]'
+    lookups = frame("name_lookups", [(name, match, json.dumps(b)) for name, b in bodies.items()])
+    species = frame("organism STRING", [(name,) for name in bodies])
     columns = ("common_name", "common_name_source", *keys[2:])
     overlaid = names.with_portal_fields(species, lookups).select("organism", *columns)
     assert {row[0]: row[1:] for row in overlaid.collect()} == {
