@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom.execution import join_back, with_column_once
-from taxonloom.functions.feature_items import counting_item_names, misshapen_item_names
+from taxonloom.functions.feature_items import item_names
 from taxonloom.functions.lists import total
 from taxonloom.functions.structs import named_struct
-from taxonloom.functions.text import ascii_lower, non_empty, or_placeholder, whole_number
+from taxonloom.functions.text import ascii_lower, non_empty, or_placeholder, quoted, whole_number
 from taxonloom.operators.annotations import is_loadable
 from taxonloom.operators.groups import earliest
 from taxonloom.operators.similarity import similar_sets
@@ -139,27 +139,23 @@ def transcript_problems(annotations: DataFrame) -> DataFrame:
 
 def dropped_items(lines: DataFrame) -> DataFrame:
     """Count the items of raw annotation ``lines`` that the load loses, by attribute and reason."""
-
-    def loss(name: Column, reason: Column) -> Column:
-        attribute = F.when(name.isin(*ANNOTATION_KEYS), name).otherwise("other")
-        return named_struct(attribute=attribute, reason=reason)
-
-    def is_lost(name: Column, index: Column) -> Column:
-        # All items of a name but one are lost, so the later ones can stand in for the earlier.
-        return ~name.isin(*ANNOTATION_KEYS) | (F.array_position("names", name) <= index)
-
-    def why_lost(name: Column) -> Column:
-        return F.when(name.isin(*ANNOTATION_KEYS), "overwritten").otherwise("unknown_key")
-
-    info = F.col("info")
-    losses = F.concat(
-        F.transform(misshapen_item_names(info), lambda name: loss(name, F.lit("token_count"))),
-        F.transform(F.filter("names", is_lost), lambda name: loss(name, why_lost(name))),
-    )
-    named = with_column_once(lines.where(is_loadable()), "names", counting_item_names(info))
+    keys = quoted(*ANNOTATION_KEYS)
+    # All items of a name but one are lost, so the later ones can stand in for the earlier.
+    losses = F.expr(
+        f"""concat(
+            transform(names.misshapen, name -> struct(
+                if(name IN ({keys}), name, 'other') AS attribute, 'token_count' AS reason)),
+            array_compact(transform(names.counting, (name, i) -> CASE
+                WHEN name NOT IN ({keys}) THEN struct('other' AS attribute, 'unknown_key' AS reason)
+                WHEN array_position(names.counting, name) <= i
+                THEN struct(name AS attribute, 'overwritten' AS reason) END)))"""
+    )
+    n_loaded = f"size(array_intersect(names.counting, array({keys})))"
+    named = with_column_once(lines.where(is_loadable()), "names", item_names(F.col("info")))
+    lossy = named.where(f"{n_loaded} < size(names.counting) + size(names.misshapen)")
     is_first_in_line = F.array_position("losses", F.col("loss")) > F.col("index")
     return (
-        with_column_once(named, "losses", losses)
+        with_column_once(lossy, "losses", losses)
         .select("accession", "losses", F.posexplode("losses").alias("index", "loss"))
         .groupBy("accession", "loss.attribute", "loss.reason")
         .agg(F.count("*").alias("n_items"), F.count_if(is_first_in_line).alias("n_lines"))

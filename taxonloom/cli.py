@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxonloom.plans import crossref, harvest, loads, lookup_table, portal, rollup, upserts
 from taxonloom.session import build_session
-from taxonloom.sinks.dataset import Output, publish
+from taxonloom.sinks.dataset import Output, publish, register_tables
 from taxonloom.sources.annotation_files import stream_annotation_files
 from taxonloom.sources.landing import Landing
 from taxonloom.sources.lookup_services import HttpService
@@ -42,6 +42,8 @@ _OPTIONS = {
     "url": {"required": True, "help": "address of the service, with {key} where the key goes"},
     "callers": {"type": int, "help": "most requests in flight (default: one per core)"},
     "interval": {"help": "keep running, with batches this far apart, such as '5 minutes'"},
+    "database": {"required": True, "help": "catalog database, which is created if needed"},
+    "tables": {"required": True, "nargs": "+", "help": "subfolders of the input"},
     "name": {"required": True, "help": "module.function in taxonloom.queries"},
 }
 _CHECKLIST_OPTIONS = ("host-checklists", "metagenome-checklists")
@@ -215,6 +217,12 @@ def _stream_annotations(spark: SparkSession, args: Namespace) -> None:
     await_all(appends.start_annotation_load(lines, args.output, args.interval))
 
 
+@_job("register", "input", "database", "tables")
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Enter published tables into the catalog, so that SQL can name them."""
+    register_tables(spark, args.input, args.database, args.tables)
+
+
 @_job("query", "name", "data", "output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries and save its result as a table of the same name."""

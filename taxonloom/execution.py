@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import taxonloom
+
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however often later steps use it.
@@ -42,3 +45,8 @@ def widen_scan(scan: DataFrame) -> DataFrame:
     """
     is_narrow = scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
     return spread(scan) if is_narrow else scan
+
+
+def ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value, so that executors needn't have it installed."""
+    cloudpickle.register_pickle_by_value(taxonloom)

@@ -4,41 +4,50 @@ Every ';' ends an item, even inside quotes. An item counts only if it is exactly
 name and a value, and the last item of a name wins.
 """
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A tidy string has only items that count, in printable ASCII with single spaces. Nearly all are
-# tidy, and one cheap check spares them the general patterns.
-_TIDY_ITEM = "[!-:<-~]++ [!-:<-~]++;"
+from taxonloom.functions.structs import named_struct
+
+# A tidy string has only items that count, in common characters and with single spaces. Nearly all
+# are tidy, and one quick check spares them the general patterns. The characters are spelt out
+# because Java looks those up in a table, and tests ranges one by one.
+_TIDY_ITEM = f'([{ascii_letters}{digits}_]+) [{ascii_letters}{digits}_".:,()/+-]+;'
 _TIDY = rf"\A{_TIDY_ITEM}(?: {_TIDY_ITEM})*+\z"
 
 _FIRST_TOKEN = r"(?U)(?:\A|;)\s*+([^\s;]++)"
 _ONE_MORE_TOKEN = r"\s++[^\s;]++\s*+(?=;|\z)"
-_SPACED_PAIR = r"(?:\A|;) ?+([^ ;]++ [^ ;]++) ?+(?=;|\z)"
+_ITEM_WITH_UNQUOTED_NAME = r'(?:\A|;) ?+([^ ;"]++ [^ ;]++) ?+(?=;|\z)'
 
 
 def item_tokens(info: Column) -> Column:
-    """The tokens of the items that count, last first, ready for ``item_value``.
+    """The tokens of the items that count, last first and unquoted, ready for ``item_value``.
 
-    Each value keeps its closing ';', so it can't be mistaken for a name.
+    Each name gets a leading ';', so that no value can be mistaken for it.
     """
-    pairs = F.regexp_extract_all(F.regexp_replace(info, r"(?U)\s+", " "), F.lit(_SPACED_PAIR))
-    tidied = F.concat(F.array_join(pairs, "; "), F.lit(";"))
-    return F.reverse(F.split(F.when(info.rlike(_TIDY), info).otherwise(tidied), " "))
+    spaced = F.regexp_replace(info, r"(?U)\s+", " ")
+    items = F.regexp_extract_all(spaced, F.lit(_ITEM_WITH_UNQUOTED_NAME))
+    tidy = F.when(info.rlike(_TIDY), info).otherwise(F.array_join(items, "; "))
+    marked = F.replace(F.concat(F.lit("; "), tidy, F.lit(" ")), F.lit("; "), F.lit(" ;"))
+    return F.reverse(F.split(F.replace(marked, F.lit('"')), " "))
 
 
-def item_value(tokens: Column, name: str) -> Column:
-    """The value of the last item called ``name``, without double quotes; null if there is none."""
-    value = F.get(tokens, (F.array_position(tokens, name) - 2).cast("int"))
-    return F.replace(F.substring_index(value, ";", 1), F.lit('"'))
+def item_value(tokens: str, name: str) -> Column:
+    """From the column ``tokens``, the value of the last item called ``name``, or null."""
+    return F.expr(f"get({tokens}, int(array_position({tokens}, ';{name}')) - 2)")
 
 
-def counting_item_names(info: Column) -> Column:
-    """The first token of every item that has exactly two, in order."""
-    return F.regexp_extract_all(info, F.lit(_FIRST_TOKEN + _ONE_MORE_TOKEN))
+def item_names(info: Column) -> Column:
+    """Each item's first token, in two lists: ``counting`` items and ``misshapen`` ones."""
 
+    def names(pattern: str) -> Column:
+        return F.regexp_extract_all(info, F.lit(pattern))
 
-def misshapen_item_names(info: Column) -> Column:
-    """The first token of every item that has one token or more than two, in order."""
-    names = F.regexp_extract_all(info, F.lit(f"{_FIRST_TOKEN}(?!{_ONE_MORE_TOKEN})"))
-    return F.when(info.rlike(_TIDY), F.array()).otherwise(names)
+    in_general = named_struct(
+        counting=names(_FIRST_TOKEN + _ONE_MORE_TOKEN),
+        misshapen=names(f"{_FIRST_TOKEN}(?!{_ONE_MORE_TOKEN})"),
+    )
+    if_tidy = named_struct(counting=names(_TIDY_ITEM), misshapen=F.array())
+    return F.when(info.rlike(_TIDY), if_tidy).otherwise(in_general)

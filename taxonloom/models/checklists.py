@@ -1,7 +1,7 @@
-"""Suggesting a sample's checklist from its other attributes, with naive Bayes."""
+"""Suggesting a sample's checklist from its other attributes, by logistic regression."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
 from taxonloom.functions.attributes import first_text
+from taxonloom.functions.lists import or_empty
 
-_N_FEATURES = 2**15
+_N_FEATURES = 2**14
 
 
 def labelled_tokens(
@@ -23,42 +24,36 @@ def labelled_tokens(
     """
     checklist = first_text(v.CHECKLIST)
     label = F.when(checklist.isin(*checklists.host, *checklists.metagenome), checklist)
-    others = F.filter(F.map_entries("characteristics"), lambda item: item["key"] != v.CHECKLIST)
-    per_attribute = F.transform(
-        others,
-        lambda item: F.array_prepend(
-            F.transform(
-                F.coalesce(item["value"]["text"], F.array()),
-                lambda text: F.concat_ws(
-                    "=", item["key"], F.regexp_replace(F.lower(F.trim(text)), "[0-9]+", "0")
-                ),
-            ),
-            item["key"],
-        ),
+    tokens = F.expr(
+        f"""flatten(transform(
+            filter(map_entries(characteristics), item -> item.key <> '{v.CHECKLIST}'),
+            item -> array(item.key) || transform(
+                coalesce(item.value.text, array()),
+                text -> concat_ws('=', item.key, regexp_replace(lower(text), '[0-9]+', '0')))))"""
     )
-    tokens = F.coalesce(F.array_distinct(F.flatten(per_attribute)), F.array())
-    return samples.withColumns({"label": label, "tokens": tokens})
+    return samples.withColumns({"label": label, "tokens": or_empty(tokens)})
 
 
 def train_checklist_model(examples: DataFrame, path: str) -> None:
-    """Fit the model on rows of ``labelled_tokens`` that have a label, and save it at ``path``.
+    """Fit the model on rows of ``labelled_tokens`` with a label, and save it at a new ``path``.
 
     Every checklist weighs the same, so the rare ones are recognised as well as the common one.
-    The weights are whole numbers, whose sums don't depend on the order of the rows.
     """
     sizes = dict(examples.groupBy("label").count().collect())
     if not sizes:
         raise ValueError("there are no labelled samples to learn from")
     weight = F.coalesce(
-        *(F.when(F.col("label") == label, max(sizes.values()) // n) for label, n in sizes.items())
+        *(F.when(F.col("label") == label, max(sizes.values()) / n) for label, n in sizes.items())
     )
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=_N_FEATURES, binary=True),
         StringIndexerModel.from_labels(sorted(sizes), inputCol="known", outputCol="class"),
-        NaiveBayes(labelCol="class", weightCol="weight"),
+        LogisticRegression(
+            labelCol="class", weightCol="weight", regParam=1e-3, standardization=False, maxIter=30
+        ),
     ]
     training = examples.select("tokens", F.col("label").alias("known"), weight.alias("weight"))
-    Pipeline(stages=stages).fit(training).write().overwrite().save(path)
+    Pipeline(stages=stages).fit(training).save(path)
 
 
 def predict_checklists(samples: DataFrame, path: str) -> DataFrame:
@@ -68,5 +63,5 @@ def predict_checklists(samples: DataFrame, path: str) -> DataFrame:
     return model.transform(samples).select(
         *samples.columns,
         F.get(labels, F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.round(F.array_max(vector_to_array("probability")), 4).alias("confidence"),
     )

@@ -18,17 +18,21 @@ from taxonloom.workspace import materialize, materialize_measuring
 SIDES = ("host", "symbiont")
 
 
-def find_modules(pairs: DataFrame, min_gain: float = 1e-3) -> DataFrame:
+def find_modules(pairs: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Put each taxon of the distinct host_tax_id and symbiont_tax_id ``pairs`` into a module.
 
     Returns one row per ``side`` ('host' or 'symbiont') and ``tax_id``: its ``module`` (named
     after the symbiont taxon that seeded it), its n_partners and n_partners_inside the module, the
     module's n_hosts and n_symbionts, and the ``modularity`` of the whole division. Passes go on
-    until one gains less than ``min_gain``. ``pairs`` is read in every pass.
+    until one gains less than ``min_gain``.
     """
     edges = pairs.select("host_tax_id", "symbiont_tax_id").toDF(*SIDES)
-    n_edges = max(edges.count(), 1)
-    seeds = _degrees(edges, "symbiont").withColumn("module", F.col("symbiont"))
+    for side in SIDES:
+        degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        edges = join_back(edges, degrees, [side])
+    edges, n_edges = materialize_measuring(edges, F.greatest(F.count("*"), F.lit(1)))
+    seeds = edges.selectExpr("symbiont", "symbiont_degree AS degree", "symbiont AS module")
+    seeds = materialize(seeds.distinct())
 
     reached = -1.0
     while True:
@@ -50,10 +54,6 @@ def find_modules(pairs: DataFrame, min_gain: float = 1e-3) -> DataFrame:
         )
 
 
-def _degrees(edges: DataFrame, side: str) -> DataFrame:
-    return edges.groupBy(side).agg(F.count("*").alias("degree"))
-
-
 def _volumes(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("module").agg(F.sum("degree").cast("double").alias("volume"))
 
@@ -62,9 +62,9 @@ def _best_modules(edges: DataFrame, side: str, partners: DataFrame, n_edges: int
     """For each node of ``side``, the module to which it has the greatest ``excess`` of edges."""
     excess = F.col("count") - F.col("degree") * F.col("volume") / n_edges
     (other_side,) = set(SIDES) - {side}
-    options = edges.join(partners, other_side).groupBy(side, "module").count()
-    options = join_back(options, _volumes(partners), ["module"])
-    options = join_back(options, _degrees(edges, side), [side]).withColumn("excess", excess)
+    degree = F.col(f"{side}_degree").alias("degree")
+    links = edges.join(partners, other_side).groupBy(side, degree, "module").count()
+    options = join_back(links, _volumes(partners), ["module"]).withColumn("excess", excess)
     return latest(options.drop("count", "volume"), [side], ["excess", "module"])
 
 

@@ -36,7 +36,7 @@ def _method_key(level: int) -> Column:
 
 
 def train_size_model(runs: DataFrame, path: str, min_runs: int = 5) -> None:
-    """Fit the model on runs that have ``actual_bytes``, and save it as a table at ``path``."""
+    """Fit the model on runs that have ``actual_bytes``, and save it at a new ``path``."""
     methods = F.array(*map(_method_key, range(len(LEVELS))))
     rate = F.percentile_approx(F.col("actual_bytes") / F.col("base_count"), 0.5)
     (
@@ -44,7 +44,7 @@ def train_size_model(runs: DataFrame, path: str, min_runs: int = 5) -> None:
         .groupBy("method")
         .agg(F.count("*").alias("n_runs"), rate.alias("bytes_per_base"))
         .where(F.col("n_runs") >= min_runs)
-        .write.parquet(path, mode="overwrite")
+        .write.parquet(path)
     )
 
 

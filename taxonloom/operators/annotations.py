@@ -1,7 +1,5 @@
 """Turning annotation lines into rows of the annotations table, without a shuffle."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +14,11 @@ def is_loadable() -> Column:
     return F.isnull("malformed") & F.isnotnull("accession")
 
 
-def annotation_rows(lines: DataFrame, keys: Sequence[str] = ANNOTATION_KEYS) -> DataFrame:
-    """Each loadable line's accession and record_type, and a column for each of ``keys``."""
-    tokens = F.col("tokens")
-    return with_column_once(
-        lines.where(is_loadable()), "tokens", item_tokens(F.col("info"))
-    ).select("accession", "record_type", *(item_value(tokens, key).alias(key) for key in keys))
+def annotation_rows(lines: DataFrame) -> DataFrame:
+    """The loadable lines in the shape of ``schemas.ANNOTATIONS``."""
+    tokenized = with_column_once(lines.where(is_loadable()), "tokens", item_tokens(F.col("info")))
+    values = [item_value("tokens", key).alias(key) for key in ANNOTATION_KEYS]
+    return tokenized.select("accession", "record_type", *values)
 
 
 def refused_annotation_lines(lines: DataFrame) -> DataFrame:

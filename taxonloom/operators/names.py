@@ -10,9 +10,7 @@ from pyspark.sql.types import VariantType
 
 from taxonloom.functions.lists import n_entries
 from taxonloom.sources.parsing import with_json
-from taxonloom.vocabulary import NOT_SPECIFIED
-
-DEFAULT_NAME_SOURCE = "NCBI_taxon"
+from taxonloom.vocabulary import DEFAULT_NAME_SOURCE, NOT_SPECIFIED
 
 
 def _answers(name_lookups: DataFrame, body: str) -> DataFrame:

@@ -67,6 +67,16 @@ def count_members(placed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def member_runs(placed: DataFrame) -> DataFrame:
+    """One row per run of each placed sample: the lists of the documents, in flat form."""
+    member = ["host_tax_id", "role", "line_id", "accession"]
+    return (
+        placed.where(F.isnotnull("host_tax_id"))
+        .select(*member, F.posexplode("experiments").alias("position", "run"))
+        .select(*member, "position", "run.*")
+    )
+
+
 def data_status(prefix: str = "") -> Column:
     """How far a role's data has got, from its counts. Assemblies outrank runs."""
     return F.expr(
@@ -90,7 +100,7 @@ def with_tracking(species: DataFrame) -> DataFrame:
             "tracking_system": F.expr(f"array({ranked})"),
             "symbionts_biosamples_status": F.when(F.col("n_symbionts") > 0, v.SUBMITTED),
             "symbionts_assemblies_status": F.when(
-                F.col("n_symbionts_assemblies") > 0, "Assemblies Submitted"
+                F.col("n_symbionts_assemblies") > 0, v.SYMBIONT_ASSEMBLIES_SUBMITTED
             ),
         }
     )

@@ -110,6 +110,20 @@ GROUP BY n.tax_id, organism, common_name
 """
 
 
+def species_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every member's runs under its host taxon, one row per run however large the taxon."""
+    index = hosts.host_index(Landing(spark, data_dir).read("sample_archive"))
+    sequenced = classified_samples(spark, data_dir).where(F.col("n_runs") > 0)
+    return species.member_runs(hosts.attach_hosts(sequenced, index))
+
+
+SPECIES_RUNS_SQL = f"""
+SELECT host_tax_id, role, line_id, accession, position, run.*
+FROM (SELECT *, generate_subscripts(experiments, 1) - 1 AS position, unnest(experiments) AS run
+      FROM ({PLACED_SQL}) WHERE host_tax_id IS NOT NULL)
+"""
+
+
 def phylogenetic_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the error table of species whose taxonomy has no lineage; they get no document."""
     summaries = specimen_summaries(spark, data_dir).select("tax_id", "organism", "looked_up_name")

@@ -1,11 +1,7 @@
 """A Spark session with the settings that suit these jobs. Results don't depend on them."""
 
-import shutil
-import tempfile
 from collections.abc import Mapping
-from pathlib import Path
 
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These tables grow manyfold when read, which a choice to broadcast one must allow for.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # A job has more stages than the 100 whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One job has the session to itself, and a class loader of its own slows compiling down.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,14 +29,3 @@ def build_session(
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, for the steps that run Python there."""
-    package = Path(__file__).parent
-    context = spark.sparkContext
-    is_shipped = any(name.endswith(f"/{package.name}.zip") for name in context.listFiles)
-    # A package that isn't a folder was imported from an archive given to ``--py-files``.
-    if package.is_dir() and not is_shipped:
-        archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), package.name)
-        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))

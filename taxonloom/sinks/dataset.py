@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from taxonloom.workspace import matching_paths
 
 QUARANTINE = "quarantine"
 
@@ -44,3 +46,15 @@ def publish(folder: str, *outputs: Output, partition_by: Sequence[str] = ()) ->
 
     with ThreadPoolExecutor(len(by_name)) as pool:
         list(pool.map(write, by_name.values()))
+
+
+def register_tables(spark: SparkSession, folder: str, database: str, names: Sequence[str]) -> None:
+    """Enter a dataset's Parquet outputs into the catalog, as external tables of ``database``."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for name in names:
+        table, path = f"{database}.{name}", f"{folder}/{name}"
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, path, "parquet")
+        if matching_paths(spark, f"{path}/*=*"):
+            spark.catalog.recoverPartitions(table)
+        spark.catalog.refreshTable(table)

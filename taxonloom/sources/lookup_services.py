@@ -14,8 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructType
 
+from taxonloom.execution import ship_code_with_tasks
 from taxonloom.schemas import optional, record
-from taxonloom.session import ship_package
 
 Answer = tuple[int, str | None]
 Fetch = Callable[[Any], Answer]
@@ -95,7 +95,7 @@ def ask_service(keys: DataFrame, service: LookupService) -> DataFrame:
             with_status = batch.append_column("status", pa.array(statuses, pa.int32()))
             yield with_status.append_column("body", pa.array(bodies, pa.string()))
 
-    ship_package(keys.sparkSession)
+    ship_code_with_tasks()
     return keys.mapInArrow(answer_batches, answer_schema(keys))
 
 

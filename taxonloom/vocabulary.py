@@ -46,6 +46,12 @@ RAW_DATA_SUBMITTED = "Raw Data - Submitted"
 ASSEMBLIES_SUBMITTED = "Assemblies - Submitted"
 ANNOTATION_COMPLETE = "Annotation Complete"
 
+# The status of a species' symbionts once one has an assembly. The portal expects no hyphen here.
+SYMBIONT_ASSEMBLIES_SUBMITTED = "Assemblies Submitted"
+
+# Where a common name is said to come from, unless the portal names another source.
+DEFAULT_NAME_SOURCE = "NCBI_taxon"
+
 # Placeholders for a missing checklist, name, rank and category.
 CHECKLIST_NOT_FOUND = "Wasn't found"
 NOT_SPECIFIED = "Not specified"

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from taxonloom import cli
+from taxonloom.sinks.dataset import Output, publish
 from tests.builders import line, sample
 
 RECEIVER = "taxonloom.sinks.search_index:FolderReceiver"
@@ -35,6 +36,11 @@ COMMANDS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+
+
 @pytest.fixture
 def files(tmp_path):
     study = tmp_path / "files" / "studies" / "programme=north" / "study_id=ST1"
@@ -45,8 +51,15 @@ def files(tmp_path):
 
 
 @pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.split()[0])
-def test_subcommand(spark, data_root, files, tmp_path, monkeypatch, command):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+def test_subcommand(data_root, files, tmp_path, command):
     places = {"data": data_root / "sf0.001", "files": files, "out": tmp_path / "out"}
     cli.main([word.format(**places) for word in command.split()])
     assert list(places["out"].glob(COMMANDS[command]))
+
+
+def test_a_registered_table_follows_its_folder(spark, frame, tmp_path):
+    for rows in ([(1, "north")], [(2, "north"), (3, "south")]):
+        output = Output("counts", frame("n INT, programme STRING", rows))
+        publish(str(tmp_path), output, partition_by=["programme"])
+        cli.main(["register", "--input", str(tmp_path), "--database", "demo", "--tables", "counts"])
+        assert sorted(spark.sql("SELECT * FROM demo.counts").collect()) == rows
