@@ -14,10 +14,10 @@ from taxonloom.analytics.geography import SITE
 from taxonloom.execution import join_back, spread
 from taxonloom.functions.geo import AXES, EARTH_RADIUS_KM, chord, norm, unit_vector, vector
 from taxonloom.functions.lists import or_zero
+from taxonloom.operators.pairs import salted_join
 from taxonloom.workspace import materialize
 
 _COUNTS = ("n_sites", "n_samples", "n_taxa")
-_TILES_PER_SHARE = 64
 
 
 def neighbourhood_counts(
@@ -102,18 +102,11 @@ def _tile_pairs(sites: DataFrame, reach: float) -> DataFrame:
         probes = probes.withColumn(axis, F.explode(F.sequence(first, last)))
         homes = homes.withColumn(axis, _cube_index(F.col(f"other_low_{axis}"), reach))
 
-    # The tiles of a crowded cube are dealt into shares, which go to different tasks.
-    crowds = homes.groupBy(*AXES).agg(F.ceil(F.count("*") / _TILES_PER_SHARE).alias("n_shares"))
-    homes = join_back(homes, crowds, AXES).withColumn("share", F.pmod("other_tile", "n_shares"))
-    shares = F.sequence(F.lit(0), F.col("n_shares") - 1)
-    probes = join_back(probes, crowds, AXES).withColumn("share", F.explode(shares))
-
     bounds = list(zip(*(vector(side) for side in ("low_", "high_", "other_low_", "other_high_"))))
     nearest = [F.greatest(lo - hi_2, lo_2 - hi, F.lit(0.0)) for lo, hi, lo_2, hi_2 in bounds]
     farthest = [F.greatest(hi - lo_2, hi_2 - lo) for lo, hi, lo_2, hi_2 in bounds]
     return (
-        spread(probes, *AXES, "share")
-        .join(homes, [*AXES, "share"])
+        salted_join(probes, homes, AXES, "other_tile")
         .where(norm(nearest) <= reach)
         .withColumn("is_covered", norm(farthest) <= reach)
         .select("tile", "other_tile", "sites", "total", "is_covered")

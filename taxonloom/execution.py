@@ -31,20 +31,19 @@ def join_back(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores ahead of a step that multiplies them.
+    """Deal rows out to all cores ahead of a step that multiplies them or is costly per row.
 
     Adaptive execution sizes tasks by the bytes going in, and would give such a step too few.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def widen_scan(scan: DataFrame) -> DataFrame:
-    """``spread`` a scan that would leave most cores idle during costly parsing.
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a scan has so few splits that costly parsing would leave most cores idle.
 
-    Repetitive text packs into few small files. A large input has splits enough, and isn't shuffled.
+    Repetitive text packs into few small files. A large input has splits enough.
     """
-    is_narrow = scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan) if is_narrow else scan
+    return scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
 
 
 def ship_code_with_tasks() -> None:

@@ -1,4 +1,6 @@
-"""Co-occurrence counts, for reports whose rows are the pairs of things that share something."""
+"""Building blocks for results whose rows are pairs, with a crowded key's work spread out."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,26 @@ from taxonloom.execution import join_back, spread
 TILE_SIZE = 256
 
 
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    right_id: str,
+    tile_size: int = TILE_SIZE,
+) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides. ``right`` is read twice.
+
+    Adaptive execution sees skew only in the bytes going in, not in the pairs coming out. Here each
+    key gets as many salts as its right rows fill tiles, so an ordinary key gets just one.
+    """
+    n_salts = right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_size).alias("_salt"))
+    own_salt = F.pmod(F.xxhash64(right_id), "_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+    right = join_back(right, n_salts, keys).withColumn("_salt", own_salt)
+    left = join_back(left, n_salts, keys).withColumn("_salt", every_salt)
+    return spread(left, *keys, "_salt").join(right, [*keys, "_salt"]).drop("_salt")
+
+
 def count_shared(
     memberships: DataFrame, group: str, member: str, tile_size: int = TILE_SIZE
 ) -> DataFrame:

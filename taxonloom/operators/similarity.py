@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom.execution import join_back, spread
-from taxonloom.operators.pairs import TILE_SIZE, count_shared
+from taxonloom.operators.pairs import count_shared, salted_join
 from taxonloom.workspace import materialize
 
 MAX_EDITS = 2
@@ -71,27 +71,26 @@ def similar_sets(
     """
     elements = materialize(elements.toDF("owner", "element").distinct())
     copies = materialize(_equal_sets(elements))
-    sets = copies.where(F.col("owner") == F.col("set_id")).select("owner", "size", "n_tiles")
+    sets = copies.where(F.col("owner") == F.col("set_id")).select("owner", "size")
 
     buckets = materialize(_band_buckets(elements.join(sets, "owner"), threshold, miss_rate))
     n_union = F.col("size_a") + F.col("size_b") - F.col("n_shared")
     set_pairs = (
         count_shared(buckets, "bucket", "owner")
-        .join(sets.drop("n_tiles").toDF("a", "size_a"), "a")
-        .join(sets.toDF("b", "size_b", "n_tiles"), "b")
+        .join(sets.toDF("a", "size_a"), "a")
+        .join(sets.toDF("b", "size_b"), "b")
         .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
         .join(elements.toDF("a", "element"), "a")
         .join(elements.toDF("b", "element"), ["b", "element"])
-        .groupBy("a", "b", "size_a", "size_b", "n_tiles")
+        .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("n_shared"))
         .withColumn("n_union", n_union)
         .where(F.col("n_shared") >= threshold * F.col("n_union"))
     )
-    unequal = (
-        set_pairs.join(copies.select("set_id", "owner").toDF("a", "x"), "a")
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .join(copies.select("set_id", "tile", "owner").toDF("b", "tile", "y"), ["b", "tile"])
-        .select(F.least("x", "y"), F.greatest("x", "y"), "n_shared", "n_union")
+    owners = copies.select("set_id", "owner")
+    with_first_owner = set_pairs.join(owners.toDF("a", "x"), "a")
+    unequal = salted_join(with_first_owner, owners.toDF("b", "y"), ["b"], "y").select(
+        F.least("x", "y"), F.greatest("x", "y"), "n_shared", "n_union"
     )
     equal = (
         count_shared(copies, "set_id", "owner")
@@ -102,15 +101,11 @@ def similar_sets(
 
 
 def _equal_sets(elements: DataFrame) -> DataFrame:
-    """Name each owner's set after the first owner of an equal one, and tile the set's owners."""
+    """Name each owner's set after the first owner of an equal one, known by a 128-bit digest."""
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in range(2)))
     owners = elements.groupBy("owner").agg(F.count("*").alias("size"), digest.alias("digest"))
-    sets = owners.groupBy("size", "digest").agg(
-        F.min("owner").alias("set_id"), F.ceil(F.count("*") / TILE_SIZE).alias("n_tiles")
-    )
-    tile = F.pmod(F.xxhash64("owner"), "n_tiles").alias("tile")
-    named = join_back(owners, sets, ["size", "digest"])
-    return named.select("owner", "set_id", "size", "n_tiles", tile)
+    sets = owners.groupBy("size", "digest").agg(F.min("owner").alias("set_id"))
+    return join_back(owners, sets, ["size", "digest"]).drop("digest")
 
 
 def _band_buckets(elements: DataFrame, threshold: float, miss_rate: float) -> DataFrame:

@@ -1,8 +1,9 @@
 """Loads that turn raw deliveries into typed tables and quarantine what can't be used."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from taxonloom.operators.annotations import annotation_rows, refused_annotation_lines
+from taxonloom.operators.annotations import annotation_rows, is_loadable, refused_annotation_lines
 from taxonloom.schemas import RECORD_KINDS
 from taxonloom.sinks.dataset import QUARANTINE, Output, publish
 from taxonloom.sources import pages, sample_lines
@@ -19,13 +20,18 @@ def load_annotations(
     dataset: str,
     pattern: str = FILE_PATTERN,
 ) -> None:
-    """Replace the dataset's ``annotations`` table by the lines of all matching files."""
+    """Replace the dataset's ``annotations`` table by the lines of all matching files.
+
+    The load notes which files have lines that it refuses, and reads only those again to
+    quarantine them. It fails, and keeps the old table, if no file matches.
+    """
     lines = read_annotation_files(spark, input_folder, pattern)
-    publish(
-        f"{output_folder}/{dataset}",
-        Output(ANNOTATIONS, annotation_rows(lines)),
-        Output(f"{ANNOTATIONS}_{QUARANTINE}", refused_annotation_lines(lines)),
-    )
+    folder, refusals = f"{output_folder}/{dataset}", Observation()
+    flawed_files = F.collect_set(F.when(~is_loadable(), F.col("file_name"))).alias("files")
+    publish(folder, Output(ANNOTATIONS, annotation_rows(lines.observe(refusals, flawed_files))))
+
+    flawed = lines.where(F.col("file_name").isin(list(refusals.get["files"])))
+    publish(folder, Output(f"{ANNOTATIONS}_{QUARANTINE}", refused_annotation_lines(flawed)))
 
 
 def load_sample_lines(

@@ -86,6 +86,7 @@ class Rollup:
         classified = self.classified.where(~samples.is_continuation(self.samples))
         return [
             self.document_output(),
+            rejected_sample_output(classified, self.scope),
             *specimen_outputs(classified, self.scope),
             checklist_error_output(classified, self.checklists, self.scope),
             *host_link_outputs(self.host_searches, self.scope),
@@ -115,6 +116,13 @@ def role_outputs(classified: DataFrame) -> list[Output]:
     return [Output(role, rows) for role, rows in samples.split_by_role(classified).items()]
 
 
+def rejected_sample_output(classified: DataFrame, scope: Sequence[str] = ()) -> Output:
+    """For quarantine, the samples that lack an accession or a taxon."""
+    rejected = classified.where(F.isnull("accession") | F.isnull("tax_id"))
+    reason = F.when(F.isnull("accession"), "no_accession").otherwise("no_tax_id")
+    return _set_aside(rejected, "samples", "line_id", reason, F.col("accession"), scope)
+
+
 def specimen_outputs(classified: DataFrame, scope: Sequence[str] = ()) -> list[Output]:
     """The specimens table, and the specimens that lack a required value for quarantine."""
     checked = check_required(samples.specimen_rows(classified, scope), schemas.SPECIMENS)

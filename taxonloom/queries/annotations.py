@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxonloom.analytics import genes
-from taxonloom.execution import widen_scan
+from taxonloom.execution import is_narrow, spread
 from taxonloom.operators.annotations import annotation_rows
 from taxonloom.queries import sql_fragments as sql
 from taxonloom.queries.assemblies import LATEST_ASSEMBLIES_SQL, landed_assemblies
@@ -15,7 +15,8 @@ from taxonloom.sources.landing import Landing
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_annotation_lines(widen_scan(Landing(spark, data_dir).read("annotation_lines")))
+    table = Landing(spark, data_dir).read("annotation_lines")
+    return landed_annotation_lines(spread(table) if is_narrow(table) else table)
 
 
 def _annotations(spark: SparkSession, data_dir: str) -> DataFrame:

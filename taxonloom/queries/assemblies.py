@@ -1,13 +1,10 @@
-"""Queries on genome assemblies and on the progress towards them."""
+"""Queries on genome assemblies, the data behind them and the taxa that await one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxonloom.analytics import assemblies, progress
-from taxonloom.operators.species import with_lineage
+from taxonloom.analytics import assemblies
 from taxonloom.queries import sql_fragments as sql
 from taxonloom.queries.runs import LATEST_RUNS_SQL, landed_runs
-from taxonloom.queries.species import DOCUMENTED_SPECIES_SQL, tracked_species
-from taxonloom.queries.taxonomy import landed_lineages
 from taxonloom.sources.landing import Landing
 from taxonloom.workspace import materialize
 
@@ -69,67 +66,3 @@ FROM ({LATEST_ASSEMBLIES_SQL}) a
 LEFT JOIN ({LATEST_RUNS_SQL}) r ON r.tax_id = a.tax_id AND first_public <= a.last_updated
 GROUP BY ALL
 """
-
-
-def species_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per taxon, the time from first sample to first reads and on to first assembly."""
-    landing = Landing(spark, data_dir)
-    runs = landed_runs(spark, data_dir, "sample_accession", "first_public")
-    return progress.lead_times(landing.read("sample_archive"), runs, landing.read("assemblies"))
-
-
-SPECIES_LEAD_TIMES_SQL = f"""
-SELECT s.tax_id, make_timestamp(epoch_us(min(released_at)))::DATE AS first_sample,
-       min(first_public) AS first_run, min({sql.date("a.last_updated")}) AS first_assembly,
-       first_run - first_sample AS days_to_run, first_assembly - first_run AS days_to_assembly
-FROM sample_archive s LEFT JOIN ({LATEST_RUNS_SQL}) r ON r.sample_accession = s.accession
-LEFT JOIN assemblies a ON a.sample_accession = s.accession
-WHERE s.tax_id IS NOT NULL GROUP BY s.tax_id
-"""
-
-
-def monthly_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show month by month how many taxa have been sampled, sequenced and assembled so far."""
-    return progress.monthly_totals(species_lead_times(spark, data_dir))
-
-
-_MILESTONE_COUNTS_SQL = ", ".join(
-    f"(SELECT count(*) FROM firsts WHERE date_trunc('month', {column}) {test} month_start)"
-    f" AS {prefix}_{name}"
-    for prefix, test in (("new", "="), ("total", "<="))
-    for name, column in progress.MILESTONES.items()
-)
-
-MONTHLY_PROGRESS_SQL = f"""
-WITH firsts AS ({SPECIES_LEAD_TIMES_SQL})
-SELECT month_start, {_MILESTONE_COUNTS_SQL}
-FROM (SELECT unnest(generate_series(
-                 date_trunc('month', min(least(first_sample, first_run, first_assembly))),
-                 max(greatest(first_sample, first_run, first_assembly)), INTERVAL 1 MONTH))::DATE
-             AS month_start
-      FROM firsts)
-"""
-
-
-def clade_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count species by sequencing status down the tree of life, with subtotals."""
-    species = with_lineage(tracked_species(spark, data_dir), landed_lineages(spark, data_dir))
-    return progress.clade_totals(species)
-
-
-CLADE_PROGRESS_SQL = f"""
-SELECT 4 - bit_count(grouping(kingdom_name, phylum_name, class_name, order_name)) AS depth,
-       kingdom_name, phylum_name, class_name, order_name,
-       count(*) AS n_species, sum(len(records)) AS n_specimens,
-       count_if(current_status = 'Submitted to BioSamples') AS n_submitted,
-       count_if(current_status = 'Raw Data - Submitted') AS n_raw_data,
-       count_if(current_status = 'Assemblies - Submitted') AS n_assembled,
-       count_if(current_status = 'Annotation Complete') AS n_annotated,
-       count_if(len(symbionts_records) > 0) AS n_with_symbionts
-FROM (SELECT *, taxonomies[1].scientific_name AS kingdom_name,
-             taxonomies[2].scientific_name AS phylum_name,
-             taxonomies[3].scientific_name AS class_name,
-             taxonomies[4].scientific_name AS order_name
-      FROM ({DOCUMENTED_SPECIES_SQL}))
-GROUP BY ROLLUP (kingdom_name, phylum_name, class_name, order_name) HAVING n_species > 0
-"""

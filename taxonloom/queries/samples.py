@@ -100,8 +100,19 @@ def member_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each accepted sample to the flat record that a species document holds."""
     names = Landing(spark, data_dir).read("name_lookups")
     return samples.describe_members(classified_samples(spark, data_dir), names).select(
-        *("line_id", "accession", "role", "organism", "ontology_term", "common_name", "sex"),
-        *("organism_part", "tolid", "lat", "lon", "locality", "tracking_status"),
+        "line_id",
+        "accession",
+        "role",
+        "organism",
+        "ontology_term",
+        "common_name",
+        "sex",
+        "organism_part",
+        "tolid",
+        "lat",
+        "lon",
+        "locality",
+        "tracking_status",
     )
 
 

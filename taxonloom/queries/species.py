@@ -144,8 +144,17 @@ WHERE coalesce(outcome, 'no_lineage') = 'no_lineage'
 def portal_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the curated portal fields over each species; a null that is present overrides."""
     return specimen_summaries(spark, data_dir).select(
-        *("tax_id", "organism", "common_name", "common_name_source", "show_tolqc", "nbnatlas"),
-        *("annotation", "genome_notes", "goat_info", "n_annotations", "n_genome_notes"),
+        "tax_id",
+        "organism",
+        "common_name",
+        "common_name_source",
+        "show_tolqc",
+        "nbnatlas",
+        "annotation",
+        "genome_notes",
+        "goat_info",
+        "n_annotations",
+        "n_genome_notes",
     )
 
 
@@ -225,9 +234,16 @@ def species_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         exported_rollup(spark, data_dir)
         .species.where(species.has_lineage())
         .select(
-            *("tax_id", "organism", "common_name", "current_status"),
+            "tax_id",
+            "organism",
+            "common_name",
+            "current_status",
             *(ancestor_at(rank)["scientific_name"].alias(rank) for rank in ("kingdom", "family")),
-            *("n_specimens", "n_symbionts", "n_metagenomes", "n_runs", "n_assemblies"),
+            "n_specimens",
+            "n_symbionts",
+            "n_metagenomes",
+            "n_runs",
+            "n_assemblies",
         )
     )
 
@@ -272,6 +288,11 @@ def species_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "documents")
     publish(folder, exported_rollup(spark, data_dir).document_output())
     return read_document_summaries(spark, f"{folder}/{rollup.DOCUMENTS}").selectExpr(
-        *("tax_id", "organism", "common_name", "current_status"),
-        *("n_specimens AS n_records", "n_runs", "document"),
+        "tax_id",
+        "organism",
+        "common_name",
+        "current_status",
+        "n_specimens AS n_records",
+        "n_runs",
+        "document",
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxonloom.analytics.genes import record_type_counts
+from taxonloom.execution import is_narrow, spread
 from taxonloom.functions.lists import n_entries
 from taxonloom.queries import sql_fragments as sql
 from taxonloom.queries.annotations import ANNOTATIONS_SQL
@@ -42,9 +43,14 @@ def stream_latest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     upserts.start_latest_samples(lines, folder).awaitTermination()
     samples = upserts.latest_samples_table(spark, folder).read()
     return samples.select(
-        *("accession", "line_id", "tax_id", "updated_at", "project_name"),
+        "accession",
+        "line_id",
+        "tax_id",
+        "updated_at",
+        "project_name",
         n_entries("experiments.run_accession").alias("n_runs"),
-        *("n_lines", "first_landed_at"),
+        "n_lines",
+        "first_landed_at",
     )
 
 
@@ -82,8 +88,10 @@ FROM ({CLASSIFIED_SQL}) WHERE role = 'specimen' GROUP BY tax_id
 
 def stream_annotation_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load annotation lines as they arrive, each exactly once, and count what the table holds."""
-    folder = scratch_path(spark, "annotations")
-    lines = landed_annotation_lines(Landing(spark, data_dir).stream("annotation_lines"))
+    landing, folder = Landing(spark, data_dir), scratch_path(spark, "annotations")
+    lines = landed_annotation_lines(landing.stream("annotation_lines"))
+    if is_narrow(landing.read("annotation_lines")):
+        lines = spread(lines)
     await_all(appends.start_annotation_load(lines, folder))
     return record_type_counts(appends.loaded_annotations(spark, folder))
 

@@ -13,7 +13,7 @@ from taxonloom.queries.samples import CLASSIFIED_SQL, classified_samples
 from taxonloom.sources.landing import Landing
 from taxonloom.sources.lookup_services import SnapshotService
 from taxonloom.vocabulary import RANKS
-from taxonloom.workspace import scratch_path
+from taxonloom.workspace import full_uri, scratch_path
 
 
 def landed_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,8 @@ QUALIFY row_number() OVER (PARTITION BY tax_id ORDER BY position) = 1
 def lookup_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the taxonomy service as a table, asking a replay of it once per distinct taxon."""
     landing = Landing(spark, data_dir)
-    service = SnapshotService(landing.path("taxon_xml"), key_column="tax_id", body_column="xml")
+    snapshot = full_uri(spark, landing.path("taxon_xml"))
+    service = SnapshotService(snapshot, key_column="tax_id", body_column="xml")
     keys = landing.read("samples").select("tax_id")
     return build_lookup_table(keys, service, scratch_path(spark, "taxon-answers"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from taxonloom.operators.pairs import salted_join
 from taxonloom.sources.sample_lines import accepted_samples, parse_sample_lines
 from taxonloom.streaming.control import for_each_batch, start
 
@@ -27,12 +28,10 @@ def match_within(lines: DataFrame, reports: DataFrame, hours: int) -> DataFrame:
     tolerance = hours * _MICROS_PER_HOUR
     landed, fetched = F.unix_micros("landed_at"), F.unix_micros("fetched_at")
     period = F.floor(landed / tolerance)
+    lines = lines.select(*_LINE, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+    reports = reports.select("accession", *_REPORT, F.floor(fetched / tolerance).alias("period"))
     return (
-        lines.select(*_LINE, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        .join(
-            reports.select("accession", *_REPORT, F.floor(fetched / tolerance).alias("period")),
-            ["accession", "period"],
-        )
+        salted_join(lines, reports, ["accession", "period"], "row_id")
         .where(F.abs(landed - fetched) <= tolerance)
         .select(*_LINE, *_REPORT)
     )
@@ -55,11 +54,12 @@ def start_matching(
         spark, name = batch.sparkSession, f"batch={batch_id}"
         batch.write.parquet(f"{folder}/arrivals/{name}", mode="overwrite")
         new = spark.read.parquet(f"{folder}/arrivals/{name}")
-        earlier = spark.read.parquet(f"{folder}/arrivals").where(F.col("batch") < batch_id)
-        earlier = earlier.where(_in_reach_of(new, hours)).drop("batch")
-
-        found = match_within(_lines(new), _reports(new.unionByName(earlier)), hours)
-        found = found.union(match_within(_lines(earlier), _reports(new), hours))
+        found = match_within(_lines(new), _reports(new), hours)
+        if batch_id > 0:
+            stored = spark.read.parquet(f"{folder}/arrivals")
+            earlier = stored.where((F.col("batch") < batch_id) & _in_reach_of(new, hours))
+            found = found.union(match_within(_lines(new), _reports(earlier), hours))
+            found = found.union(match_within(_lines(earlier), _reports(new), hours))
         found.write.parquet(f"{folder}/matches/{name}", mode="overwrite")
 
     timed = arrivals.withColumn("micros", F.unix_micros(F.coalesce("landed_at", "fetched_at")))

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from taxonloom.operators.pairs import count_shared
+from taxonloom.operators.pairs import count_shared, salted_join
 from taxonloom.operators.similarity import close_texts, similar_sets
 from taxonloom.queries.annotations import NAMED_GENES_SQL, similar_gene_sets
 from tests.comparing import run_sql
@@ -83,3 +83,10 @@ def test_similar_gene_sets_on_the_sample_tables(spark, data_dir):
     for gene in run_sql(NAMED_GENES_SQL, data_dir):
         sets[gene["accession"]].add(gene["gene_name"])
     assert_finds_similar_pairs(similar_gene_sets(spark, data_dir), sets)
+
+
+def test_a_salted_join_equals_a_plain_one(frame):
+    left = frame("key INT, a INT", [(min(i % 9, 3), i) for i in range(40)] + [(None, 0), (7, 0)])
+    right = frame("key INT, b INT", [(min(i % 7, 3), i) for i in range(50)] + [(None, 0), (8, 0)])
+    salted = salted_join(left, right, ["key"], "b", tile_size=4)
+    assert sorted(salted.collect()) == sorted(left.join(right, "key").collect())
