@@ -67,11 +67,6 @@ def _cube_index(coordinate: Column, reach: float) -> Column:
     return F.floor(coordinate / (2 * reach))
 
 
-def _bounding_box() -> list[Column]:
-    lows = [F.min(axis).alias(f"low_{axis}") for axis in AXES]
-    return lows + [F.max(axis).alias(f"high_{axis}") for axis in AXES]
-
-
 def _tiled_sites(finds: DataFrame, reach: float, sites_per_tile: int) -> DataFrame:
     """Each site with its ``samples``, its unit vector and its ``tile``."""
     sites = (
@@ -80,10 +75,9 @@ def _tiled_sites(finds: DataFrame, reach: float, sites_per_tile: int) -> DataFra
         .withColumns(unit_vector())
         .withColumn("cube", F.xxhash64(*(_cube_index(axis, reach) for axis in vector())))
     )
-    cubes = sites.groupBy("cube").agg(F.count("*").alias("sites"), *_bounding_box())
     # Sites lie on a surface, so cutting each edge into n gives about n * n tiles.
-    edge = chord(vector("low_"), vector("high_")) / F.sqrt(2 * F.col("sites") / sites_per_tile)
-    offsets = [F.floor(F.try_divide(at - low, edge)) for at, low in zip(vector(), vector("low_"))]
+    cubes = sites.groupBy("cube").agg(F.ceil(F.sqrt(F.count("*") / sites_per_tile)).alias("cuts"))
+    offsets = [_cube_index(axis * F.col("cuts"), reach) for axis in vector()]
     return join_back(sites, cubes, ["cube"]).select(
         *SITE, *AXES, "samples", F.xxhash64("cube", *offsets).alias("tile")
     )
@@ -92,7 +86,10 @@ def _tiled_sites(finds: DataFrame, reach: float, sites_per_tile: int) -> DataFra
 def _tile_pairs(sites: DataFrame, reach: float) -> DataFrame:
     """Each ``tile`` with every ``other_tile`` in reach, that one's totals, and ``is_covered``."""
     tiles = sites.groupBy("tile").agg(
-        F.count("*").alias("sites"), F.sum("samples").alias("total"), *_bounding_box()
+        F.count("*").alias("sites"),
+        F.sum("samples").alias("total"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
     )
     probes = tiles.drop("sites", "total")
     homes = tiles.withColumnsRenamed({name: f"other_{name}" for name in probes.columns})

@@ -12,6 +12,7 @@ from taxonloom.functions.attributes import first_text
 from taxonloom.functions.lists import or_empty
 
 _N_FEATURES = 2**14
+_EXAMPLE = "label STRING, tokens ARRAY<STRING>"
 
 
 def labelled_tokens(
@@ -34,14 +35,19 @@ def labelled_tokens(
     return samples.withColumns({"label": label, "tokens": or_empty(tokens)})
 
 
-def train_checklist_model(examples: DataFrame, path: str) -> None:
+def train_checklist_model(
+    examples: DataFrame, path: str, checklists: v.Checklists = v.DEFAULT_CHECKLISTS
+) -> None:
     """Fit the model on rows of ``labelled_tokens`` with a label, and save it at a new ``path``.
 
     Every checklist weighs the same, so the rare ones are recognised as well as the common one.
+    With nothing to learn from, the model holds all ``checklists`` to be equally likely.
     """
     sizes = dict(examples.groupBy("label").count().collect())
     if not sizes:
-        raise ValueError("there are no labelled samples to learn from")
+        sizes = dict.fromkeys([*checklists.host, *checklists.metagenome], 1)
+        blanks = [(label, []) for label in sizes]
+        examples = examples.sparkSession.createDataFrame(blanks, _EXAMPLE)
     weight = F.coalesce(
         *(F.when(F.col("label") == label, max(sizes.values()) / n) for label, n in sizes.items())
     )

@@ -19,8 +19,8 @@ LINK_ATTRIBUTES = {v.SYMBIONT: v.SYMBIONT_OF, v.METAGENOME: v.DERIVED_FROM}
 def symbiont_host_index(archive: DataFrame) -> DataFrame:
     """Where a symbiont's link leads: straight to the sample named, whatever its checklist.
 
-    Like every host index it has one row per ``role`` and ``link``, with outcome, host_accession,
-    host_tax_id and hops.
+    Like every host index it has one row per ``role`` and ``link``, with host_outcome,
+    host_accession, host_tax_id and hops.
     """
     return _direct_hosts(readable(archive))
 
@@ -61,7 +61,7 @@ def host_index(archive: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKLIS
     derived_hosts = walks.select(
         F.lit(v.METAGENOME).alias("role"),
         F.col("node").alias("link"),
-        "outcome",
+        F.col("outcome").alias("host_outcome"),
         F.when(is_resolved, F.col("end")).alias("host_accession"),
         F.when(is_resolved, F.col("tax_id")).alias("host_tax_id"),
         F.when(is_resolved, F.col("hops") + 1).alias("hops"),
@@ -73,7 +73,7 @@ def _direct_hosts(samples: DataFrame) -> DataFrame:
     return samples.where(F.isnotnull("tax_id")).select(
         F.lit(v.SYMBIONT).alias("role"),
         F.col("accession").alias("link"),
-        F.lit(v.RESOLVED).alias("outcome"),
+        F.lit(v.RESOLVED).alias("host_outcome"),
         F.col("accession").alias("host_accession"),
         F.col("tax_id").alias("host_tax_id"),
         F.lit(1).alias("hops"),
@@ -83,11 +83,8 @@ def _direct_hosts(samples: DataFrame) -> DataFrame:
 def look_up_hosts(dependants: DataFrame, index: DataFrame) -> DataFrame:
     """Add host_outcome, host_accession, host_tax_id and hops to symbionts and metagenomes."""
     unmatched = F.when(F.isnull("link"), v.MISSING_LINK).otherwise(v.HOST_NOT_FOUND)
-    return (
-        dependants.join(index, ["role", "link"], "left")
-        .withColumn("host_outcome", F.coalesce(index["outcome"], unmatched))
-        .drop(index["outcome"])
-    )
+    matched = dependants.join(index, ["role", "link"], "left")
+    return matched.withColumn("host_outcome", F.coalesce("host_outcome", unmatched))
 
 
 def attach_hosts(classified: DataFrame, index: DataFrame) -> DataFrame:

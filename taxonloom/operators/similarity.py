@@ -28,7 +28,7 @@ def close_texts(queries: DataFrame, targets: DataFrame) -> DataFrame:
     index = _remainder_keys(targets, "target", growths=(0,))
     return (
         # The planner doesn't see how the keys multiply a side, and would broadcast it.
-        probes.join(index.hint("shuffle_hash"), "key")
+        probes.join(index.hint("merge"), "key")
         .select("query", "target")
         .distinct()
         .withColumn("distance", F.levenshtein("query", "target", MAX_EDITS))

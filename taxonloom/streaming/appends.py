@@ -24,25 +24,23 @@ def route_lines(
     A specimen is its own host and a symbiont's is looked up. Metagenomes are left to the roll-up.
     """
     classified = assign_roles(parse_sample_lines(lines), checklists)
-    link = F.when(has_role(v.SYMBIONT), F.col("link"))
-    hosts = symbiont_host_index(archive).select("link", F.lit(0).alias("salt"), "host_tax_id")
-    # Most lines have no link. The salt keeps those from all landing in one task of the join.
-    salt = F.when(F.isnull("link"), F.col("line_id")).otherwise(0)
+    # Most lines look nothing up. The salt keeps those from landing in one task of the join.
+    salt = F.when(has_role(v.SYMBIONT), 0).otherwise(F.col("line_id"))
+    hosts = symbiont_host_index(archive).selectExpr("role", "link", "0L AS salt", "host_tax_id")
+
     is_accepted = F.col("outcome") == ACCEPTED
+    own_taxon = F.when(has_role(v.SPECIMEN), F.col("tax_id"))
     return (
-        classified.withColumn("link", link)
-        .withColumn("salt", salt)
-        .join(hosts, ["link", "salt"], "left")
+        classified.withColumn("salt", salt)
+        .join(hosts, ["role", "link", "salt"], "left")
         .withColumns(
             {
                 "route": F.when(is_accepted, F.col("role")).otherwise(QUARANTINE),
                 "accession": F.when(is_accepted, F.col("accession")),
-                "host_tax_id": F.when(has_role(v.SPECIMEN), F.col("tax_id")).otherwise(
-                    F.col("host_tax_id")
-                ),
+                "host_tax_id": F.coalesce(own_taxon, "host_tax_id"),
             }
         )
-        .drop("link", "salt", "role")
+        .drop("role", "link", "salt")
     )
 
 

@@ -42,6 +42,14 @@ def test_the_checklist_is_no_input_and_bare_samples_get_a_suggestion(frame, tmp_
     assert found["bare"].predicted is not None
 
 
+@pytest.mark.parametrize(("n_examples", "confidence"), [(0, 0.3333), (5, 1.0)])
+def test_no_examples_or_one_checklist_still_give_a_model(frame, tmp_path, n_examples, confidence):
+    samples = checklists.labelled_tokens(frame("sample_archive", [sample("H", note="leg")] * 5))
+    checklists.train_checklist_model(samples.limit(n_examples), str(tmp_path / "model"))
+    suggestion = checklists.predict_checklists(samples, str(tmp_path / "model")).first()
+    assert suggestion.predicted is not None and suggestion.confidence == confidence
+
+
 def test_held_out_run_sizes_are_predicted_within_a_fifth(spark, data_dir):
     rows = predictions.run_size_model(spark, data_dir).collect()
     assert all(0 < row.predicted_bytes < float("inf") for row in rows)
