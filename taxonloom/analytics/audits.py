@@ -218,6 +218,7 @@ def frequent_values(archive: DataFrame, support: float = 0.001) -> DataFrame:
     )
     (candidates,) = occurrences.stat.freqItems(["digest"], 1 / math.ceil(1 + 1 / support)).first()
     is_candidate = F.expr(f"digest IN ({', '.join(map(str, candidates)) or 'NULL'})")
+    # All other values fall into one null group, so the window sees about 1 / support rows.
     pair = F.when(is_candidate, F.struct("field_name", "field_text")).alias("pair")
     return (
         occurrences.groupBy(pair)

@@ -7,6 +7,11 @@ from taxonloom.functions.text import quoted
 from taxonloom.vocabulary import DERIVED_FROM, SYMBIONT_OF
 
 
+def attribute_entries(name: str) -> Column:
+    """An attribute's entries, null if the sample lacks the attribute."""
+    return F.expr(_entries(name))
+
+
 def attribute_texts(name: str) -> Column:
     """The texts of an attribute's entries, null if the sample lacks the attribute."""
     return F.expr(f"{_entries(name)}.text")
@@ -27,14 +32,14 @@ def joined_texts(name: str) -> Column:
     return F.expr(_joined_texts(_entries(name)))
 
 
-def joined_units(name: str) -> Column:
-    """The units that an attribute's entries have, as one value."""
-    return F.expr(_joined_units(_entries(name)))
+def joined_units(entries: str) -> Column:
+    """The units in a column of ``attribute_entries``, as one value."""
+    return F.expr(_joined_units(entries))
 
 
-def joined_terms(name: str) -> Column:
-    """The first ontology term of each of an attribute's entries that has one, as one value."""
-    return F.expr(_joined_terms(_entries(name)))
+def joined_terms(entries: str) -> Column:
+    """The first ontology term of each entry in a column of ``attribute_entries``, as one value."""
+    return F.expr(_joined_terms(entries))
 
 
 def collapsed_entry(name: str, entries: str) -> Column:

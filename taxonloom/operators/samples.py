@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
 from taxonloom.functions.attributes import (
+    attribute_entries,
     attribute_texts,
     collapsed_attributes,
     collapsed_entry,
@@ -75,14 +76,15 @@ def assign_roles(samples: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKL
 
 
 def classify(samples: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKLISTS) -> DataFrame:
-    """``assign_roles``, and add each sample's ``organism``, ``n_runs`` and ``n_assemblies``.
+    """``assign_roles``, and add ``MEMBER_ATTRIBUTES``, organism_entries, n_runs and n_assemblies.
 
-    Spark prunes nested fields only right above a scan. Taking these here lets summaries read one
-    field of each run instead of all, whatever joins and unions follow.
+    Spark prunes nested fields only right above a scan. Taking these here means that the joins and
+    unions that follow carry neither the attribute map nor the runs unless they need them.
     """
     return assign_roles(samples, checklists).withColumns(
         {
-            "organism": joined_texts(v.ORGANISM),
+            **{column: joined_texts(name) for column, name in MEMBER_ATTRIBUTES.items()},
+            "organism_entries": attribute_entries(v.ORGANISM),
             "n_runs": n_entries("experiments.run_accession"),
             "n_assemblies": n_entries("assemblies.accession"),
         }
@@ -145,16 +147,11 @@ def describe_members(
     name_lookups: DataFrame,
     organism_terms: Callable[[str], Column] = joined_terms,
 ) -> DataFrame:
-    """The members among the samples, with the flat fields that species documents show.
+    """The members among classified samples, with ontology_term, common_name and tracking_status.
 
-    Adds ``MEMBER_ATTRIBUTES``, ontology_term, common_name and tracking_status. For consumers that
-    expect the organism's units in ontology_term, pass ``joined_units`` as ``organism_terms``.
+    For consumers that expect the organism's units in ontology_term, pass ``joined_units`` as
+    ``organism_terms``.
     """
-    texts = {column: joined_texts(name) for column, name in MEMBER_ATTRIBUTES.items()}
-    terms = F.when(F.isnotnull("organism"), organism_terms(v.ORGANISM))
-    members = (
-        classified.where(has_role(*v.MEMBER_ROLES))
-        .withColumns(texts)
-        .withColumns({"ontology_term": terms, "tracking_status": sample_status()})
-    )
-    return with_common_name(members, name_lookups)
+    terms = F.when(F.isnotnull("organism"), organism_terms("organism_entries"))
+    members = with_common_name(classified.where(has_role(*v.MEMBER_ROLES)), name_lookups)
+    return members.withColumns({"ontology_term": terms, "tracking_status": sample_status()})

@@ -62,7 +62,7 @@ def specimen_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPECIMEN_GEO_GRID_SQL = f"""
 SELECT cell_lat, cell_lon, sum(n) AS n_specimens, count(*) AS n_taxa,
-       count_if(n_cells = 1) AS n_only_here, -sum(share * ln(share)) AS shannon
+       count_if(n_cells = 1) AS n_only_here, 0 - sum(share * ln(share)) AS shannon
 FROM (SELECT *, n / sum(n) OVER (PARTITION BY cell_lat, cell_lon) AS share,
              count(*) OVER (PARTITION BY tax_id) AS n_cells
       FROM (SELECT if(latitude = 90, 89, floor(latitude))::INTEGER AS cell_lat,

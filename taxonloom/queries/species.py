@@ -69,15 +69,21 @@ FROM placed LEFT JOIN ({TAXON_RANKS_SQL}) ranks ON ranks.tax_id = host_tax_id
 def species_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each host taxon's members by role, with their runs and assemblies."""
     landing = Landing(spark, data_dir)
-    ids = classified_samples(spark, data_dir).withColumns(
-        {"runs": F.col("experiments.run_accession"), "assemblies": F.col("assemblies.accession")}
+    ids = classified_samples(spark, data_dir).selectExpr(
+        "line_id",
+        "accession",
+        "tax_id",
+        "role",
+        "link",
+        "organism",
+        "n_runs",
+        "n_assemblies",
+        "experiments.run_accession AS runs",
+        "assemblies.accession AS assemblies",
     )
     placed = hosts.attach_hosts(ids, hosts.host_index(landing.read("sample_archive")))
-    members = materialize(
-        placed.where(F.isnotnull("host_tax_id"))
-        .withColumn("tax_id", F.col("host_tax_id"))
-        .drop("characteristics", "relationships", "experiments", "analyses")
-    )
+    by_host = placed.withColumn("tax_id", F.col("host_tax_id"))
+    members = materialize(by_host.where(F.isnotnull("tax_id")))
     taxa = species.count_members(members)
     publish(scratch_path(spark, "members"), rollup.hostless_member_output(members, taxa))
 
@@ -167,9 +173,9 @@ SELECT tax_id, organism,
        CASE coalesce(json_type(body, 'show_tolqc'), 'absent') WHEN 'absent' THEN false
             WHEN 'BOOLEAN' THEN (body ->> 'show_tolqc') = 'true' END AS show_tolqc,
        if(json_type(body, 'nbnatlas') = 'VARCHAR', body ->> 'nbnatlas', NULL) AS nbnatlas,
-       if(n_annotations > 0, body ->> 'annotation', NULL) AS annotation,
-       if(n_genome_notes > 0, body ->> 'genome_notes', '[]') AS genome_notes,
-       nullif(coalesce(json_extract(body, 'goat_info')::VARCHAR, '{{}}'), 'null') AS goat_info,
+       if(n_annotations > 0, json_normalize(body -> 'annotation'), NULL) AS annotation,
+       if(n_genome_notes > 0, json_normalize(body -> 'genome_notes'), '[]') AS genome_notes,
+       nullif(coalesce(json_normalize(body -> 'goat_info'), '{{}}'), 'null') AS goat_info,
        n_annotations, n_genome_notes
 FROM (SELECT *, {sql.json_of("portal_body", "OBJECT")} AS body,
              coalesce(json_array_length(body, 'annotation'), 0) AS n_annotations,

@@ -1,6 +1,5 @@
 """Comparing results as bags of rows, whichever engine made them."""
 
-import json
 import math
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -12,9 +11,6 @@ from pyspark.sql import DataFrame, Row
 
 from taxonloom.schemas import LANDED_TABLES
 
-# Columns of JSON text, whose spacing and key order don't matter.
-JSON_COLUMNS = {"annotation", "genome_notes", "goat_info"}
-
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL over views of the landed tables in ``data_dir``."""
@@ -43,20 +39,12 @@ def by_key(frame: DataFrame, key: str) -> dict[Any, Row]:
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Both lists hold the same rows, with the same column order, in any row order."""
-    actual, expected = (sorted(map(_plain_row, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"\n     got {got}\nexpected {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def _plain_row(row: dict) -> list:
-    def canonical(name: str, value: Any) -> Any:
-        is_json = name in JSON_COLUMNS and isinstance(value, str)
-        return json.dumps(json.loads(value), sort_keys=True) if is_json else _plain(value)
-
-    return [[name, canonical(name, value)] for name, value in row.items()]
-
-
 def _plain(value: Any) -> Any:
     if isinstance(value, dict):
         return [[name, _plain(field)] for name, field in value.items()]
