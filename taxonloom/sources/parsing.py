@@ -32,7 +32,13 @@ def read_text_lines(spark: SparkSession, path: str, partitions: Sequence[str] =
     schema = record("value", *partitions)
     if partitions and not matching_paths(spark, f"{path}/{partitions[0]}=*"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).text(path).where(F.col("value") != "")
+    text = spark.read.schema(schema).text(path)
+    return with_empty_partitions(text.where(F.col("value") != ""), partitions)
+
+
+def with_empty_partitions(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Restore empty partition values, which Spark reads back as null. None is ever null here."""
+    return rows.fillna("", list(partitions))
 
 
 def with_json(rows: DataFrame, name: str, text: str, shape: DataType) -> DataFrame:

@@ -10,7 +10,7 @@ from taxonloom.functions.lists import n_entries, or_zero
 from taxonloom.functions.text import iso_instant, whole_number
 from taxonloom.operators.validation import quarantine
 from taxonloom.schemas import LANDED_TABLES, RECORD_KINDS, SAMPLE_LINE, optional, record, repeated
-from taxonloom.sources.parsing import read_text_lines, with_json
+from taxonloom.sources.parsing import read_text_lines, with_empty_partitions, with_json
 
 ACCEPTED = "accepted"
 LINE_FORMATS = ("bare", "enveloped")
@@ -35,7 +35,8 @@ def read_sample_lines(
         # A damaged envelope goes on as the line, and so reaches quarantine with its text.
         schema = record(*LANDED_TABLES["sample_lines"], "damaged")
         envelopes = spark.read.json(path, schema, columnNameOfCorruptRecord="damaged")
-        return envelopes.withColumn("line", F.coalesce("damaged", "line")).drop("damaged")
+        lines = envelopes.withColumn("line", F.coalesce("damaged", "line")).drop("damaged")
+        return with_empty_partitions(lines, partitions)
     raise ValueError(f"line_format must be one of {LINE_FORMATS}, not {line_format!r}")
 
 
@@ -108,8 +109,9 @@ def count_line_records(
     numbers = [optional(name, LongType()) for name in ("taxId", "line_part")]
     outline = record("accession", "origin", "project_name", *numbers, *extra_keys, *lists)
     counts = {name: n_entries(field.name) for name, field in zip(RECORD_COUNTS, lists)}
+    outlines = spark.read.json(path, record(*outline, *partitions), mode="FAILFAST")
     return (
-        spark.read.json(path, record(*outline, *partitions), mode="FAILFAST")
+        with_empty_partitions(outlines, partitions)
         .withColumns({**counts, "n_samples": (or_zero("line_part") == 0).cast("int")})
         .withColumnRenamed("taxId", "tax_id")
     )
