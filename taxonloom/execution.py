@@ -1,13 +1,12 @@
 """Steps that leave the rows as they are and only change how Spark spends its effort."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import taxonloom
-
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however often later steps use it.
@@ -48,4 +47,4 @@ def is_narrow(scan: DataFrame) -> bool:
 
 def ship_code_with_tasks() -> None:
     """Pickle this package's functions by value, so that executors needn't have it installed."""
-    cloudpickle.register_pickle_by_value(taxonloom)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
