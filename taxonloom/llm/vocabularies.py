@@ -5,8 +5,10 @@ import hashlib
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cache
 from pathlib import Path
 
+import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -38,12 +40,7 @@ class Vocabulary:
         """A function that counts a text's tokens. The names of special tokens are ordinary text."""
         match Path(self.name).suffix:
             case ".tiktoken":
-                lines = map(bytes.split, self.content.splitlines())
-                ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-                encoding = tiktoken.Encoding(
-                    self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-                )
-                return lambda text: len(encoding.encode_to_numpy(text))
+                return self._rank_counter()
             case ".model":
                 processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
                 return lambda text: len(processor.encode(text))
@@ -64,3 +61,21 @@ class Vocabulary:
             if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))
         }
         return sorted(ordinary | {bytes([byte]) for byte in range(256)})
+
+    def _rank_counter(self) -> Callable[[str], int]:
+        lines = map(bytes.split, self.content.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+
+        @cache
+        def encoding(pattern: str) -> tiktoken.Encoding:
+            return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+        def count(text: str) -> int:
+            try:
+                return len(encoding(SPLIT_PATTERN).encode_to_numpy(text))
+            except ValueError:
+                # The library's own splitter gives up on a million blanks in a row.
+                pieces = regex.finditer(SPLIT_PATTERN, text)
+                return sum(len(encoding("(?s).+").encode_to_numpy(piece[0])) for piece in pieces)
+
+        return count
