@@ -15,7 +15,7 @@ _AFFIX_CHARS = 5
 _RESTING_LOG_ODDS = -6.0
 # The rows of the weight table: a token's own form, prefix and suffix, and its neighbours' forms.
 _FORM, _PREFIX, _SUFFIX, _BEFORE, _AFTER = range(5)
-_PENALTIES = np.array([0.1, 0.5, 2.0, 2.0, 2.0])[:, None]
+_PENALTIES = np.array([0.2, 0.2, 2.0, 2.0, 2.0])[:, None]
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ THRESHOLD = 0.3
 
 _VERDICT = "struct<score: double, spans: array<struct<start: long, end: long, peak: double>>>"
 _SLICE_BYTES = 2**19
-# A form is a cue only with this log-likelihood ratio, and this share of its texts' strongest one.
+# A cue needs this log-likelihood ratio, and this share of the strongest one in its texts.
 _MIN_EVIDENCE, _MIN_RELATIVE_EVIDENCE = 4.0, 0.4
 
 
@@ -71,7 +71,7 @@ def train_toxicity_model(
     The sample has at most ``max_documents`` distinct whole texts and ``max_bytes`` of each class,
     chosen by a hash. Its token tags are derived from the document labels by ``tag_tokens``.
     Labels with a null id or mark are ignored, an id marked both ways is toxic, and null texts are
-    skipped. Without a toxic example every text scores 0.
+    skipped. If no token can be tagged, every text scores 0.
     """
     marks = materialize(
         labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
@@ -81,13 +81,14 @@ def train_toxicity_model(
     n_labelled = dict(marks.groupBy("toxic").count().collect())
     sample = _draw_sample(documents, marks, max_documents, max_bytes)
     texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    if not toxic.any():
+    chunks = [Tokens.of(texts[part]) for part in text_slices(texts, _SLICE_BYTES)]
+    tags = tag_tokens(chunks, toxic) if chunks else []
+    if not any(map(np.any, tags)):
         return ToxicityModel(SpanTagger.fit([]), np.array([-np.inf, 0, 0, 0]))
 
     # Each sampled text stands for its share of its class, so scores reflect the true base rate.
     weights = np.array([n_labelled[mark] for mark in toxic]) / np.bincount(toxic)[1 * toxic]
-    chunks = [Tokens.of(texts[part]) for part in text_slices(texts, _SLICE_BYTES)]
-    tagger = SpanTagger.fit(list(zip(chunks, tag_tokens(chunks, toxic))))
+    tagger = SpanTagger.fit(list(zip(chunks, tags)))
     summaries = np.vstack([_summaries(tokens, tagger.probabilities(tokens)) for tokens in chunks])
     return ToxicityModel(tagger, fit_logistic(summaries, toxic, weights / weights.mean(), 0.1))
 
@@ -95,19 +96,20 @@ def train_toxicity_model(
 def tag_tokens(chunks: Sequence[Tokens], toxic: np.ndarray) -> list[np.ndarray]:
     """Tag the tokens that explain why their text is ``toxic``.
 
-    A form is a cue if the texts that hold it are toxic far more often than chance allows, and if
-    it isn't merely a fellow traveller of much stronger cues in those same texts.
+    A form or a prefix is a cue if the texts that hold it are toxic far more often than chance
+    allows, and if it isn't merely a fellow traveller of much stronger cues in those same texts.
     """
-    forms = pa.concat_arrays([tokens.forms for tokens in chunks]).dictionary_encode()
-    first_forms = offsets_of([len(tokens.forms) for tokens in chunks])
-    positions = np.concatenate([t.words.ids + first for t, first in zip(chunks, first_forms)])
-    token_forms = forms.indices.to_numpy()[positions]
+    strings = pa.concat_arrays([tokens.features() for tokens in chunks]).dictionary_encode()
+    cuts = offsets_of([3 * len(tokens.forms) for tokens in chunks])[1:-1]
+    by_chunk = zip(np.split(strings.indices.to_numpy(), cuts), chunks)
+    of_tokens = np.hstack([ids.reshape(3, -1)[:2, tokens.words.ids] for ids, tokens in by_chunk])
     lengths = np.concatenate([np.diff(tokens.words.bounds) for tokens in chunks])
     token_texts = np.repeat(np.arange(len(toxic)), lengths)
-    n_forms = max(1, len(forms.dictionary))
-    texts, held = np.divmod(np.unique(token_texts * n_forms + token_forms), n_forms)
+    # A text testifies once for each of its distinct forms, and as often for their prefixes.
+    _, firsts = np.unique(token_texts * len(strings.dictionary) + of_tokens[0], return_index=True)
+    texts, held = np.tile(token_texts[firsts], 2), of_tokens[:, firsts].ravel()
 
-    n_texts = np.bincount(held)
+    n_texts = np.maximum(np.bincount(held), 1)
     base = (toxic[texts].sum() + 1) / (len(texts) + 2)
     share = np.clip(np.bincount(held, toxic[texts]) / n_texts, 1e-9, 1 - 1e-9)
     divergence = share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base))
@@ -116,7 +118,7 @@ def tag_tokens(chunks: Sequence[Tokens], toxic: np.ndarray) -> list[np.ndarray]:
     np.maximum.at(strongest, texts, evidence[held])
     relative = np.bincount(held, evidence[held] / strongest[texts]) / n_texts
     is_cue = (evidence >= _MIN_EVIDENCE) & (relative >= _MIN_RELATIVE_EVIDENCE)
-    tags = is_cue[token_forms] & toxic[token_texts]
+    tags = is_cue[of_tokens].any(axis=0) & toxic[token_texts]
     return np.split(tags, offsets_of([len(tokens.words.ids) for tokens in chunks])[1:-1])
 
 
