@@ -4,11 +4,12 @@ Spark's permissive mode keeps what it could read of a damaged document. Here suc
 becomes null as a whole, so that a cut-off response is never mistaken for a short one.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 from taxonloom.execution import with_column_once
 from taxonloom.schemas import optional, record, repeated
@@ -22,9 +23,15 @@ _JSON_OPTIONS = {
 }
 _XML_OPTIONS = {"columnNameOfCorruptRecord": _DAMAGED, "ignoreSurroundingSpaces": "false"}
 
-# Spark stops reading where the root element closes. This checks that the text ends there too.
-_XML_MISC = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
-_ENDS_WITH_ROOT = rf"(?s)\A{_XML_MISC}<([^\s/>]++)(?:[^<]*/>|.*</\1\s*>){_XML_MISC}\z"
+_XML_ASIDE = r"<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>"
+_XML_MISC = rf"(?:\s++|{_XML_ASIDE})*+"
+_XML_QUOTED = "\"[^\"]*+\"|'[^']*+'"
+_UP_TO_TAG = rf"(?:[^<]++|<!\[CDATA\[.*?\]\]>|{_XML_ASIDE})*+</?"
+# The prolog, and the root's name, attributes and content, of a text that ends with its root.
+_DOCUMENT = (
+    rf"(?s)\A﻿?({_XML_MISC})<([\p{{L}}_:][\p{{L}}\p{{M}}\p{{N}}_:.-]*+)"
+    rf"((?:[^/>\"']++|{_XML_QUOTED})*+)(?:/>|>(.*)</\2\s*>){_XML_MISC}\z"
+)
 
 
 def read_text_lines(spark: SparkSession, path: str, partitions: Sequence[str] = ()) -> DataFrame:
@@ -58,8 +65,8 @@ def with_json(rows: DataFrame, name: str, text: str, shape: DataType) -> DataFra
 def with_xml_element(rows: DataFrame, path: str, shape: DataType) -> DataFrame:
     """Add ``is_readable`` and ``element``, the one at ``path`` below the root of column ``xml``.
 
-    Each step of the path takes the first child of that name. ``element`` is null if a step finds
-    none or the text isn't well-formed XML. White space is kept and entities are decoded.
+    Each step of the path takes the first child of exactly that name. ``element`` is null if a step
+    finds none or the text isn't well-formed XML. White space is kept and entities are decoded.
     """
     steps = path.split("/")
     for step in reversed(steps):
@@ -70,9 +77,35 @@ def with_xml_element(rows: DataFrame, path: str, shape: DataType) -> DataFrame:
     for step in steps:
         element = F.get(element[step], 0)
     is_readable = root.isNotNull() & root[_DAMAGED].isNull()
-    document = F.when(F.col("xml").rlike(_ENDS_WITH_ROOT), F.col("xml"))
+    # Spark stops reading where the root first closes. Under a name that nothing inside can have,
+    # it either closes at the very end or isn't well-formed.
+    rooted = F.regexp_replace(_without_lookalikes(shape), _DOCUMENT, "$1<_root$3>$4</_root>")
+    document = F.when(F.col("xml").rlike(_DOCUMENT), rooted)
     return (
         with_column_once(rows, "_root", F.from_xml(document, schema, _XML_OPTIONS))
         .withColumns({"is_readable": is_readable, "element": F.when(is_readable, element)})
         .drop("_root")
     )
+
+
+def _without_lookalikes(shape: DataType) -> Column:
+    """Column ``xml`` with a suffix on each name that Spark would take for one of the shape's.
+
+    Spark ignores case, and an element whose name starts with '_' looks like an attribute to it.
+    Only names inside tags change: the pattern steps over all text, and resumes where it matched.
+    """
+    wanted = "|".join(sorted(set(map(re.escape, _xml_names(shape)))))
+    name = r"[^\s=/>\"']"
+    lookalike = rf"(?:_{name}*+|(?!(?:{wanted})(?!{name}))(?iu:{wanted})(?!{name}))"
+    step = rf"(?!{lookalike}){name}++|[\s=/]++|{_XML_QUOTED}|>{_UP_TO_TAG}"
+    pattern = rf"(?s)(?:\A{_UP_TO_TAG}|\G(?!\A))(?:{step})*+{lookalike}"
+    return F.regexp_replace("xml", pattern, "$0.other")
+
+
+def _xml_names(shape: DataType) -> Iterator[str]:
+    if isinstance(shape, ArrayType):
+        yield from _xml_names(shape.elementType)
+    if isinstance(shape, StructType):
+        for field in shape:
+            yield field.name.removeprefix("_")
+            yield from _xml_names(field.dataType)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxonloom.functions import text
+from taxonloom.operators.crossref import with_study
 from taxonloom.operators.runs import PROTOCOL, with_protocols
 from taxonloom.operators.taxonomy import lineage_rows, parse_lineages, with_taxonomies
 from taxonloom.schemas import RUN_KIND
@@ -123,6 +124,15 @@ def test_a_listing_keeps_the_copy_seen_last(frame):
     assert unusable.payload == landed[-1]["body"]
 
 
+def test_a_bad_sample_costs_only_itself(frame):
+    bad = {"accession": "S2", "relationships": {}}
+    body = {"_embedded": {"samples": [{"accession": "S1"}, bad, None, 7, {"accession": "S3"}]}}
+    parsed = pages.parse_sample_pages(frame("api_pages", [page("samples", "ASG", body)]))
+    kept = pages.listed_samples(parsed).select("accession", "position")
+    assert dict(kept.collect()) == {"S1": 0, "S3": 4}
+    assert [json.loads(row.payload) for row in pages.unusable_pages(parsed).collect()] == [bad, 7]
+
+
 def test_a_report_is_used_whole_or_not_at_all(frame):
     record = {"run_accession": "R1"}
     bodies = [[record, {}], [], [record, None], [record, 3], record, "<html>", None]
@@ -137,6 +147,15 @@ LINEAGE_OUTCOMES = {
     "<R><taxon><lineage/></taxon></R>": "ok",
     '<?xml version="1.0"?>\n<!-- a --><R a=">"><taxon><lineage> </lineage></taxon></R >\n': "ok",
     "<taxon><taxon><lineage/></taxon></taxon>": "ok",
+    '\ufeff<?xml version="1.0"?><R><taxon><lineage/></taxon></R>': "ok",
+    "<R damaged='no'><TAXON/><_damaged>no</_damaged><taxon><lineage/></taxon></R>": "ok",
+    "<R><R></R><taxon><lineage/></taxon></R><!-- </R> -->": "ok",
+    "<R><TAXON><LINEAGE/></TAXON></R>": "no_lineage",
+    "<R><taxon><lineage/></taxon></R><R><taxon><lineage/></taxon></R>": "unreadable",
+    "<R/><R></R>": "unreadable",
+    "<R></_root></R>": "unreadable",
+    "<R><taxon><lineage/></Taxon></R>": "unreadable",
+    "<1><taxon><lineage/></taxon></1>": "unreadable",
     "<R/>": "no_lineage",
     "<R><taxon/><taxon><lineage/></taxon></R>": "no_lineage",
     "<R><taxon><children><taxon><lineage/></taxon></children></taxon></R>": "no_lineage",
@@ -159,13 +178,14 @@ def test_lineage_outcomes(frame):
 def test_the_last_ancestor_of_a_rank_wins_whole(frame):
     xml = """<R><taxon rank="species" scientificName="Own name"><lineage>
         <taxon rank="genus" scientificName="Near" commonName="near ones" taxId="1"/>
-        <taxon scientificName=" A &amp; B "/>
+        <taxon RANK="order" scientificName=" A &amp; B " commonName=' Rank="x">' TAXID="5"/>
+        <Taxon rank="family" scientificName="Wrong case"/>
         <taxon rank="genus" scientificName="Far" taxId=""/>
     </lineage><lineage><taxon rank="family" scientificName="Ignored"/></lineage></taxon></R>"""
     lineages = parse_lineages(frame("taxon_xml", [(9, xml)]))
     assert sorted(lineage_rows(lineages).collect()) == [
         (9, 0, "genus", "Near", "near ones", "1"),
-        (9, 1, None, " A & B ", None, None),
+        (9, 1, None, " A & B ", ' Rank="x">', None),
         (9, 2, "genus", "Far", None, ""),
     ]
     assert with_taxonomies(lineages, ["family", "genus", "species"]).first().taxonomies == [
@@ -182,11 +202,16 @@ def test_protocols_tell_empty_from_absent(frame):
         design = f"<DESIGN><LIBRARY_DESCRIPTOR>{inner}</LIBRARY_DESCRIPTOR></DESIGN>"
         return f"<R><EXPERIMENT>{design}</EXPERIMENT></R>"
 
+    kit = ("kit", "found")
     cases = {
         "padded": (experiment(" a &lt; b\n"), " a < b\n", "found"),
         "blank": (experiment(" "), " ", "found"),
         "empty first": (experiment("", "second"), None, "empty"),
         "absent": (experiment(), "Not specified", "absent"),
+        "doubled": (experiment("kit") * 2, "Not specified", "unreadable"),
+        "other case": (experiment("wrong").lower()[:-4] + experiment("kit")[3:-2] + "r>", *kit),
+        "markup as text": (experiment("<![CDATA[<design>]]> design"), "<design> design", "found"),
+        "long": (experiment("kit", *["more"] * 20_000), *kit),
         "cut off": (experiment("kit")[:-2], "Not specified", "unreadable"),
     }
     record_xml = frame("record_xml", [(name, case[0]) for name, case in cases.items()])
@@ -197,3 +222,12 @@ def test_protocols_tell_empty_from_absent(frame):
         "unknown": ("Not specified", "unreadable"),
         None: ("Not specified", "unreadable"),
     }
+
+
+def test_only_well_formed_xml_with_the_exact_names_gives_a_study(frame):
+    inner = "<STUDY_REF><IDENTIFIERS><PRIMARY_ID>ST1</PRIMARY_ID></IDENTIFIERS></STUDY_REF>"
+    good = f"<R><ASSEMBLY>{inner}</ASSEMBLY></R>"
+    cases = [("good", good), ("doubled", good * 2), ("lower", good.replace("ASSEMBLY", "assembly"))]
+    record_xml = frame("record_xml", cases)
+    studies = dict(with_study(record_xml.select("accession"), record_xml).collect())
+    assert studies == {"good": "ST1", "doubled": None, "lower": None}
