@@ -2,6 +2,7 @@
 
 import math
 from itertools import combinations, product
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from taxonloom.workspace import materialize
 MAX_EDITS = 2
 
 _SEGMENTS = 8
-_HASHES_PER_BAND = 5
+_HASHES_PER_BAND = 6
+_SCREEN_BANDS = 64
 _ELEMENTS_PER_SALT = 4096
 
 
@@ -60,23 +62,22 @@ def _remainder_keys(texts: DataFrame, text: str, growths: tuple[int, ...]) -> Da
 
 
 def similar_sets(
-    elements: DataFrame, threshold: float = 0.5, miss_rate: float = 0.002
+    elements: DataFrame, threshold: float = 0.5, miss_rate: float = 0.01
 ) -> DataFrame:
     """Owners ``a`` < ``b`` whose sets have a Jaccard similarity of at least ``threshold``.
 
     ``elements`` has two columns, the owner and one of its elements. The returned n_shared, n_union
     and jaccard are exact. Equal sets are collapsed first, so they are always found and their
-    copies are searched once. MinHash bands then propose the candidates: a pair right at the
+    copies are searched once. Only the ``likely_pairs`` are measured: a pair right at the
     threshold is missed with probability ``miss_rate``, and a more similar one far less often.
     """
     elements = materialize(elements.toDF("owner", "element").distinct())
     copies = materialize(_equal_sets(elements))
     sets = copies.where(F.col("owner") == F.col("set_id")).select("owner", "size")
 
-    buckets = materialize(_band_buckets(elements.join(sets, "owner"), threshold, miss_rate))
     n_union = F.col("size_a") + F.col("size_b") - F.col("n_shared")
     set_pairs = (
-        count_shared(buckets, "bucket", "owner")
+        likely_pairs(elements.join(sets, "owner"), threshold, miss_rate)
         .join(sets.toDF("a", "size_a"), "a")
         .join(sets.toDF("b", "size_b"), "b")
         .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
@@ -100,6 +101,32 @@ def similar_sets(
     return equal.union(unequal).withColumn("jaccard", F.col("n_shared") / F.col("n_union"))
 
 
+def likely_pairs(elements: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """Owners ``a`` < ``b`` that share a MinHash bucket and whose signatures mostly agree.
+
+    ``elements`` has the ``owner``, an ``element`` and the owner's ``size``. The bands may miss nine
+    tenths of ``miss_rate``. The rest goes to the screen, which drops the chance meetings of sets
+    that have only a common core before any of their elements are joined.
+    """
+    bands = materialize(_bands(elements, threshold, 0.9 * miss_rate))
+    by_band = F.sort_array(F.collect_list(F.struct("band", "low_bytes")))
+    signatures = materialize(
+        bands.where(F.col("band") <= _SCREEN_BANDS)
+        .groupBy("owner")
+        .agg(F.flatten(by_band["low_bytes"]).alias("signature"))
+    )
+    n_hashes = F.size("of_a")
+    n_equal = F.size(F.array_remove(F.zip_with("of_a", "of_b", lambda x, y: x == y), False))
+    deviation = F.sqrt(n_hashes * threshold * (1 - threshold))
+    return (
+        count_shared(bands, "bucket", "owner")
+        .join(signatures.toDF("a", "of_a"), "a")
+        .join(signatures.toDF("b", "of_b"), "b")
+        .where(n_equal >= n_hashes * threshold + NormalDist().inv_cdf(0.1 * miss_rate) * deviation)
+        .select("a", "b")
+    )
+
+
 def _equal_sets(elements: DataFrame) -> DataFrame:
     """Name each owner's set after the first owner of an equal one, known by a 128-bit digest."""
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in range(2)))
@@ -108,17 +135,17 @@ def _equal_sets(elements: DataFrame) -> DataFrame:
     return join_back(owners, sets, ["size", "digest"]).drop("digest")
 
 
-def _band_buckets(elements: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Each owner's MinHash bucket in every band. Minima shrink before the shuffle."""
+def _bands(elements: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """Each owner's bucket in every band, and the low bytes of the band's minhashes."""
     band_miss_rate = max(1 - threshold**_HASHES_PER_BAND, miss_rate)
     n_bands = math.ceil(math.log(miss_rate) / math.log(band_miss_rate))
     minima = [F.min(F.xxhash64("hash", "band", F.lit(k))) for k in range(_HASHES_PER_BAND)]
+    low_bytes = F.array(*((F.pmod(least, F.lit(256)) - 128).cast("byte") for least in minima))
     digest = F.xxhash64("element")
     salt = F.pmod(digest, F.ceil(F.col("size") / _ELEMENTS_PER_SALT))
     return (
         spread(elements.select("owner", digest.alias("hash"), salt.alias("salt")), "owner", "salt")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
         .groupBy("owner", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-        .drop("band")
+        .agg(F.xxhash64("band", *minima).alias("bucket"), low_bytes.alias("low_bytes"))
     )

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from taxonloom.operators.pairs import count_shared, salted_join
-from taxonloom.operators.similarity import close_texts, similar_sets
+from taxonloom.operators.similarity import close_texts, likely_pairs, similar_sets
 from taxonloom.queries.annotations import NAMED_GENES_SQL, similar_gene_sets
 from tests.comparing import run_sql
 
@@ -78,6 +78,16 @@ def test_similar_sets_are_exact_and_equal_sets_are_always_found(frame):
     assert_finds_similar_pairs(similar_sets(frame("owner INT, element INT", rows * 2)), sets)
 
 
+def test_sets_that_share_only_a_common_core_do_not_reach_the_exact_join(frame):
+    rows = [
+        (owner, element, 200)
+        for owner in range(1, 201)
+        for element in [*range(100), *range(100 * owner, 100 * owner + 100)]
+    ]
+    elements = frame("owner INT, element INT, size INT", rows)
+    assert likely_pairs(elements, threshold=0.5, miss_rate=0.01).count() < 0.01 * 19_900
+
+
 def test_similar_gene_sets_on_the_sample_tables(spark, data_dir):
     sets = defaultdict(set)
     for gene in run_sql(NAMED_GENES_SQL, data_dir):
