@@ -1,17 +1,18 @@
 """Matching sample deliveries with the run reports that land around the same time.
 
 Spark's stream-stream join needs a watermark to bound its state, and drops rows that come later
-than that. Here the arrivals of both sides are kept in a table. Each micro-batch is joined with
-the stored rows near it in time, so a match is found in whatever order its halves arrive.
+than that. Here the arrivals of both sides are kept by period. Each micro-batch is joined with
+the stored periods next to its own, so a match is found in whatever order its halves arrive.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxonloom.operators.pairs import salted_join
 from taxonloom.sources.sample_lines import accepted_samples, parse_sample_lines
 from taxonloom.streaming.control import for_each_batch, start
+from taxonloom.workspace import materialize, partition_folders
 
 MATCH_HOURS = 720
 
@@ -50,26 +51,26 @@ def start_matching(
     arrivals = deliveries.unionByName(named.dropna(subset="accession"), allowMissingColumns=True)
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
-        # A repeated batch writes the same two folders again.
-        spark, name = batch.sparkSession, f"batch={batch_id}"
-        batch.write.parquet(f"{folder}/arrivals/{name}", mode="overwrite")
-        new = spark.read.parquet(f"{folder}/arrivals/{name}")
+        new = materialize(batch.withColumn("batch", F.lit(batch_id)))
         found = match_within(_lines(new), _reports(new), hours)
         if batch_id > 0:
-            stored = spark.read.parquet(f"{folder}/arrivals")
-            earlier = stored.where((F.col("batch") < batch_id) & _in_reach_of(new, hours))
+            earlier = _stored_around(new, folder).where(F.col("batch") < batch_id)
             found = found.union(match_within(_lines(new), _reports(earlier), hours))
             found = found.union(match_within(_lines(earlier), _reports(new), hours))
-        found.write.parquet(f"{folder}/matches/{name}", mode="overwrite")
+        # A repeated batch writes the same folders again.
+        writer = new.hint("rebalance", "period").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{folder}/arrivals", mode="overwrite", partitionBy=["period", "batch"])
+        found.write.parquet(f"{folder}/matches/batch={batch_id}", mode="overwrite")
 
-    timed = arrivals.withColumn("micros", F.unix_micros(F.coalesce("landed_at", "fetched_at")))
+    micros = F.unix_micros(F.coalesce("landed_at", "fetched_at"))
+    timed = arrivals.withColumn("period", F.floor(micros / (hours * _MICROS_PER_HOUR)))
     return start(for_each_batch(timed, match_batch), folder, interval)
 
 
 def deliveries_with_matches(spark: SparkSession, folder: str) -> DataFrame:
     """All matches so far, and once with nulls each line that has none."""
     matches = spark.read.parquet(f"{folder}/matches").drop("batch")
-    lines = _lines(spark.read.parquet(f"{folder}/arrivals")).select(_LINE)
+    lines = _lines(spark.read.schema(matches.schema).parquet(f"{folder}/arrivals")).select(_LINE)
     unmatched = lines.join(matches.select("line_id").distinct(), "line_id", "anti")
     return matches.unionByName(unmatched, allowMissingColumns=True)
 
@@ -82,8 +83,11 @@ def _reports(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(F.isnotnull("row_id"))
 
 
-def _in_reach_of(arrivals: DataFrame, hours: int) -> Column:
-    """A filter on arrival time that lets Parquet skip stored files too early or late to match."""
-    first, last = arrivals.agg(F.min("micros"), F.max("micros")).first()
-    tolerance = hours * _MICROS_PER_HOUR
-    return F.col("micros").between(F.lit(first) - tolerance, F.lit(last) + tolerance)
+def _stored_around(arrivals: DataFrame, folder: str) -> DataFrame:
+    """The stored arrivals of the same and the neighbouring periods. No other folder is listed."""
+    spark, root = arrivals.sparkSession, f"{folder}/arrivals"
+    (periods,) = arrivals.agg(F.collect_set("period")).first()
+    near = {str(period + step) for period in periods for step in (-1, 0, 1)}
+    paths = [path for key, path in partition_folders(spark, root, "period").items() if key in near]
+    reader = spark.read.schema(arrivals.schema).option("basePath", root)
+    return reader.parquet(*paths) if paths else arrivals.limit(0)

@@ -123,6 +123,21 @@ def test_matches(spark, deliver):
     assert_matches_sql(found, streams.SAMPLE_RUN_MATCHES_SQL, data_dir)
 
 
+def test_a_late_arrival_rereads_only_the_periods_next_to_it(spark, land, tmp_path):
+    def match(**tables):
+        landing = land(**tables)
+        sides = map(landing.stream, ("sample_lines", "read_runs"))
+        matches.start_matching(*sides, str(tmp_path)).awaitTermination()
+
+    match(sample_lines=[line(sample("S1"), landed_at=day(n)) for n in (0, 200, 400)])
+    # The period in between is damaged on purpose: reading it would fail the batch.
+    _, between, _ = sorted(tmp_path.glob("arrivals/period=*/*/part-*"))
+    between.write_text("not Parquet")
+    match(read_runs=[run("late", fetched_at=day(1)), run("new", fetched_at=day(401))])
+    found = spark.read.parquet(str(tmp_path / "matches")).select("run_accession")
+    assert sorted(found.collect()) == [("late",), ("new",)]
+
+
 def test_annotation_files_are_loaded_once_each(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
