@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from taxonloom.functions.lists import or_empty, or_zero, total
 from taxonloom.functions.structs import named_struct
 from taxonloom.functions.text import matching, non_empty, or_placeholder, whole_number
-from taxonloom.operators.groups import exact_medians, first_n
+from taxonloom.operators.groups import exact_medians, first_n, ordered_lists
 from taxonloom.operators.pairs import count_shared
 from taxonloom.operators.taxonomy import ancestor_at
 from taxonloom.vocabulary import OTHER
@@ -147,7 +147,7 @@ def run_files(runs: DataFrame, *kept: str) -> DataFrame:
 
 def duplicate_files(runs: DataFrame) -> DataFrame:
     """The checksums that occur under several runs, and the bytes that the extra copies take."""
-    per_run = (
+    per_run = materialize(
         run_files(runs, "sample_accession")
         .where(F.isnotnull("md5"))
         .groupBy("md5", "run_accession", non_empty("sample_accession").alias("sample"))
@@ -157,16 +157,19 @@ def duplicate_files(runs: DataFrame) -> DataFrame:
             F.max("size_bytes").alias("largest"),
         )
     )
-    return (
+    shared = (
         per_run.groupBy("md5")
         .agg(
+            F.count("*").alias("n_runs"),
             F.sum("files").alias("n_files"),
-            F.sort_array(F.collect_list("run_accession")).alias("runs"),
             F.count_distinct("sample").alias("n_samples"),
             or_zero(F.sum("bytes") - F.max("largest")).alias("wasted_bytes"),
         )
-        .where(F.size("runs") > 1)
+        .where(F.col("n_runs") > 1)
     )
+    pieces = per_run.selectExpr("md5", "run_accession AS turn", "array(run_accession) AS runs")
+    listed = shared.join(ordered_lists(pieces, ["md5"]), "md5")
+    return listed.select("md5", "n_files", "runs", "n_samples", "wasted_bytes")
 
 
 def overlapping_studies(reports: DataFrame, registry: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from taxonloom.plans import crossref, harvest, loads, lookup_table, portal, rollup, upserts
+from taxonloom.plans.host_chains import fetch_host_chains
 from taxonloom.session import build_session
 from taxonloom.sinks.dataset import Output, publish, register_tables
+from taxonloom.sinks.study_files import StudyFiles
 from taxonloom.sources.annotation_files import stream_annotation_files
 from taxonloom.sources.landing import Landing
 from taxonloom.sources.lookup_services import HttpService
@@ -42,7 +44,9 @@ _OPTIONS = {
     "url": {"required": True, "help": "address of the service, with {key} where the key goes"},
     "callers": {"type": int, "help": "most requests in flight (default: one per core)"},
     "interval": {"help": "keep running, with batches this far apart, such as '5 minutes'"},
-    "database": {"required": True, "help": "catalog database, which is created if needed"},
+    "database": {"help": "catalog database in which to create or replace the tables"},
+    "buckets": {"required": True, "nargs": "+", "help": "NAME=FOLDER for each registered bucket"},
+    "part-size": {"required": True, "type": int, "help": "most entries or records in one part"},
     "tables": {"required": True, "nargs": "+", "help": "subfolders of the input"},
     "name": {"required": True, "help": "module.function in taxonloom.queries"},
 }
@@ -69,9 +73,13 @@ def _registry(landing: Landing, args: Namespace) -> DataFrame:
     return landing.read("study_registry")
 
 
-def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
+def _load_time(args: Namespace) -> datetime:
+    return args.load_time or datetime.now(UTC)
+
+
+def _exported(spark: SparkSession, args: Namespace) -> rollup.Rollup:
     landing = Landing(spark, args.data)
-    return rollup.Rollup(landing.read("samples"), landing, _checklists(args)).documents
+    return rollup.Rollup(landing.read("samples"), landing, _checklists(args))
 
 
 @_job("harvest", "data", "output", "registry", "programmes", "follow-ups")
@@ -82,30 +90,58 @@ def _harvest(spark: SparkSession, args: Namespace) -> None:
     harvest.run_harvest(landing, registry, args.output, args.programmes, args.follow_ups)
 
 
+@_job("deliver", "data", "output", "registry", "buckets")
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    """Harvest each study into its bucket, and report every outcome in the output folder."""
+    landing, roots = Landing(spark, args.data), dict(pair.split("=", 1) for pair in args.buckets)
+    outcomes = harvest.deliver_studies(landing, _registry(landing, args), roots, args.output)
+    publish(args.output, Output("deliveries", outcomes))
+
+
+@_job("sample-parts", "data", "output", "registry", "part-size")
+def _sample_parts(spark: SparkSession, args: Namespace) -> None:
+    """Export each study's samples in lines with a bounded number of records."""
+    landing = Landing(spark, args.data)
+    harvest.export_sample_parts(landing, _registry(landing, args), args.output, args.part_size)
+
+
 @_job("merge-studies", "input", "output", "line-format")
 def _merge_studies(spark: SparkSession, args: Namespace) -> None:
     """Merge per-study sample files into one input per programme."""
     harvest.merge_study_files(spark, args.input, args.output, args.line_format)
 
 
-@_job("rollup", "data", "input", "output", "dataset", "line-format", *_CHECKLIST_OPTIONS)
+@_job(
+    "rollup", "data", "input", "output", "dataset", "line-format", "database", *_CHECKLIST_OPTIONS
+)
 def _rollup(spark: SparkSession, args: Namespace) -> None:
     """Roll sample lines up into species documents, a specimen table and error tables."""
-    landing, checklists = Landing(spark, args.data), _checklists(args)
-    rollup.run_rollup(landing, args.input, args.output, args.dataset, checklists, args.line_format)
+    landing, places = Landing(spark, args.data), (args.input, args.output, args.dataset)
+    rollup.run_rollup(landing, *places, _checklists(args), args.line_format, args.database)
 
 
-@_job("ingest", "data", "output", "registry", *_CHECKLIST_OPTIONS)
+@_job("ingest", "data", "output", "registry", "database", *_CHECKLIST_OPTIONS)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Harvest, merge and roll up every programme."""
-    landing = Landing(spark, args.data)
-    harvest.run_ingestion(landing, _registry(landing, args), args.output, _checklists(args))
+    landing, checklists = Landing(spark, args.data), _checklists(args)
+    harvest.run_ingestion(landing, _registry(landing, args), args.output, checklists, args.database)
+
+
+@_job("rollup-programmes", "data", "input", "output", "registry", "database", *_CHECKLIST_OPTIONS)
+def _rollup_programmes(spark: SparkSession, args: Namespace) -> None:
+    """Roll up the programmes that a harvest has completed, and print what the others wait for."""
+    landing, files = Landing(spark, args.data), StudyFiles(spark, args.input)
+    waiting = harvest.roll_up_programmes(
+        landing, _registry(landing, args), files, args.output, _checklists(args), args.database
+    )
+    for programme, studies in sorted(waiting.items()):
+        print(f"{programme} waits for {', '.join(studies)}")
 
 
-@_job("load-annotations", "input", "output", "dataset")
+@_job("load-annotations", "input", "output", "dataset", "database")
 def _load_annotations(spark: SparkSession, args: Namespace) -> None:
     """Load annotations*.jsonl into the annotations table."""
-    loads.load_annotations(spark, args.input, args.output, args.dataset)
+    loads.load_annotations(spark, args.input, args.output, args.dataset, database=args.database)
 
 
 @_job("load-samples", "input", "output", "line-format")
@@ -129,18 +165,38 @@ def _crossref(spark: SparkSession, args: Namespace) -> None:
     crossref.run_crossref(*tables, args.output, args.last_only)
 
 
-@_job("portal-table", "data", "output", *_CHECKLIST_OPTIONS)
+@_job("portal-table", "data", "output", "database", *_CHECKLIST_OPTIONS)
 def _portal_table(spark: SparkSession, args: Namespace) -> None:
     """Load the portal table and its error table from the exported samples."""
-    portal.load_portal_table(_documents(spark, args), args.output)
+    portal.load_portal_table(_exported(spark, args), args.output, args.database)
+
+
+@_job("document-parts", "data", "output", "part-size", *_CHECKLIST_OPTIONS)
+def _document_parts(spark: SparkSession, args: Namespace) -> None:
+    """Export the documents of the exported samples in parts with a bounded number of entries."""
+    publish(args.output, _exported(spark, args).document_parts_output(args.part_size))
 
 
 @_job("search-index", "data", "receiver", "target", "index", "load-time", *_CHECKLIST_OPTIONS)
 def _search_index(spark: SparkSession, args: Namespace) -> None:
     """Send the documents of the exported samples to a search index, and print its name."""
-    receiver = resolve_name(args.receiver)(args.target)
-    load_time = args.load_time or datetime.now(UTC)
-    print(portal.load_search_index(_documents(spark, args), receiver, args.index, load_time))
+    receiver, documents = resolve_name(args.receiver)(args.target), _exported(spark, args).documents
+    print(portal.load_search_index(documents, receiver, args.index, _load_time(args)))
+
+
+@_job("index-documents", "input", "receiver", "target", "index", "load-time")
+def _index_documents(spark: SparkSession, args: Namespace) -> None:
+    """Send the documents that a roll-up or ingestion wrote, and print the indexes' names."""
+    receiver, load_time = resolve_name(args.receiver)(args.target), _load_time(args)
+    names = portal.index_written_documents(spark, args.input, receiver, load_time, args.index)
+    print(*names, sep="\n")
+
+
+@_job("fetch-hosts", "data", "url", "output", "callers", *_CHECKLIST_OPTIONS)
+def _fetch_hosts(spark: SparkSession, args: Namespace) -> None:
+    """Ask the sample service for just the samples that tracing the exported ones' hosts needs."""
+    samples, service = Landing(spark, args.data).read("samples"), HttpService(args.url)
+    fetch_host_chains(samples, service, args.output, _checklists(args), args.callers)
 
 
 @_job("lookup-table", "input", "key", "url", "output", "callers")
@@ -154,7 +210,8 @@ def _lookup_table(spark: SparkSession, args: Namespace) -> None:
 def _upsert_runs(spark: SparkSession, args: Namespace) -> None:
     """Merge the landed follow-up reports into the stored run table."""
     landing = Landing(spark, args.data)
-    upserts.upsert_run_reports(upserts.run_table(landing, args.output), landing.read("api_pages"))
+    table = upserts.run_table(landing, args.output)
+    upserts.upsert_run_reports(table, landing.read("api_pages"), args.output)
 
 
 @_job("refresh-species", "data", "output")
@@ -220,7 +277,7 @@ def _stream_annotations(spark: SparkSession, args: Namespace) -> None:
 @_job("register", "input", "database", "tables")
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Enter published tables into the catalog, so that SQL can name them."""
-    register_tables(spark, args.input, args.database, args.tables)
+    register_tables(spark, args.input, args.database or "default", args.tables)
 
 
 @_job("query", "name", "data", "output")

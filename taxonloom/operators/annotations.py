@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taxonloom.execution import with_column_once
 from taxonloom.functions.feature_items import item_tokens, item_value
-from taxonloom.operators.validation import quarantine
+from taxonloom.functions.structs import named_struct
 from taxonloom.schemas import ANNOTATION_KEYS, ANNOTATION_LINE
 
 
@@ -17,12 +17,32 @@ def is_loadable() -> Column:
 def annotation_rows(lines: DataFrame) -> DataFrame:
     """The loadable lines in the shape of ``schemas.ANNOTATIONS``."""
     tokenized = with_column_once(lines.where(is_loadable()), "tokens", item_tokens(F.col("info")))
-    values = [item_value("tokens", key).alias(key) for key in ANNOTATION_KEYS]
-    return tokenized.select("accession", "record_type", *values)
+    return tokenized.select("accession", "record_type", *_item_values())
 
 
 def refused_annotation_lines(lines: DataFrame) -> DataFrame:
     """Quarantine rows for the lines that aren't loadable, keyed by their file."""
-    reason = F.when(F.isnotnull("malformed"), "malformed").otherwise("no_accession")
-    payload = F.coalesce("malformed", F.to_json(F.struct(*ANNOTATION_LINE.names)))
-    return quarantine(lines.where(~is_loadable()), "annotations", "file_name", reason, payload)
+    return lines.where(~is_loadable()).select(_refusal().alias("refusal")).select("refusal.*")
+
+
+def annotation_outcomes(lines: DataFrame) -> DataFrame:
+    """Every line as a row of the table or of its quarantine, with the other's columns null."""
+    kept = lines.select(
+        *(F.when(is_loadable(), F.col(name)).alias(name) for name in ANNOTATION_LINE.names),
+        F.when(~is_loadable(), _refusal()).alias("refusal"),
+    )
+    tokenized = with_column_once(kept, "tokens", item_tokens(F.col("info")))
+    return tokenized.select("accession", "record_type", *_item_values(), "refusal.*")
+
+
+def _item_values() -> list[Column]:
+    return [item_value("tokens", key).alias(key) for key in ANNOTATION_KEYS]
+
+
+def _refusal() -> Column:
+    return named_struct(
+        stage=F.lit("annotations"),
+        key="file_name",
+        reason=F.when(F.isnotnull("malformed"), "malformed").otherwise("no_accession"),
+        payload=F.coalesce("malformed", F.to_json(F.struct(*ANNOTATION_LINE.names))),
+    )

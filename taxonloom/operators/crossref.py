@@ -7,8 +7,10 @@ from taxonloom.execution import join_back
 from taxonloom.functions.lists import or_empty
 from taxonloom.functions.structs import named_struct
 from taxonloom.functions.text import non_empty
+from taxonloom.operators.groups import ordered_lists
 from taxonloom.schemas import PORTAL_ASSEMBLY_LISTS, STRING
 from taxonloom.sources.parsing import with_xml_element
+from taxonloom.workspace import materialize
 
 _STUDY_PATH = "ASSEMBLY/STUDY_REF/IDENTIFIERS/PRIMARY_ID"
 _RECORD = ["page_id", "position"]
@@ -41,14 +43,13 @@ def with_study(entries: DataFrame, record_xml: DataFrame) -> DataFrame:
 
 def with_analyses(entries: DataFrame, analyses: DataFrame) -> DataFrame:
     """Add ``analyses``: the sorted ids of all analyses of the entry's study, of any sample."""
-    lists = (
-        analyses.select(F.col("study_accession").alias("study"), "analysis_accession")
+    ids = materialize(
+        analyses.selectExpr("study_accession AS study", "analysis_accession AS turn")
         .dropna()
         .distinct()
-        .join(entries.select("study").distinct(), "study")
-        .groupBy("study")
-        .agg(F.sort_array(F.collect_list("analysis_accession")).alias("analyses"))
+        .join(entries.select("study"), "study", "semi")
     )
+    lists = ordered_lists(ids.withColumn("analyses", F.array("turn")), ["study"])
     return join_back(entries, lists, ["study"], "left").withColumn("analyses", or_empty("analyses"))
 
 

@@ -1,35 +1,38 @@
-"""Species documents: a species' summary together with all its members, runs and assemblies."""
+"""Species documents: a species' summary together with all its members, runs and assemblies.
 
-from collections.abc import Sequence
+Every list entry becomes JSON text where it is read. The task that finishes a document therefore
+only joins strings. A *piece* is a row with one member's entries for some of the lists.
+"""
+
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
-from taxonloom.functions.lists import or_empty
-from taxonloom.functions.structs import reshaped
-from taxonloom.operators.groups import split_large_groups
-from taxonloom.operators.samples import has_role, is_continuation, member_order
-from taxonloom.operators.species import STAGE_COLUMNS, SYMBIONT_STATUSES, has_lineage
+from taxonloom.functions.structs import named_struct, reshaped
+from taxonloom.operators.groups import cut_into_parts
+from taxonloom.operators.samples import has_role
+from taxonloom.operators.species import STAGE_COLUMNS, SYMBIONT_STATUSES
 from taxonloom.operators.taxonomy import with_taxonomies
 
-# At about 2 KB per run, this keeps a document well below Spark's limit of 2 GB for a row.
-MAX_DOCUMENT_ENTRIES = 400_000
-
-_LISTS = ("records", "experiment", "assemblies")
-DOCUMENT_FIELDS = (
+_ROLE_LISTS = ("records", "experiment", "assemblies")
+_MEMBER_LISTS = (
+    *(prefix + name for prefix in v.ROLE_PREFIXES.values() for name in _ROLE_LISTS),
+    "orgGeoList",
+)
+DOCUMENT_LISTS = (*_MEMBER_LISTS, "tolid")
+_SUMMARY_FIELDS = (
     "tax_id",
     "organism",
     "commonName",
     "commonNameSource",
     "currentStatus",
-    *(prefix + name for prefix in v.ROLE_PREFIXES.values() for name in _LISTS),
     "taxonomies",
     *SYMBIONT_STATUSES,
     *STAGE_COLUMNS,
     "trackingSystem",
-    "tolid",
-    "orgGeoList",
     "specGeoList",
     "annotation",
     "genome_notes",
@@ -37,38 +40,21 @@ DOCUMENT_FIELDS = (
     "show_tolqc",
     "nbnatlas",
 )
+DOCUMENT_FIELDS = (*_SUMMARY_FIELDS, *DOCUMENT_LISTS)
 
 
-def gather_members(
-    members: DataFrame, keys: Sequence[str], record: Column, runs: Column, assemblies: Column
-) -> DataFrame:
-    """Per group and role, the lists records, experiment and assemblies under the role's prefix.
+def role_lists(**lists: Column) -> list[Column]:
+    """Each list under every role's prefix, and null for all roles but the row's own."""
+    return [
+        F.when(has_role(role), entries).alias(prefix + name)
+        for role, prefix in v.ROLE_PREFIXES.items()
+        for name, entries in lists.items()
+    ]
 
-    Members come in ``member_order``, and their ``runs`` and ``assemblies`` are lifted into lists
-    of their own, member by member. All three roles share one shuffle.
-    """
-    entries = members.select(
-        *keys,
-        "role",
-        F.struct(
-            member_order(members).alias("turn"),
-            F.when(~is_continuation(members), record).alias("record"),
-            or_empty(runs).alias("runs"),
-            or_empty(assemblies).alias("assemblies"),
-        ).alias("entry"),
-    )
-    by_role = entries.groupBy(*keys).agg(
-        *(
-            F.sort_array(F.collect_list(F.when(has_role(role), F.col("entry")))).alias(role)
-            for role in v.MEMBER_ROLES
-        )
-    )
-    lists = {}
-    for role, prefix in v.ROLE_PREFIXES.items():
-        lists[f"{prefix}records"] = F.array_compact(f"{role}.record")
-        lists[f"{prefix}experiment"] = F.flatten(f"{role}.runs")
-        lists[f"{prefix}assemblies"] = F.flatten(f"{role}.assemblies")
-    return by_role.withColumns(lists).drop(*v.MEMBER_ROLES)
+
+def member_weights(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many entries each member brings, for ``groups.presort_large_groups``."""
+    return members.selectExpr(*keys, "turn", "1 + n_runs + n_assemblies AS weight")
 
 
 def member_record() -> Column:
@@ -80,82 +66,106 @@ def member_record() -> Column:
     )
 
 
-def individuals() -> Column:
-    """The distinct labels of the specimens in ``records``, with one null first if any has none."""
-    return F.sort_array(F.array_distinct("records.tolid"))
+def map_entry() -> Column:
+    """A described specimen as the portal's map takes it, with or without coordinates."""
+    return F.expr(
+        """struct(organism, accession, common_name AS commonName, sex,
+                  organism_part AS organismPart, lat, lon AS lng, locality)"""
+    )
 
 
-def map_entries() -> Column:
-    """One entry for each specimen in ``records``, with or without coordinates."""
-    return F.expr(
-        """transform(records, r -> struct(
-               r.organism.text AS organism, r.accession, r.commonName, r.sex, r.organismPart,
-               r.lat, r.lon AS lng, r.locality))"""
+def individuals(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, ``tolid``: the specimens' distinct labels, with one null first if any has none."""
+    labels = F.sort_array(F.collect_set(F.struct("tolid")))["tolid"]
+    return members.where(has_role(v.SPECIMEN)).groupBy(*keys).agg(labels.alias("tolid"))
+
+
+def document_pieces(members: DataFrame, data: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The JSON entries of described ``members`` and of their ``hosts.hosted_data``."""
+    on_the_map = F.when(has_role(v.SPECIMEN), F.array(_json(map_entry()))).alias("orgGeoList")
+    records = role_lists(records=F.array(_json(member_record())))
+    lifted = role_lists(
+        experiment=F.transform("experiments", _json), assemblies=F.transform("assemblies", _json)
+    )
+    return members.select(*keys, "turn", *records, on_the_map).unionByName(
+        data.select(*keys, "turn", *lifted), allowMissingColumns=True
     )
 
 
-def assemble_documents(
-    members: DataFrame,
-    species: DataFrame,
-    scope: Sequence[str] = (),
-    max_entries: int = MAX_DOCUMENT_ENTRIES,
+def whole_documents(
+    lists: DataFrame, members: DataFrame, species: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Add ``DOCUMENT_FIELDS`` to the summary of each species that has a lineage.
+    """One JSON ``document`` per species, from the joined-up ``lists`` of its ``document_pieces``.
 
-    ``members`` are described and placed samples. A species with more than ``max_entries``
-    members, runs and assemblies gets several documents, numbered by ``part``: each has the same
-    summary and the next stretch of the lists. For all other species ``part`` is null.
+    A document beyond Spark's limit of 2 GB for a row fails the job; ``document_parts`` has none.
     """
-    keys = [*scope, "tax_id"]
-    size = sum(
-        F.expr(f"n_{role}s + n_{prefix}runs + n_{prefix}assemblies")
-        for role, prefix in v.ROLE_PREFIXES.items()
-    )
-    documented = species.where(has_lineage())
-    in_parts = split_large_groups(
-        members.withColumns({"tax_id": F.col("host_tax_id"), "turn": member_order(members)})
-        .drop("characteristics", "relationships", "analyses")
-        .join(documented, keys, "semi"),
-        documented.select(*keys, size.alias("size")),
-        order=["turn"],
-        weight=F.expr("1 + n_runs + n_assemblies"),
-        limit=max_entries,
-        name="part",
+    labels = individuals(members, keys).withColumn("tolid", F.transform("tolid", _json_text))
+    heads = _summaries(species, keys).join(labels, keys)
+    return lists.join(heads, keys).select(*keys, _document({n: F.col(n) for n in DOCUMENT_LISTS}))
+
+
+def document_parts(
+    pieces: DataFrame, members: DataFrame, species: DataFrame, keys: Sequence[str], max_entries: int
+) -> DataFrame:
+    """Each document as ``n_parts`` smaller ones, numbered by ``part`` from 0.
+
+    The entries of all ``DOCUMENT_LISTS`` in turn are cut into runs of ``max_entries``. Each part
+    has all the fields, and in its lists just its own run of entries.
+    """
+    numbered = (named_struct(list=F.lit(i), entries=name) for i, name in enumerate(_MEMBER_LISTS))
+    of_members = pieces.select(*keys, "turn", F.inline(F.array(*numbered)))
+    labels = members.where(has_role(v.SPECIMEN)).select(*keys, "tolid").distinct()
+    of_labels = labels.withColumns(
+        {"list": F.lit(len(_MEMBER_LISTS)), "entries": F.array(_json_text(F.col("tolid")))}
     )
-    lists = gather_members(
-        in_parts, [*keys, "part"], member_record(), F.col("experiments"), F.col("assemblies")
+    filled = of_members.unionByName(of_labels, allowMissingColumns=True).where("size(entries) > 0")
+    parts = (
+        cut_into_parts(filled, keys, ["list", "tolid", "turn"], max_entries)
+        .groupBy(*keys, "part", "n_parts")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "list", "entry"))).alias("entries"))
     )
+    lists = {
+        name: F.expr(f"filter(entries, e -> e.list = {i}).entry")
+        for i, name in enumerate(DOCUMENT_LISTS)
+    }
+    summarised = parts.join(_summaries(species, keys), keys)
+    return summarised.select(*keys, "part", "n_parts", _document(lists))
+
+
+def _summaries(species: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each species' fields other than the lists, as the JSON object ``summary``."""
     ancestors = reshaped(
         "taxonomies",
         scientificName="scientific_name",
         commonName="common_name",
         tax_id="ancestor_id",
     )
-    return with_taxonomies(lists.join(documented, keys)).withColumns(
+    named = with_taxonomies(species).withColumns(
         {
             "commonName": F.col("common_name"),
             "commonNameSource": F.col("common_name_source"),
             "currentStatus": F.col("current_status"),
             "taxonomies": F.map_from_arrays("taxonomies.taxon_rank", ancestors),
             "trackingSystem": F.col("tracking_system"),
-            "tolid": individuals(),
-            "orgGeoList": map_entries(),
             "specGeoList": F.array().cast("array<string>"),
             **{name: F.parse_json(name) for name in ("annotation", "genome_notes", "goat_info")},
         }
     )
+    return named.select(*keys, _json(F.struct(*_SUMMARY_FIELDS)).alias("summary"))
 
 
-def document_json() -> Column:
-    """An assembled document as JSON, nulls written. Only a split one has the extra key ``part``."""
+def _document(lists: Mapping[str, Column]) -> Column:
+    fields = chain.from_iterable(
+        (F.lit(f',"{name}":['), F.array_join(entries, ","), F.lit("]"))
+        for name, entries in lists.items()
+    )
+    unclosed = F.left("summary", F.length("summary") - 1)
+    return F.concat(unclosed, *fields, F.lit("}")).alias("document")
 
-    def as_json(*fields: str) -> Column:
-        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
-    whole = as_json(*DOCUMENT_FIELDS)
-    return F.when(F.isnull("part"), whole).otherwise(as_json(*DOCUMENT_FIELDS, "part"))
+def _json(record: Column) -> Column:
+    return F.coalesce(F.to_json(record, {"ignoreNullFields": "false"}), F.lit("null"))
 
 
-def document_id() -> Column:
-    """An assembled document's id: its taxon, followed by the part where it is split."""
-    return F.concat_ws("-", "tax_id", "part")
+def _json_text(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from taxonloom.execution import join_back
 from taxonloom.functions.lists import or_zero
-from taxonloom.workspace import materialize
+from taxonloom.workspace import materialize, materialize_measuring
 
-# The type of ``latest`` and ``earliest``.
-Picker = Callable[..., DataFrame]
+SLICE_ENTRIES = 8192
 
+_MIN_CUTS = 4
 _SLICE = "_slice"
 _SALTS = 256
 
@@ -28,7 +28,7 @@ def latest(
 
 
 def earliest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
 ) -> DataFrame:
     """Each group's first row in ``order`` (nulls first), whole, plus aggregates over the group."""
     return _pick(F.min_by, rows, keys, order, totals)
@@ -38,7 +38,7 @@ def _pick(
     pick_by: Callable[[Column, Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     totals: dict[str, Column],
 ) -> DataFrame:
     payload = [name for name in rows.columns if name not in keys and name not in totals]
@@ -131,31 +131,73 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str
     )
 
 
-def split_large_groups(
-    rows: DataFrame,
-    sizes: DataFrame,
-    order: Sequence[str],
-    weight: Column,
-    limit: int,
-    name: str,
+def ordered_lists(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group, with each list column of its ``pieces`` joined up in order of ``turn``.
+
+    ``pieces`` is read several times, and each counts as one entry.
+    """
+    weights = pieces.withColumn("weight", F.lit(1))
+    return join_in_turn(presort_large_groups(pieces, keys, weights), keys)
+
+
+def join_in_turn(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join up each list column of a group's ``pieces`` in order of ``turn``, in one task."""
+    return pieces.groupBy(*keys).agg(*_joined_lists(pieces, keys))
+
+
+def presort_large_groups(
+    pieces: DataFrame, keys: Sequence[str], weights: DataFrame, slice_entries: int = SLICE_ENTRIES
 ) -> DataFrame:
-    """Number the parts into which groups must be cut before each is collected into one row.
+    """Merge the pieces of each large group into a few, so that its last task has little to sort.
 
-    ``sizes`` has the group keys and ``size``, the group's total ``weight`` or an upper bound on
-    it. The added column ``name`` is null for groups within ``limit``. Larger groups are cut, in
-    ``order``, into parts of about that weight, numbered from 0. No row is lost.
+    ``weights`` is a narrow stand-in for the pieces: the keys, ``turn`` and the ``weight`` of the
+    entries. A hash picks a cut about every ``slice_entries``, and the slices between the cuts are
+    sorted side by side. Wherever the cuts fall, ``join_in_turn`` gives the same result.
     """
-    large = sizes.where(F.col("size") > limit).drop("size")
-    unsplit = F.lit(None).cast("int")
-    if large.isEmpty():
-        return rows.withColumn(name, unsplit)
-
-    keys, large = large.columns, materialize(large)
-    # A stored serial number lets even identical rows spread over several slices.
-    numbered = rows.join(large, keys, "semi").withColumn("_serial", F.monotonically_increasing_id())
-    order = [*order, "_serial"]
-    sliced = slice_groups(materialize(numbered), keys, order)
-    split = with_earlier_sum(sliced, keys, order, weight, "_before").select(
-        *rows.columns, F.floor(F.col("_before") / limit).cast("int").alias(name)
+    is_cut = F.pmod(F.xxhash64("turn"), F.lit(slice_entries)) < F.col("weight")
+    cuts, n_large = materialize_measuring(
+        weights.where(is_cut)
+        .groupBy(*keys)
+        .agg(F.collect_set("turn").alias("cuts"))
+        .where(F.size("cuts") >= _MIN_CUTS),
+        F.count("*"),
+    )
+    if not n_large:
+        return pieces
+    cuts_passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("turn")))
+    slices = (
+        pieces.join(cuts, list(keys))
+        .groupBy(*keys, cuts_passed.alias(_SLICE))
+        .agg(F.min("turn").alias("turn"), *_joined_lists(pieces, keys))
+    )
+    return pieces.join(cuts, list(keys), "anti").unionByName(slices.drop(_SLICE))
+
+
+def _joined_lists(pieces: DataFrame, keys: Sequence[str]) -> list[Column]:
+    def joined(name: str) -> Column:
+        piece = F.when(F.size(name) > 0, F.struct("turn", name))
+        return F.flatten(F.sort_array(F.collect_list(piece))[name]).alias(name)
+
+    return [joined(name) for name in pieces.columns if name not in (*keys, "turn")]
+
+
+def cut_into_parts(
+    pieces: DataFrame, keys: Sequence[str], order: Sequence[str], max_entries: int
+) -> DataFrame:
+    """One row per ``entry`` in the ``entries`` of a group's pieces, however large the group.
+
+    Entries get their ``place`` in ``order``, and are dealt in that order to ``n_parts`` parts of
+    ``max_entries``, numbered by ``part`` from 0. Keys must not be null.
+    """
+    if max_entries < 1:
+        raise ValueError("a part must hold at least one entry")
+    sliced, size = slice_groups(pieces, keys, order), F.size("entries")
+    n_parts = F.ceil(F.sum(size) / max_entries).cast("int").alias("n_parts")
+    placed = with_earlier_sum(sliced, keys, order, size, "_before")
+    return (
+        join_back(placed, sliced.groupBy(*keys).agg(n_parts), keys)
+        .select("*", F.posexplode("entries").alias("_offset", "entry"))
+        .withColumn("place", F.col("_before") + F.col("_offset"))
+        .withColumn("part", F.floor(F.col("place") / max_entries).cast("int"))
+        .drop("entries", "_before", "_offset", _SLICE)
     )
-    return rows.join(large, keys, "anti").withColumn(name, unsplit).unionByName(split)

@@ -106,6 +106,20 @@ def own_hosts(classified: DataFrame) -> DataFrame:
     return classified.where(has_role(v.SPECIMEN)).withColumn("host_tax_id", F.col("tax_id"))
 
 
+def hosted_data(classified: DataFrame, placed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The members' runs and assemblies under their host's ``tax_id``, with their role and turn.
+
+    A specimen's come straight from the scan. The others' meet their host, which the narrow
+    ``placed`` samples know, on the sample's own key, where no taxon or parent can be a hot spot.
+    """
+    has_data, key = F.col("n_runs") + F.col("n_assemblies") > 0, [*scope, "role", "turn"]
+    data = classified.where(has_data).select(*key, "tax_id", "experiments", "assemblies")
+    found = placed.where(has_data & (F.col("host_outcome") == v.RESOLVED))
+    hosts = found.select(*key, F.col("host_tax_id").alias("tax_id")).distinct()
+    of_dependants = data.where(has_role(*LINK_ATTRIBUTES)).drop("tax_id").join(hosts, key)
+    return data.where(has_role(v.SPECIMEN)).unionByName(of_dependants)
+
+
 def missing_link_rows(placed: DataFrame, role: str, scope: Sequence[str] = ()) -> DataFrame:
     """Error rows for the samples of ``role`` whose chain lacks a link, at any step."""
     message = f"missing '{LINK_ATTRIBUTES[role]}' field for {role} sample"

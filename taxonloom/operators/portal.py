@@ -1,26 +1,43 @@
-"""Reshaping species documents into rows of the portal table."""
+"""Species in the shape of the portal table, and their comparison with what the portal lists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
+from taxonloom.functions.lists import or_empty, total
 from taxonloom.functions.structs import reshaped
+from taxonloom.operators.crossref import assembly_entries
+from taxonloom.operators.documents import role_lists
+from taxonloom.operators.groups import ordered_lists
+from taxonloom.operators.samples import has_role
 from taxonloom.operators.species import data_status
 from taxonloom.operators.taxonomy import with_taxonomies
 from taxonloom.schemas import PORTAL, PORTAL_ASSEMBLY, PORTAL_RUN
+from taxonloom.workspace import materialize
 
-# The portal's name for each field of a document's member record.
-_MEMBER_FIELDS = {
-    "biosample_id": "accession",
-    "organism": "organism.text",
-    "common_name": "commonName",
-    "sex": "sex",
-    "organism_part": "organismPart",
-}
+_RENAMED = {"accession": "biosample_id", "lat": "latitude", "lon": "longitude"}
 
 
-def portal_rows(documents: DataFrame) -> DataFrame:
-    """Assembled documents in the shape of ``schemas.PORTAL``, plus their ``part``.
+def portal_pieces(members: DataFrame, data: DataFrame) -> DataFrame:
+    """The portal table's list entries of described ``members`` and their ``hosts.hosted_data``."""
+
+    def listed(role: str) -> Column:
+        fields = PORTAL[f"{role}s"].dataType.elementType.names
+        return F.when(has_role(role), F.array(F.struct(*fields))).alias(f"{role}s")
+
+    lifted = role_lists(
+        raw_data=reshaped("experiments", *PORTAL_RUN.names),
+        assemblies=reshaped("assemblies", *PORTAL_ASSEMBLY.names),
+    )
+    return (
+        members.withColumnsRenamed(_RENAMED)
+        .select("tax_id", "turn", *map(listed, v.MEMBER_ROLES))
+        .unionByName(data.select("tax_id", "turn", *lifted), allowMissingColumns=True)
+    )
+
+
+def portal_rows(lists: DataFrame, species: DataFrame) -> DataFrame:
+    """Each species and the joined-up ``lists`` of its ``portal_pieces``, as ``schemas.PORTAL``.
 
     Every host member is a specimen, so ``organisms`` stays empty.
     """
@@ -28,21 +45,73 @@ def portal_rows(documents: DataFrame) -> DataFrame:
     columns = {
         "scientific_name": F.col("organism"),
         "organisms": F.array().cast(PORTAL["organisms"].dataType),
-        "specimens": reshaped("records", **_MEMBER_FIELDS, latitude="lat", longitude="lon"),
         "phylogenetic_tree": F.expr(f"struct({by_rank})"),
         "phylogenetic_tree_scientific_names": F.col("tree.scientific_name"),
         "phylogenetic_tree_common_names": F.col("tree.common_name"),
     }
     for role, prefix in v.ROLE_PREFIXES.items():
-        columns[f"{prefix}raw_data"] = reshaped(f"{prefix}experiment", *PORTAL_RUN.names)
-        columns[f"{prefix}assemblies"] = reshaped(f"{prefix}assemblies", *PORTAL_ASSEMBLY.names)
         if role != v.SPECIMEN:
             status = F.when(F.col(f"n_{role}s") > 0, data_status(prefix)).otherwise(v.NOT_SPECIFIED)
-            columns[f"{role}s"] = reshaped(f"{prefix}records", **_MEMBER_FIELDS)
             columns[f"{prefix}status"] = status
-    return (
-        with_taxonomies(documents, v.MAIN_RANKS)
+    summaries = (
+        with_taxonomies(species, v.MAIN_RANKS)
         .withColumn("tree", reshaped("taxonomies", "scientific_name", "common_name"))
         .withColumns(columns)
-        .select(*PORTAL.names, "part")
+        .select("tax_id", "common_name", "current_status", *columns)
+    )
+    return lists.join(summaries, "tax_id").select(PORTAL.names)
+
+
+def reconcile(listed: DataFrame, species: DataFrame, data: DataFrame) -> DataFrame:
+    """Per organism name, what publishing the documented ``species`` would change on the portal.
+
+    ``listed`` are the portal's species records, and are read twice. ``added`` and ``dropped`` are
+    the assemblies, each with its list's name, that only the ``hosts.hosted_data`` or only the
+    portal has. The ``state`` is 'new', 'vanishing', 'differs' or 'same'.
+    """
+    listed, species = (side.where(F.isnotnull("organism")) for side in (listed, species))
+    list_name = F.coalesce(
+        *(F.when(has_role(role), f"{prefix}assemblies") for role, prefix in v.ROLE_PREFIXES.items())
+    )
+    built = data.select(
+        "tax_id", list_name.alias("list_name"), F.explode("assemblies.accession").alias("accession")
+    ).join(species.select("tax_id", "organism"), "tax_id")
+    shown = assembly_entries(listed).withColumnRenamed("assembly_list", "list_name")
+    one_sided = materialize(
+        built.unionByName(shown, allowMissingColumns=True)
+        .where(F.isnotnull("accession"))
+        .groupBy("organism", "list_name", "accession")
+        .agg(F.bool_or(F.isnotnull("tax_id")).alias("built"), F.count("page_id").alias("n_shown"))
+        .where(F.col("built") == (F.col("n_shown") == 0))
+        .select("organism", F.struct("list_name", "accession").alias("turn"), "built")
+    )
+    pieces = one_sided.selectExpr(
+        "organism",
+        "turn",
+        "if(built, array(turn), NULL) AS added",
+        "if(built, NULL, array(turn)) AS dropped",
+    )
+    changes = ordered_lists(pieces, ["organism"])
+    state = (
+        F.when(F.col("n_portal_records") == 0, "new")
+        .when(F.size("tax_ids") == 0, "vanishing")
+        .when(F.isnotnull("added"), "differs")
+        .otherwise("same")
+    )
+    return (
+        listed.select("organism", F.lit(1).alias("n"))
+        .unionByName(species.select("organism", "tax_id"), allowMissingColumns=True)
+        .groupBy("organism")
+        .agg(
+            total("n").alias("n_portal_records"),
+            F.sort_array(F.collect_list("tax_id")).alias("tax_ids"),
+        )
+        .join(changes, "organism", "left")
+        .select(
+            "organism",
+            state.alias("state"),
+            "n_portal_records",
+            "tax_ids",
+            *(or_empty(name).alias(name) for name in ("added", "dropped")),
+        )
     )

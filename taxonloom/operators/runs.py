@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from taxonloom.execution import join_back
 from taxonloom.functions.lists import n_entries, or_empty, or_zero
 from taxonloom.functions.text import iso_date, whole_number
-from taxonloom.operators.groups import first_n, latest
+from taxonloom.operators.groups import first_n, latest, ordered_lists
 from taxonloom.schemas import RUN_FIELDS, STRING
 from taxonloom.sources.parsing import with_xml_element
 from taxonloom.vocabulary import NOT_SPECIFIED
+from taxonloom.workspace import materialize
 
 RUNS_PER_SAMPLE = 1000
 PROTOCOL = "library_construction_protocol"
@@ -105,19 +106,20 @@ def runs_of_taxa(
 ) -> DataFrame:
     """Per taxon, its sample rows' lists from ``runs_of_samples`` merged into one sorted list.
 
-    Repeated sample rows are counted before the join, and repeat their runs only after it.
+    Repeated sample rows are counted before the join, and repeat their runs only at the very end.
     """
     copies = (
         samples.dropna(subset=["accession", "tax_id"])
         .groupBy("tax_id", F.col("accession").alias("sample_accession"))
         .agg(F.count("*").alias("n_rows"))
     )
-    entries = first_runs(runs, limit).select("sample_accession", entry.alias("entry"))
-    merged = (
-        copies.join(entries, "sample_accession")
-        .select("tax_id", F.explode(F.array_repeat("entry", F.col("n_rows").cast("int"))))
-        .groupBy("tax_id")
-        .agg(F.sort_array(F.collect_list("col")).alias("runs"))
+    listed = first_runs(runs, limit).select(
+        "sample_accession", F.col("run_accession").alias("turn"), entry.alias("entry")
+    )
+    entries = materialize(copies.join(listed, "sample_accession"))
+    pieces = entries.select("tax_id", "turn", F.array(F.struct("entry", "n_rows")).alias("runs"))
+    merged = ordered_lists(pieces, ["tax_id"]).withColumn(
+        "runs", F.expr("flatten(transform(runs, run -> array_repeat(run.entry, int(run.n_rows))))")
     )
     return (
         copies.groupBy("tax_id")

@@ -15,7 +15,7 @@ from taxonloom.functions.attributes import (
     joined_terms,
     joined_texts,
 )
-from taxonloom.functions.lists import n_entries, or_empty, or_zero
+from taxonloom.functions.lists import n_entries, or_empty
 from taxonloom.functions.text import quoted
 from taxonloom.operators.names import with_common_name
 from taxonloom.schemas import RECORD_KINDS, SPECIMENS
@@ -30,6 +30,11 @@ MEMBER_ATTRIBUTES = {
     "lon": v.LONGITUDE,
     "locality": v.LOCALITY,
 }
+# All that the roll-up needs of a classified sample, apart from its runs and assemblies.
+OUTLINE = (
+    *("line_id", "accession", "tax_id", "checklist", "role", "link", "turn"),
+    *(*MEMBER_ATTRIBUTES, "organism_entries", "n_runs", "n_assemblies"),
+)
 
 
 def has_role(*roles: str) -> Column:
@@ -37,18 +42,14 @@ def has_role(*roles: str) -> Column:
     return F.expr(f"role IN ({quoted(*roles)})")
 
 
-def _line_part(samples: DataFrame) -> Column:
-    return or_zero("line_part") if "line_part" in samples.columns else F.lit(0)
-
-
-def is_continuation(samples: DataFrame) -> Column:
-    """Whether a row only carries more records of a sample that was too large for one line."""
-    return _line_part(samples) > 0
+def order_by_line() -> Column:
+    """The order of members that have line numbers: by accession, then by line."""
+    return F.struct("accession", "line_id")
 
 
-def member_order(samples: DataFrame) -> Column:
-    """The key by which a species lists its members: accession, then line."""
-    return F.struct("accession", _line_part(samples).alias("line_part"), "line_id")
+def order_by_organism() -> Column:
+    """The order of members from files: by accession, organism (null last), then text hash."""
+    return F.struct("accession", F.isnull("organism").alias("unnamed"), "organism", "line_id")
 
 
 def assign_roles(samples: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKLISTS) -> DataFrame:
@@ -75,13 +76,17 @@ def assign_roles(samples: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKL
     return samples.withColumns({"checklist": checklist, "role": role, "link": link})
 
 
-def classify(samples: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKLISTS) -> DataFrame:
-    """``assign_roles``, and add ``MEMBER_ATTRIBUTES``, organism_entries, n_runs and n_assemblies.
+def classify(
+    samples: DataFrame,
+    checklists: v.Checklists = v.DEFAULT_CHECKLISTS,
+    order: Callable[[], Column] = order_by_line,
+) -> DataFrame:
+    """Add the rest of a sample's ``OUTLINE``. Its ``turn`` among the members follows ``order``.
 
     Spark prunes nested fields only right above a scan. Taking these here means that the joins and
     unions that follow carry neither the attribute map nor the runs unless they need them.
     """
-    return assign_roles(samples, checklists).withColumns(
+    described = assign_roles(samples, checklists).withColumns(
         {
             **{column: joined_texts(name) for column, name in MEMBER_ATTRIBUTES.items()},
             "organism_entries": attribute_entries(v.ORGANISM),
@@ -89,6 +94,7 @@ def classify(samples: DataFrame, checklists: v.Checklists = v.DEFAULT_CHECKLISTS
             "n_assemblies": n_entries("assemblies.accession"),
         }
     )
+    return described.withColumn("turn", order())
 
 
 def split_by_role(classified: DataFrame) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from taxonloom import vocabulary as v
 from taxonloom.execution import join_back
 from taxonloom.operators.hosts import LINK_ATTRIBUTES
 from taxonloom.operators.names import with_portal_fields
-from taxonloom.operators.samples import has_role, is_continuation, member_order
+from taxonloom.operators.samples import has_role
 
 
 class Stage(NamedTuple):
@@ -46,21 +46,14 @@ def count_members(placed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     counts = {}
     for role, prefix in v.ROLE_PREFIXES.items():
-        counts[f"n_{role}s"] = f"count_if(role = '{role}' AND NOT is_continuation)"
+        counts[f"n_{role}s"] = f"count_if(role = '{role}')"
         counts[f"n_{prefix}runs"] = f"sum(if(role = '{role}', n_runs, 0))"
         counts[f"n_{prefix}assemblies"] = f"sum(if(role = '{role}', n_assemblies, 0))"
     return (
         placed.where(F.isnotnull("host_tax_id"))
-        .withColumns(
-            {
-                "tax_id": F.col("host_tax_id"),
-                "is_continuation": is_continuation(placed),
-                "turn": F.when(has_role(v.SPECIMEN), member_order(placed)),
-            }
-        )
-        .groupBy(*scope, "tax_id")
+        .groupBy(*scope, F.col("host_tax_id").alias("tax_id"))
         .agg(
-            F.min_by("organism", "turn").alias("organism"),
+            F.min_by("organism", F.when(has_role(v.SPECIMEN), F.col("turn"))).alias("organism"),
             *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
         )
         .where("n_specimens > 0")

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from taxonloom.execution import with_column_once
 from taxonloom.functions.text import quoted
 
+QUARANTINE_COLUMNS = ("stage", "key", "reason", "payload")
 FAILURE_COLUMNS = ("failed_paths", "n_failures", "error_message")
 
 _MESSAGE = "missing required values: "
@@ -39,19 +40,10 @@ def check_required(rows: DataFrame, schema: StructType) -> DataFrame:
         f"struct({quoted(path)} AS path, {n_missing} AS n)" for path, n_missing in _checks(schema)
     )
     failures = F.expr(f"filter(array({counts}), failure -> failure.n > 0)")
-    return (
-        with_column_once(rows, "_failures", failures)
-        .withColumns(_verdict(F.col("_failures.path"), F.expr(_sum("_failures.n"))))
-        .drop("_failures")
-    )
-
-
-def share_failures(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every checked row the failures of all the rows with its keys."""
-    paths = F.array_distinct(F.flatten(F.collect_set("failed_paths")))
-    verdict = _verdict(paths, F.sum("n_failures"))
-    shared = checked.groupBy(*keys).agg(*(value.alias(name) for name, value in verdict.items()))
-    return checked.drop(*FAILURE_COLUMNS).join(shared, list(keys))
+    paths = F.sort_array("_failures.path")
+    message = F.when(F.size(paths) > 0, F.concat(F.lit(_MESSAGE), F.array_join(paths, ", ")))
+    verdict = dict(zip(FAILURE_COLUMNS, (paths, F.expr(_sum("_failures.n")), message)))
+    return with_column_once(rows, "_failures", failures).withColumns(verdict).drop("_failures")
 
 
 def conform(rows: DataFrame, schema: StructType, scope: Sequence[str] = ()) -> DataFrame:
@@ -64,12 +56,6 @@ def conform(rows: DataFrame, schema: StructType, scope: Sequence[str] = ()) -> D
     return rows.selectExpr(*scope, f"CASE {guards} ELSE {first} END AS {first}", *others)
 
 
-def _verdict(paths: Column, n_failures: Column) -> dict[str, Column]:
-    paths = F.sort_array(paths)
-    message = F.when(F.size(paths) > 0, F.concat(F.lit(_MESSAGE), F.array_join(paths, ", ")))
-    return dict(zip(FAILURE_COLUMNS, (paths, n_failures, message)))
-
-
 def _checks(schema: StructType) -> Iterator[tuple[str, str]]:
     """Each required path, and the SQL that counts a row's nulls there."""
     for path in _required_paths(schema):

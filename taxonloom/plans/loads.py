@@ -1,11 +1,12 @@
 """Loads that turn raw deliveries into typed tables and quarantine what can't be used."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxonloom.operators.annotations import annotation_rows, is_loadable, refused_annotation_lines
-from taxonloom.schemas import RECORD_KINDS
-from taxonloom.sinks.dataset import QUARANTINE, Output, publish
+from taxonloom import schemas
+from taxonloom.operators.annotations import annotation_outcomes
+from taxonloom.operators.validation import QUARANTINE_COLUMNS
+from taxonloom.sinks.dataset import QUARANTINE, Output, publish, publish_routed
 from taxonloom.sources import pages, sample_lines
 from taxonloom.sources.annotation_files import FILE_PATTERN, read_annotation_files
 from taxonloom.workspace import materialize
@@ -19,19 +20,24 @@ def load_annotations(
     output_folder: str,
     dataset: str,
     pattern: str = FILE_PATTERN,
+    database: str | None = None,
 ) -> None:
-    """Replace the dataset's ``annotations`` table by the lines of all matching files.
+    """Replace the dataset's ``annotations`` table, also in any ``database``, by all matching files.
 
-    The load notes which files have lines that it refuses, and reads only those again to
-    quarantine them. It fails, and keeps the old table, if no file matches.
+    One pass writes the table and its quarantine. If no file matches, the load fails and the old
+    table stays.
     """
-    lines = read_annotation_files(spark, input_folder, pattern)
-    folder, refusals = f"{output_folder}/{dataset}", Observation()
-    flawed_files = F.collect_set(F.when(~is_loadable(), F.col("file_name"))).alias("files")
-    publish(folder, Output(ANNOTATIONS, annotation_rows(lines.observe(refusals, flawed_files))))
+    rows = annotation_outcomes(read_annotation_files(spark, input_folder, pattern))
+    refused = f"{ANNOTATIONS}_{QUARANTINE}"
+    route = F.when(F.isnull("reason"), ANNOTATIONS).otherwise(refused)
+    tables = {ANNOTATIONS: schemas.ANNOTATIONS.names, refused: QUARANTINE_COLUMNS}
+    publish_routed(f"{output_folder}/{dataset}", rows, route, tables, database)
 
-    flawed = lines.where(F.col("file_name").isin(list(refusals.get["files"])))
-    publish(folder, Output(f"{ANNOTATIONS}_{QUARANTINE}", refused_annotation_lines(flawed)))
+
+def read_annotations(spark: SparkSession, output_folder: str, dataset: str) -> DataFrame:
+    """The table that ``load_annotations`` wrote."""
+    path = f"{output_folder}/{dataset}/{ANNOTATIONS}"
+    return spark.read.schema(schemas.ANNOTATIONS).parquet(path)
 
 
 def load_sample_lines(
@@ -49,7 +55,7 @@ def load_sample_lines(
 
 def load_sample_pages(api_pages: DataFrame, folder: str) -> None:
     """Replace ``listed_samples`` by the last copy of each sample in each tag's listing."""
-    parsed = pages.parse_sample_pages(api_pages)
+    parsed = materialize(pages.parse_sample_pages(api_pages))
     publish(
         folder,
         Output("listed_samples", pages.listed_samples(parsed)),
@@ -60,7 +66,7 @@ def load_sample_pages(api_pages: DataFrame, folder: str) -> None:
 def load_study_reports(api_pages: DataFrame, folder: str) -> None:
     """Replace ``read_runs``, ``assemblies`` and ``analyses`` by the landed reports' records."""
     outputs = []
-    for kind in RECORD_KINDS:
+    for kind in schemas.RECORD_KINDS:
         parsed = pages.parse_report_pages(api_pages, kind)
         outputs.append(Output(kind.table, pages.report_records(parsed)))
         outputs.append(Output(f"reports_{QUARANTINE}", pages.unusable_pages(parsed)))

@@ -1,12 +1,13 @@
 """Landing a lookup service as a table, so that jobs can join it instead of calling it."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom.sources.lookup_services import LookupService, answer_schema, ask_service
-from taxonloom.workspace import matching_paths, materialize_measuring
+from taxonloom.workspace import matching_paths, materialize_measuring, scratch_path
 
 
 def build_lookup_table(
@@ -14,28 +15,32 @@ def build_lookup_table(
     service: LookupService,
     path: str,
     callers: int | None = None,
-    keys_per_commit: int = 1_000_000,
+    keys_per_caller: int = 128,
 ) -> DataFrame:
     """Save the service's answer to each distinct key of a one-column DataFrame, and return all.
 
-    Only keys without a saved answer are asked for. Answers are appended in commits of about
-    ``keys_per_commit``, which is the most that a stop can cost. ``callers`` bounds the requests
-    in flight, and is the number of cores by default.
+    Only keys without a saved answer are asked for. ``callers`` bounds the requests in flight, and
+    is the number of cores by default. Answers are committed whenever each caller has fetched about
+    ``keys_per_caller``, which is the most that a stop can cost.
     """
     spark, (key,) = keys.sparkSession, keys.columns
     saved = spark.read.schema(answer_schema(keys))
+    callers = callers or spark.sparkContext.defaultParallelism
 
     pending = keys.dropna().distinct()
     if matching_paths(spark, path):
         pending = pending.join(saved.parquet(path), key, "anti")
-    pending, n_pending = materialize_measuring(pending, F.count("*"))
-
-    n_commits = max(1, math.ceil(n_pending / keys_per_commit))
-    for commit in range(n_commits):
-        share = (
-            pending.where(F.pmod(F.xxhash64(key), F.lit(n_commits)) == commit)
-            .repartitionByRange(callers or spark.sparkContext.defaultParallelism, key)
-            .sortWithinPartitions(key)
-        )
-        ask_service(share, service).write.parquet(path, mode="append")
+    for share in _shares(pending, callers * keys_per_caller):
+        ask_service(share.repartition(callers), service).write.parquet(path, mode="append")
     return saved.parquet(path)
+
+
+def _shares(keys: DataFrame, size: int) -> Iterable[DataFrame]:
+    """Store the keys in shares of about ``size``, each in a file of its own."""
+    spark = keys.sparkSession
+    keys, n_keys = materialize_measuring(keys, F.count("*"))
+    if n_keys <= size:
+        return [keys]
+    folder = scratch_path(spark, "pending")
+    keys.repartitionByRange(math.ceil(n_keys / size), *keys.columns).write.parquet(folder)
+    return map(spark.read.schema(keys.schema).parquet, matching_paths(spark, f"{folder}/part-*"))

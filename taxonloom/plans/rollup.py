@@ -1,6 +1,6 @@
 """The species roll-up: from samples to species documents, a specimen table and error tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +12,7 @@ from taxonloom import schemas
 from taxonloom import vocabulary as v
 from taxonloom.execution import join_back
 from taxonloom.operators import documents, hosts, samples, species
+from taxonloom.operators.groups import join_in_turn, presort_large_groups
 from taxonloom.operators.taxonomy import parse_lineages
 from taxonloom.operators.validation import check_required, conform, quarantine
 from taxonloom.sinks.dataset import QUARANTINE, Output, publish
@@ -25,6 +26,7 @@ from taxonloom.sources.sample_lines import (
 from taxonloom.workspace import materialize
 
 DOCUMENTS = "species_documents"
+DOCUMENT_PARTS = "species_document_parts"
 
 
 @dataclass
@@ -32,33 +34,47 @@ class Rollup:
     """The stages and outputs of rolling up ``samples``. Each stage is built when first needed.
 
     ``landing`` supplies the sample archive, name lookups and taxonomy. Samples that differ in the
-    ``scope`` columns are rolled up apart, in the same pass. The narrow stages that several outputs
-    share are stored; the wide samples are only shuffled to build the documents.
+    ``scope`` columns are rolled up apart, in the same pass. Hosts and names are resolved on narrow
+    rows, which are stored once. The wide runs and assemblies go from the scan to their taxon.
     """
 
     samples: DataFrame
     landing: Landing
     checklists: v.Checklists = v.DEFAULT_CHECKLISTS
     scope: Sequence[str] = ()
-    max_document_entries: int = documents.MAX_DOCUMENT_ENTRIES
+    order: Callable[[], Column] = samples.order_by_line
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a species."""
+        return [*self.scope, "tax_id"]
 
     @cached_property
     def classified(self) -> DataFrame:
         """Every sample with its role."""
-        return samples.classify(self.samples, self.checklists)
+        return samples.classify(self.samples, self.checklists, self.order)
 
     @cached_property
     def placed(self) -> DataFrame:
-        """Every sample with its role and host taxon."""
+        """The outline of every sample, with its host taxon."""
         index = hosts.host_index(self.landing.read("sample_archive"), self.checklists)
-        return hosts.attach_hosts(self.classified, materialize(index))
+        outlines = self.classified.select(*self.scope, *samples.OUTLINE)
+        return materialize(hosts.attach_hosts(outlines, index))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The placed samples that have a host, under its ``tax_id``."""
+        return self.placed.withColumn("tax_id", F.col("host_tax_id")).dropna(subset="tax_id")
 
     @cached_property
-    def host_searches(self) -> DataFrame:
-        """For every symbiont and metagenome, just how the search for its host ended."""
-        searched = F.isnotnull("host_outcome") & ~samples.is_continuation(self.samples)
-        columns = ("accession", "role", "link", "host_outcome", "host_tax_id")
-        return materialize(self.placed.where(searched).select(*self.scope, *columns))
+    def described(self) -> DataFrame:
+        """The members with all the fields of their records."""
+        return samples.describe_members(self.members, self.landing.read("name_lookups"))
+
+    @cached_property
+    def data(self) -> DataFrame:
+        """The members' runs and assemblies."""
+        return hosts.hosted_data(self.classified, self.placed, self.scope)
 
     @cached_property
     def species(self) -> DataFrame:
@@ -68,29 +84,47 @@ class Rollup:
         lineages = parse_lineages(self.landing.read("taxon_xml"))
         return materialize(species.with_lineage(summaries, lineages))
 
+    @cached_property
+    def documented(self) -> DataFrame:
+        """The species that have a lineage, and so get a document."""
+        return self.species.where(species.has_lineage())
+
     @cached_property
     def documents(self) -> DataFrame:
-        """The assembled document of every species that has a lineage."""
-        members = samples.describe_members(self.placed, self.landing.read("name_lookups"))
-        return documents.assemble_documents(
-            members, self.species, self.scope, self.max_document_entries
-        )
+        """One JSON ``document`` for every documented species, whatever its size."""
+        lists = self.lists_of(documents.document_pieces(self.described, self.data, self.keys))
+        return documents.whole_documents(lists, self.members, self.documented, self.keys)
+
+    def lists_of(self, pieces: DataFrame) -> DataFrame:
+        """Join the members' ``pieces`` up into one row of lists for every documented species."""
+        weights = documents.member_weights(self.members, self.keys)
+        presorted = presort_large_groups(pieces, self.keys, weights)
+        # Unlike a semi-join, this one isn't pushed into the unions, so it shares the last shuffle.
+        return join_in_turn(presorted.join(self.documented.select(self.keys), self.keys), self.keys)
 
     def document_output(self) -> Output:
         """The documents as JSON lines."""
-        lines = self.documents.select(*self.scope, documents.document_json().alias("value"))
-        return Output(DOCUMENTS, lines, "text")
+        return Output(DOCUMENTS, self.documents.drop("tax_id"), "text")
+
+    def document_parts_output(self, max_entries: int) -> Output:
+        """The documents cut up, as JSON lines of tax_id, part, n_parts and that part's document."""
+        pieces = documents.document_pieces(self.described, self.data, self.keys)
+        parts = documents.document_parts(
+            pieces, self.members, self.documented, self.keys, max_entries
+        )
+        template = '{"tax_id":%d,"part":%d,"n_parts":%d,"document":%s}'
+        line = F.format_string(template, "tax_id", "part", "n_parts", "document")
+        return Output(DOCUMENT_PARTS, parts.select(*self.scope, line.alias("value")), "text")
 
     def outputs(self) -> list[Output]:
         """Everything that the roll-up writes."""
-        classified = self.classified.where(~samples.is_continuation(self.samples))
         return [
             self.document_output(),
-            rejected_sample_output(classified, self.scope),
-            *specimen_outputs(classified, self.scope),
-            checklist_error_output(classified, self.checklists, self.scope),
-            *host_link_outputs(self.host_searches, self.scope),
-            hostless_member_output(self.host_searches, self.species, self.scope),
+            rejected_sample_output(self.placed, self.scope),
+            *specimen_outputs(self.classified, self.scope),
+            checklist_error_output(self.placed, self.checklists, self.scope),
+            *host_link_outputs(self.placed, self.scope),
+            hostless_member_output(self.placed, self.species, self.scope),
             *taxonomy_outputs(self.species, self.scope),
         ]
 
@@ -102,13 +136,17 @@ def run_rollup(
     dataset: str,
     checklists: v.Checklists = v.DEFAULT_CHECKLISTS,
     line_format: str = "bare",
+    database: str | None = None,
 ) -> None:
-    """Roll up the JSON-line files at ``input_path`` into ``<output_folder>/<dataset>``."""
+    """Roll up the JSON-line files at ``input_path`` into ``<output_folder>/<dataset>``.
+
+    Given a ``database``, the tables are also created or replaced there under their names.
+    """
     lines = read_sample_lines(landing.spark, input_path, line_format)
     parsed = materialize(parse_sample_lines(lines))
-    rollup = Rollup(accepted_samples(parsed), landing, checklists)
+    rollup = Rollup(accepted_samples(parsed), landing, checklists, order=samples.order_by_organism)
     refused = Output(QUARANTINE, refused_lines(parsed))
-    publish(f"{output_folder}/{dataset}", *rollup.outputs(), refused)
+    publish(f"{output_folder}/{dataset}", *rollup.outputs(), refused, database=database)
 
 
 def role_outputs(classified: DataFrame) -> list[Output]:

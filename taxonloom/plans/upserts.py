@@ -15,7 +15,7 @@ from taxonloom.schemas import LANDED_TABLES, RUN_KIND
 from taxonloom.sinks.dataset import QUARANTINE, Output, publish
 from taxonloom.sinks.keyed_table import KeyedTable
 from taxonloom.sources.landing import Landing
-from taxonloom.sources.pages import parse_report_pages, report_records
+from taxonloom.sources.pages import parse_report_pages, report_records, unusable_pages
 from taxonloom.sources.sample_lines import accepted_samples, parse_sample_lines, refused_lines
 from taxonloom.workspace import materialize
 
@@ -43,9 +43,14 @@ def species_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/species", ["tax_id"])
 
 
-def upsert_run_reports(table: KeyedTable, api_pages: DataFrame) -> DataFrame:
-    """Merge the landed run reports into the ``run_table``, and return each run's ``action``."""
-    reported = typed_runs(report_records(parse_report_pages(api_pages, RUN_KIND)))
+def upsert_run_reports(table: KeyedTable, api_pages: DataFrame, folder: str) -> DataFrame:
+    """Merge the landed run reports into the ``run_table``, and return each run's ``action``.
+
+    The pages that can't be used are quarantined in ``folder``.
+    """
+    parsed = materialize(parse_report_pages(api_pages, RUN_KIND))
+    publish(folder, Output(f"runs_{QUARANTINE}", unusable_pages(parsed)))
+    reported = typed_runs(report_records(parsed))
     changes = latest(reported, table.keys, ["last_updated", "page_id", "position"])
     return _merge_newer(table, changes.select(*RUN_COLUMNS), "last_updated")
 

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
+from taxonloom.functions.attributes import first_text
 from taxonloom.operators import hosts, samples
 from taxonloom.plans import rollup
+from taxonloom.plans.host_chains import fetch_host_chains
 from taxonloom.queries import sql_fragments as sql
 from taxonloom.sinks.dataset import publish
 from taxonloom.sources.landing import Landing
-from taxonloom.workspace import scratch_path
+from taxonloom.sources.lookup_services import ArchiveSnapshotService
+from taxonloom.workspace import full_uri, scratch_path
 
 
 def classified_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +206,8 @@ LEFT JOIN (({SYMBIONT_HOSTS_SQL}) UNION ALL BY NAME ({METAGENOME_HOSTS_SQL})) h
 def host_link_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the two error tables of symbionts and metagenomes that lack a link to a host."""
     landing, folder = Landing(spark, data_dir), scratch_path(spark, "host-links")
-    searches = rollup.Rollup(landing.read("samples"), landing).host_searches
-    publish(folder, *rollup.host_link_outputs(searches))
+    placed = rollup.Rollup(landing.read("samples"), landing).placed
+    publish(folder, *rollup.host_link_outputs(placed))
     symbionts, metagenomes = (
         spark.read.parquet(f"{folder}/{name}").select(F.lit(name).alias("error_table"), "*")
         for name in ("symbionts_errors", "metagenomes_errors")
@@ -218,3 +221,38 @@ SELECT role || 's_errors' AS error_table, accession AS biosample_id,
           'missing ''sample derived from'' field for metagenome sample') AS error_message
 FROM ({PLACED_SQL}) WHERE outcome = 'missing_link'
 """
+
+
+def host_chain_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the samples that host tracing needs, asking a replay of the sample service for each."""
+    landing = Landing(spark, data_dir)
+    service = ArchiveSnapshotService(full_uri(spark, landing.path("sample_archive")))
+    fetched = fetch_host_chains(landing.read("samples"), service, scratch_path(spark, "hosts"))
+    return fetched.select(
+        "accession",
+        "depth",
+        "http_status",
+        "tax_id",
+        first_text(v.CHECKLIST).alias("checklist"),
+        first_text(v.DERIVED_FROM).alias("parent"),
+    )
+
+
+HOST_CHAIN_FETCH_SQL = f"""
+WITH RECURSIVE nodes AS (
+    SELECT accession, tax_id, {sql.first_text(v.CHECKLIST)} AS checklist,
+           {sql.first_text(v.DERIVED_FROM)} AS parent
+    FROM sample_archive WHERE http_status = 200
+), asked AS (
+    SELECT if(role = 'symbiont', {sql.first_text(v.SYMBIONT_OF)}, {sql.first_text(v.DERIVED_FROM)})
+           AS accession, role, []::VARCHAR[] AS visited
+    FROM ({CLASSIFIED_SQL}) WHERE role IN ('symbiont', 'metagenome')
+    UNION ALL
+    SELECT parent, role, list_append(visited, accession) FROM asked JOIN nodes USING (accession)
+    WHERE role = 'metagenome' AND checklist <> 'ERC000053' AND NOT list_contains(visited, accession)
+)
+SELECT accession, depth, coalesce(http_status, 404) AS http_status, nodes.tax_id, checklist, parent
+FROM (SELECT accession, min(len(visited)) + 1 AS depth FROM asked GROUP BY accession)
+LEFT JOIN sample_archive USING (accession) LEFT JOIN nodes USING (accession)
+WHERE accession IS NOT NULL
+"""

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from taxonloom import vocabulary as v
 from taxonloom.operators import documents, hosts, species
+from taxonloom.operators.groups import join_in_turn, ordered_lists, presort_large_groups
 from taxonloom.operators.names import with_common_name
 from taxonloom.operators.samples import describe_members
 from taxonloom.operators.taxonomy import ancestor_at
@@ -15,7 +15,7 @@ from taxonloom.queries.samples import MEMBER_RECORDS_SQL, PLACED_SQL, classified
 from taxonloom.queries.taxonomy import TAXON_RANKS_SQL, landed_lineages
 from taxonloom.schemas import record
 from taxonloom.sinks.dataset import publish
-from taxonloom.sources.documents import read_document_summaries
+from taxonloom.sources.documents import read_document_parts, read_document_summaries
 from taxonloom.sources.landing import Landing
 from taxonloom.workspace import materialize, scratch_path
 
@@ -70,14 +70,7 @@ def species_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each host taxon's members by role, with their runs and assemblies."""
     landing = Landing(spark, data_dir)
     ids = classified_samples(spark, data_dir).selectExpr(
-        "line_id",
-        "accession",
-        "tax_id",
-        "role",
-        "link",
-        "organism",
-        "n_runs",
-        "n_assemblies",
+        *("turn", "accession", "tax_id", "role", "link", "organism", "n_runs", "n_assemblies"),
         "experiments.run_accession AS runs",
         "assemblies.accession AS assemblies",
     )
@@ -87,14 +80,15 @@ def species_members(spark: SparkSession, data_dir: str) -> DataFrame:
     taxa = species.count_members(members)
     publish(scratch_path(spark, "members"), rollup.hostless_member_output(members, taxa))
 
-    lists = documents.gather_members(
-        members, ["tax_id"], F.col("accession"), F.col("runs"), F.col("assemblies")
+    entries = documents.role_lists(
+        records=F.array("accession"), runs=F.col("runs"), assemblies=F.col("assemblies")
     )
+    pieces, keys = members.select("tax_id", "turn", *entries), ["tax_id"]
+    presorted = presort_large_groups(pieces, keys, documents.member_weights(members, keys))
     return (
         with_common_name(taxa, landing.read("name_lookups"))
         .select("tax_id", "organism", "common_name")
-        .join(lists, "tax_id")
-        .withColumnsRenamed({f"{p}experiment": f"{p}runs" for p in v.ROLE_PREFIXES.values()})
+        .join(join_in_turn(presorted, keys), keys)
     )
 
 
@@ -268,17 +262,13 @@ def species_geo_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each species' distinct individuals, and one map entry per specimen."""
     specimens = hosts.own_hosts(classified_samples(spark, data_dir))
     members = describe_members(specimens, Landing(spark, data_dir).read("name_lookups"))
-    lists = documents.gather_members(
-        members, ["tax_id"], documents.member_record(), runs=F.array(), assemblies=F.array()
-    )
     entry = record(
         "organism", "accession", "common_name", "sex", "organism_part", "lat", "lng", "locality"
     )
-    return lists.select(
-        "tax_id",
-        documents.individuals().alias("tolid"),
-        documents.map_entries().cast(ArrayType(entry)).alias("org_geo_list"),
-    )
+    entries = F.array(documents.map_entry().cast(entry)).alias("org_geo_list")
+    mapped = materialize(members.select("tax_id", "turn", entries, "role", "tolid"))
+    lists = ordered_lists(mapped.drop("role", "tolid"), ["tax_id"])
+    return documents.individuals(mapped, ["tax_id"]).join(lists, "tax_id")
 
 
 SPECIES_GEO_LISTS_SQL = f"""
@@ -302,3 +292,10 @@ def species_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_runs",
         "document",
     )
+
+
+def species_document_parts(spark: SparkSession, data_dir: str, max_entries: int = 50) -> DataFrame:
+    """Export every document in ordered parts, for readers that can't take a large species whole."""
+    folder = scratch_path(spark, "document-parts")
+    publish(folder, exported_rollup(spark, data_dir).document_parts_output(max_entries))
+    return read_document_parts(spark, f"{folder}/{rollup.DOCUMENT_PARTS}")

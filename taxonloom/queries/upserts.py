@@ -22,9 +22,9 @@ def _with_actions(table: KeyedTable, actions: DataFrame) -> DataFrame:
 
 def run_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly landed run reports into the stored run table; stale ones overwrite nothing."""
-    landing = Landing(spark, data_dir)
-    table = upserts.run_table(landing, scratch_path(spark, "run-store"))
-    actions = upserts.upsert_run_reports(table, landing.read("api_pages"))
+    landing, folder = Landing(spark, data_dir), scratch_path(spark, "run-store")
+    table = upserts.run_table(landing, folder)
+    actions = upserts.upsert_run_reports(table, landing.read("api_pages"), folder)
     return _with_actions(table, actions).select(
         "run_accession", "study_id", "sample_accession", "base_count", "last_updated", "action"
     )

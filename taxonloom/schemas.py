@@ -103,7 +103,7 @@ LISTED_SAMPLE = record(
     _attributes("ontologyTerms"),
     _RELATIONSHIPS,
 )
-SAMPLE_LINE = record(*LISTED_SAMPLE, "project_name", *_DATA_LISTS, "origin", "line_part")
+SAMPLE_LINE = record(*LISTED_SAMPLE, "project_name", *_DATA_LISTS, "origin")
 
 ANNOTATION_LINE = record("accession", "record_type", "info")
 

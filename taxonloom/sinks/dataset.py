@@ -1,16 +1,32 @@
-"""A dataset: a folder with one subfolder for each output of a job."""
+"""A dataset: a folder with one subfolder for each output of a job.
 
-from collections.abc import Sequence
+An output is written to its place below ``_spare`` and then trades places with the live one. So a
+write that fails or is stopped leaves the old output whole, and after one that succeeds ``_spare``
+holds the edition before. A dataset has one writer at a time.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from taxonloom.workspace import matching_paths
+from taxonloom.functions.text import quoted
+from taxonloom.workspace import (
+    exchange_folders,
+    full_uri,
+    mark_complete,
+    matching_paths,
+    partition_folder,
+)
 
 QUARANTINE = "quarantine"
+SPARE = "_spare"
 
 
 @dataclass(frozen=True)
@@ -22,39 +38,124 @@ class Output:
     file_format: str = "parquet"
 
 
-def publish(folder: str, *outputs: Output, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace each output's subfolder, writing all of them side by side.
+def publish(
+    folder: str,
+    *outputs: Output,
+    partition_by: Sequence[str] = (),
+    partitions: Sequence[Sequence[str]] | None = None,
+    database: str | None = None,
+) -> None:
+    """Create or replace each output's subfolder, once all of them have been written side by side.
 
-    Outputs of the same name are united. Spark shows a task's files only once the whole write has
-    succeeded and then adds ``_SUCCESS``, so a job that is run again after a stop leaves what one
-    clean run leaves.
+    Outputs of the same name are united. Given ``partitions``, the values of ``partition_by``, only
+    those are replaced, also by nothing. Given a ``database``, each Parquet output but the
+    quarantine becomes a table of it.
     """
-    by_name: dict[str, list[Output]] = {}
-    for output in outputs:
-        by_name.setdefault(output.name, []).append(output)
-
-    @inheritable_thread_target(outputs[0].rows.sparkSession)
-    def write(parts: list[Output]) -> None:
-        rows = reduce(DataFrame.unionByName, (part.rows for part in parts))
-        rows.write.save(
-            f"{folder}/{parts[0].name}",
-            format=parts[0].file_format,
+    spark = outputs[0].rows.sparkSession
+    united = _unite(outputs)
+
+    @inheritable_thread_target(spark)
+    def write(output: Output) -> None:
+        output.rows.write.save(
+            f"{folder}/{SPARE}/{output.name}",
+            format=output.file_format,
             mode="overwrite",
             partitionBy=list(partition_by),
             ignoreNullFields=False,
         )
 
-    with ThreadPoolExecutor(len(by_name)) as pool:
-        list(pool.map(write, by_name.values()))
+    with ThreadPoolExecutor(len(united)) as pool:
+        list(pool.map(write, united))
 
+    parts = [""]
+    if partitions is not None:
+        parts = {f"/{partition_folder(spark, partition_by, values)}" for values in partitions}
+    for output in united:
+        live = f"{folder}/{output.name}"
+        for part in parts:
+            exchange_folders(spark, f"{folder}/{SPARE}/{output.name}{part}", live + part)
+        mark_complete(spark, live)
+        if database and output.file_format == "parquet" and _is_for_analysts(output.name):
+            register_table(spark, database, live, output.rows.schema, partition_by)
 
-def register_tables(spark: SparkSession, folder: str, database: str, names: Sequence[str]) -> None:
-    """Enter a dataset's Parquet outputs into the catalog, as external tables of ``database``."""
+
+def publish_routed(
+    folder: str,
+    rows: DataFrame,
+    route: Column,
+    tables: Mapping[str, Sequence[str]],
+    database: str | None = None,
+) -> None:
+    """Replace several Parquet ``tables`` in one pass; ``route`` names the table of each row.
+
+    ``tables`` lists each one's columns. The files also carry the other tables' columns, as nulls.
+    """
+    spark, spare = rows.sparkSession, f"{folder}/{SPARE}/{'+'.join(tables)}"
+    rows.withColumn("table", route).write.parquet(spare, mode="overwrite", partitionBy="table")
+    for name, columns in tables.items():
+        staged, live = f"{spare}/table={name}", f"{folder}/{name}"
+        if not matching_paths(spark, staged):
+            rows.where(F.lit(False)).write.parquet(staged)
+        mark_complete(spark, staged)
+        exchange_folders(spark, staged, live)
+        if database and _is_for_analysts(name):
+            register_table(spark, database, live, rows.select(*columns).schema)
+
+
+def register_table(
+    spark: SparkSession,
+    database: str,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Make the Parquet folder at ``path`` the content of the external table of the same name.
+
+    A table of the same layout is pointed there in one step. Any other is dropped and made anew.
+    """
+    table, location = f"{database}.{basename(path)}", quoted(unquote(full_uri(spark, path)))
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-    for name in names:
-        table, path = f"{database}.{name}", f"{folder}/{name}"
-        if not spark.catalog.tableExists(table):
-            spark.catalog.createTable(table, path, "parquet")
-        if matching_paths(spark, f"{path}/*=*"):
-            spark.catalog.recoverPartitions(table)
-        spark.catalog.refreshTable(table)
+    if not partition_by and _is_plain_parquet(spark, table, schema):
+        spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {location}", [table])
+    else:
+        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        definition = f"({schema.toNullable().toDDL()}) USING parquet {layout}"
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
+        spark.sql(f"CREATE TABLE IDENTIFIER(?) {definition} LOCATION {location}", [table])
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
+def register_tables(spark: SparkSession, folder: str, database: str, names: Sequence[str]) -> None:
+    """``register_table`` for outputs that were published earlier, as their files describe them."""
+    for path in (f"{folder}/{name}" for name in names):
+        schema, partition_by = spark.read.parquet(path).schema, []
+        for column in schema.names:
+            if matching_paths(spark, f"{path}/{'*/' * len(partition_by)}{column}=*"):
+                partition_by.append(column)
+        register_table(spark, database, path, schema, partition_by)
+
+
+def _is_for_analysts(name: str) -> bool:
+    return not name.endswith(QUARANTINE)
+
+
+def _unite(outputs: Iterable[Output]) -> list[Output]:
+    by_name: dict[str, Output] = {}
+    for output in outputs:
+        if earlier := by_name.get(output.name):
+            output = replace(output, rows=earlier.rows.unionByName(output.rows))
+        by_name[output.name] = output
+    return list(by_name.values())
+
+
+def _is_plain_parquet(spark: SparkSession, table: str, schema: StructType) -> bool:
+    if not spark.catalog.tableExists(table):
+        return False
+    details = dict(row[:2] for row in spark.sql("DESC EXTENDED IDENTIFIER(?)", [table]).collect())
+    return (
+        (details["Type"], details.get("Provider")) == ("EXTERNAL", "parquet")
+        and "# Partition Information" not in details
+        and spark.table(table).schema.simpleString() == schema.simpleString()
+    )

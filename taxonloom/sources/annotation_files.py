@@ -1,7 +1,8 @@
 """Genome annotation files: one JSON line per feature.
 
 Every reader returns ``accession``, ``record_type``, ``info``, ``file_name`` and ``malformed``,
-which holds the raw text of a line that isn't one JSON object and is null otherwise.
+which holds the raw text of a line that isn't one JSON object and is null otherwise. A line read
+from a file has that file's whole URI as its ``file_name``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ def landed_annotation_lines(table: DataFrame) -> DataFrame:
 
 
 def _parse(text: DataFrame) -> DataFrame:
-    lines = text.select("value", "_metadata.file_name").where(F.col("value") != "")
+    lines = text.selectExpr("value", "_metadata.file_path AS file_name").where(F.col("value") != "")
     return with_json(lines, "line", "value", ANNOTATION_LINE).selectExpr(
         "line.*", "file_name", "if(line IS NULL, value, NULL) AS malformed"
     )

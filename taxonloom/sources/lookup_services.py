@@ -1,5 +1,6 @@
 """Services that answer one key at a time, and asking them from the executors."""
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -59,11 +60,9 @@ class SnapshotService:
     body_column: str
 
     def connect(self, keys: Sequence[Any]) -> Fetch:
-        """Read the answers to these keys only; their range lets whole row groups be skipped."""
-        column = self.key_column
-        wanted = [(column, ">=", min(keys)), (column, "<=", max(keys)), (column, "in", keys)]
-        dump = pq.read_table(self.path, columns=[column, self.body_column], filters=wanted)
-        bodies = dict(zip(dump[column].to_pylist(), dump[self.body_column].to_pylist()))
+        """Read the answers to these keys only."""
+        rows = _dumped_rows(self.path, self.key_column, keys)
+        bodies = {key: row[self.body_column] for key, row in rows.items()}
 
         def fetch(key: Any) -> Answer:
             if key not in bodies:
@@ -75,6 +74,47 @@ class SnapshotService:
         return fetch
 
 
+@dataclass(frozen=True)
+class ArchiveSnapshotService:
+    """Replays the sample service from a Parquet table in the shape of ``sample_archive``."""
+
+    path: str
+
+    def connect(self, keys: Sequence[Any]) -> Fetch:
+        """Read these accessions' samples only."""
+        rows = _dumped_rows(self.path, "accession", keys)
+
+        def fetch(accession: str) -> Answer:
+            status = rows[accession]["http_status"] if accession in rows else HTTPStatus.NOT_FOUND
+            return status, _sample_json(rows[accession]) if status == HTTPStatus.OK else None
+
+        return fetch
+
+
+def _dumped_rows(path: str, column: str, keys: Sequence[Any]) -> dict[Any, dict]:
+    """The rows with these keys. Their range lets whole row groups be skipped."""
+    wanted = [(column, ">=", min(keys)), (column, "<=", max(keys)), (column, "in", keys)]
+    return {row[column]: row for row in pq.read_table(path, filters=wanted).to_pylist()}
+
+
+def _sample_json(row: dict) -> str:
+    def as_served(entry: dict) -> dict:
+        return dict(zip(("text", "unit", "ontologyTerms"), entry.values()))
+
+    attributes = {
+        name: entries and [entry and as_served(entry) for entry in entries]
+        for name, entries in row["characteristics"] or ()
+    }
+    sample = {
+        "accession": row["accession"],
+        "taxId": row["tax_id"],
+        "release": row["released_at"] and f"{row['released_at']:%Y-%m-%dT%H:%M:%S.%fZ}",
+        "characteristics": None if row["characteristics"] is None else attributes,
+        "relationships": row["relationships"],
+    }
+    return json.dumps(sample)
+
+
 def answer_schema(keys: DataFrame) -> StructType:
     """The key column followed by ``status`` and ``body``."""
     return record(*keys.schema, optional("status", IntegerType()), "body")

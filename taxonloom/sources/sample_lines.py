@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from taxonloom.functions.lists import n_entries, or_zero
+from taxonloom.functions.lists import n_entries
 from taxonloom.functions.text import iso_instant, whole_number
 from taxonloom.operators.validation import quarantine
 from taxonloom.schemas import LANDED_TABLES, RECORD_KINDS, SAMPLE_LINE, optional, record, repeated
@@ -74,13 +74,7 @@ def parse_sample_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         with_json(lines, "sample", "line", SAMPLE_LINE)
-        .withColumns(
-            {
-                **sample_columns(sample),
-                **{name: sample[name] for name in copied},
-                "line_part": sample["line_part"].try_cast("int"),
-            }
-        )
+        .withColumns({**sample_columns(sample), **{name: sample[name] for name in copied}})
         .withColumns({"outcome": outcome, "line": F.when(outcome != ACCEPTED, F.col("line"))})
         .drop("sample")
     )
@@ -98,20 +92,17 @@ def refused_lines(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def count_line_records(
-    spark: SparkSession, path: str, partitions: Sequence[str], *extra_keys: StructField
+    spark: SparkSession, path: str | list[str], partitions: Sequence[str], *extra_keys: StructField
 ) -> DataFrame:
     """An outline of each line that a job of this library wrote, without reading its attributes.
 
-    Gives accession, tax_id, origin, project_name, ``extra_keys``, ``RECORD_COUNTS`` and n_samples,
-    which is 0 for a line that only continues another and else 1.
+    Gives accession, tax_id, origin, project_name, ``extra_keys``, the data lists with just their
+    records' ids, and ``RECORD_COUNTS``.
     """
     lists = [repeated(kind.sample_list, record(kind.id_field)) for kind in RECORD_KINDS]
-    numbers = [optional(name, LongType()) for name in ("taxId", "line_part")]
-    outline = record("accession", "origin", "project_name", *numbers, *extra_keys, *lists)
-    counts = {name: n_entries(field.name) for name, field in zip(RECORD_COUNTS, lists)}
-    outlines = spark.read.json(path, record(*outline, *partitions), mode="FAILFAST")
-    return (
-        with_empty_partitions(outlines, partitions)
-        .withColumns({**counts, "n_samples": (or_zero("line_part") == 0).cast("int")})
-        .withColumnRenamed("taxId", "tax_id")
+    own = record("accession", optional("taxId", LongType()), "origin", "project_name", *extra_keys)
+    outlines = spark.read.json(path, record(*own, *lists, *partitions), mode="FAILFAST")
+    counts = {name: n_entries(field.name).cast("long") for name, field in zip(RECORD_COUNTS, lists)}
+    return with_empty_partitions(outlines, partitions).withColumns(
+        {"tax_id": F.col("taxId"), **counts}
     )

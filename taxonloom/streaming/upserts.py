@@ -58,8 +58,7 @@ def _stored_rows(table: KeyedTable, arrived: DataFrame, batch_id: int) -> DataFr
     """What the table held for the arrived keys before this batch, also when it is repeated."""
     if batch_id == 0:
         return arrived.limit(0)
-    stored = table.read(before=batch_id).select(arrived.columns)
-    return stored.join(arrived, list(table.keys), "semi")
+    return table.look_up(arrived, before=batch_id).select(arrived.columns)
 
 
 def _start(

@@ -8,7 +8,7 @@ import pytest
 
 from taxonloom.analytics import genes
 from taxonloom.operators.annotations import annotation_rows
-from taxonloom.plans.loads import load_annotations
+from taxonloom.plans.loads import load_annotations, read_annotations
 from taxonloom.schemas import ANNOTATION_KEYS, ANNOTATIONS
 from taxonloom.sources.annotation_files import landed_annotation_lines
 from tests.comparing import by_key
@@ -79,18 +79,26 @@ def test_the_load_takes_matching_files_and_quarantines_bad_lines(spark, tmp_path
     for _ in range(2):
         load_annotations(spark, str(tmp_path), str(tmp_path), "genomes")
 
-    table = spark.read.parquet(str(tmp_path / "genomes" / "annotations"))
+    table = read_annotations(spark, str(tmp_path), "genomes")
     assert table.columns == ANNOTATIONS.names
     assert table.select("accession", "gene_id").collect() == [("A1", "g")] * 2
     refused = spark.read.parquet(str(tmp_path / "genomes" / "annotations_quarantine"))
     assert sorted(refused.select("key", "reason", "payload").collect()) == [
-        ("annotations.jsonl", "malformed", f"[{good}]"),
-        ("annotations.jsonl", "malformed", good + " x"),
-        ("annotations_1.jsonl", "malformed", good[:30]),
-        ("annotations_1.jsonl", "no_accession", '{"info":"tag x"}'),
+        (f"file:{tmp_path}/annotations.jsonl", "malformed", f"[{good}]"),
+        (f"file:{tmp_path}/annotations.jsonl", "malformed", good + " x"),
+        (f"file:{tmp_path}/annotations_1.jsonl", "malformed", good[:30]),
+        (f"file:{tmp_path}/annotations_1.jsonl", "no_accession", '{"info":"tag x"}'),
     ]
 
 
+def test_the_load_reads_its_input_once(spark, tmp_path):
+    (tmp_path / "annotations.jsonl").write_text('{"accession": "A1"}\n{}')
+    spark.sparkContext.setJobGroup("annotation load", "")
+    load_annotations(spark, str(tmp_path), str(tmp_path), "genomes")
+    spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("annotation load")) == 1
+
+
 def features(frame, *rows):
     names = ("record_type", "gene_id", "transcript_id", "exon_number", "exon_id")
     return frame(ANNOTATIONS.simpleString(), [dict(zip(names, row), accession="A") for row in rows])

@@ -6,7 +6,7 @@ import pytest
 
 from taxonloom import cli
 from taxonloom.sinks.dataset import Output, publish
-from tests.builders import line, sample
+from tests.builders import line, run, sample, study, taxon
 
 RECEIVER = "taxonloom.sinks.search_index:FolderReceiver"
 
@@ -19,12 +19,15 @@ COMMANDS = {
     "load-annotations --input {files} --output {out} --dataset d": "d/annotations",
     "load-samples --input {files}/studies --output {out}": "samples",
     "load-pages --data {data} --output {out}": "read_runs",
+    "sample-parts --data {data} --output {out} --part-size 3": "sample_parts/programme=*",
+    "document-parts --data {data} --output {out} --part-size 9": "species_document_parts",
+    "fetch-hosts --data {data} --url x:{{key}} --output {out}": "sample_archive.parquet",
     "crossref --data {data} --output {out}": "assembly_crossref",
     "portal-table --data {data} --output {out}": "portal",
     f"search-index --data {{data}} --receiver {RECEIVER} --target {{out}}": "doc-species-*",
     "lookup-table --input {data}/samples.parquet --key tax_id --url x:{{key}} --output {out}": "*",
-    "upsert-runs --data {data} --output {out}": "runs/*-changes-*",
-    "refresh-species --data {data} --output {out}": "species/*-changes-*",
+    "upsert-runs --data {data} --output {out}": "runs/**/*-changes-*",
+    "refresh-species --data {data} --output {out}": "species/**/*-changes-*",
     "sample-history --data {data} --output {out}": "sample_history",
     "stream-routing --data {data} --output {out}": "routes/route=specimen",
     "stream-samples --data {data} --output {out}": "latest_samples",
@@ -57,6 +60,27 @@ def test_subcommand(data_root, files, tmp_path, command):
     assert list(places["out"].glob(COMMANDS[command]))
 
 
+def test_a_harvest_is_delivered_rolled_up_into_tables_and_indexed(spark, land, tmp_path, capsys):
+    landing = land(
+        study_registry=[study("ST1", "Census", "north"), study("ST1", "Census", "south")],
+        sample_archive=[sample("S1")],
+        read_runs=[run("R1")],
+        taxon_xml=[taxon(1)],
+    )
+    for command in (
+        "deliver --data {data} --output {out} --buckets north={out}/n south={out}/s",
+        "harvest --data {data} --output {out} --programmes north",
+        "rollup-programmes --data {data} --input {out} --output {out} --database chained",
+        f"index-documents --input {{out}} --receiver {RECEIVER} --target {{out}}",
+    ):
+        cli.main([word.format(data=landing.folder, out=tmp_path) for word in command.split()])
+    assert len(list(tmp_path.glob("?/ST1.jsonl/part-*"))) == 2
+    assert "south waits for ST1" in capsys.readouterr().out
+    specimens = spark.sql("SELECT programme, biosample_id FROM chained.specimens")
+    assert specimens.collect() == [("north", "S1")]
+    assert len(list(tmp_path.glob("doc-north-*"))) == 1
+
+
 def test_a_registered_table_follows_its_folder(spark, frame, tmp_path):
     for rows in ([(1, "north")], [(2, "north"), (3, "south")]):
         output = Output("counts", frame("n INT, programme STRING", rows))

@@ -77,14 +77,25 @@ def test_periods_run_across_slice_bounds(frame, skewed):
     assert sorted(periods.collect()) == expected
 
 
-def test_large_groups_are_cut_in_order_and_lose_nothing(frame, skewed):
-    rows = skewed + [("copies", 0, 0)] * 250
-    source = frame(ROWS, rows)
-    sizes = source.groupBy("key").agg(F.count("*").alias("size"))
-    split = groups.split_large_groups(source, sizes, ["turn"], F.lit(1), 100, "part")
+def test_groups_are_cut_into_parts_in_order_and_lose_nothing(frame, skewed):
+    rows = skewed + [("copies", 0, 7)] * 250
+    pieces = frame(ROWS, rows).withColumn("entries", F.array("turn", "value"))
+    cut = groups.cut_into_parts(pieces, ["key"], ["turn"], 99)
     expected = [
-        (*row, i // 100 if len(group) > 100 else None)
-        for group in per_key(rows).values()
-        for i, row in enumerate(group)
+        (key, place, entry, place // 99, -(-2 * len(group) // 99))
+        for key, group in per_key(rows).items()
+        for place, entry in enumerate(entry for row in group for entry in row[1:])
     ]
-    assert sorted(split.collect()) == expected
+    assert sorted(cut.select("key", "place", "entry", "part", "n_parts").collect()) == expected
+
+
+def test_a_large_group_is_sorted_in_slices_and_still_gives_one_list(frame, skewed):
+    rows = skewed + skewed[:50]
+    source = frame(ROWS, rows).repartition(5)
+    pieces = source.select("key", "turn", F.array("turn", "value").alias("entries"))
+    weights = source.withColumn("weight", F.lit(2))
+    presorted = groups.presort_large_groups(pieces, ["key"], weights, slice_entries=100)
+    assert 10 < presorted.where("key = 'hot'").count() < 60
+    assert dict(groups.join_in_turn(presorted, ["key"]).collect()) == {
+        key: [entry for row in group for entry in row[1:]] for key, group in per_key(rows).items()
+    }

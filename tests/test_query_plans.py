@@ -63,6 +63,16 @@ def test_species_summaries_read_one_field_of_each_run_and_build_no_lists(spark,
     assert not re.search("fastq_ftp|ontology_terms|collect_list", plan)
 
 
+def test_run_data_stays_out_of_the_name_and_host_joins(spark, data_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(species.exported_rollup(session, data_dir).documents)
+    exchanges = re.findall(r"Exchange\nInput.*?: (.*)\nArguments: hashpartitioning\((\w+)", plan)
+    assert "organism" in {key for _, key in exchanges}
+    assert [key for columns, key in exchanges if "experiment" in columns] == ["role", "tax_id"]
+    assert "sample_archive" not in plan and "link#" not in plan
+
+
 def test_runs_are_trimmed_per_sample_before_the_shuffle(spark, data_dir, plan_of):
     assert "row_number(), 1000, Partial" in plan_of(runs.sample_run_lists(spark, data_dir))
 

@@ -1,18 +1,20 @@
 """The species roll-up and what is served from its documents."""
 
 import json
-from collections import Counter
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from taxonloom.operators.documents import DOCUMENT_FIELDS
-from taxonloom.plans.portal import load_portal_table
-from taxonloom.plans.rollup import DOCUMENTS, Rollup, run_rollup
+from taxonloom.operators.documents import DOCUMENT_FIELDS, DOCUMENT_LISTS
+from taxonloom.plans.portal import index_written_documents, load_portal_table
+from taxonloom.plans.rollup import DOCUMENT_PARTS, DOCUMENTS, Rollup, run_rollup
 from taxonloom.queries import species
 from taxonloom.schemas import ASSEMBLY_FIELDS, PORTAL, RUN_FIELDS, SPECIMENS
 from taxonloom.sinks.dataset import publish
 from taxonloom.vocabulary import RANKS, ROLE_PREFIXES
-from tests.builders import json_lines, line, metagenome, runs, sample, symbiont, taxon
+from taxonloom.workspace import materialize
+from tests.builders import as_json, day, json_lines, line, metagenome, runs, sample, symbiont, taxon
 from tests.comparing import assert_same_rows, run_sql
 
 ASSEMBLY = {"accession": "A1", "description": "draft"}
@@ -174,31 +176,87 @@ def crowded(land):
     return land(samples=rows, taxon_xml=[taxon(1), taxon(2), taxon(3)])
 
 
-def test_the_parts_of_a_large_document_add_up_to_the_whole(crowded, tmp_path):
-    rollup = Rollup(crowded.read("samples"), crowded, max_document_entries=20)
-    publish(str(tmp_path), rollup.document_output())
-    documents = json_lines(tmp_path / DOCUMENTS)
-    parts = sorted((d for d in documents if d["tax_id"] == 1), key=lambda d: d["part"])
+@pytest.mark.parametrize("max_entries", [1, 4, 1000])
+def test_the_parts_of_a_document_add_up_to_the_whole(land, tmp_path, max_entries):
+    landing = land(samples=SAMPLES, **LOOKUPS)
+    rollup = Rollup(landing.read("samples"), landing)
+    publish(str(tmp_path), rollup.document_parts_output(max_entries))
+    parts = sorted(json_lines(tmp_path / DOCUMENT_PARTS), key=lambda part: part["part"])
+    assert all((part["part"], part["n_parts"]) == (i, len(parts)) for i, part in enumerate(parts))
+    assert joined([part["document"] for part in parts], max_entries) == expected_document()
 
-    assert [part["part"] for part in parts] == [0, 1, 2, 3, 4]
-    assert [run["run_accession"] for part in parts for run in part["experiment"]] == [
-        f"R{i}{letter}" for i in range(0, 60, 2) for letter in "ab"
-    ]
-    assert [tuple(d) for d in documents if d["tax_id"] == 3] == [DOCUMENT_FIELDS]
 
+def joined(parts, max_entries):
+    """The whole document, from parts that are all full but the last and follow the lists' order."""
+    lists = [[i for i, name in enumerate(DOCUMENT_LISTS) for _ in part[name]] for part in parts]
+    assert {len(own) for own in lists[:-1]} <= {max_entries} and 0 < len(lists[-1]) <= max_entries
+    assert sum(lists, []) == sorted(sum(lists, []))
+    whole = {name: [entry for part in parts for entry in part[name]] for name in DOCUMENT_LISTS}
+    assert all(part | whole == parts[0] | whole for part in parts)
+    return parts[0] | whole
 
-def test_all_parts_of_a_failing_species_go_to_the_portal_error_table(spark, crowded, tmp_path):
-    rollup = Rollup(crowded.read("samples"), crowded, max_document_entries=20)
-    load_portal_table(rollup.documents, str(tmp_path))
-    loaded, failed = (spark.read.parquet(str(tmp_path / n)) for n in ("portal", "portal_errors"))
 
-    assert loaded.schema.simpleString() == PORTAL.simpleString()
-    assert Counter(row.tax_id for row in loaded.collect()) == {1: 5, 3: 1}
-    errors = failed.collect()
-    assert {(row.tax_id, *row.failed_paths, row.n_failures) for row in errors} == {
-        (2, "specimens.organism", 1)
+def test_exported_parts_agree_with_the_written_documents(spark, damaged_data_dir):
+    parts = defaultdict(list)
+    for row in species.species_document_parts(spark, damaged_data_dir).sort("part").collect():
+        document = json.loads(row.document)
+        parts[row.tax_id].append(document)
+        entries = [entry for name in DOCUMENT_LISTS for entry in document[name]]
+        ids = [
+            entry.get("accession", entry.get("run_accession")) if isinstance(entry, dict) else entry
+            for entry in entries
+        ]
+        assert (row.n_entries, row.entry_ids) == (len(ids), ids)
+    whole = species.species_documents(spark, damaged_data_dir).collect()
+    assert {tax_id: joined(own, 50) for tax_id, own in parts.items()} == {
+        row.tax_id: json.loads(row.document) for row in whole
     }
-    assert sum(len(row.specimens) for row in errors) == 31
+
+
+def test_a_failing_species_goes_whole_to_the_portal_error_table(spark, crowded, tmp_path):
+    load_portal_table(Rollup(crowded.read("samples"), crowded), str(tmp_path), "served")
+    loaded = spark.table("served.portal")
+    assert loaded.schema.simpleString() == PORTAL.simpleString()
+    assert sorted((row.tax_id, len(row.raw_data)) for row in loaded.collect()) == [(1, 60), (3, 0)]
+    (error,) = spark.table("served.portal_errors").collect()
+    assert (error.tax_id, error.failed_paths, error.n_failures) == (2, ["specimens.organism"], 1)
+    assert len(error.specimens) == 31
+
+
+def test_a_taxon_of_402_000_runs_is_one_document_one_row_and_one_index_id(spark, land, tmp_path):
+    landing, thousand = land(taxon_xml=[taxon(1)]), runs(*map(str, range(1000)))
+    land(samples=[sample("S", organism="Name", experiments=thousand)])
+    copies = landing.read("samples").withColumn("copy", F.expr("explode(sequence(1000, 1401))"))
+    named = copies.repartition(8).withColumn("accession", F.concat("accession", "copy"))
+    rollup, folder = Rollup(materialize(named), landing), str(tmp_path)
+
+    publish(folder, rollup.document_output())
+    (text,) = filter(None, (path.read_text() for path in (tmp_path / DOCUMENTS).glob("part-*")))
+    document = json.loads(text, object_hook=lambda fields: fields.get("run_accession", fields))
+    assert tuple(document) == DOCUMENT_FIELDS
+    assert document["experiment"] == [str(i) for i in range(1000)] * 402
+    assert [r["accession"] for r in document["records"]] == [f"S{i}" for i in range(1000, 1402)]
+
+    load_portal_table(rollup, folder)
+    assert spark.read.parquet(f"{folder}/portal").selectExpr(
+        "tax_id", "size(raw_data.run_accession)"
+    ).collect() == [(1, 402_000)]
+
+    def note_ids(actions):
+        for action in actions:
+            (tmp_path / f"id-{action['_id']}").touch(exist_ok=False)
+
+    index_written_documents(spark, folder, note_ids, day(0))
+    assert [path.name for path in tmp_path.glob("id-*")] == ["id-1"]
+
+
+def test_copies_of_a_sample_are_ordered_by_organism_and_unknown_keys_are_ignored(land, tmp_path):
+    copies = [as_json(sample("S1", organism=name)) | {"line_part": 1} for name in (None, *"cab")]
+    (tmp_path / "in.jsonl").write_text("\n".join(map(json.dumps, copies + copies[-1:])))
+    run_rollup(land(**LOOKUPS), str(tmp_path / "in.jsonl"), str(tmp_path), "out")
+    (document,) = json_lines(tmp_path / "out" / DOCUMENTS)
+    assert [record["organism"]["text"] for record in document["records"]] == [*"abbc", None]
+    assert document["organism"] == "a"
 
 
 def test_written_documents_agree_with_the_sql_of_their_pieces(spark, damaged_data_dir):

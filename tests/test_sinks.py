@@ -13,12 +13,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from taxonloom.plans import upserts
+from taxonloom.plans.host_chains import fetch_host_chains
 from taxonloom.plans.lookup_table import build_lookup_table
-from taxonloom.schemas import record
+from taxonloom.plans.portal import index_written_documents
+from taxonloom.plans.rollup import DOCUMENTS
+from taxonloom.schemas import STRING, record
+from taxonloom.sinks.dataset import Output, publish
 from taxonloom.sinks.keyed_table import KeyedTable
 from taxonloom.sinks.search_index import FolderReceiver, send_to_index
 from taxonloom.sources import lookup_services
-from tests.builders import day, line, page, run, sample, taxon
+from taxonloom.sources.landing import Landing, readable
+from tests.builders import day, line, metagenome, page, run, sample, symbiont, taxon
 from tests.comparing import by_key
 
 LOAD_TIME = datetime(2025, 3, 1, 0, 30, 59, tzinfo=timezone(timedelta(hours=1)))
@@ -32,7 +37,56 @@ def test_a_keyed_table_equals_a_dict_through_upserts_deletes_and_rewrites(spark,
         states.append({key: value for key, value in (states[-1] | changes).items() if value != "x"})
         assert dict(table.read().collect()) == states[-1]
     assert dict(table.read(before=3).collect()) == states[3]
-    assert len(list(tmp_path.glob("*-full-*"))) == 2
+    assert len(list(tmp_path.rglob("*-full-*"))) == 2
+
+
+def test_old_copies_do_not_pile_up(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for value in range(12):
+        table.commit(frame("key INT, value INT", [(1, value)]))
+    assert table.read().collect() == [(1, 11)] and table.read(before=11).collect() == [(1, 10)]
+    assert len(list(tmp_path.rglob("part-*"))) <= 4
+
+
+def test_a_lookup_skips_the_stored_rows_of_other_keys(spark, tmp_path):
+    session = spark.newSession()
+    for setting in ("spark.sql.adaptive.enabled", "spark.sql.exchange.reuse"):
+        session.conf.set(setting, "false")
+    table = KeyedTable(session, str(tmp_path), ["id"])
+    table.commit(session.range(200_000).withColumn("batch", F.lit(0)))
+    for batch in (1, 2):
+        table.commit(session.range(1000).withColumn("batch", F.lit(batch)))
+
+    found = table.look_up(session.range(7, 8))
+    assert found.collect() == [(7, 2)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    rows_read = (leaves.apply(i).metrics().apply("numOutputRows") for i in range(leaves.size()))
+    assert sum(metric.value() for metric in rows_read) < 40_000
+
+
+def test_a_failed_write_keeps_every_old_output(spark, frame, tmp_path):
+    def published(first, second):
+        publish(str(tmp_path), Output("first", first), Output("second", second))
+        return stored()
+
+    def stored():
+        return [spark.read.parquet(str(tmp_path / name)).first().n for name in ("first", "second")]
+
+    old, new = frame("n INT", [(1,)]), frame("n INT", [(2,)])
+    assert published(old, old) == [1, 1]
+    with pytest.raises(PySparkException, match="stopped"):
+        published(new, new.repartition(2).where(F.assert_true(F.rand() > 1, "stopped").isNull()))
+    assert stored() == [1, 1] and published(new, new) == [2, 2]
+
+
+def test_named_tables_are_replaced_whatever_they_held(spark, frame, tmp_path):
+    spark.sql("CREATE DATABASE named")
+    for name in ("counts", "bystander"):
+        frame("other STRING", [("earlier",)]).write.saveAsTable(f"named.{name}")
+    for n, folder in enumerate(["first place", "first place", "second place"]):
+        publish(str(tmp_path / folder), Output("counts", frame("n INT", [(n,)])), database="named")
+        assert spark.table("named.counts").collect() == [(n,)]
+    assert spark.table("named.bystander").collect() == [("earlier",)]
 
 
 def test_a_stopped_or_repeated_commit_leaves_the_table_as_it_was(spark, frame, tmp_path):
@@ -41,7 +95,7 @@ def test_a_stopped_or_repeated_commit_leaves_the_table_as_it_was(spark, frame, t
     table.commit(old)
     table.commit(new)
     # As if the job had stopped after its files were in place but before it marked them.
-    next(tmp_path.glob("*-changes-*/_SUCCESS")).unlink()
+    next(tmp_path.rglob("*-changes-*/_SUCCESS")).unlink()
     table.commit(new, version=0)
     assert table.read().collect() == [(1, "old")]
     table.commit(new)
@@ -60,7 +114,7 @@ def test_stale_run_reports_overwrite_nothing_however_often_they_come(land, tmp_p
     )
     for _ in range(2):
         table = upserts.run_table(landing, str(tmp_path))
-        upserts.upsert_run_reports(table, landing.read("api_pages"))
+        upserts.upsert_run_reports(table, landing.read("api_pages"), str(tmp_path))
         stored = dict(table.read().select("run_accession", "base_count").collect())
         assert stored == {"newer": 2, "same": 2, "older": 1, "undated": 1, "new": 2, "R": 1}
 
@@ -119,6 +173,46 @@ def test_a_batch_that_cannot_be_delivered_fails_the_load(documents):
         send_to_index(documents, refuse, "species", LOAD_TIME)
 
 
+def test_written_documents_are_indexed_unchanged_under_their_programme(spark, frame, tmp_path):
+    def indexed(*rows):
+        lines = Output(DOCUMENTS, frame("programme STRING, value STRING", list(rows)), "text")
+        publish(str(tmp_path), lines, partition_by=["programme"])
+        return index_written_documents(spark, str(tmp_path), receiver, LOAD_TIME)
+
+    receiver, text = FolderReceiver(str(tmp_path / "index")), '{"tax_id":7,"unknown":null}'
+    names = ["a/b=c-20250228-2330", "north-20250228-2330"]
+    assert sorted(indexed(("north", text), ("a/b=c", text))) == names
+    assert sorted(receiver.stored(spark, STRING).collect()) == [(name, "7", text) for name in names]
+    with pytest.raises(PySparkException, match="unreadable document"):
+        indexed(("north", text[:-1]))
+
+
+def test_host_chains_are_fetched_once_and_can_stand_in_for_the_archive(land, tmp_path):
+    @dataclass
+    class Service:
+        archive: lookup_services.LookupService
+
+        def connect(self, keys):
+            for key in keys:
+                (tmp_path / f"asked {key}").touch(exist_ok=False)
+            return self.archive.connect(keys)
+
+    note = [{"text": "t", "unit": "u", "ontology_terms": ["o"]}, None]
+    chain = [metagenome("M1", "M2"), metagenome("M2", "H"), metagenome("L", "L")]
+    starts = [symbiont("a", "M2"), symbiont("b", ""), metagenome("c", "M1"), metagenome("d", "L")]
+    landing = land(
+        samples=starts,
+        sample_archive=[*chain, sample("H", derived_from="above", note=note, released_at=day(1))],
+    )
+    service = Service(lookup_services.ArchiveSnapshotService(landing.path("sample_archive")))
+    for _ in range(2):
+        fetched = fetch_host_chains(landing.read("samples"), service, str(tmp_path))
+    depths = dict(fetched.select("accession", "depth").collect())
+    assert depths == {"": 1, "M1": 1, "M2": 1, "L": 1, "H": 3}
+    replacement = readable(Landing(landing.spark, str(tmp_path)).read("sample_archive"))
+    assert sorted(replacement.collect()) == sorted(landing.read("sample_archive").collect())
+
+
 def test_a_stopped_lookup_resumes_with_the_keys_it_lacks(spark, frame, tmp_path):
     @dataclass
     class Service:
@@ -140,15 +234,15 @@ def test_a_stopped_lookup_resumes_with_the_keys_it_lacks(spark, frame, tmp_path)
     first, second, path = tmp_path / "first", tmp_path / "second", str(tmp_path / "table")
     first.mkdir()
     second.mkdir()
-    keys = frame("key INT", [(key % 30,) for key in range(90)] + [(None,)])
+    keys = frame("key INT", [(key % 300,) for key in range(900)] + [(None,)])
     with pytest.raises(PySparkException, match="service is down"):
-        build_lookup_table(keys, Service(first, 1), path, callers=1, keys_per_commit=10)
-    answers = build_lookup_table(keys, Service(second, 99), path)
+        build_lookup_table(keys, Service(first, 1), path, callers=1)
+    answers = build_lookup_table(keys, Service(second, 999), path)
 
-    assert asked(first) and asked(second) == set(range(30)) - asked(first)
+    assert asked(first) and asked(second) == set(range(300)) - asked(first)
     assert sorted(answers.collect()) == [
         (0, 500, None),
-        *[(key, 200, str(60 // key)) for key in range(1, 30)],
+        *[(key, 200, str(60 // key)) for key in range(1, 300)],
     ]
 
 
