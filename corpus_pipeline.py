@@ -6,6 +6,8 @@ Null and empty texts pass every filter, null ids, languages and sources are valu
 texts of any length are read whole, and no documents give no documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from taxonloom.llm.queries import MIX
 from taxonloom.llm.shingles import Similarity
 from taxonloom.llm.tables import DOCUMENT_COLUMNS, is_held_out, read_table
 from taxonloom.llm.toxicity import train_toxicity_model
-from taxonloom.workspace import materialize
+from taxonloom.session import build_session
+from taxonloom.sinks.dataset import Output, publish
+from taxonloom.workspace import materialize, temporary_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,3 +85,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder, and publish the mix as ``training_mix``."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="folder to write to")
+    args, spark = parser.parse_args(), build_session("corpus pipeline")
+    with temporary_scratch(spark):
+        publish(args.output, Output("training_mix", run(spark, args.data)))
+
+
+if __name__ == "__main__":
+    main()
