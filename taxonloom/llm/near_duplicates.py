@@ -137,7 +137,7 @@ def _pairs_across(placed: DataFrame, similarity: Similarity, tile_rows: int) ->
 
     A bucket is cut into tiles. Only the members outside its largest component visit each tile.
     """
-    members = placed.select("node", "component", "screen", _buckets())
+    members = placed.select("node", "component", _buckets())
     mixed = materialize(
         members.groupBy("bucket", "component")
         .count()
@@ -150,7 +150,7 @@ def _pairs_across(placed: DataFrame, similarity: Similarity, tile_rows: int) ->
         )
         .where("is_open")
     )
-    members = members.join(mixed, "bucket")
+    members = members.join(mixed, "bucket").join(placed.select("node", "screen"), "node")
     residents = members.select(
         "bucket",
         F.pmod(F.xxhash64("node"), "n_tiles").alias("tile"),
