@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom.execution import join_back
-from taxonloom.llm.shingles import Similarity
+from taxonloom.llm.shingles import SCREEN_FIELDS, Similarity
 from taxonloom.llm.tables import broadcast_if_small, row_key
 from taxonloom.operators.graphs import connected_components
 from taxonloom.workspace import materialize, materialize_measuring
@@ -119,7 +119,7 @@ def _with_shared_halves(sets: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("half")).alias("halves"))
         .where(F.size("halves") > 1)
     )
-    screens = sets.select("node", "key", F.struct("n_shingles", "parity").alias("screen"))
+    screens = sets.select("node", "key", F.struct(*SCREEN_FIELDS).alias("screen"))
     return kept.join(screens, "node")
 
 
@@ -136,6 +136,7 @@ def _pairs_across(placed: DataFrame, similarity: Similarity, tile_rows: int) ->
     """The pairs that share a bucket, lie in different components and pass the screen.
 
     A bucket is cut into tiles. Only the members outside its largest component visit each tile.
+    A pair that meets in many tables comes only from the one of its two lowest shared halves.
     """
     members = placed.select("node", "component", _buckets())
     mixed = materialize(
@@ -150,22 +151,24 @@ def _pairs_across(placed: DataFrame, similarity: Similarity, tile_rows: int) ->
         )
         .where("is_open")
     )
-    members = members.join(mixed, "bucket").join(placed.select("node", "screen"), "node")
+    members = members.join(mixed, "bucket").join(placed.select("node", "screen", "halves"), "node")
     residents = members.select(
         "bucket",
         F.pmod(F.xxhash64("node"), "n_tiles").alias("tile"),
-        F.struct("node", "component", "screen").alias("resident"),
+        F.struct("node", "component", "screen", "halves").alias("resident"),
     )
     visitors = members.where(F.col("component") != F.col("largest")).withColumn(
         "tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
     )
-    theirs = F.col("resident.component")
+    theirs, shared = F.col("resident.component"), F.array_intersect("halves", "resident.halves")
+    is_first_meeting = F.xxhash64(F.slice(shared, 1, 2)) == F.col("bucket")
+    may_link = similarity.may_link(F.col("screen"), F.col("resident.screen"))
     pairs = (
         visitors.join(residents, ["bucket", "tile"])
         .where((theirs == F.col("largest")) | (theirs < F.col("component")))
-        .where(similarity.may_link(F.col("screen"), F.col("resident.screen")))
+        .where(F.when(may_link, is_first_meeting))
     )
-    return _ordered(pairs.select("node", F.col("resident.node").alias("other"))).distinct()
+    return _ordered(pairs.select("node", F.col("resident.node").alias("other")))
 
 
 def _confirmed(

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from taxonloom.llm.batches import map_texts, split_words
 
-_SKETCH = "struct<n_shingles: long, fingerprint: binary, halves: array<long>, parity: array<long>>"
+SCREEN_FIELDS = ("n_shingles", "parity", "short_parity")
+
+_SKETCH = """struct<n_shingles: long, fingerprint: binary, halves: array<long>,
+                    parity: array<long>, short_parity: array<long>>"""
 _SHINGLES_AT_ONCE = 1024
-_MIN_PARITY_BITS = 256
+_SHORT_WORDS = 4
 _ODD_CONSTANT = 0x9E3779B97F4A7C15
 
 
@@ -51,22 +54,27 @@ class Similarity:
         return map_texts(self._sketches, _SKETCH, text)
 
     def may_link(self, a: Column, b: Column) -> Column:
-        """False only if the ``n_shingles`` and ``parity`` of two sets rule a link out.
+        """False only if the ``SCREEN_FIELDS`` of two sketches rule a link out.
 
         Each shingle flips one bit of the bitmap, so two bitmaps differ in no more bits than the
-        sets do in shingles. Bitmaps grow with their sets, and the longer one is folded in half.
+        sets do in shingles. That also holds for bitmaps folded to one length. The shortest folding
+        is tried first, because Spark can compile its comparison.
         """
         m, n, x, y = a["n_shingles"], b["n_shingles"], a["parity"], b["parity"]
-        width = F.least(F.size(x), F.size(y))
+        percent, width = self.min_percent, F.least(F.size(x), F.size(y))
 
         def add_differing(total: Column, i: Column) -> Column:
             folded = F.coalesce(F.get(x, i + width), F.get(y, i + width), F.lit(0))
             return total + F.bit_count(x[i].bitwiseXOR(y[i]).bitwiseXOR(folded))
 
-        differing = F.aggregate(F.sequence(F.lit(0), width - 1), F.expr("0L"), add_differing)
-        percent = self.min_percent
-        return (100 * F.least(m, n) >= percent * F.greatest(m, n)) & (
-            (100 + percent) * differing <= (100 - percent) * (m + n)
+        def is_close(n_differing: Column) -> Column:
+            return (100 + percent) * n_differing <= (100 - percent) * (m + n)
+
+        short = (a["short_parity"][i].bitwiseXOR(b["short_parity"][i]) for i in range(_SHORT_WORDS))
+        return (
+            (100 * F.least(m, n) >= percent * F.greatest(m, n))
+            & is_close(sum(map(F.bit_count, short)))
+            & is_close(F.aggregate(F.sequence(F.lit(0), width - 1), F.expr("0L"), add_differing))
         )
 
     def links(self, text: str, other: str) -> Column:
@@ -99,7 +107,7 @@ class Similarity:
 
     def _sketch(self, words: np.ndarray, multipliers: np.ndarray) -> tuple:
         if not len(words):
-            return 0, None, None, None
+            return 0, None, None, None, None
         width = min(self.shingle_words, len(words))
         shingles = np.zeros(len(words) - width + 1, np.uint64)
         for i in range(width):
@@ -110,10 +118,11 @@ class Similarity:
         parts = np.split(shingles, range(_SHINGLES_AT_ONCE, len(shingles), _SHINGLES_AT_ONCE))
         minhashes = np.min([(multipliers[..., None] * part).min(axis=-1) for part in parts], axis=0)
         halves = _scramble(minhashes).sum(axis=1).view(np.int64)
-        n_bits = max(_MIN_PARITY_BITS, 1 << len(shingles).bit_length())
+        n_bits = max(64 * _SHORT_WORDS, 1 << len(shingles).bit_length())
         flips = np.bincount(shingles.view(np.int64) & (n_bits - 1), minlength=n_bits)
         parity = np.packbits(flips & 1).view(np.int64)
-        return len(shingles), xxhash.xxh3_128_digest(shingles), halves, parity
+        short_parity = np.bitwise_xor.reduce(parity.reshape(-1, _SHORT_WORDS))
+        return len(shingles), xxhash.xxh3_128_digest(shingles), halves, parity, short_parity
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
