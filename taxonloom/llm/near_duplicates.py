@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom.execution import join_back
+from taxonloom.llm.components import between_components, label_components, ordered_pairs, relabelled
 from taxonloom.llm.shingles import SCREEN_FIELDS, Similarity
 from taxonloom.llm.tables import broadcast_if_small, row_key
-from taxonloom.operators.graphs import connected_components
 from taxonloom.workspace import materialize, materialize_measuring
 
 TILE_ROWS = 256
@@ -81,7 +81,7 @@ def _classified(documents: DataFrame, similarity: Similarity, tile_rows: int) ->
 def _components(
     sets: DataFrame, texts: DataFrame, similarity: Similarity, tile_rows: int
 ) -> DataFrame:
-    """``node`` and ``component`` for the distinct sets, but for each component's lowest node."""
+    """``node`` and ``component`` for at least those distinct sets that have a link."""
     crowded = materialize(_with_shared_halves(sets))
     members = crowded.select("node", _buckets())
     pivots = (
@@ -96,17 +96,19 @@ def _components(
         .distinct()
         .join(screens, "node")
         .join(screens.toDF("other", "other_screen"), "other")
-        .where(similarity.may_link(F.col("screen"), F.col("other_screen")))
-        .select("node", "other")
+        .withColumn("may_link", similarity.may_link(F.col("screen"), F.col("other_screen")))
+        .select("node", "other", "may_link")
     )
-    joined = materialize(connected_components(_confirmed(tried, crowded, texts, similarity)))
+    texts = _texts_of(tried, crowded, texts)
+    joined = label_components(_confirmed(tried.where("may_link"), texts, similarity))
 
-    across = _pairs_across(_with_component(crowded, joined), similarity, tile_rows)
-    untried = across.join(_ordered(tried), ["node", "other"], "anti")
-    untried, n_untried = materialize_measuring(untried, F.count("*"))
-    if not n_untried:
-        return joined
-    return connected_components(joined.union(_confirmed(untried, crowded, texts, similarity)))
+    placed = materialize(_with_component(crowded, joined))
+    across = _pairs_across(placed, similarity, tile_rows)
+    untried = across.join(ordered_pairs(tried), ["node", "other"], "anti")
+    bridges = between_components(_confirmed(untried, texts, similarity), placed)
+    bridges, n_bridges = materialize_measuring(bridges, F.count("*"))
+    components = placed.select("node", "component")
+    return relabelled(components, label_components(bridges)) if n_bridges else components
 
 
 def _with_shared_halves(sets: DataFrame) -> DataFrame:
@@ -168,28 +170,25 @@ def _pairs_across(placed: DataFrame, similarity: Similarity, tile_rows: int) ->
         .where((theirs == F.col("largest")) | (theirs < F.col("component")))
         .where(F.when(may_link, is_first_meeting))
     )
-    return _ordered(pairs.select("node", F.col("resident.node").alias("other")))
+    return ordered_pairs(pairs.select("node", F.col("resident.node").alias("other")))
 
 
-def _confirmed(
-    pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The pairs whose texts are linked. Only the texts of nodes in ``pairs`` are fetched."""
+def _texts_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` in a pair. This is the second and last pass over the corpus."""
     ends = pairs.select(F.explode(F.array("node", "other")).alias("node"))
     wanted = broadcast_if_small(nodes.select("node", "key").join(ends, "node", "semi"))
-    fetched = materialize(texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
-    return (
-        pairs.join(fetched, "node")
-        .join(fetched.toDF("other", "other_text"), "other")
+    return materialize(texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose full sets are linked."""
+    return materialize(
+        pairs.join(texts, "node")
+        .join(texts.toDF("other", "other_text"), "other")
         .where(similarity.links("text", "other_text"))
         .select("node", "other")
     )
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-
-
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    placed = nodes.join(components, "node", "left")
-    return placed.withColumn("component", F.coalesce("component", "node"))
+    return relabelled(nodes.withColumn("component", F.col("node")), components)
