@@ -27,7 +27,7 @@ def corpus(documents, frame, prose, tmp_path):
     return str(tmp_path)
 
 
-def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus):
+def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus, monkeypatch):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     seen = [docs.select(*DOCUMENT_COLUMNS).collect()]
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -40,7 +40,10 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus):
     assert list(map(len, seen)) == [128, 98, 96, 95, 95]
     assert (PRIVATE, "[EMAIL] hi", "en", "source1", 10) in seen[-1]
 
-    mixed = corpus_pipeline.run(spark, corpus).collect()
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "--data", corpus, "--output", corpus])
+    corpus_pipeline.main()
+    mixed = spark.read.parquet(f"{corpus}/training_mix").collect()
     assert {row[:-1] for row in mixed} <= set(seen[-1])
     assert {row.epoch for row in mixed} == {1, 2} and len(set(mixed)) == len(mixed) > 95
 
