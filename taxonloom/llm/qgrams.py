@@ -12,12 +12,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from taxonloom.llm.batches import expand_ranges, offsets_of
 
 _SPACE, _BARRIER = ord(" "), 2**32 - 1
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-_CHARS_AT_ONCE, _HITS_AT_ONCE, _BANDS_AT_ONCE = 2**17, 2**18, 2**12
+_CHARS_AT_ONCE, _HITS_AT_ONCE, _BANDS_AT_ONCE = 2**16, 2**17, 2**12
+_TALLY_CELLS = 2**16
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,7 @@ class QGramIndex:
         self._folding = _folding_table()
         self._codes, self._starts, self._lengths, _ = self._normalise(texts)
         self._widths = np.minimum(self._lengths, rule.window)
+        self._min_shared = rule.min_shared(self._widths).astype(np.int32)
 
         n_grams = (self._lengths - rule.q + 1) * (self._lengths >= rule.min_chars)
         items, positions = expand_ranges(self._starts, n_grams)
@@ -150,39 +153,43 @@ class QGramIndex:
             return np.zeros((3, 0), np.int64)
         lowest = halves.min() - 1
         n_halves, n_offsets = halves.max() + 2 - lowest, int(offsets.max()) + 2 * rule.window
+        # A tally by hash can only overcount. It spares all but a few q-grams the exact count.
+        halves += items * n_halves - lowest
+        cells = halves & (_TALLY_CELLS - 1)
+        tally = np.bincount(cells, minlength=_TALLY_CELLS).astype(np.int32)
+        tally += np.maximum(np.roll(tally, 1), np.roll(tally, -1))
+        kept = tally.take(cells) >= self._min_shared.take(items)
         # Sorted by item, half band and offset, the q-grams of a window in a half band are a run.
-        grams = np.sort((items * n_halves + halves - lowest) * n_offsets + offsets)
+        grams = np.sort(halves[kept] * n_offsets + offsets[kept])
 
-        def n_shared(bands: np.ndarray, first: np.ndarray | int, stop: np.ndarray | int):
+        def meets_bound(bands: np.ndarray, first: ArrayLike, stop: ArrayLike) -> np.ndarray:
             bases = (bands * n_offsets, (bands + 1) * n_offsets)
-            return sum(grams.searchsorted(b + stop) - grams.searchsorted(b + first) for b in bases)
+            runs = (grams.searchsorted(b + stop) - grams.searchsorted(b + first) for b in bases)
+            return sum(runs) >= self._min_shared[bands // n_halves]
 
-        def needed(bands: np.ndarray) -> np.ndarray:
-            return rule.min_shared(self._widths[bands // n_halves])
-
-        filled, counts = np.unique(grams // n_offsets, return_counts=True)
-        dense = filled[2 * counts >= needed(filled)]
-        bands = np.union1d(dense - 1, dense)
-        bands = bands[n_shared(bands, 0, n_offsets) >= needed(bands)]
+        bands = np.union1d(halves[kept] - 1, halves[kept])
+        bands = bands[meets_bound(bands, 0, n_offsets)]
 
         last_windows = (self._lengths - self._widths)[bands // n_halves]
         owners, numbers = expand_ranges(np.zeros_like(bands), 1 - (-last_windows // rule.stride))
         bands, windows = bands[owners], np.minimum(numbers * rule.stride, last_windows[owners])
         items, halves = np.divmod(bands, n_halves)
         stops = np.minimum(windows + self._widths[items] - rule.q + 1, n_offsets)
-        passes = n_shared(bands, windows, stops) >= needed(bands)
+        passes = meets_bound(bands, windows, stops)
         return np.array([items, windows, (halves + lowest) * self._half_band])[:, passes]
 
     def _align(
         self, codes: np.ndarray, items: np.ndarray, windows: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, ...]:
         """Item, edits and last text position of the windows that match within their band."""
-        band = np.arange(2 * self._half_band)[:, None]
+        band = np.arange(2 * self._half_band, dtype=np.int32)[:, None]
         widths, patterns = self._widths[items], self._starts[items] + windows
-        costs = np.zeros((len(band), len(items)), np.int64)
+        reach = np.arange(widths.max() + len(band))[:, None]
+        regions = codes.take(diagonals + windows + reach, mode="clip")
+        costs = np.zeros((len(band), len(items)), np.int32)
         for row in range(widths.max()):
             wanted = self._codes.take(patterns + row, mode="clip")
-            step = costs + (codes.take(diagonals + windows + row + band, mode="clip") != wanted)
+            step = costs + (regions[row : row + len(band)] != wanted)
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             costs = np.where(row < widths, np.minimum.accumulate(step - band) + band, costs)
         edits, last = costs.min(axis=0), diagonals + windows + widths - 1 + costs.argmin(axis=0)
