@@ -102,13 +102,21 @@ def _components(
     texts = _texts_of(tried, crowded, texts)
     joined = label_components(_confirmed(tried.where("may_link"), texts, similarity))
 
+    def merged(placed: DataFrame, buckets: DataFrame, visits: Column) -> DataFrame:
+        across = _pairs_across(placed, buckets, visits, similarity)
+        untried = across.join(ordered_pairs(tried), ["node", "other"], "anti")
+        bridges = between_components(_confirmed(untried, texts, similarity), placed)
+        bridges, n_bridges = materialize_measuring(bridges, F.count("*"))
+        return relabelled(placed, label_components(bridges)) if n_bridges else placed
+
     placed = materialize(_with_component(crowded, joined))
-    across = _pairs_across(placed, similarity, tile_rows)
-    untried = across.join(ordered_pairs(tried), ["node", "other"], "anti")
-    bridges = between_components(_confirmed(untried, texts, similarity), placed)
-    bridges, n_bridges = materialize_measuring(bridges, F.count("*"))
-    components = placed.select("node", "component")
-    return relabelled(components, label_components(bridges)) if n_bridges else components
+    buckets, n_scattered = _mixed_buckets(placed, tile_rows)
+    in_largest = F.col("component") == F.col("largest")
+    if n_scattered:
+        # A crowd may be linked with its original only. That is then in the pivot's component.
+        placed = materialize(merged(placed, buckets.where("is_scattered"), in_largest))
+        buckets, _ = _mixed_buckets(placed, tile_rows)
+    return merged(placed, buckets, ~in_largest)
 
 
 def _with_shared_halves(sets: DataFrame) -> DataFrame:
@@ -134,32 +142,45 @@ def _buckets() -> Column:
     return F.explode(F.flatten(F.transform("halves", with_earlier))).alias("bucket")
 
 
-def _pairs_across(placed: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
-    """The pairs that share a bucket, lie in different components and pass the screen.
-
-    A bucket is cut into tiles. Only the members outside its largest component visit each tile.
-    A pair that meets in many tables comes only from the one of its two lowest shared halves.
-    """
-    members = placed.select("node", "component", _buckets())
-    mixed = materialize(
-        members.groupBy("bucket", "component")
+def _mixed_buckets(placed: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
+    """The buckets that hold several components, and how many are large but have no large one."""
+    size, n_largest = F.sum("count"), F.max("count")
+    buckets = (
+        placed.select("component", _buckets())
+        .groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(
             F.max_by("component", "count").alias("largest"),
-            F.ceil(F.sum("count") / tile_rows).alias("n_tiles"),
+            F.ceil(size / tile_rows).alias("n_tiles"),
+            (n_largest.between(2, tile_rows) & (size > 8 * tile_rows)).alias("is_scattered"),
             # In a bucket of two, one is the pivot and has been compared with the other.
-            ((F.count("*") > 1) & (F.sum("count") > 2)).alias("is_open"),
+            ((F.count("*") > 1) & (size > 2)).alias("is_open"),
         )
-        .where("is_open")
     )
-    members = members.join(mixed, "bucket").join(placed.select("node", "screen", "halves"), "node")
+    return materialize_measuring(buckets.where("is_open"), F.count_if("is_scattered"))
+
+
+def _pairs_across(
+    placed: DataFrame, buckets: DataFrame, visits: Column, similarity: Similarity
+) -> DataFrame:
+    """The pairs that share one of the buckets, lie in different components and pass the screen.
+
+    A bucket is cut into tiles, and only a member that ``visits`` is compared with each tile. A pair
+    that meets in many tables comes only from the one of its two lowest shared halves.
+    """
+    members = (
+        placed.select("node", "component", _buckets())
+        .join(buckets, "bucket")
+        .join(placed.select("node", "screen", "halves"), "node")
+        .withColumn("visits", visits)
+    )
     residents = members.select(
         "bucket",
         F.pmod(F.xxhash64("node"), "n_tiles").alias("tile"),
-        F.struct("node", "component", "screen", "halves").alias("resident"),
+        F.struct("node", "component", "screen", "halves", "visits").alias("resident"),
     )
-    visitors = members.where(F.col("component") != F.col("largest")).withColumn(
+    visitors = members.where("visits").withColumn(
         "tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
     )
     theirs, shared = F.col("resident.component"), F.array_intersect("halves", "resident.halves")
@@ -167,7 +188,7 @@ def _pairs_across(placed: DataFrame, similarity: Similarity, tile_rows: int) ->
     may_link = similarity.may_link(F.col("screen"), F.col("resident.screen"))
     pairs = (
         visitors.join(residents, ["bucket", "tile"])
-        .where((theirs == F.col("largest")) | (theirs < F.col("component")))
+        .where(~F.col("resident.visits") | (theirs < F.col("component")))
         .where(F.when(may_link, is_first_meeting))
     )
     return ordered_pairs(pairs.select("node", F.col("resident.node").alias("other")))

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from taxonloom.llm import near_duplicates
 from taxonloom.llm.components import label_components
 from taxonloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from taxonloom.llm.shingles import Similarity
@@ -51,6 +52,20 @@ def test_groups_equal_brute_force(documents, prose, similarity):
     assert sorted(map(tuple, found.collect())) == brute_force(texts, similarity)
 
 
+def test_a_crowd_linked_only_with_its_original_is_not_screened_in_pairs(documents, monkeypatch):
+    def counting(placed, *rest):
+        n_components.append(placed.select("component").distinct().count())
+        return pairs_across(placed, *rest)
+
+    n_components, pairs_across = [], near_duplicates._pairs_across
+    monkeypatch.setattr(near_duplicates, "_pairs_across", counting)
+    original = " ".join(f"w{i}" for i in range(90))
+    texts = [original + "".join(f" own{n}-{i}" for i in range(10)) for n in range(1500)]
+    found = find_near_duplicates(documents(enumerate([*texts, original])), Similarity(1, 85), 24)
+    assert {row.component_id for row in found.collect()} == {0}
+    assert n_components[0] > 1400 and n_components[-1] < 75
+
+
 def test_the_threshold_is_inclusive_and_exact(documents):
     texts = []
     for group in range(40):
