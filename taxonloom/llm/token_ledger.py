@@ -78,8 +78,11 @@ class TokenLedger:
         credits = self._store(counted, f"{path}/credits")
         deleted = nothing if deletes is None else deletes
         touched = credits.select("doc_id").union(deleted.select("doc_id"))
+        # The range of the ids lets Parquet skip older entries: all of them, if the ids are new.
+        lowest, highest = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
         replaced = (
             self._entries(commits)
+            .where(F.isnull("doc_id") | F.col("doc_id").between(lowest, highest))
             .where(F.col("tokenizer") == vocabulary.version)
             .join(touched.toDF("touched"), F.col("doc_id").eqNullSafe(F.col("touched")), "semi")
             .withColumns({name: -F.col(name) for name in _MEASURES})
