@@ -14,6 +14,7 @@ from taxonloom.workspace import materialize
 
 _STUDY_PATH = "ASSEMBLY/STUDY_REF/IDENTIFIERS/PRIMARY_ID"
 _RECORD = ["page_id", "position"]
+_ENTRY = ["entry_position", "accession", "study"]
 
 
 def assembly_entries(species: DataFrame) -> DataFrame:
@@ -41,36 +42,46 @@ def with_study(entries: DataFrame, record_xml: DataFrame) -> DataFrame:
     return join_back(entries, studies, ["accession"], "left")
 
 
-def with_analyses(entries: DataFrame, analyses: DataFrame) -> DataFrame:
-    """Add ``analyses``: the sorted ids of all analyses of the entry's study, of any sample."""
+def study_analyses(entries: DataFrame, analyses: DataFrame) -> DataFrame:
+    """For each ``study`` of the entries, ``analyses``: the sorted ids of all, of any sample."""
     ids = materialize(
         analyses.selectExpr("study_accession AS study", "analysis_accession AS turn")
         .dropna()
         .distinct()
         .join(entries.select("study"), "study", "semi")
     )
-    lists = ordered_lists(ids.withColumn("analyses", F.array("turn")), ["study"])
-    return join_back(entries, lists, ["study"], "left").withColumn("analyses", or_empty("analyses"))
+    return ordered_lists(ids.withColumn("analyses", F.array("turn")), ["study"])
 
 
-def nest_entries(species: DataFrame, entries: DataFrame, last_only: bool = False) -> DataFrame:
-    """Put resolved entries back into each portal record's three lists, in their first order.
+def nest_entries(
+    species: DataFrame, entries: DataFrame, lists: DataFrame, last_only: bool = False
+) -> DataFrame:
+    """Put the entries back into each portal record's three lists, with their ``study_analyses``.
 
-    With ``last_only`` a list keeps just its last entry, for consumers that expect one per kind.
+    A study's ids travel once per record, however many of its entries name that study. With
+    ``last_only`` a list keeps just its last entry, for consumers that expect one per kind.
     """
 
     def entries_of(name: str) -> Column:
-        entry = named_struct(at="entry_position", entry=F.struct("accession", "study", "analyses"))
-        of_list = F.when(F.col("assembly_list") == name, entry)
+        entry = F.when(F.col("assembly_list") == name, F.struct(*_ENTRY))
         if last_only:
-            return F.array_compact(F.array(F.max(of_list)["entry"]))
-        return F.sort_array(F.collect_list(of_list))["entry"]
+            return F.array_compact(F.array(F.max(entry)))
+        return F.sort_array(F.collect_list(entry))
 
-    lists = entries.groupBy(_RECORD).agg(
-        *(entries_of(name).alias(name) for name in PORTAL_ASSEMBLY_LISTS)
-    )
-    return (
-        species.select(*_RECORD, F.col("organism").alias("organism_name"))
-        .join(lists, _RECORD, "left")
-        .withColumns({name: or_empty(name) for name in PORTAL_ASSEMBLY_LISTS})
+    def with_analyses(entry: Column) -> Column:
+        ids = or_empty(F.col("by_study")[entry["study"]])
+        return named_struct(accession=entry["accession"], study=entry["study"], analyses=ids)
+
+    needed = join_back(entries.select(*_RECORD, "study").distinct(), lists, ["study"])
+    by_study = F.collect_list(F.when(F.isnotnull("analyses"), F.struct("study", "analyses")))
+    nested = (
+        entries.unionByName(needed, allowMissingColumns=True)
+        .groupBy(_RECORD)
+        .agg(
+            F.map_from_entries(by_study).alias("by_study"),
+            *(entries_of(name).alias(name) for name in PORTAL_ASSEMBLY_LISTS),
+        )
     )
+    filled = [or_empty(F.transform(n, with_analyses)).alias(n) for n in PORTAL_ASSEMBLY_LISTS]
+    named = species.select(*_RECORD, F.col("organism").alias("organism_name"))
+    return named.join(nested, _RECORD, "left").select(*named.columns, *filled)

@@ -15,7 +15,7 @@ from taxonloom.workspace import materialize, materialize_measuring
 
 SLICE_ENTRIES = 8192
 
-_MIN_CUTS = 4
+_MIN_CUTS, _MAX_BROADCAST_CUTS = 4, 200_000
 _SLICE = "_slice"
 _SALTS = 256
 
@@ -155,22 +155,26 @@ def presort_large_groups(
     sorted side by side. Wherever the cuts fall, ``join_in_turn`` gives the same result.
     """
     is_cut = F.pmod(F.xxhash64("turn"), F.lit(slice_entries)) < F.col("weight")
-    cuts, n_large = materialize_measuring(
+    cuts, n_cuts = materialize_measuring(
         weights.where(is_cut)
         .groupBy(*keys)
         .agg(F.collect_set("turn").alias("cuts"))
         .where(F.size("cuts") >= _MIN_CUTS),
-        F.count("*"),
+        F.sum(F.size("cuts")),
     )
-    if not n_large:
+    if not n_cuts:
         return pieces
+    if n_cuts <= _MAX_BROADCAST_CUTS:
+        cuts = F.broadcast(cuts)
+    # Spark pushes these two joins down to the scans, so each piece is still built only once.
+    small, large = (pieces.join(cuts, list(keys), how) for how in ("anti", "semi"))
     cuts_passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("turn")))
     slices = (
-        pieces.join(cuts, list(keys))
+        large.join(cuts, list(keys))
         .groupBy(*keys, cuts_passed.alias(_SLICE))
         .agg(F.min("turn").alias("turn"), *_joined_lists(pieces, keys))
     )
-    return pieces.join(cuts, list(keys), "anti").unionByName(slices.drop(_SLICE))
+    return small.unionByName(slices.drop(_SLICE))
 
 
 def _joined_lists(pieces: DataFrame, keys: Sequence[str]) -> list[Column]:

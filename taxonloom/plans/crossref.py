@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxonloom.operators.crossref import assembly_entries, nest_entries, with_analyses, with_study
+from taxonloom.operators.crossref import assembly_entries, nest_entries, study_analyses, with_study
 from taxonloom.operators.validation import quarantine
 from taxonloom.sinks.dataset import QUARANTINE, Output, publish
 from taxonloom.sources.pages import parse_portal_pages, portal_species, unusable_pages
@@ -30,7 +30,7 @@ def run_crossref(
         reason=F.lit("no_study"),
         payload=F.col("organism"),
     )
-    nested = nest_entries(species, with_analyses(entries, analyses), last_only)
+    nested = nest_entries(species, entries, study_analyses(entries, analyses), last_only)
     publish(
         folder,
         Output(CROSSREF, nested, "json"),

@@ -26,7 +26,8 @@ from taxonloom.workspace import (
 )
 
 QUARANTINE = "quarantine"
-SPARE = "_spare"
+
+_SPARE = "_spare"
 
 
 @dataclass(frozen=True)
@@ -55,25 +56,19 @@ def publish(
     united = _unite(outputs)
 
     @inheritable_thread_target(spark)
-    def write(output: Output) -> None:
-        output.rows.write.save(
-            f"{folder}/{SPARE}/{output.name}",
-            format=output.file_format,
-            mode="overwrite",
-            partitionBy=list(partition_by),
-            ignoreNullFields=False,
-        )
+    def write(output: Output) -> str:
+        return write_spare(folder, output, partition_by)
 
     with ThreadPoolExecutor(len(united)) as pool:
-        list(pool.map(write, united))
+        spares = list(pool.map(write, united))
 
     parts = [""]
     if partitions is not None:
         parts = {f"/{partition_folder(spark, partition_by, values)}" for values in partitions}
-    for output in united:
+    for output, spare in zip(united, spares):
         live = f"{folder}/{output.name}"
         for part in parts:
-            exchange_folders(spark, f"{folder}/{SPARE}/{output.name}{part}", live + part)
+            exchange_folders(spark, spare + part, live + part)
         mark_complete(spark, live)
         if database and output.file_format == "parquet" and _is_for_analysts(output.name):
             register_table(spark, database, live, output.rows.schema, partition_by)
@@ -90,8 +85,8 @@ def publish_routed(
 
     ``tables`` lists each one's columns. The files also carry the other tables' columns, as nulls.
     """
-    spark, spare = rows.sparkSession, f"{folder}/{SPARE}/{'+'.join(tables)}"
-    rows.withColumn("table", route).write.parquet(spare, mode="overwrite", partitionBy="table")
+    spark, routed = rows.sparkSession, Output("+".join(tables), rows.withColumn("table", route))
+    spare = write_spare(folder, routed, ["table"])
     for name, columns in tables.items():
         staged, live = f"{spare}/table={name}", f"{folder}/{name}"
         if not matching_paths(spark, staged):
@@ -102,6 +97,20 @@ def publish_routed(
             register_table(spark, database, live, rows.select(*columns).schema)
 
 
+def write_spare(folder: str, output: Output, partition_by: Sequence[str]) -> str:
+    """Write an output where no reader looks, in place of the edition there, and return the path."""
+    path = f"{folder}/{_SPARE}/{output.name}"
+    output.rows.write.save(
+        path,
+        format=output.file_format,
+        mode="overwrite",
+        partitionBy=list(partition_by),
+        partitionOverwriteMode="static",
+        ignoreNullFields=False,
+    )
+    return path
+
+
 def register_table(
     spark: SparkSession,
     database: str,
