@@ -28,6 +28,8 @@ _FURNITURE_WORDS = _names("""
     consent contentinfo cookie cookies footer menu nav navbar navigation newsletter notice popup
     promo related share sidebar sponsor sponsored
 """)
+# With one of these words a class only mentions furniture, as "has-sidebar" does.
+_MODIFIERS = _names("category closed has no open tag with without")
 _ARTICLES = _names("article main")
 
 _MARKUP = re.compile(
@@ -92,8 +94,9 @@ def _zone(tag: str, attributes: str, in_article: bool, is_furniture: bool) -> tu
     if tag in _FURNITURE or (tag == "header" and not in_article):
         return in_article, True
     if attributes and not is_furniture and tag in _BLOCKS and tag not in ("html", "body"):
-        labels = " ".join(_LABEL.findall(attributes)).lower()
-        is_furniture = not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", labels))
+        labels = " ".join(_LABEL.findall(attributes)).lower().split()
+        worded = (set(re.findall("[a-z]+", label)) for label in labels)
+        is_furniture = any(words & _FURNITURE_WORDS and not words & _MODIFIERS for words in worded)
     return in_article or tag in _ARTICLES, is_furniture
 
 

@@ -77,7 +77,7 @@ def test_an_article_loses_only_the_lines_that_all_partners_share(texts_of, prose
 
 
 def test_declared_furniture_goes_even_without_a_partner(texts_of):
-    html = """<body class="has-sidebar"><header>Site</header><nav>Menu</nav><p>Stray</p>
+    html = """<div class="has-sidebar"><header>Site</header><nav>Menu</nav><p>Stray</p>
         <article><header><h1>Title</h1></header><div class="ad-slot"><p>Buy</div><p><b>Body
         <form>Sign up</form><p>More</p><div id="comments"><article>First!</article></div>
         </article><aside>Also</aside><footer>End"""
