@@ -20,6 +20,8 @@ from taxonloom.workspace import materialize, materialize_measuring
 
 TILE_ROWS = 256
 
+_SCREENINGS_PER_SHUFFLED_ROW = 50.0
+
 
 def find_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
@@ -133,47 +135,62 @@ def _with_shared_halves(sets: DataFrame) -> DataFrame:
     return kept.join(screens, "node")
 
 
-def _buckets() -> Column:
-    """One row per table key: the hash of each pair of a set's ``halves``."""
+def _buckets(with_halves: bool = False) -> Column:
+    """One row per table: the hash of two of a set's halves as ``bucket``, and the lower ``half``.
+
+    ``with_halves`` also makes each half a bucket, which holds the members of all its tables.
+    """
 
-    def with_earlier(half: Column, i: Column) -> Column:
-        return F.transform(F.slice("halves", 1, i), lambda earlier: F.xxhash64(earlier, half))
+    def of_half(half: Column, i: Column) -> Column:
+        higher = F.slice("halves", i + 2, F.size("halves"))
+        keys = F.transform(higher, lambda other: F.xxhash64(half, other))
+        keys = F.array_append(keys, half) if with_halves else keys
+        return F.transform(keys, lambda key: F.struct(half.alias("half"), key.alias("bucket")))
 
-    return F.explode(F.flatten(F.transform("halves", with_earlier))).alias("bucket")
+    return F.inline(F.flatten(F.transform("halves", of_half)))
 
 
 def _mixed_buckets(placed: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
-    """The buckets that hold several components, and how many are large but have no large one."""
+    """The buckets that hold several components, and how many are large but have no large one.
+
+    The tables of a crowd hold much the same members. Where it is less work, the one bucket of their
+    lower half stands in for them all.
+    """
     size, n_largest = F.sum("count"), F.max("count")
-    buckets = (
-        placed.select("component", _buckets())
-        .groupBy("bucket", "component")
+    mixed, n_scattered = materialize_measuring(
+        placed.select("component", _buckets(with_halves=True))
+        .groupBy("half", "bucket", "component")
         .count()
-        .groupBy("bucket")
+        .groupBy("half", "bucket")
         .agg(
             F.max_by("component", "count").alias("largest"),
             F.ceil(size / tile_rows).alias("n_tiles"),
+            (size * (size - n_largest + _SCREENINGS_PER_SHUFFLED_ROW)).alias("work"),
             (n_largest.between(2, tile_rows) & (size > 8 * tile_rows)).alias("is_scattered"),
             # In a bucket of two, one is the pivot and has been compared with the other.
             ((F.count("*") > 1) & (size > 2)).alias("is_open"),
         )
+        .where("is_open"),
+        F.count_if("is_scattered"),
     )
-    return materialize_measuring(buckets.where("is_open"), F.count_if("is_scattered"))
+    is_half, work = F.col("bucket") == F.col("half"), F.col("work")
+    saved = mixed.groupBy("half").agg(F.sum(F.when(is_half, -work).otherwise(work)).alias("saved"))
+    return join_back(mixed, saved, ["half"]).where(is_half == (F.col("saved") > 0)), n_scattered
 
 
 def _pairs_across(
     placed: DataFrame, buckets: DataFrame, visits: Column, similarity: Similarity
 ) -> DataFrame:
-    """The pairs that share one of the buckets, lie in different components and pass the screen.
+    """The pairs in the buckets that share a table, lie in different components and pass the screen.
 
     A bucket is cut into tiles, and only a member that ``visits`` is compared with each tile. A pair
     that meets in many tables comes only from the one of its two lowest shared halves.
     """
-    members = (
-        placed.select("node", "component", _buckets())
-        .join(buckets, "bucket")
+    members = materialize(
+        placed.select("node", "component", _buckets(with_halves=True))
+        .join(buckets.drop("half"), "bucket")
+        .select("node", "component", "bucket", "n_tiles", visits.alias("visits"))
         .join(placed.select("node", "screen", "halves"), "node")
-        .withColumn("visits", visits)
     )
     residents = members.select(
         "bucket",
@@ -184,7 +201,8 @@ def _pairs_across(
         "tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
     )
     theirs, shared = F.col("resident.component"), F.array_intersect("halves", "resident.halves")
-    is_first_meeting = F.xxhash64(F.slice(shared, 1, 2)) == F.col("bucket")
+    first_buckets = (F.get(shared, 0), F.xxhash64(F.slice(shared, 1, 2)))
+    is_first_meeting = F.col("bucket").isin(*first_buckets) & (F.size(shared) > 1)
     may_link = similarity.may_link(F.col("screen"), F.col("resident.screen"))
     pairs = (
         visitors.join(residents, ["bucket", "tile"])
