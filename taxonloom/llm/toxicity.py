@@ -19,7 +19,6 @@ from taxonloom.llm.batches import (
 )
 from taxonloom.llm.fitting import fit_logistic, sigmoid
 from taxonloom.llm.span_tagger import SpanTagger, Tokens
-from taxonloom.operators.groups import first_n
 from taxonloom.workspace import materialize
 
 THRESHOLD = 0.3
@@ -125,17 +124,21 @@ def tag_tokens(chunks: Sequence[Tokens], toxic: np.ndarray) -> list[np.ndarray]:
 def _draw_sample(
     documents: DataFrame, marks: DataFrame, max_documents: int, max_bytes: int
 ) -> pa.Table:
-    drawn = first_n(marks, ["toxic"], [F.xxhash64("doc_id")], max_documents)
+    def first_of_each_class(rows: DataFrame, order: Column | str) -> DataFrame:
+        clean, toxic = (rows.where(F.col("toxic") == mark).sort(order) for mark in (False, True))
+        return clean.limit(max_documents).union(toxic.limit(max_documents))
+
+    drawn = first_of_each_class(marks, F.xxhash64("doc_id"))
     texts = materialize(
         documents.select("doc_id", valid_text("text").alias("text"))
         .where(F.octet_length("text").between(1, max_bytes))
-        .join(F.broadcast(drawn.select("doc_id", "toxic")), "doc_id")
+        .join(F.broadcast(drawn), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
         .withColumns({"lot": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
     )
     used_bytes = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy("lot"))
-    lots = first_n(texts.drop("text"), ["toxic"], ["lot"], max_documents)
+    lots = first_of_each_class(texts.drop("text"), "lot")
     fitting = lots.withColumn("used", used_bytes).where(F.col("used") <= max_bytes)
     return texts.join(F.broadcast(fitting), "lot", "semi").toArrow().sort_by("lot")
 
