@@ -40,11 +40,14 @@ class Tokens:
         flags[self.words.bounds] = False
         return flags[:-1]
 
+    def prefixes(self) -> pa.Array:
+        """The first characters of each form, which stand for its stem."""
+        return pc.utf8_slice_codeunits(self.forms, 0, _AFFIX_CHARS)
+
     def features(self) -> pa.Array:
         """The vocabulary's forms, then its prefixes, then its suffixes."""
-        prefixes = pc.utf8_slice_codeunits(self.forms, 0, _AFFIX_CHARS)
         suffixes = pc.utf8_slice_codeunits(self.forms, -_AFFIX_CHARS)
-        return pa.concat_arrays([self.forms, prefixes, suffixes])
+        return pa.concat_arrays([self.forms, self.prefixes(), suffixes])
 
 
 @dataclass(frozen=True)

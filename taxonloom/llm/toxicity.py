@@ -1,10 +1,11 @@
 """Toxic spans and document scores from a linear-chain conditional random field."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,7 +79,12 @@ def train_toxicity_model(
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     )
     n_labelled = dict(marks.groupBy("toxic").count().collect())
-    sample = _draw_sample(documents, marks, max_documents, max_bytes)
+    model = _fit(_draw_sample(documents, marks, max_documents, max_bytes), n_labelled)
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _fit(sample: pa.Table, n_labelled: Mapping[bool, int]) -> ToxicityModel:
     texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
     chunks = [Tokens.of(texts[part]) for part in text_slices(texts, _SLICE_BYTES)]
     tags = tag_tokens(chunks, toxic) if chunks else []
@@ -98,17 +104,27 @@ def tag_tokens(chunks: Sequence[Tokens], toxic: np.ndarray) -> list[np.ndarray]:
     A form or a prefix is a cue if the texts that hold it are toxic far more often than chance
     allows, and if it isn't merely a fellow traveller of much stronger cues in those same texts.
     """
-    strings = pa.concat_arrays([tokens.features() for tokens in chunks]).dictionary_encode()
-    cuts = offsets_of([3 * len(tokens.forms) for tokens in chunks])[1:-1]
-    by_chunk = zip(np.split(strings.indices.to_numpy(), cuts), chunks)
-    of_tokens = np.hstack([ids.reshape(3, -1)[:2, tokens.words.ids] for ids, tokens in by_chunk])
-    lengths = np.concatenate([np.diff(tokens.words.bounds) for tokens in chunks])
-    token_texts = np.repeat(np.arange(len(toxic)), lengths)
-    # A text testifies once for each of its distinct forms, and as often for their prefixes.
-    _, firsts = np.unique(token_texts * len(strings.dictionary) + of_tokens[0], return_index=True)
-    texts, held = np.tile(token_texts[firsts], 2), of_tokens[:, firsts].ravel()
-
-    n_texts = np.maximum(np.bincount(held), 1)
+    strings = pa.chunked_array([own for t in chunks for own in (t.forms, t.prefixes())])
+    cuts = offsets_of([2 * len(tokens.forms) for tokens in chunks])[1:-1]
+    numbers = pc.index_in(strings, strings.unique()).to_numpy()
+    numbered = [own.reshape(2, -1) for own in np.split(numbers, cuts)]
+    first_texts = offsets_of([len(tokens.words.bounds) - 1 for tokens in chunks])
+    testimony = []
+    for tokens, numbers, first_text in zip(chunks, numbered, first_texts):
+        # A text testifies once for each of its distinct forms, and as often for their prefixes.
+        owners, of_tokens = first_text + tokens.words.owners(), numbers[:, tokens.words.ids]
+        _, firsts = np.unique(owners << 32 | of_tokens[0], return_index=True)
+        testimony.append(np.int32([np.tile(owners[firsts], 2), of_tokens[:, firsts].ravel()]))
+    is_cue = _cues(*np.hstack(testimony), toxic)
+    return [
+        is_cue[numbers].any(axis=0)[tokens.words.ids] & toxic[first_text + tokens.words.owners()]
+        for tokens, numbers, first_text in zip(chunks, numbered, first_texts)
+    ]
+
+
+def _cues(texts: np.ndarray, held: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Whether each string is a cue, from pairs of a text and a string that it has ``held``."""
+    n_texts = np.bincount(held)
     base = (toxic[texts].sum() + 1) / (len(texts) + 2)
     share = np.clip(np.bincount(held, toxic[texts]) / n_texts, 1e-9, 1 - 1e-9)
     divergence = share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base))
@@ -116,9 +132,7 @@ def tag_tokens(chunks: Sequence[Tokens], toxic: np.ndarray) -> list[np.ndarray]:
     strongest = np.full(len(toxic), _MIN_EVIDENCE)
     np.maximum.at(strongest, texts, evidence[held])
     relative = np.bincount(held, evidence[held] / strongest[texts]) / n_texts
-    is_cue = (evidence >= _MIN_EVIDENCE) & (relative >= _MIN_RELATIVE_EVIDENCE)
-    tags = is_cue[of_tokens].any(axis=0) & toxic[token_texts]
-    return np.split(tags, offsets_of([len(tokens.words.ids) for tokens in chunks])[1:-1])
+    return (evidence >= _MIN_EVIDENCE) & (relative >= _MIN_RELATIVE_EVIDENCE)
 
 
 def _draw_sample(
