@@ -16,10 +16,12 @@ from taxonloom.execution import join_back
 from taxonloom.llm.components import between_components, label_components, ordered_pairs, relabelled
 from taxonloom.llm.shingles import SCREEN_FIELDS, Similarity
 from taxonloom.llm.tables import broadcast_if_small, row_key
+from taxonloom.operators.groups import first_n
 from taxonloom.workspace import materialize, materialize_measuring
 
 TILE_ROWS = 256
 
+_SCATTERED_TILES, _HUBS_PER_BUCKET = 16, 4
 _SCREENINGS_PER_SHUFFLED_ROW = 50.0
 
 
@@ -102,7 +104,7 @@ def _components(
         .select("node", "other", "may_link")
     )
     texts = _texts_of(tried, crowded, texts)
-    joined = label_components(_confirmed(tried.where("may_link"), texts, similarity))
+    links = _confirmed(tried.where("may_link"), texts, similarity)
 
     def merged(placed: DataFrame, buckets: DataFrame, visits: Column) -> DataFrame:
         across = _pairs_across(placed, buckets, visits, similarity)
@@ -111,14 +113,25 @@ def _components(
         bridges, n_bridges = materialize_measuring(bridges, F.count("*"))
         return relabelled(placed, label_components(bridges)) if n_bridges else placed
 
-    placed = materialize(_with_component(crowded, joined))
+    placed = materialize(_with_component(crowded, label_components(links)))
     buckets, n_scattered = _mixed_buckets(placed, tile_rows)
-    in_largest = F.col("component") == F.col("largest")
     if n_scattered:
-        # A crowd may be linked with its original only. That is then in the pivot's component.
-        placed = materialize(merged(placed, buckets.where("is_scattered"), in_largest))
+        scattered = buckets.where("is_scattered").join(_hubs(placed, tried), "bucket")
+        placed = materialize(merged(placed, scattered, F.array_contains("hubs", F.col("node"))))
         buckets, _ = _mixed_buckets(placed, tile_rows)
-    return merged(placed, buckets, ~in_largest)
+    return merged(placed, buckets, F.col("component") != F.col("largest"))
+
+
+def _hubs(placed: DataFrame, tried: DataFrame) -> DataFrame:
+    """Each bucket's ``hubs``: the few members that came close to most of the pivots they met.
+
+    In a crowd that is linked with its original but not within itself, the original is one of them.
+    """
+    closeness = (F.count_if("may_link") + 1) / (F.count("*") + 2)
+    close = tried.groupBy("node").agg(closeness.alias("closeness")).where("closeness > 0.5")
+    members = placed.join(close, "node").select("node", "closeness", _buckets(with_halves=True))
+    closest = first_n(members, ["bucket"], [F.desc("closeness"), "node"], _HUBS_PER_BUCKET)
+    return closest.groupBy("bucket").agg(F.collect_list("node").alias("hubs"))
 
 
 def _with_shared_halves(sets: DataFrame) -> DataFrame:
@@ -151,7 +164,7 @@ def _buckets(with_halves: bool = False) -> Column:
 
 
 def _mixed_buckets(placed: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
-    """The buckets that hold several components, and how many are large but have no large one.
+    """The buckets that hold several components, and how many have a crowd still to join.
 
     The tables of a crowd hold much the same members. Where it is less work, the one bucket of their
     lower half stands in for them all.
@@ -166,7 +179,7 @@ def _mixed_buckets(placed: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
             F.max_by("component", "count").alias("largest"),
             F.ceil(size / tile_rows).alias("n_tiles"),
             (size * (size - n_largest + _SCREENINGS_PER_SHUFFLED_ROW)).alias("work"),
-            (n_largest.between(2, tile_rows) & (size > 8 * tile_rows)).alias("is_scattered"),
+            (size - n_largest > _SCATTERED_TILES * tile_rows).alias("is_scattered"),
             # In a bucket of two, one is the pivot and has been compared with the other.
             ((F.count("*") > 1) & (size > 2)).alias("is_open"),
         )
@@ -206,6 +219,7 @@ def _pairs_across(
     may_link = similarity.may_link(F.col("screen"), F.col("resident.screen"))
     pairs = (
         visitors.join(residents, ["bucket", "tile"])
+        .where(theirs != F.col("component"))
         .where(~F.col("resident.visits") | (theirs < F.col("component")))
         .where(F.when(may_link, is_first_meeting))
     )

@@ -118,7 +118,7 @@ class Similarity:
         parts = np.split(shingles, range(_SHINGLES_AT_ONCE, len(shingles), _SHINGLES_AT_ONCE))
         minhashes = np.min([(multipliers[..., None] * part).min(axis=-1) for part in parts], axis=0)
         halves = _scramble(minhashes).sum(axis=1).view(np.int64)
-        n_bits = max(64 * _SHORT_WORDS, 1 << len(shingles).bit_length())
+        n_bits = max(64 * _SHORT_WORDS, 2 << len(shingles).bit_length())
         flips = np.bincount(shingles.view(np.int64) & (n_bits - 1), minlength=n_bits)
         parity = np.packbits(flips & 1).view(np.int64)
         short_parity = np.bitwise_xor.reduce(parity.reshape(-1, _SHORT_WORDS))
