@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxonloom.execution import ship_code_with_tasks
+from taxonloom.execution import ship_code_with_tasks, with_column_once
 from taxonloom.llm.batches import map_texts
 from taxonloom.llm.html_lines import Line, common_subsequence, page_lines
 from taxonloom.llm.tables import broadcast_if_small, row_key
@@ -53,7 +53,8 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
         ).where(F.col("host") != "")
     )
     paired = _with_partners(outlines.dropDuplicates(["key"]), block_pages)
-    deletions = paired.select("key", _shared_lines("outline", "partners").alias("deleted"))
+    differenced = with_column_once(paired, "deleted", _shared_lines("outline", "partners"))
+    deletions = differenced.where(F.size("deleted") > 0).select("key", "deleted")
     deleted = F.coalesce("deleted", F.array().cast("array<int>"))
     return keyed.join(broadcast_if_small(deletions), "key", "left").select(
         "page_id",
