@@ -116,19 +116,20 @@ def _components(
     placed = materialize(_with_component(crowded, label_components(links)))
     buckets, n_scattered = _mixed_buckets(placed, tile_rows)
     if n_scattered:
-        scattered = buckets.where("is_scattered").join(_hubs(placed, tried), "bucket")
+        scattered = buckets.where("is_scattered").join(_hubs(placed, tried, links), "bucket")
         placed = materialize(merged(placed, scattered, F.array_contains("hubs", F.col("node"))))
         buckets, _ = _mixed_buckets(placed, tile_rows)
     return merged(placed, buckets, F.col("component") != F.col("largest"))
 
 
-def _hubs(placed: DataFrame, tried: DataFrame) -> DataFrame:
-    """Each bucket's ``hubs``: the few members that came close to most of the pivots they met.
+def _hubs(placed: DataFrame, tried: DataFrame, links: DataFrame) -> DataFrame:
+    """Each bucket's ``hubs``: the few members that are linked with most of the pivots they met.
 
     In a crowd that is linked with its original but not within itself, the original is one of them.
     """
-    closeness = (F.count_if("may_link") + 1) / (F.count("*") + 2)
-    close = tried.groupBy("node").agg(closeness.alias("closeness")).where("closeness > 0.5")
+    outcomes = tried.join(links.withColumn("linked", F.lit(True)), ["node", "other"], "left")
+    closeness = (F.count("linked") + 1) / (F.count("*") + 2)
+    close = outcomes.groupBy("node").agg(closeness.alias("closeness")).where("closeness > 0.5")
     members = placed.join(close, "node").select("node", "closeness", _buckets(with_halves=True))
     closest = first_n(members, ["bucket"], [F.desc("closeness"), "node"], _HUBS_PER_BUCKET)
     return closest.groupBy("bucket").agg(F.collect_list("node").alias("hubs"))
