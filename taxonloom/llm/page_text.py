@@ -26,7 +26,7 @@ BLOCK_PAGES = 64
 # What the markup says about a line.
 _FURNITURE, _UNMARKED, _ARTICLE = range(3)
 _OUTLINE = "struct<hashes: array<long>, sizes: array<int>, zones: binary>"
-_N_PARTNERS = 4
+_N_PARTNERS = 8
 _MIN_OWN_SHARE = 0.1
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)([^#]*)"
 
@@ -34,9 +34,9 @@ _URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)([^#]*)"
 def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, ``text`` and ``n_shared_lines`` (deleted).
 
-    A page's partners are the four nearest of its host in path order, the earlier first on a tie.
+    A page's partners are the eight nearest of its host in path order, the earlier first on a tie.
     A line goes if the nearest partner shares it. Articles quote the same sentences by chance, so a
-    line inside an ``article`` or ``main`` element goes only if all four do. A partner that shares
+    line inside an ``article`` or ``main`` element goes only if all eight do. A partner that shares
     nine tenths of the page's text is a copy of it and isn't heeded.
 
     Null or empty html gives an empty text. A page without a host, or alone on it, is cleaned by its

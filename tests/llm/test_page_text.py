@@ -68,7 +68,7 @@ def test_differencing_alone_removes_each_section_s_template(texts_of, prose, blo
 
 
 def test_an_article_loses_only_the_lines_that_all_partners_share(texts_of, prose):
-    articles = [[prose(30), *["A famous quote."] * (i < 2)] for i in range(6)]
+    articles = [[prose(30), *["A famous quote."] * (i < 6)] for i in range(10)]
     rows = [
         (i, f"http://a.example/{i}", f"<article><p>{'<p>'.join(lines)}<p>Tell a friend</article>")
         for i, lines in enumerate(articles)
