@@ -1,15 +1,20 @@
 """Finding the documents that contain passages of a benchmark, verbatim or lightly edited.
 
 The benchmark is indexed in blocks of bounded size, and the corpus streams past one block at a
-time without a shuffle. ``qgrams`` holds the filter and the alignment.
+time. A pass stores only its matches, never the texts. ``qgrams`` holds the filter and the alignment.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxonloom.execution import with_column_once
 from taxonloom.llm.batches import map_texts, valid_text
 from taxonloom.llm.qgrams import MatchRule, QGramIndex
+from taxonloom.llm.tables import broadcast_if_small, row_key
 from taxonloom.operators.groups import slice_groups, with_earlier_sum
 from taxonloom.workspace import materialize, materialize_measuring
 
@@ -39,16 +44,44 @@ def find_contamination(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
-    matched = _with_matches(documents, F.struct("*"), benchmark, rule, BLOCK_CHARS)
+    matched = _with_matches(documents, F.struct("*"), benchmark, rule, block_chars)
     return matched.where(F.size("matches") == 0).select("kept.*")
 
 
 def _with_matches(
     documents: DataFrame, kept: Column, benchmark: DataFrame, rule: MatchRule, block_chars: int
 ) -> DataFrame:
+    """``kept`` and ``matches``: those of the last block, joined by those stored for the others."""
+    key = row_key("doc_id", "text").alias("key")
+    rows = documents.select(kept.alias("kept"), key, "text")
+    nothing = F.array().cast(_MATCHES)
+    found, passes = nothing, []
+    for number, index in enumerate(_indexes(benchmark, rule, block_chars)):
+        if number:
+            passes.append(_stored_matches(rows, found))
+        found = _search(index)
+    if passes:
+        stored = reduce(DataFrame.union, passes).groupBy("key")
+        earlier = stored.agg(F.flatten(F.collect_list("matches")).alias("earlier"))
+        rows = rows.join(broadcast_if_small(earlier), "key", "left")
+        found = F.concat(F.coalesce("earlier", nothing), found)
+    return rows.select("kept", F.sort_array(found).alias("matches"))
+
+
+def _stored_matches(rows: DataFrame, found: Column) -> DataFrame:
+    """One pass over the corpus: the ``matches`` of each ``key`` that has any."""
+    searched = with_column_once(rows, "matches", found).select("key", "matches")
+    return materialize(searched.where(F.size("matches") > 0).distinct())
+
+
+def _indexes(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[QGramIndex]:
+    """An index for each run of distinct whole items that start within ``block_chars``."""
     items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text"))
     order = ["text", "item_id"]
     sliced = slice_groups(items.where(F.length("text") >= rule.min_chars).distinct(), [], order)
@@ -56,16 +89,9 @@ def _with_matches(
     blocks, last_block = materialize_measuring(
         placed.withColumn("block", F.floor(F.col("offset") / block_chars)), F.max("block")
     )
-
-    rows = documents.select(kept.alias("kept"), "text", F.array().cast(_MATCHES).alias("matches"))
     for number in range(0 if last_block is None else last_block + 1):
-        block = blocks.where(F.col("block") == number).select("item_id", "text").collect()
-        if block:
-            found = _search(QGramIndex(*zip(*block), rule))
-            # Storing the passes one by one keeps a single index in a task's memory.
-            rows = materialize(rows) if number else rows
-            rows = rows.withColumn("matches", F.sort_array(F.concat("matches", found)))
-    return rows
+        if block := blocks.where(F.col("block") == number).select("item_id", "text").collect():
+            yield QGramIndex(*zip(*block), rule)
 
 
 def _search(index: QGramIndex) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from taxonloom.llm import qgrams
 from taxonloom.llm.decontamination import drop_contaminated, find_contamination
 from taxonloom.llm.qgrams import MatchRule, QGramIndex
+from taxonloom.workspace import folder_bytes, shared_folder
 
 BENCHMARK = "item_id long, text string"
 
@@ -80,6 +81,17 @@ def test_clean_rows_stay_whole(documents, cluttered, prose):
     assert drop_contaminated(documents([]), cluttered(BENCHMARK, [(1, item)])).count() == 0
 
 
+def test_a_benchmark_of_many_blocks_makes_no_copy_of_the_corpus(spark, documents, frame, prose):
+    items = [prose(20) for _ in range(3)]
+    clean = [(0, prose(100_000)), (None, None)]
+    leaks = [(0, f"{prose(30_000)} {item}") for item in items]
+    table, benchmark = documents(clean + 2 * leaks), frame(BENCHMARK, list(enumerate(items)))
+    n_stored = folder_bytes(spark, shared_folder(spark))
+    kept = drop_contaminated(table, benchmark, block_chars=100).collect()
+    assert len(kept) == 2 and set(kept) == set(table.collect()[:2])
+    assert folder_bytes(spark, shared_folder(spark)) - n_stored < len(clean[0][1]) / 10
+
+
 def test_a_rule_under_which_the_lemma_says_nothing_is_refused():
     with pytest.raises(ValueError, match="q-gram"):
         MatchRule(q=12)
