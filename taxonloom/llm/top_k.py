@@ -16,6 +16,7 @@ from taxonloom.workspace import materialize, materialize_measuring
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _WAVE_GROWTH = 16
 _ROUNDING_ALLOWANCE = 1e-9
+_EXACT_IN_DOUBLES = 2**52
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -156,17 +157,33 @@ class TreeSearch:
         return self.directions[active] @ ball.centre + self.norms[active] * ball.radius
 
     def _score(self, active: np.ndarray, points: np.ndarray, ids: np.ndarray) -> None:
-        scores = self.queries[active] @ points.T
+        scores = self._products(active, points)
         self.n_scored += scores.size
-        scores[self.query_ids[active, None] == ids] = _LOWEST
-        improved = scores.max(axis=1) >= self.floors[active]
-        active = active[improved]
-        scores = np.hstack([self.scores[active], scores[improved]])
-        ids = np.hstack([self.ids[active], np.tile(ids, (len(active), 1))])
-        best = np.lexsort((ids, ~scores))[:, : self.k]
-        self.scores[active] = np.take_along_axis(scores, best, axis=1)
-        self.ids[active] = np.take_along_axis(ids, best, axis=1)
-        self.floors[active] = np.maximum(self.floors[active], self.scores[active, -1])
+        reaching = np.flatnonzero(scores >= self.floors[active, None].astype(scores.dtype))
+        owners, ids = active[reaching // len(points)], ids[reaching % len(points)]
+        is_other = self.query_ids[owners] != ids
+        scores = scores.ravel()[reaching[is_other]].astype(np.int64)
+        self._keep_best(owners[is_other], scores, ids[is_other])
+
+    def _products(self, active: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Exact inner products. Doubles are far faster, and are used where no sum can be rounded.
+
+        No partial sum exceeds the product of the two vectors' norms.
+        """
+        doubles = points.astype(float)
+        if self.norms[active].max() * np.linalg.norm(doubles, axis=1).max() < _EXACT_IN_DOUBLES:
+            return self.directions[active] @ doubles.T
+        return self.queries[active] @ points.T
+
+    def _keep_best(self, owners: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Merge candidates into the best ``k`` of the queries that are their ``owners``."""
+        improved = np.unique(owners)
+        owners = np.append(np.repeat(improved, self.k), owners)
+        scores, ids = np.append(self.scores[improved], scores), np.append(self.ids[improved], ids)
+        order = np.lexsort((ids, ~scores, owners))
+        best = order[owners[order].searchsorted(improved)[:, None] + np.arange(self.k)]
+        self.scores[improved], self.ids[improved] = scores[best], ids[best]
+        self.floors[improved] = np.maximum(self.floors[improved], self.scores[improved, -1])
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, leaf_rows: int) -> pa.Table:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from taxonloom.llm.top_k import TreeSearch, quantize, top_inner_products
 
@@ -54,3 +55,15 @@ def test_bounds_prune_most_points_and_a_shared_score_prunes_more():
 
     alone = n_scored(np.full(20, -(2**63)))
     assert n_scored((queries @ points.T).max(axis=1)) < alone < 0.1 * 4000 * 20
+
+
+@pytest.mark.parametrize("magnitude", [2**10, 2**25, 2**27, 2**30])
+def test_scores_one_apart_are_told_apart_however_large(magnitude):
+    rng, ids = np.random.default_rng(6), np.arange(200)
+    points = rng.integers(-3, 4, (200, 3)) + [magnitude, 0, 0]
+    points[::2, 0] -= magnitude
+    search = TreeSearch(points[:10], ids[:10], np.full(10, -(2**63)), k=5)
+    search.run(points, ids, leaf_rows=8)
+    vectors = list(enumerate(points.tolist()))
+    expected = [hit[2:] for hit in brute_force(vectors, vectors[:10], 5)]
+    assert list(zip(search.ids.ravel().tolist(), search.scores.ravel().tolist())) == expected
