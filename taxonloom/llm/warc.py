@@ -33,6 +33,8 @@ RECORD_COLUMNS = (
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _ROW_BYTES = 256
+# Neighbouring frames go to one task, which then opens their bundle and its seek table only once.
+_FRAMES_PER_VISIT = 16
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ class Archive:
         n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return (
             wanted.select("bundle", "frame", "offset", "length")
-            .repartition(n_tasks, "bundle", "frame")
+            .repartition(n_tasks, "bundle", F.floor(F.col("frame") / _FRAMES_PER_VISIT))
             .sortWithinPartitions("bundle", "frame")
             .mapInArrow(read_frames, RECORD_COLUMNS)
         )
