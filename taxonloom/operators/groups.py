@@ -15,7 +15,9 @@ from taxonloom.workspace import materialize, materialize_measuring
 
 SLICE_ENTRIES = 8192
 
-_MIN_CUTS, _MAX_BROADCAST_CUTS = 4, 200_000
+_MIN_CUTS, _MAX_BROADCAST_BYTES = 4, 32 * 2**20
+# A group's lists end up in one row of at most 2 GB, so 64 slices are small enough for any group.
+_SEARCH_STEPS = (32, 16, 8, 4, 2, 1)
 _SLICE = "_slice"
 _SALTS = 256
 
@@ -151,24 +153,32 @@ def presort_large_groups(
     """Merge the pieces of each large group into a few, so that its last task has little to sort.
 
     ``weights`` is a narrow stand-in for the pieces: the keys, ``turn`` and the ``weight`` of the
-    entries. A hash picks a cut about every ``slice_entries``, and the slices between the cuts are
-    sorted side by side. Wherever the cuts fall, ``join_in_turn`` gives the same result.
+    entries. A hash samples a turn about every ``slice_entries``, and up to 63 quantiles of a
+    group's sample are its cuts. A piece finds its slice among them by binary search, and the slices
+    are sorted side by side. Wherever the cuts fall, ``join_in_turn`` gives the same result.
     """
-    is_cut = F.pmod(F.xxhash64("turn"), F.lit(slice_entries)) < F.col("weight")
-    cuts, n_cuts = materialize_measuring(
-        weights.where(is_cut)
+    is_sampled = F.pmod(F.xxhash64("turn"), F.lit(slice_entries)) < F.col("weight")
+    stride = F.floor(F.size("turns") / (sum(_SEARCH_STEPS) + 1)) + 1
+    cuts, n_bytes = materialize_measuring(
+        weights.where(is_sampled)
         .groupBy(*keys)
-        .agg(F.collect_set("turn").alias("cuts"))
-        .where(F.size("cuts") >= _MIN_CUTS),
-        F.sum(F.size("cuts")),
+        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+        .where(F.size("turns") >= _MIN_CUTS)
+        .select(*keys, F.filter("turns", lambda _, i: (i + 1) % stride == 0).alias("cuts")),
+        F.sum(F.octet_length(F.to_json(F.struct("*")))),
     )
-    if not n_cuts:
+    if not n_bytes:
         return pieces
-    if n_cuts <= _MAX_BROADCAST_CUTS:
+    if n_bytes <= _MAX_BROADCAST_BYTES:
         cuts = F.broadcast(cuts)
+
+    def advance(n_passed: Column, step: Column) -> Column:
+        is_passed = F.get("cuts", n_passed + step - 1) <= F.col("turn")
+        return F.when(is_passed, n_passed + step).otherwise(n_passed)
+
     # Spark pushes these two joins down to the scans, so each piece is still built only once.
     small, large = (pieces.join(cuts, list(keys), how) for how in ("anti", "semi"))
-    cuts_passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("turn")))
+    cuts_passed = F.aggregate(F.lit(list(_SEARCH_STEPS)), F.lit(0), advance)
     slices = (
         large.join(cuts, list(keys))
         .groupBy(*keys, cuts_passed.alias(_SLICE))

@@ -99,3 +99,12 @@ def test_a_large_group_is_sorted_in_slices_and_still_gives_one_list(frame, skewe
     assert dict(groups.join_in_turn(presorted, ["key"]).collect()) == {
         key: [entry for row in group for entry in row[1:]] for key, group in per_key(rows).items()
     }
+
+
+def test_a_very_large_group_has_few_even_slices_and_null_turns_come_first(spark):
+    pieces = spark.range(40_000).selectExpr("0 AS key", "nullif(id, 0) AS turn", "array(id) AS ids")
+    weights = pieces.withColumn("weight", F.lit(1))
+    presorted = groups.presort_large_groups(pieces, ["key"], weights, slice_entries=10)
+    sizes = [size for (size,) in presorted.select(F.size("ids")).collect()]
+    assert 32 < len(sizes) <= 64 and max(sizes) < 1200
+    assert groups.join_in_turn(presorted, ["key"]).first().ids == list(range(40_000))
