@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxonloom import vocabulary as v
 from taxonloom.analytics import audits
+from taxonloom.analytics.payloads import landed_payloads, profile_fields
 from taxonloom.queries import sql_fragments as sql
 from taxonloom.queries.samples import SAMPLE_ATTRIBUTES_SQL
 from taxonloom.sources.landing import Landing
@@ -168,3 +169,37 @@ FROM (SELECT item.key AS field_name, unnest(item.value).text AS field_text
       FROM (SELECT unnest(map_entries(characteristics)) AS item FROM sample_archive))
 WHERE field_text IS NOT NULL GROUP BY field_name, field_text QUALIFY estimate * 1000 >= n_total
 """
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every field path and JSON type in the raw lines and pages, and when it was seen."""
+    tables = map(Landing(spark, data_dir).read, ("sample_lines", "api_pages"))
+    return profile_fields(landed_payloads(*tables))
+
+
+PAYLOAD_SCHEMA_DRIFT_SQL = """
+WITH RECURSIVE payloads AS (
+    SELECT 'sample_lines' AS source, line_id AS id, landed_at AS seen_at, line FROM sample_lines
+    UNION ALL SELECT kind, page_id, fetched_at, body FROM api_pages
+), walk AS (
+    SELECT source, id, seen_at, '$' AS path, CASE WHEN json_valid(line) THEN line::JSON END AS value
+    FROM payloads
+    UNION ALL
+    SELECT source, id, seen_at, path || child.step, coalesce(child.value, 'null'::JSON)
+    FROM (SELECT * EXCLUDE (value), unnest(CASE json_type(value)
+              WHEN 'ARRAY' THEN [{step: '[]', value: v} FOR v IN from_json(value, '["JSON"]')]
+              WHEN 'OBJECT' THEN [
+                  {step: if(ends_with(path, '.characteristics'), '.*', '.' || m.key),
+                   value: m.value}
+                  FOR m IN map_entries(from_json(value, '"MAP(VARCHAR, JSON)"'))] END) AS child
+          FROM walk)
+)
+SELECT source, path,
+       CASE WHEN value IS NULL THEN 'malformed'
+            WHEN json_type(value) = 'VARCHAR' THEN 'string'
+            WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(json_type(value)) END AS json_type,
+       count(*) AS n_values, count(DISTINCT id) AS n_payloads, min(seen_at) AS first_seen,
+       max(seen_at) AS last_seen
+FROM walk GROUP BY ALL
+"""
