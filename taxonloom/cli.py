@@ -1,20 +1,26 @@
 """The command line: one subcommand for each job."""
 
+import math
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxonloom.analytics.releases import changed_records
 from taxonloom.plans import crossref, harvest, loads, lookup_table, portal, rollup, upserts
 from taxonloom.plans.host_chains import fetch_host_chains
+from taxonloom.plans.rollup_answers import RollupServices, land_rollup_answers
 from taxonloom.session import build_session
-from taxonloom.sinks.dataset import Output, publish, register_tables
+from taxonloom.sinks.dataset import Output, publish, serve_tables
 from taxonloom.sinks.study_files import StudyFiles
 from taxonloom.sources.annotation_files import stream_annotation_files
+from taxonloom.sources.callers import RequestPolicy
 from taxonloom.sources.landing import Landing
 from taxonloom.sources.lookup_services import HttpService
+from taxonloom.sources.releases import Dataset
 from taxonloom.sources.sample_lines import LINE_FORMATS
 from taxonloom.streaming import appends, matches
 from taxonloom.streaming import upserts as stream_upserts
@@ -42,15 +48,41 @@ _OPTIONS = {
     "load-time": {"type": datetime.fromisoformat, "help": "ISO time of the load (default: now)"},
     "key": {"required": True, "help": "column of the input table that holds the keys"},
     "url": {"required": True, "help": "address of the service, with {key} where the key goes"},
-    "callers": {"type": int, "help": "most requests in flight (default: one per core)"},
+    "services": {
+        "required": True,
+        "nargs": "+",
+        "help": f"NAME=URL, with {{key}} in the URL, for {', '.join(RollupServices._fields)}",
+    },
+    "callers": {"type": int, "help": "most open requests to a service (default: one per core)"},
+    "rate": {"type": float, "default": math.inf, "help": "most requests a second to a service"},
+    "rates": {"nargs": "+", "default": (), "help": "NAME=RATE for services with their own limit"},
+    "attempts": {"type": int, "default": RequestPolicy.max_attempts, "help": "most tries per key"},
+    "first-pause": {
+        "type": float,
+        "default": RequestPolicy.first_pause_seconds,
+        "help": "seconds before the first retry; each further pause is twice as long",
+    },
+    "max-failures": {
+        "type": int,
+        "default": math.inf,
+        "help": f"stop if more keys than this fail for good out of {RequestPolicy.keys_per_commit}",
+    },
+    "release": {"type": int, "help": "number to publish under (default: the next)"},
+    "keep": {"type": int, "default": 1, "help": "how many of the latest releases are still read"},
     "interval": {"help": "keep running, with batches this far apart, such as '5 minutes'"},
     "database": {"help": "catalog database in which to create or replace the tables"},
     "buckets": {"required": True, "nargs": "+", "help": "NAME=FOLDER for each registered bucket"},
+    "work-folders": {
+        "nargs": "+",
+        "default": (),
+        "help": "NAME=FOLDER to stage in, for buckets on another file system than the output",
+    },
     "part-size": {"required": True, "type": int, "help": "most entries or records in one part"},
-    "tables": {"required": True, "nargs": "+", "help": "subfolders of the input"},
+    "tables": {"nargs": "+", "help": "outputs of the dataset (default: all its tables)"},
     "name": {"required": True, "help": "module.function in taxonloom.queries"},
 }
 _CHECKLIST_OPTIONS = ("host-checklists", "metagenome-checklists")
+_REQUEST_OPTIONS = ("callers", "rate", "attempts", "first-pause", "max-failures")
 
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -67,6 +99,20 @@ def _checklists(args: Namespace) -> Checklists:
     return Checklists(tuple(args.host_checklists), tuple(args.metagenome_checklists))
 
 
+def _policy(args: Namespace) -> RequestPolicy:
+    return RequestPolicy(
+        callers=args.callers,
+        requests_per_second=args.rate,
+        max_attempts=args.attempts,
+        first_pause_seconds=args.first_pause,
+        max_failures_per_commit=args.max_failures,
+    )
+
+
+def _by_name(pairs: Sequence[str]) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in pairs)
+
+
 def _registry(landing: Landing, args: Namespace) -> DataFrame:
     if args.registry:
         return landing.spark.read.parquet(args.registry)
@@ -90,11 +136,12 @@ def _harvest(spark: SparkSession, args: Namespace) -> None:
     harvest.run_harvest(landing, registry, args.output, args.programmes, args.follow_ups)
 
 
-@_job("deliver", "data", "output", "registry", "buckets")
+@_job("deliver", "data", "output", "registry", "buckets", "work-folders", "follow-ups")
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Harvest each study into its bucket, and report every outcome in the output folder."""
-    landing, roots = Landing(spark, args.data), dict(pair.split("=", 1) for pair in args.buckets)
-    outcomes = harvest.deliver_studies(landing, _registry(landing, args), roots, args.output)
+    landing = Landing(spark, args.data)
+    places = (_by_name(args.buckets), args.output, _by_name(args.work_folders))
+    outcomes = harvest.deliver_studies(landing, _registry(landing, args), *places, args.follow_ups)
     publish(args.output, Output("deliveries", outcomes))
 
 
@@ -112,12 +159,37 @@ def _merge_studies(spark: SparkSession, args: Namespace) -> None:
 
 
 @_job(
-    "rollup", "data", "input", "output", "dataset", "line-format", "database", *_CHECKLIST_OPTIONS
+    "rollup",
+    *("data", "input", "output", "dataset", "line-format", "database", "release"),
+    *_CHECKLIST_OPTIONS,
 )
 def _rollup(spark: SparkSession, args: Namespace) -> None:
     """Roll sample lines up into species documents, a specimen table and error tables."""
     landing, places = Landing(spark, args.data), (args.input, args.output, args.dataset)
-    rollup.run_rollup(landing, *places, _checklists(args), args.line_format, args.database)
+    options = (_checklists(args), args.line_format, args.database, args.release)
+    rollup.run_rollup(landing, *places, *options)
+
+
+@_job("releases", "input", "keep")
+def _releases(spark: SparkSession, args: Namespace) -> None:
+    """Print a dataset's releases, its current folders, and the editions that are no longer read."""
+    dataset = Dataset(spark, args.input)
+    current = dataset.release()
+    print("published", *sorted(dataset.numbers()))
+    for name in sorted(current.outputs):
+        for path in current.paths(name).values():
+            print("current", name, path)
+    for path in dataset.unused_editions(args.keep):
+        print("unused", path)
+
+
+@_job("release-changes", "input", "output")
+def _release_changes(spark: SparkSession, args: Namespace) -> None:
+    """List the records in which a roll-up's two highest releases differ."""
+    dataset = Dataset(spark, args.input)
+    older, newer = map(dataset.release, sorted(dataset.numbers())[-2:])
+    changes = changed_records(older, newer, rollup.RECORD_IDS)
+    publish(args.output, Output("release_changes", changes))
 
 
 @_job("ingest", "data", "output", "registry", "database", *_CHECKLIST_OPTIONS)
@@ -192,18 +264,36 @@ def _index_documents(spark: SparkSession, args: Namespace) -> None:
     print(*names, sep="\n")
 
 
-@_job("fetch-hosts", "data", "url", "output", "callers", *_CHECKLIST_OPTIONS)
+@_job("fetch-hosts", "data", "url", "output", *_REQUEST_OPTIONS, *_CHECKLIST_OPTIONS)
 def _fetch_hosts(spark: SparkSession, args: Namespace) -> None:
     """Ask the sample service for just the samples that tracing the exported ones' hosts needs."""
     samples, service = Landing(spark, args.data).read("samples"), HttpService(args.url)
-    fetch_host_chains(samples, service, args.output, _checklists(args), args.callers)
+    fetch_host_chains(samples, service, args.output, _checklists(args), _policy(args))
 
 
-@_job("lookup-table", "input", "key", "url", "output", "callers")
+@_job(
+    "land-answers",
+    *("input", "line-format", "services", "output", "rates"),
+    *_REQUEST_OPTIONS,
+    *_CHECKLIST_OPTIONS,
+)
+def _land_answers(spark: SparkSession, args: Namespace) -> None:
+    """Ask the four services for all that a roll-up of the input needs, as its landed tables."""
+    urls, policy = _by_name(args.services), _policy(args)
+    services = RollupServices(**{name: HttpService(url) for name, url in urls.items()})
+    policies = dict.fromkeys(urls, policy) | {
+        name: replace(policy, requests_per_second=float(rate))
+        for name, rate in _by_name(args.rates).items()
+    }
+    options = (policies, _checklists(args), args.line_format)
+    land_rollup_answers(spark, args.input, services, args.output, *options)
+
+
+@_job("lookup-table", "input", "key", "url", "output", *_REQUEST_OPTIONS)
 def _lookup_table(spark: SparkSession, args: Namespace) -> None:
     """Save a web service's answer to each distinct key of a Parquet table."""
     keys = spark.read.parquet(args.input).select(args.key)
-    lookup_table.build_lookup_table(keys, HttpService(args.url), args.output, args.callers)
+    lookup_table.build_lookup_table(keys, HttpService(args.url), args.output, _policy(args))
 
 
 @_job("upsert-runs", "data", "output")
@@ -276,8 +366,8 @@ def _stream_annotations(spark: SparkSession, args: Namespace) -> None:
 
 @_job("register", "input", "database", "tables")
 def _register(spark: SparkSession, args: Namespace) -> None:
-    """Enter published tables into the catalog, so that SQL can name them."""
-    register_tables(spark, args.input, args.database or "default", args.tables)
+    """Enter a dataset's current tables into the catalog, so that SQL can name them."""
+    serve_tables(Dataset(spark, args.input), args.database or "default", args.tables)
 
 
 @_job("query", "name", "data", "output")

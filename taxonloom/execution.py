@@ -1,12 +1,16 @@
 """Steps that leave the rows as they are and only change how Spark spends its effort."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_MAX_THREADS = 16
+
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however often later steps use it.
@@ -45,6 +49,19 @@ def is_narrow(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
 
 
+def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps in threads that share the caller's job group and scratch folder.
+
+    A failure is raised only when no step is running any more.
+    """
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+    return [step.result() for step in started]
+
+
 def ship_code_with_tasks() -> None:
     """Pickle this package's functions by value, so that executors needn't have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

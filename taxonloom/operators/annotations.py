@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from taxonloom.execution import with_column_once
 from taxonloom.functions.feature_items import item_tokens, item_value
 from taxonloom.functions.structs import named_struct
-from taxonloom.schemas import ANNOTATION_KEYS, ANNOTATION_LINE
+from taxonloom.operators.validation import QUARANTINE_COLUMNS
+from taxonloom.schemas import ANNOTATION_KEYS, ANNOTATION_LINE, ANNOTATIONS
+
+_CARRIERS = dict(zip(ANNOTATIONS.names, QUARANTINE_COLUMNS))
 
 
 def is_loadable() -> Column:
@@ -26,13 +29,25 @@ def refused_annotation_lines(lines: DataFrame) -> DataFrame:
 
 
 def annotation_outcomes(lines: DataFrame) -> DataFrame:
-    """Every line as a row of the table or of its quarantine, with the other's columns null."""
-    kept = lines.select(
-        *(F.when(is_loadable(), F.col(name)).alias(name) for name in ANNOTATION_LINE.names),
-        F.when(~is_loadable(), _refusal()).alias("refusal"),
+    """Every line in the shape of ``schemas.ANNOTATIONS``, and whether it is ``refused``.
+
+    A refused line carries its quarantine row in the first columns, for ``unpack_refusals``.
+    """
+    tokenized = with_column_once(lines, "tokens", item_tokens(F.col("info")))
+    rows = tokenized.select(
+        "accession", "record_type", *_item_values(), F.when(~is_loadable(), _refusal()).alias("why")
     )
-    tokenized = with_column_once(kept, "tokens", item_tokens(F.col("info")))
-    return tokenized.select("accession", "record_type", *_item_values(), "refusal.*")
+    is_refused = F.isnotnull("why")
+    carriers = {
+        column: F.when(is_refused, F.col("why")[field]).otherwise(F.col(column))
+        for column, field in _CARRIERS.items()
+    }
+    return rows.withColumns({**carriers, "refused": is_refused}).drop("why")
+
+
+def unpack_refusals(refused: DataFrame) -> DataFrame:
+    """The quarantine rows that the refused ones among the ``annotation_outcomes`` carry."""
+    return refused.select(*(F.col(column).alias(field) for column, field in _CARRIERS.items()))
 
 
 def _item_values() -> list[Column]:

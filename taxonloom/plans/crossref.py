@@ -7,6 +7,7 @@ from taxonloom.operators.crossref import assembly_entries, nest_entries, study_a
 from taxonloom.operators.validation import quarantine
 from taxonloom.sinks.dataset import QUARANTINE, Output, publish
 from taxonloom.sources.pages import parse_portal_pages, portal_species, unusable_pages
+from taxonloom.sources.releases import Release
 from taxonloom.workspace import materialize
 
 CROSSREF = "assembly_crossref"
@@ -18,7 +19,7 @@ def run_crossref(
     analyses: DataFrame,
     folder: str,
     last_only: bool = False,
-) -> None:
+) -> Release:
     """Replace the JSON cross-reference, and report unusable pages and assemblies without study."""
     parsed = materialize(parse_portal_pages(api_pages))
     species = portal_species(parsed)
@@ -31,7 +32,7 @@ def run_crossref(
         payload=F.col("organism"),
     )
     nested = nest_entries(species, entries, study_analyses(entries, analyses), last_only)
-    publish(
+    return publish(
         folder,
         Output(CROSSREF, nested, "json"),
         Output(f"{CROSSREF}_{QUARANTINE}", unusable_pages(parsed).unionByName(no_study)),

@@ -4,20 +4,26 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType
 
 from taxonloom import vocabulary as v
 from taxonloom.functions.attributes import first_text
 from taxonloom.operators.samples import assign_roles, has_role
-from taxonloom.plans.lookup_table import build_lookup_table
-from taxonloom.schemas import LANDED_TABLES, LISTED_SAMPLE, record
+from taxonloom.plans.lookup_table import add_missing_answers, answer_table
+from taxonloom.schemas import LANDED_TABLES, LISTED_SAMPLE, optional, record
+from taxonloom.sinks.bucketed_table import BucketedTable
 from taxonloom.sinks.dataset import Output, publish
+from taxonloom.sources.callers import RequestPolicy
 from taxonloom.sources.landing import HTTP_OK
 from taxonloom.sources.lookup_services import LookupService
 from taxonloom.sources.parsing import with_json
 from taxonloom.sources.sample_lines import sample_columns
 from taxonloom.workspace import scratch_path
 
-ARCHIVE = "sample_archive.parquet"
+ARCHIVE = "sample_archive"
+ARCHIVE_COLUMNS = LANDED_TABLES[ARCHIVE].names
+
+_VISIT = record("accession", optional("leads_on", BooleanType()), optional("depth", IntegerType()))
 
 
 def fetch_host_chains(
@@ -25,40 +31,55 @@ def fetch_host_chains(
     service: LookupService,
     folder: str,
     checklists: v.Checklists = v.DEFAULT_CHECKLISTS,
-    callers: int | None = None,
+    policy: RequestPolicy = RequestPolicy(),
+) -> DataFrame:
+    """Publish and return, as ``sample_archive``, the samples that ``follow_links`` asks for.
+
+    Each has the least ``depth`` at which it was wanted.
+    """
+    links = assign_roles(samples, checklists)
+    answers = follow_links(links, service, f"{folder}/answers/sample", checklists, policy)
+    archive = as_archive(answers).select(*ARCHIVE_COLUMNS, "depth")
+    return publish(folder, Output(ARCHIVE, archive)).read(ARCHIVE)
+
+
+def follow_links(
+    classified: DataFrame,
+    service: LookupService,
+    path: str,
+    checklists: v.Checklists,
+    policy: RequestPolicy,
 ) -> DataFrame:
     """Ask for the samples that symbionts name, and for metagenomes' ancestors up to their hosts.
 
-    All chains advance together, one link at a time, and each accession is asked for once. The raw
-    answers are saved in ``answers``, from which a stopped run resumes. The returned table is saved
-    as ``sample_archive.parquet``: an archive with the least ``depth`` at which each was asked for.
+    Returns their answers, with the least ``depth`` of each. All chains advance together, one link
+    at a time, and each accession is asked for once. A stopped run resumes from the answers saved at
+    ``path``. A step reads only its own buckets of the answers and of the earlier visits, so the
+    few chains that run deep cost no more than their own rows.
     """
-    spark, links = samples.sparkSession, assign_roles(samples, checklists)
-    level = links.where(has_role(v.SYMBIONT, v.METAGENOME)).select(
+    spark = classified.sparkSession
+    visits = BucketedTable(spark, scratch_path(spark, "visits"), _VISIT)
+    answers = answer_table(spark, path, _VISIT["accession"])
+    wanted = classified.where(has_role(v.SYMBIONT, v.METAGENOME)).select(
         F.col("link").alias("accession"), has_role(v.METAGENOME).alias("leads_on")
     )
-    levels, reader = scratch_path(spark, "chains"), spark.read.schema(level.schema)
     for depth in count(1):
-        level.dropna().distinct().write.parquet(f"{levels}/depth={depth}")
-        level, asked = reader.parquet(f"{levels}/depth={depth}"), reader.parquet(levels)
-        if depth > 1 and level.isEmpty():
+        buckets = visits.append(wanted.dropna().distinct().withColumn("depth", F.lit(depth)))
+        if not buckets:
             break
-        answers = build_lookup_table(level[["accession"]], service, f"{folder}/answers", callers)
-        level = (
-            _as_archive(answers.join(level.where("leads_on"), "accession"))
+        nearby, is_new = visits.read(buckets), F.col("depth") == depth
+        add_missing_answers(answers, nearby.where(is_new)[["accession"]], service, policy, buckets)
+        unfollowed = _least_depths(nearby.where("leads_on")).where(is_new)
+        wanted = (
+            as_archive(answers.read(buckets).join(unfollowed, "accession"))
             .where(~first_text(v.CHECKLIST).isin(*checklists.host))
-            .select(first_text(v.DERIVED_FROM).alias("accession"), "leads_on")
-            .join(asked, ["accession", "leads_on"], "anti")
+            .select(first_text(v.DERIVED_FROM).alias("accession"), F.lit(True).alias("leads_on"))
         )
-
-    depths = asked.groupBy("accession").agg(F.min("depth").alias("depth"))
-    archive = _as_archive(answers.join(depths, "accession"))
-    columns = [*LANDED_TABLES["sample_archive"].names, "depth"]
-    publish(folder, Output(ARCHIVE, archive.select(columns)))
-    return spark.read.parquet(f"{folder}/{ARCHIVE}")
+    return answers.read().join(_least_depths(visits.read()), "accession")
 
 
-def _as_archive(answers: DataFrame) -> DataFrame:
+def as_archive(answers: DataFrame) -> DataFrame:
+    """Add the columns of ``sample_archive`` to the sample service's answers."""
     granted = answers.withColumn("body", F.when(F.col("status") == HTTP_OK, F.col("body")))
     columns = sample_columns(F.col("sample")) | {
         "accession": F.col("accession"),
@@ -67,3 +88,7 @@ def _as_archive(answers: DataFrame) -> DataFrame:
     }
     shape = record(*LISTED_SAMPLE, "release")
     return with_json(granted, "sample", "body", shape).withColumns(columns)
+
+
+def _least_depths(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("accession").agg(F.min("depth").alias("depth"))

@@ -1,14 +1,13 @@
 """Loads that turn raw deliveries into typed tables and quarantine what can't be used."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taxonloom import schemas
-from taxonloom.operators.annotations import annotation_outcomes
-from taxonloom.operators.validation import QUARANTINE_COLUMNS
+from taxonloom.operators.annotations import annotation_outcomes, unpack_refusals
 from taxonloom.sinks.dataset import QUARANTINE, Output, publish, publish_routed
 from taxonloom.sources import pages, sample_lines
 from taxonloom.sources.annotation_files import FILE_PATTERN, read_annotation_files
+from taxonloom.sources.releases import Release
 from taxonloom.workspace import materialize
 
 ANNOTATIONS = "annotations"
@@ -21,53 +20,49 @@ def load_annotations(
     dataset: str,
     pattern: str = FILE_PATTERN,
     database: str | None = None,
-) -> None:
+) -> Release:
     """Replace the dataset's ``annotations`` table, also in any ``database``, by all matching files.
 
-    One pass writes the table and its quarantine. If no file matches, the load fails and the old
-    table stays.
+    The files are parsed once, for the table and its quarantine. If no file matches, the load fails
+    and the old table stays.
     """
-    rows = annotation_outcomes(read_annotation_files(spark, input_folder, pattern))
-    refused = f"{ANNOTATIONS}_{QUARANTINE}"
-    route = F.when(F.isnull("reason"), ANNOTATIONS).otherwise(refused)
-    tables = {ANNOTATIONS: schemas.ANNOTATIONS.names, refused: QUARANTINE_COLUMNS}
-    publish_routed(f"{output_folder}/{dataset}", rows, route, tables, database)
 
+    def quarantined(refused: DataFrame) -> Output:
+        return Output(f"{ANNOTATIONS}_{QUARANTINE}", unpack_refusals(refused))
 
-def read_annotations(spark: SparkSession, output_folder: str, dataset: str) -> DataFrame:
-    """The table that ``load_annotations`` wrote."""
-    path = f"{output_folder}/{dataset}/{ANNOTATIONS}"
-    return spark.read.schema(schemas.ANNOTATIONS).parquet(path)
+    rows = annotation_outcomes(read_annotation_files(spark, input_folder, pattern))
+    folder = f"{output_folder}/{dataset}"
+    return publish_routed(folder, Output(ANNOTATIONS, rows), quarantined, database)
 
 
 def load_sample_lines(
     spark: SparkSession, input_path: str, folder: str, line_format: str = "bare"
-) -> None:
+) -> Release:
     """Replace the typed, nested ``samples`` table by the accepted lines at ``input_path``."""
     lines = sample_lines.read_sample_lines(spark, input_path, line_format)
     parsed = materialize(sample_lines.parse_sample_lines(lines))
-    publish(
+    return publish(
         folder,
         Output("samples", sample_lines.accepted_samples(parsed)),
         Output(f"samples_{QUARANTINE}", sample_lines.refused_lines(parsed)),
     )
 
 
-def load_sample_pages(api_pages: DataFrame, folder: str) -> None:
+def load_sample_pages(api_pages: DataFrame, folder: str) -> Release:
     """Replace ``listed_samples`` by the last copy of each sample in each tag's listing."""
     parsed = materialize(pages.parse_sample_pages(api_pages))
-    publish(
+    return publish(
         folder,
         Output("listed_samples", pages.listed_samples(parsed)),
         Output(f"listed_samples_{QUARANTINE}", pages.unusable_pages(parsed)),
     )
 
 
-def load_study_reports(api_pages: DataFrame, folder: str) -> None:
+def load_study_reports(api_pages: DataFrame, folder: str) -> Release:
     """Replace ``read_runs``, ``assemblies`` and ``analyses`` by the landed reports' records."""
     outputs = []
     for kind in schemas.RECORD_KINDS:
         parsed = pages.parse_report_pages(api_pages, kind)
         outputs.append(Output(kind.table, pages.report_records(parsed)))
         outputs.append(Output(f"reports_{QUARANTINE}", pages.unusable_pages(parsed)))
-    publish(folder, *outputs)
+    return publish(folder, *outputs)

@@ -1,46 +1,58 @@
 """Landing a lookup service as a table, so that jobs can join it instead of calling it."""
 
-import math
-from collections.abc import Iterable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from taxonloom.sources.lookup_services import LookupService, answer_schema, ask_service
-from taxonloom.workspace import matching_paths, materialize_measuring, scratch_path
+from taxonloom import files
+from taxonloom.sinks.bucketed_table import ALL_BUCKETS, BucketedTable, Buckets
+from taxonloom.sources.callers import RequestPolicy, answer_schema, ask_service
+from taxonloom.sources.lookup_services import LookupService
 
 
 def build_lookup_table(
-    keys: DataFrame,
-    service: LookupService,
-    path: str,
-    callers: int | None = None,
-    keys_per_caller: int = 128,
+    keys: DataFrame, service: LookupService, path: str, policy: RequestPolicy = RequestPolicy()
 ) -> DataFrame:
     """Save the service's answer to each distinct key of a one-column DataFrame, and return all.
 
-    Only keys without a saved answer are asked for. ``callers`` bounds the requests in flight, and
-    is the number of cores by default. Answers are committed whenever each caller has fetched about
-    ``keys_per_caller``, which is the most that a stop can cost.
+    Only keys without a saved answer are asked for, so a stopped run resumes where it was.
+    """
+    answers = answer_table(keys.sparkSession, path, keys.schema[0])
+    add_missing_answers(answers, keys, service, policy)
+    return answers.read()
+
+
+def answer_table(spark: SparkSession, path: str, key: StructField) -> BucketedTable:
+    """The answers saved at ``path``."""
+    return BucketedTable(spark, path, answer_schema(key))
+
+
+def add_missing_answers(
+    answers: BucketedTable,
+    keys: DataFrame,
+    service: LookupService,
+    policy: RequestPolicy,
+    buckets: Buckets = ALL_BUCKETS,
+) -> None:
+    """Ask for the ``keys`` that the table lacks, in one write however many they are.
+
+    The tasks' small receipts only bridge a stop. The write itself leaves one file per caller, and
+    takes in the receipts of any stopped attempts at it. Keys known to lie in some ``buckets`` are
+    looked for only there.
     """
-    spark, (key,) = keys.sparkSession, keys.columns
-    saved = spark.read.schema(answer_schema(keys))
-    callers = callers or spark.sparkContext.defaultParallelism
-
-    pending = keys.dropna().distinct()
-    if matching_paths(spark, path):
-        pending = pending.join(saved.parquet(path), key, "anti")
-    for share in _shares(pending, callers * keys_per_caller):
-        ask_service(share.repartition(callers), service).write.parquet(path, mode="append")
-    return saved.parquet(path)
-
-
-def _shares(keys: DataFrame, size: int) -> Iterable[DataFrame]:
-    """Store the keys in shares of about ``size``, each in a file of its own."""
-    spark = keys.sparkSession
-    keys, n_keys = materialize_measuring(keys, F.count("*"))
-    if n_keys <= size:
-        return [keys]
-    folder = scratch_path(spark, "pending")
-    keys.repartitionByRange(math.ceil(n_keys / size), *keys.columns).write.parquet(folder)
-    return map(spark.read.schema(keys.schema).parquet, matching_paths(spark, f"{folder}/part-*"))
+    spark, key = answers.spark, answers.schema.names[0]
+    folder, label = f"{answers.folder}/_receipts", str(answers.n_batches)
+    stopped = [
+        files.literal(f"{folder}/{name}")
+        for name in files.child_names(spark, folder)
+        if name.startswith(f"{label}-")
+    ]
+    saved = answers.read(buckets)
+    recovered = saved.limit(0)
+    if stopped:
+        recovered = spark.read.schema(answers.schema).parquet(*stopped).dropDuplicates([key])
+
+    pending = keys.toDF(key).dropna().distinct().join(saved.union(recovered), key, "anti")
+    receipts = files.OwnFolder.below(spark, folder, label)
+    fetched = ask_service(pending, service, policy, files.full_uri(spark, receipts.path))
+    answers.append(recovered.union(fetched))
+    receipts.discard()

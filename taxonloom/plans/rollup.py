@@ -15,8 +15,9 @@ from taxonloom.operators import documents, hosts, samples, species
 from taxonloom.operators.groups import join_in_turn, presort_large_groups
 from taxonloom.operators.taxonomy import parse_lineages
 from taxonloom.operators.validation import check_required, conform, quarantine
-from taxonloom.sinks.dataset import QUARANTINE, Output, publish
+from taxonloom.sinks.dataset import QUARANTINE, Output, publish, serve_tables
 from taxonloom.sources.landing import Landing
+from taxonloom.sources.releases import Dataset, Release
 from taxonloom.sources.sample_lines import (
     accepted_samples,
     parse_sample_lines,
@@ -27,6 +28,15 @@ from taxonloom.workspace import materialize
 
 DOCUMENTS = "species_documents"
 DOCUMENT_PARTS = "species_document_parts"
+# The outputs that a roll-up serves, each with the field that identifies its records.
+RECORD_IDS = {
+    DOCUMENTS: "tax_id",
+    "specimens": "biosample_id",
+    "checklist_errors": "biosample_id",
+    "symbionts_errors": "biosample_id",
+    "metagenomes_errors": "biosample_id",
+    "phylogenetic_errors": "tax_id",
+}
 
 
 @dataclass
@@ -137,16 +147,24 @@ def run_rollup(
     checklists: v.Checklists = v.DEFAULT_CHECKLISTS,
     line_format: str = "bare",
     database: str | None = None,
-) -> None:
+    release: int | None = None,
+) -> Release:
     """Roll up the JSON-line files at ``input_path`` into ``<output_folder>/<dataset>``.
 
-    Given a ``database``, the tables are also created or replaced there under their names.
+    The documents and all tables appear together, as the numbered ``release`` or else the next. For
+    a number that is published already, nothing is computed or changed. Given a ``database``, its
+    tables then show the current release under their names.
     """
-    lines = read_sample_lines(landing.spark, input_path, line_format)
-    parsed = materialize(parse_sample_lines(lines))
-    rollup = Rollup(accepted_samples(parsed), landing, checklists, order=samples.order_by_organism)
-    refused = Output(QUARANTINE, refused_lines(parsed))
-    publish(f"{output_folder}/{dataset}", *rollup.outputs(), refused, database=database)
+    target = Dataset(landing.spark, f"{output_folder}/{dataset}")
+    if release not in target.numbers():
+        lines = read_sample_lines(landing.spark, input_path, line_format)
+        parsed = materialize(parse_sample_lines(lines))
+        accepted, refused = accepted_samples(parsed), Output(QUARANTINE, refused_lines(parsed))
+        rollup = Rollup(accepted, landing, checklists, order=samples.order_by_organism)
+        release = publish(target.folder, *rollup.outputs(), refused, number=release).number
+    if database:
+        serve_tables(target, database, RECORD_IDS)
+    return target.release(release)
 
 
 def role_outputs(classified: DataFrame) -> list[Output]:

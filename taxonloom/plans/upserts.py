@@ -16,6 +16,7 @@ from taxonloom.sinks.dataset import QUARANTINE, Output, publish
 from taxonloom.sinks.keyed_table import KeyedTable
 from taxonloom.sources.landing import Landing
 from taxonloom.sources.pages import parse_report_pages, report_records, unusable_pages
+from taxonloom.sources.releases import Release
 from taxonloom.sources.sample_lines import accepted_samples, parse_sample_lines, refused_lines
 from taxonloom.workspace import materialize
 
@@ -106,7 +107,7 @@ def refresh_species(landing: Landing, folder: str) -> DataFrame:
     return compared
 
 
-def write_sample_history(exported: DataFrame, lines: DataFrame, folder: str) -> None:
+def write_sample_history(exported: DataFrame, lines: DataFrame, folder: str) -> Release:
     """Replace ``sample_history``: the periods in which each sample's identification held.
 
     Of two versions with the same time, a delivered line beats an exported row.
@@ -127,4 +128,4 @@ def write_sample_history(exported: DataFrame, lines: DataFrame, folder: str) ->
     every_version = identifications(exported, 0).union(identifications(delivered, 1))
     winners = latest(every_version, ["accession", "updated_at"], ["precedence"])
     periods = versions.validity_periods(winners.drop("precedence"), ["accession"], "updated_at")
-    publish(folder, Output(SAMPLE_HISTORY, periods))
+    return publish(folder, Output(SAMPLE_HISTORY, periods))

@@ -173,9 +173,7 @@ def approx_yield_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a download manifest with the path, size and checksum of every run's files."""
     files = sequencing.run_files(landed_runs(spark, data_dir, *sequencing.FILE_FIELDS))
-    folder = scratch_path(spark, "manifest")
-    publish(folder, Output("run_files", files))
-    return spark.read.parquet(f"{folder}/run_files")
+    return publish(scratch_path(spark, "manifest"), Output("run_files", files)).read("run_files")
 
 
 _FILE_LISTS_SQL = " UNION ALL ".join(

@@ -1,9 +1,12 @@
 """Queries on single samples: their roles, attributes, records and hosts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
+from taxonloom.files import full_uri
 from taxonloom.functions.attributes import first_text
 from taxonloom.operators import hosts, samples
 from taxonloom.plans import rollup
@@ -12,7 +15,7 @@ from taxonloom.queries import sql_fragments as sql
 from taxonloom.sinks.dataset import publish
 from taxonloom.sources.landing import Landing
 from taxonloom.sources.lookup_services import ArchiveSnapshotService
-from taxonloom.workspace import full_uri, scratch_path
+from taxonloom.workspace import scratch_path
 
 
 def classified_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +26,9 @@ def classified_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each sample to the output of its role, and list what the outputs hold."""
     columns = ["line_id", "accession", "tax_id", "checklist", "role"]
-    folder = scratch_path(spark, "roles")
-    publish(folder, *rollup.role_outputs(classified_samples(spark, data_dir).select(columns)))
-    return spark.read.parquet(*(f"{folder}/{role}" for role in v.ROLES))
+    outputs = rollup.role_outputs(classified_samples(spark, data_dir).select(columns))
+    release = publish(scratch_path(spark, "roles"), *outputs)
+    return reduce(DataFrame.union, map(release.read, v.ROLES))
 
 
 CLASSIFIED_SQL = f"""
@@ -45,9 +48,8 @@ SAMPLE_ROLES_SQL = f"SELECT line_id, accession, tax_id, checklist, role FROM ({C
 
 def checklist_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the error table of samples whose checklist is unknown or missing."""
-    folder = scratch_path(spark, "checklists")
-    publish(folder, rollup.checklist_error_output(classified_samples(spark, data_dir)))
-    return spark.read.parquet(f"{folder}/checklist_errors")
+    output = rollup.checklist_error_output(classified_samples(spark, data_dir))
+    return publish(scratch_path(spark, "checklists"), output).read(output.name)
 
 
 CHECKLIST_ERRORS_SQL = f"""
@@ -77,11 +79,9 @@ SELECT accession, unnest({_COLLAPSED_SQL}, recursive := true) FROM sample_archiv
 
 def specimen_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the nested specimens table, with tracking status, attributes and relationships."""
-    folder = scratch_path(spark, "specimens")
-    publish(folder, *rollup.specimen_outputs(classified_samples(spark, data_dir)))
-    return spark.read.parquet(f"{folder}/specimens").select(
-        "biosample_id", "tracking_status", "characteristics", "relationships"
-    )
+    outputs = rollup.specimen_outputs(classified_samples(spark, data_dir))
+    specimens = publish(scratch_path(spark, "specimens"), *outputs).read("specimens")
+    return specimens.select("biosample_id", "tracking_status", "characteristics", "relationships")
 
 
 _SAMPLE_STATUS_SQL = """
@@ -207,9 +207,9 @@ def host_link_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the two error tables of symbionts and metagenomes that lack a link to a host."""
     landing, folder = Landing(spark, data_dir), scratch_path(spark, "host-links")
     placed = rollup.Rollup(landing.read("samples"), landing).placed
-    publish(folder, *rollup.host_link_outputs(placed))
+    release = publish(folder, *rollup.host_link_outputs(placed))
     symbionts, metagenomes = (
-        spark.read.parquet(f"{folder}/{name}").select(F.lit(name).alias("error_table"), "*")
+        release.read(name).select(F.lit(name).alias("error_table"), "*")
         for name in ("symbionts_errors", "metagenomes_errors")
     )
     return symbionts.union(metagenomes)

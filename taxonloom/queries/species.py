@@ -15,7 +15,7 @@ from taxonloom.queries.samples import MEMBER_RECORDS_SQL, PLACED_SQL, classified
 from taxonloom.queries.taxonomy import TAXON_RANKS_SQL, landed_lineages
 from taxonloom.schemas import record
 from taxonloom.sinks.dataset import publish
-from taxonloom.sources.documents import read_document_parts, read_document_summaries
+from taxonloom.sources.documents import document_summaries, read_document_parts
 from taxonloom.sources.landing import Landing
 from taxonloom.workspace import materialize, scratch_path
 
@@ -129,9 +129,8 @@ def phylogenetic_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = specimen_summaries(spark, data_dir).select("tax_id", "organism", "looked_up_name")
     outcomes = landed_lineages(spark, data_dir).drop("ancestors")
     failing = species.with_lineage(summaries, outcomes).where(~species.has_lineage())
-    folder = scratch_path(spark, "taxonomy")
-    publish(folder, *rollup.taxonomy_outputs(materialize(failing)))
-    return spark.read.parquet(f"{folder}/phylogenetic_errors")
+    outputs = rollup.taxonomy_outputs(materialize(failing))
+    return publish(scratch_path(spark, "taxonomy"), *outputs).read("phylogenetic_errors")
 
 
 PHYLOGENETIC_ERRORS_SQL = f"""
@@ -282,8 +281,8 @@ FROM ({MEMBER_RECORDS_SQL}) m JOIN samples USING (line_id) WHERE role = 'specime
 def species_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble and write the full 32-field JSON document of every host species."""
     folder = scratch_path(spark, "documents")
-    publish(folder, exported_rollup(spark, data_dir).document_output())
-    return read_document_summaries(spark, f"{folder}/{rollup.DOCUMENTS}").selectExpr(
+    release = publish(folder, exported_rollup(spark, data_dir).document_output())
+    return document_summaries(release.read(rollup.DOCUMENTS)).selectExpr(
         "tax_id",
         "organism",
         "common_name",
@@ -297,5 +296,5 @@ def species_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def species_document_parts(spark: SparkSession, data_dir: str, max_entries: int = 50) -> DataFrame:
     """Export every document in ordered parts, for readers that can't take a large species whole."""
     folder = scratch_path(spark, "document-parts")
-    publish(folder, exported_rollup(spark, data_dir).document_parts_output(max_entries))
-    return read_document_parts(spark, f"{folder}/{rollup.DOCUMENT_PARTS}")
+    release = publish(folder, exported_rollup(spark, data_dir).document_parts_output(max_entries))
+    return read_document_parts(spark, release.path(rollup.DOCUMENT_PARTS))

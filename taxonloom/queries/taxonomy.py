@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonloom.analytics import progress
+from taxonloom.files import full_uri
 from taxonloom.operators.hosts import own_hosts
 from taxonloom.operators.species import count_members, has_lineage
 from taxonloom.operators.taxonomy import lineage_rows, parse_lineages, with_taxonomies
 from taxonloom.plans.lookup_table import build_lookup_table
 from taxonloom.queries import sql_fragments as sql
 from taxonloom.queries.samples import CLASSIFIED_SQL, classified_samples
+from taxonloom.sources.callers import RequestPolicy
 from taxonloom.sources.landing import Landing
 from taxonloom.sources.lookup_services import SnapshotService
 from taxonloom.vocabulary import RANKS
-from taxonloom.workspace import full_uri, scratch_path
+from taxonloom.workspace import scratch_path
 
 
 def landed_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +126,10 @@ def lookup_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the taxonomy service as a table, asking a replay of it once per distinct taxon."""
     landing = Landing(spark, data_dir)
     snapshot = full_uri(spark, landing.path("taxon_xml"))
-    service = SnapshotService(snapshot, key_column="tax_id", body_column="xml")
-    keys = landing.read("samples").select("tax_id")
-    return build_lookup_table(keys, service, scratch_path(spark, "taxon-answers"))
+    service = SnapshotService(snapshot, key_column="tax_id", body_column="xml", stored_key=int)
+    keys, path = landing.read("samples").select("tax_id"), scratch_path(spark, "taxon-answers")
+    answers = build_lookup_table(keys, service, path, RequestPolicy(first_pause_seconds=0))
+    return answers.drop("attempts")
 
 
 LOOKUP_TABLE_SQL = """

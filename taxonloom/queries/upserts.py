@@ -122,8 +122,8 @@ FROM earlier FULL JOIN later USING (tax_id)
 def sample_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of each sample's identification as validity periods."""
     landing, folder = Landing(spark, data_dir), scratch_path(spark, "history")
-    upserts.write_sample_history(landing.read("samples"), landing.read("sample_lines"), folder)
-    return spark.read.parquet(f"{folder}/{upserts.SAMPLE_HISTORY}")
+    versions = map(landing.read, ("samples", "sample_lines"))
+    return upserts.write_sample_history(*versions, folder).read(upserts.SAMPLE_HISTORY)
 
 
 SAMPLE_HISTORY_SQL = f"""

@@ -1,38 +1,30 @@
-"""A dataset: a folder with one subfolder for each output of a job.
+"""Publishing a job's outputs as one release of a dataset, which ``sources.releases`` reads.
 
-An output is written to its place below ``_spare`` and then trades places with the live one. So a
-write that fails or is stopped leaves the old output whole, and after one that succeeds ``_spare``
-holds the edition before. A dataset has one writer at a time.
+Outputs are written straight to new edition folders, and one marker then publishes them all.
+Nothing is moved, copied or rewritten for that, so it suits an object store. A stop at any point
+leaves the old or the new release current, whole. An output's editions are numbered without gaps,
+so the next write of it takes the very folder that a stopped one left unfinished.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
-from posixpath import basename
-from urllib.parse import unquote
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from taxonloom.functions.text import quoted
-from taxonloom.workspace import (
-    exchange_folders,
-    full_uri,
-    mark_complete,
-    matching_paths,
-    partition_folder,
-)
+import uuid
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
-QUARANTINE = "quarantine"
+from pyspark.sql import DataFrame
+
+from taxonloom import files
+from taxonloom.execution import side_by_side
+from taxonloom.sinks.catalog import register_tables
+from taxonloom.sources.releases import EDITION_PREFIX, Dataset, Release, Stored
 
-_SPARE = "_spare"
+QUARANTINE = "quarantine"
+REFUSED = "refused"
 
 
 @dataclass(frozen=True)
 class Output:
-    """Rows bound for the subfolder ``name``: 'parquet', 'json' or one column of 'text' lines."""
+    """Rows bound for the output ``name``: 'parquet', 'json' or one column of 'text' lines."""
 
     name: str
     rows: DataFrame
@@ -42,112 +34,167 @@ class Output:
 def publish(
     folder: str,
     *outputs: Output,
-    partition_by: Sequence[str] = (),
-    partitions: Sequence[Sequence[str]] | None = None,
+    partition_by: str | None = None,
+    partitions: Collection[str] | None = None,
     database: str | None = None,
-) -> None:
-    """Create or replace each output's subfolder, once all of them have been written side by side.
-
-    Outputs of the same name are united. Given ``partitions``, the values of ``partition_by``, only
-    those are replaced, also by nothing. Given a ``database``, each Parquet output but the
-    quarantine becomes a table of it.
+    number: int | None = None,
+) -> Release:
+    """Write the outputs side by side and publish them together, as the release ``number``.
+
+    The number is by default the next. One that is published already stays as it is. Outputs of the
+    same name are united, and the dataset's other outputs carry over. Given ``partitions``, values
+    of ``partition_by``, only those are replaced, also by nothing. Given a ``database``, each
+    Parquet output but the quarantine becomes a table of it.
     """
-    spark = outputs[0].rows.sparkSession
-    united = _unite(outputs)
-
-    @inheritable_thread_target(spark)
-    def write(output: Output) -> str:
-        return write_spare(folder, output, partition_by)
-
-    with ThreadPoolExecutor(len(united)) as pool:
-        spares = list(pool.map(write, united))
-
-    parts = [""]
-    if partitions is not None:
-        parts = {f"/{partition_folder(spark, partition_by, values)}" for values in partitions}
-    for output, spare in zip(united, spares):
-        live = f"{folder}/{output.name}"
-        for part in parts:
-            exchange_folders(spark, spare + part, live + part)
-        mark_complete(spark, live)
-        if database and output.file_format == "parquet" and _is_for_analysts(output.name):
-            register_table(spark, database, live, output.rows.schema, partition_by)
+    dataset = Dataset(outputs[0].rows.sparkSession, folder)
+    if number is not None and number in dataset.numbers():
+        release = dataset.release(number)
+    else:
+        draft = _Draft(dataset, number)
+        writes = (partial(draft.write, own, partition_by, partitions) for own in _unite(outputs))
+        side_by_side(dataset.spark, writes)
+        release = draft.publish()
+    if database:
+        serve_tables(dataset, database, {output.name for output in outputs})
+    return release
 
 
 def publish_routed(
     folder: str,
-    rows: DataFrame,
-    route: Column,
-    tables: Mapping[str, Sequence[str]],
+    table: Output,
+    refused_output: Callable[[DataFrame], Output],
     database: str | None = None,
-) -> None:
-    """Replace several Parquet ``tables`` in one pass; ``route`` names the table of each row.
+) -> Release:
+    """Publish a table and its refused rows, each with its own columns, from one pass.
 
-    ``tables`` lists each one's columns. The files also carry the other tables' columns, as nulls.
-    """
-    spark, routed = rows.sparkSession, Output("+".join(tables), rows.withColumn("table", route))
-    spare = write_spare(folder, routed, ["table"])
-    for name, columns in tables.items():
-        staged, live = f"{spare}/table={name}", f"{folder}/{name}"
-        if not matching_paths(spark, staged):
-            rows.where(F.lit(False)).write.parquet(staged)
-        mark_complete(spark, staged)
-        exchange_folders(spark, staged, live)
-        if database and _is_for_analysts(name):
-            register_table(spark, database, live, rows.select(*columns).schema)
-
-
-def write_spare(folder: str, output: Output, partition_by: Sequence[str]) -> str:
-    """Write an output where no reader looks, in place of the edition there, and return the path."""
-    path = f"{folder}/{_SPARE}/{output.name}"
-    output.rows.write.save(
-        path,
-        format=output.file_format,
-        mode="overwrite",
-        partitionBy=list(partition_by),
-        partitionOverwriteMode="static",
-        ignoreNullFields=False,
-    )
-    return path
-
-
-def register_table(
-    spark: SparkSession,
-    database: str,
-    path: str,
-    schema: StructType,
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Make the Parquet folder at ``path`` the content of the external table of the same name.
-
-    A table of the same layout is pointed there in one step. Any other is dropped and made anew.
+    The rows have the table's columns and the flag ``refused``. The flagged ones are set down beside
+    the table, and only they are read again, to become their ``refused_output``.
     """
-    table, location = f"{database}.{basename(path)}", quoted(unquote(full_uri(spark, path)))
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-    if not partition_by and _is_plain_parquet(spark, table, schema):
-        spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {location}", [table])
-    else:
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        definition = f"({schema.toNullable().toDDL()}) USING parquet {layout}"
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
-        spark.sql(f"CREATE TABLE IDENTIFIER(?) {definition} LOCATION {location}", [table])
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
-
+    dataset = Dataset(table.rows.sparkSession, folder)
+    draft = _Draft(dataset)
+    draft.write_routed(table, refused_output)
+    release = draft.publish()
+    if database:
+        serve_tables(dataset, database, draft.written)
+    return release
 
-def register_tables(spark: SparkSession, folder: str, database: str, names: Sequence[str]) -> None:
-    """``register_table`` for outputs that were published earlier, as their files describe them."""
-    for path in (f"{folder}/{name}" for name in names):
-        schema, partition_by = spark.read.parquet(path).schema, []
-        for column in schema.names:
-            if matching_paths(spark, f"{path}/{'*/' * len(partition_by)}{column}=*"):
-                partition_by.append(column)
-        register_table(spark, database, path, schema, partition_by)
 
+def serve_tables(dataset: Dataset, database: str, names: Collection[str] | None = None) -> None:
+    """Let the tables of ``database`` show the current release's Parquet outputs, or some of them.
 
-def _is_for_analysts(name: str) -> bool:
-    return not name.endswith(QUARANTINE)
+    Quarantines aren't for analysts, and are left out.
+    """
+    current = dataset.release()
+    tables = [
+        name
+        for name, stored in sorted(current.outputs.items())
+        if stored.file_format == "parquet" and not name.endswith(QUARANTINE)
+        if names is None or name in names
+    ]
+    register_tables(current, database, tables)
+
+
+class _Draft:
+    """A release that is being written, on top of the highest published one below its number."""
+
+    def __init__(self, dataset: Dataset, number: int | None = None):
+        published = dataset.numbers()
+        if number is None:
+            number = max(published, default=0) + 1
+        if number < 1:
+            raise ValueError("releases are numbered from 1")
+        earlier = [other for other in published if other < number]
+        self._dataset, self._spark, self._number = dataset, dataset.spark, number
+        self._turn = len(published)
+        self._carried = dataset.release(max(earlier)).outputs if earlier else {}
+        self._n_editions = dataset.manifests.entry(self._turn - 1)["editions"] if published else {}
+        self.written: dict[str, Stored] = {}
+
+    def write(
+        self,
+        output: Output,
+        partition_by: str | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Write a new edition of an output, or of some of its ``partitions``."""
+        edition = self._write_edition(output, partition_by)
+        if not partition_by:
+            self._record(output, {"": edition})
+            return
+        folders = files.partition_folders(self._spark, edition, partition_by)
+        if partitions is not None:
+            folders = {value: path for value, path in folders.items() if value in partitions}
+        self._record(replace(output, rows=output.rows.drop(partition_by)), folders, partition_by)
+        if partitions is not None and (earlier := self._carried.get(output.name)):
+            self.written[output.name] = _merged(earlier, self.written[output.name], partitions)
+
+    def write_routed(self, table: Output, refused_output: Callable[[DataFrame], Output]) -> None:
+        """Write a new edition of a table, and one of the output made from its refused rows."""
+        route, columns = uuid.uuid4().hex, table.rows.drop(REFUSED)
+        aside = files.OwnFolder(self._spark, f"{self._next_edition(table.name)}/rows={route}")
+        routed = table.rows.selectExpr("*", f"if({REFUSED}, '{route}', 'accepted') AS rows")
+        edition = self._write_edition(Output(table.name, routed.drop(REFUSED)), "rows")
+
+        accepted, refused = f"{edition}/rows=accepted", columns.limit(0)
+        if not files.exists(self._spark, accepted):
+            columns.limit(0).write.parquet(accepted)
+        self._record(Output(table.name, columns), {"": accepted})
+        if files.exists(self._spark, aside.path):
+            refused = self._spark.read.schema(columns.schema).parquet(files.literal(aside.path))
+        self.write(refused_output(refused))
+        aside.discard()
+
+    def publish(self) -> Release:
+        """Make all that was written visible, in one step."""
+        outputs = {**self._carried, **self.written}
+        counts = {name: self._n_editions.get(name, 0) + 1 for name in self.written}
+        manifest = {
+            "outputs": {name: asdict(stored) for name, stored in sorted(outputs.items())},
+            "editions": self._n_editions | counts,
+        }
+        self._dataset.manifests.append(self._turn, str(self._number), manifest)
+        return Release(self._spark, self._dataset.folder, self._number, outputs)
+
+    def _next_edition(self, name: str) -> str:
+        number = self._n_editions.get(name, 0) + 1
+        return f"{self._dataset.folder}/{name}/{EDITION_PREFIX}{number:06d}"
+
+    def _write_edition(self, output: Output, partition_by: str | None) -> str:
+        """Write the output's next edition. Only a stopped attempt at it is ever written over."""
+        edition = self._next_edition(output.name)
+        claim = f"{self._dataset.manifests.folder}/started/{self._relative(edition)}"
+        if not files.exists(self._spark, claim):
+            if files.exists(self._spark, edition):
+                raise FileExistsError(f"{edition} wasn't started by a publication of this dataset")
+            files.write_text(self._spark, claim)
+        output.rows.write.save(
+            edition,
+            format=output.file_format,
+            mode="overwrite",
+            partitionBy=partition_by,
+            partitionOverwriteMode="static",
+            ignoreNullFields=False,
+        )
+        return edition
+
+    def _record(
+        self, output: Output, folders: dict[str, str], partition_by: str | None = None
+    ) -> None:
+        rows = output.rows.toDF("value") if output.file_format == "text" else output.rows
+        relative = {value: self._relative(path) for value, path in folders.items()}
+        columns = rows.schema.toNullable().toDDL()
+        self.written[output.name] = Stored(output.file_format, columns, partition_by, relative)
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self._dataset.folder}/")
+
+
+def _merged(earlier: Stored, later: Stored, partitions: Collection[str]) -> Stored:
+    """The ``partitions`` of the later edition, and all others of the earlier."""
+    kept = {value: path for value, path in earlier.folders.items() if value not in partitions}
+    if kept and replace(earlier, folders={}) != replace(later, folders={}):
+        raise ValueError("an output's layout can only change when all its partitions are replaced")
+    return replace(later, folders={**kept, **later.folders})
 
 
 def _unite(outputs: Iterable[Output]) -> list[Output]:
@@ -157,14 +204,3 @@ def _unite(outputs: Iterable[Output]) -> list[Output]:
             output = replace(output, rows=earlier.rows.unionByName(output.rows))
         by_name[output.name] = output
     return list(by_name.values())
-
-
-def _is_plain_parquet(spark: SparkSession, table: str, schema: StructType) -> bool:
-    if not spark.catalog.tableExists(table):
-        return False
-    details = dict(row[:2] for row in spark.sql("DESC EXTENDED IDENTIFIER(?)", [table]).collect())
-    return (
-        (details["Type"], details.get("Provider")) == ("EXTERNAL", "parquet")
-        and "# Partition Information" not in details
-        and spark.table(table).schema.simpleString() == schema.simpleString()
-    )

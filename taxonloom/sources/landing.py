@@ -1,11 +1,13 @@
 """The landing zone: a folder with one Parquet table for each upstream feed."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonloom.schemas import LANDED_TABLES, RECORD_KINDS
+from taxonloom.sources.releases import Dataset
 
 HTTP_OK = 200
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -13,14 +15,25 @@ MAX_BYTES_PER_BATCH = 64 * 2**30
 
 @dataclass(frozen=True)
 class Landing:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema."""
+    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema.
+
+    Tables that a job has published in the folder come from there instead, all from one release.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, table: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{table}.parquet"
+        return self._published.get(table, f"{self.folder}/{table}.parquet")
+
+    @cached_property
+    def _published(self) -> dict[str, str]:
+        dataset = Dataset(self.spark, self.folder)
+        if not dataset.numbers():
+            return {}
+        release = dataset.release()
+        return {table: release.path(table) for table in LANDED_TABLES if table in release.outputs}
 
     def read(self, table: str) -> DataFrame:
         """One of ``schemas.LANDED_TABLES``."""

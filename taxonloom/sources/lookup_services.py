@@ -1,8 +1,7 @@
-"""Services that answer one key at a time, and asking them from the executors."""
+"""Services that answer one key at a time."""
 
 import json
-import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from http import HTTPStatus
 from typing import Any, Protocol
@@ -10,25 +9,25 @@ from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StructType
 
-from taxonloom.execution import ship_code_with_tasks
-from taxonloom.schemas import optional, record
+from taxonloom.files import task_file_system
 
 Answer = tuple[int, str | None]
 Fetch = Callable[[Any], Answer]
 
-_log = logging.getLogger(__name__)
+# With these, as with any server error, a service says "not now" and gives no answer.
+_TRY_LATER = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 
 
 class LookupService(Protocol):
     """Something that executors can ask. It must be picklable."""
 
     def connect(self, keys: Sequence[Any]) -> Fetch:
-        """Prepare for a batch of keys, and return a function from key to status and body."""
+        """Prepare for a batch of keys, and return a function from key to status and body.
+
+        What that function returns is final. If it raises, it may be called again.
+        """
 
 
 @dataclass(frozen=True)
@@ -48,23 +47,30 @@ class HttpService:
             with urlopen(url, timeout=self.timeout_seconds) as response:
                 return response.status, response.read().decode()
         except HTTPError as refusal:
+            if refusal.code in _TRY_LATER or refusal.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
+                raise
             return refusal.code, None
 
 
 @dataclass(frozen=True)
 class SnapshotService:
-    """Replays a service from a Parquet dump of its answers, where a null body is a failure."""
+    """Replays a service from a Parquet dump of its answers, where a null body is a failure.
+
+    ``stored_key`` turns a request's key into the value that the dump has it under.
+    """
 
     path: str
     key_column: str
     body_column: str
+    stored_key: Callable[[Any], Any] = str
 
     def connect(self, keys: Sequence[Any]) -> Fetch:
         """Read the answers to these keys only."""
-        rows = _dumped_rows(self.path, self.key_column, keys)
+        rows = _dumped_rows(self.path, self.key_column, list(map(self.stored_key, keys)))
         bodies = {key: row[self.body_column] for key, row in rows.items()}
 
-        def fetch(key: Any) -> Answer:
+        def fetch(request_key: Any) -> Answer:
+            key = self.stored_key(request_key)
             if key not in bodies:
                 return HTTPStatus.NOT_FOUND, None
             if bodies[key] is None:
@@ -94,7 +100,9 @@ class ArchiveSnapshotService:
 def _dumped_rows(path: str, column: str, keys: Sequence[Any]) -> dict[Any, dict]:
     """The rows with these keys. Their range lets whole row groups be skipped."""
     wanted = [(column, ">=", min(keys)), (column, "<=", max(keys)), (column, "in", keys)]
-    return {row[column]: row for row in pq.read_table(path, filters=wanted).to_pylist()}
+    file_system, path = task_file_system(path)
+    dump = pq.read_table(path, filesystem=file_system, filters=wanted)
+    return {row[column]: row for row in dump.to_pylist()}
 
 
 def _sample_json(row: dict) -> str:
@@ -113,35 +121,3 @@ def _sample_json(row: dict) -> str:
         "relationships": row["relationships"],
     }
     return json.dumps(sample)
-
-
-def answer_schema(keys: DataFrame) -> StructType:
-    """The key column followed by ``status`` and ``body``."""
-    return record(*keys.schema, optional("status", IntegerType()), "body")
-
-
-def ask_service(keys: DataFrame, service: LookupService) -> DataFrame:
-    """Add ``status`` and ``body`` to a column of keys, with one caller per partition.
-
-    A fetch that raises is recorded as status 500 without a body. A service that can't be
-    connected to fails the task, which Spark retries.
-    """
-
-    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            asked = batch.column(0).to_pylist()
-            fetch = service.connect(asked)
-            statuses, bodies = zip(*(_answer(fetch, key) for key in asked))
-            with_status = batch.append_column("status", pa.array(statuses, pa.int32()))
-            yield with_status.append_column("body", pa.array(bodies, pa.string()))
-
-    ship_code_with_tasks()
-    return keys.mapInArrow(answer_batches, answer_schema(keys))
-
-
-def _answer(fetch: Fetch, key: Any) -> Answer:
-    try:
-        return fetch(key)
-    except Exception as failure:
-        _log.warning("Lookup of %s failed: %s", key, failure)
-        return HTTPStatus.INTERNAL_SERVER_ERROR, None

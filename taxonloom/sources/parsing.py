@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 from taxonloom.execution import with_column_once
+from taxonloom.files import matching_paths
 from taxonloom.schemas import optional, record, repeated
-from taxonloom.workspace import matching_paths
 
 _DAMAGED = "_damaged"
 _JSON_OPTIONS = {

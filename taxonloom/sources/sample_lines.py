@@ -91,18 +91,15 @@ def refused_lines(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return quarantine(refused, "sample_lines", "line_id", F.col("outcome"), F.col("line"), scope)
 
 
-def count_line_records(
-    spark: SparkSession, path: str | list[str], partitions: Sequence[str], *extra_keys: StructField
-) -> DataFrame:
-    """An outline of each line that a job of this library wrote, without reading its attributes.
+def count_line_records(lines: DataFrame, *extra_keys: StructField) -> DataFrame:
+    """Replace each ``value``, a line that this library wrote, by an outline without attributes.
 
     Gives accession, tax_id, origin, project_name, ``extra_keys``, the data lists with just their
     records' ids, and ``RECORD_COUNTS``.
     """
     lists = [repeated(kind.sample_list, record(kind.id_field)) for kind in RECORD_KINDS]
     own = record("accession", optional("taxId", LongType()), "origin", "project_name", *extra_keys)
-    outlines = spark.read.json(path, record(*own, *lists, *partitions), mode="FAILFAST")
+    outline = F.from_json("value", record(*own, *lists), {"mode": "FAILFAST"})
     counts = {name: n_entries(field.name).cast("long") for name, field in zip(RECORD_COUNTS, lists)}
-    return with_empty_partitions(outlines, partitions).withColumns(
-        {"tax_id": F.col("taxId"), **counts}
-    )
+    outlines = lines.select("*", F.inline(F.array(outline))).drop("value")
+    return outlines.withColumns({"tax_id": F.col("taxId"), **counts})

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from taxonloom.files import partition_folders
 from taxonloom.operators.pairs import salted_join
 from taxonloom.sources.sample_lines import accepted_samples, parse_sample_lines
 from taxonloom.streaming.control import for_each_batch, start
-from taxonloom.workspace import materialize, partition_folders
+from taxonloom.workspace import materialize
 
 MATCH_HOURS = 720
 

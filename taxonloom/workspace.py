@@ -3,19 +3,17 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from taxonloom.files import OwnFolder
 
-# What Spark writes in a folder's name in place of an empty value.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -43,15 +41,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate results in a new folder, and remove that folder afterwards."""
-    folder = scratch_path(spark, "scratch")
-    file_system, path = _hadoop_path(spark, folder)
-    file_system.mkdirs(path)
-    token = _scratch_folder.set(folder)
+    folder = OwnFolder(spark, scratch_path(spark, "scratch"))
+    token = _scratch_folder.set(folder.path)
     try:
         yield
     finally:
         _scratch_folder.reset(token)
-        file_system.delete(path, True)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,58 +66,3 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     observation = Observation()
     table = materialize(rows.observe(observation, measure.alias("measure")))
     return table, observation.get["measure"]
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on whichever file system it names."""
-    file_system, path = _hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
-
-
-def full_uri(spark: SparkSession, location: str) -> str:
-    """A path as a URI that names its file system, for code that opens it without Spark."""
-    file_system, path = _hadoop_path(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
-
-
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    file_system, path = _hadoop_path(spark, folder)
-    return file_system.getContentSummary(path).getLength()
-
-
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` if needed, and put the marker of a finished write into it."""
-    file_system, path = _hadoop_path(spark, f"{folder}/_SUCCESS")
-    file_system.create(path).close()
-
-
-def partition_folder(spark: SparkSession, columns: Sequence[str], values: Sequence[str]) -> str:
-    """The relative path under which Spark writes the rows with these values."""
-    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
-    return "/".join(map(naming.getPartitionPathString, columns, values))
-
-
-def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
-    """The subfolders of a table that is partitioned by ``column``, under their values."""
-    return {
-        unquote(path.rpartition("=")[2]).replace(_EMPTY_VALUE, ""): path
-        for path in matching_paths(spark, f"{folder}/{column}=*")
-    }
-
-
-def exchange_folders(spark: SparkSession, spare: str, live: str) -> None:
-    """Let two folders trade places by renaming them. Either may be absent, and nothing is lost."""
-    aside = f"{spare}.{uuid.uuid4().hex}"
-    for source, target in ((live, aside), (spare, live), (aside, spare)):
-        file_system, source_path = _hadoop_path(spark, source)
-        if file_system.exists(source_path):
-            _, target_path = _hadoop_path(spark, target)
-            file_system.mkdirs(target_path.getParent())
-            if not file_system.rename(source_path, target_path):
-                raise OSError(f"{source} could not be renamed to {target}")
-
-
-def _hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,12 +5,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxonloom.analytics import genes
 from taxonloom.operators.annotations import annotation_rows
-from taxonloom.plans.loads import load_annotations, read_annotations
+from taxonloom.plans.loads import load_annotations
 from taxonloom.schemas import ANNOTATION_KEYS, ANNOTATIONS
-from taxonloom.sources.annotation_files import landed_annotation_lines
+from taxonloom.sources.annotation_files import landed_annotation_lines, read_annotation_files
 from tests.comparing import by_key
 
 
@@ -77,12 +78,13 @@ def test_the_load_takes_matching_files_and_quarantines_bad_lines(spark, tmp_path
     for name, content in files.items():
         (tmp_path / name).write_text("\n".join(content))
     for _ in range(2):
-        load_annotations(spark, str(tmp_path), str(tmp_path), "genomes")
+        release = load_annotations(spark, str(tmp_path), str(tmp_path), "genomes")
 
-    table = read_annotations(spark, str(tmp_path), "genomes")
+    table = spark.read.parquet(release.path("annotations"))
     assert table.columns == ANNOTATIONS.names
     assert table.select("accession", "gene_id").collect() == [("A1", "g")] * 2
-    refused = spark.read.parquet(str(tmp_path / "genomes" / "annotations_quarantine"))
+    refused = spark.read.parquet(release.path("annotations_quarantine"))
+    assert refused.columns == ["stage", "key", "reason", "payload"]
     assert sorted(refused.select("key", "reason", "payload").collect()) == [
         (f"file:{tmp_path}/annotations.jsonl", "malformed", f"[{good}]"),
         (f"file:{tmp_path}/annotations.jsonl", "malformed", good + " x"),
@@ -91,12 +93,14 @@ def test_the_load_takes_matching_files_and_quarantines_bad_lines(spark, tmp_path
     ]
 
 
-def test_the_load_reads_its_input_once(spark, tmp_path):
+def test_the_load_reads_its_input_once(spark, tmp_path, monkeypatch):
     (tmp_path / "annotations.jsonl").write_text('{"accession": "A1"}\n{}')
-    spark.sparkContext.setJobGroup("annotation load", "")
+    n_read = spark.sparkContext.accumulator(0)
+    is_counted = F.udf(lambda: not n_read.add(1), "boolean").asNondeterministic()
+    lines = read_annotation_files(spark, str(tmp_path)).where(is_counted())
+    monkeypatch.setattr("taxonloom.plans.loads.read_annotation_files", lambda *source: lines)
     load_annotations(spark, str(tmp_path), str(tmp_path), "genomes")
-    spark.sparkContext.setJobGroup("", "")
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("annotation load")) == 1
+    assert n_read.value == 2
 
 
 def features(frame, *rows):

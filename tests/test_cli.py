@@ -5,7 +5,9 @@ import json
 import pytest
 
 from taxonloom import cli
+from taxonloom.plans.rollup import RECORD_IDS
 from taxonloom.sinks.dataset import Output, publish
+from taxonloom.sources.releases import Dataset
 from tests.builders import line, run, sample, study, taxon
 
 RECEIVER = "taxonloom.sinks.search_index:FolderReceiver"
@@ -13,19 +15,22 @@ RECEIVER = "taxonloom.sinks.search_index:FolderReceiver"
 # Each command line, and a path that it must create below the output folder.
 COMMANDS = {
     "harvest --data {data} --output {out} --programmes aquatic": "samples/programme=aquatic/*",
-    "merge-studies --input {files}/studies --output {out}": "merged_samples/programme=north",
+    "merge-studies --input {files}/studies --output {out}": "merged_samples/*/programme=north",
     "rollup --data {data} --input {files}/studies --output {out} --dataset d": "d/specimens",
-    "ingest --data {data} --output {out}": "programmes/species_documents/programme=*",
+    "ingest --data {data} --output {out}": "programmes/species_documents/*/programme=*",
     "load-annotations --input {files} --output {out} --dataset d": "d/annotations",
     "load-samples --input {files}/studies --output {out}": "samples",
     "load-pages --data {data} --output {out}": "read_runs",
     "sample-parts --data {data} --output {out} --part-size 3": "sample_parts/programme=*",
     "document-parts --data {data} --output {out} --part-size 9": "species_document_parts",
-    "fetch-hosts --data {data} --url x:{{key}} --output {out}": "sample_archive.parquet",
+    "fetch-hosts --data {data} --url x:{{key}} --output {out} --attempts 1": "sample_archive",
+    "land-answers --input {files}/studies --output {out} --first-pause 0 --rates taxonomy=99"
+    " --services sample=x:{{key}} taxonomy=x:{{key}} name=x:{{key}} portal=x:{{key}}": "requests",
     "crossref --data {data} --output {out}": "assembly_crossref",
     "portal-table --data {data} --output {out}": "portal",
     f"search-index --data {{data}} --receiver {RECEIVER} --target {{out}}": "doc-species-*",
-    "lookup-table --input {data}/samples.parquet --key tax_id --url x:{{key}} --output {out}": "*",
+    "lookup-table --input {data}/samples.parquet --key tax_id --url x:{{key}} --output {out}"
+    " --attempts 1": "batch-*",
     "upsert-runs --data {data} --output {out}": "runs/**/*-changes-*",
     "refresh-species --data {data} --output {out}": "species/**/*-changes-*",
     "sample-history --data {data} --output {out}": "sample_history",
@@ -81,9 +86,25 @@ def test_a_harvest_is_delivered_rolled_up_into_tables_and_indexed(spark, land, t
     assert len(list(tmp_path.glob("doc-north-*"))) == 1
 
 
-def test_a_registered_table_follows_its_folder(spark, frame, tmp_path):
+def test_a_registered_table_follows_its_dataset(spark, frame, tmp_path, capsys):
     for rows in ([(1, "north")], [(2, "north"), (3, "south")]):
         output = Output("counts", frame("n INT, programme STRING", rows))
-        publish(str(tmp_path), output, partition_by=["programme"])
+        publish(str(tmp_path), output, partition_by="programme")
         cli.main(["register", "--input", str(tmp_path), "--database", "demo", "--tables", "counts"])
         assert sorted(spark.sql("SELECT * FROM demo.counts").collect()) == rows
+    cli.main(["releases", "--input", str(tmp_path)])
+    assert capsys.readouterr().out.replace(f"{tmp_path}/counts/", "").splitlines() == [
+        "published 1 2",
+        "current counts edition-000002/programme=north",
+        "current counts edition-000002/programme=south",
+        "unused edition-000001",
+    ]
+
+
+def test_the_changes_between_the_last_two_releases_are_published(spark, frame, tmp_path):
+    for record_id in ("old", "new"):
+        rows = frame("tax_id STRING, biosample_id STRING", [(record_id, record_id)])
+        publish(str(tmp_path / "in"), *(Output(name, rows) for name in RECORD_IDS))
+    cli.main(["release-changes", "--input", str(tmp_path / "in"), "--output", str(tmp_path)])
+    changes = Dataset(spark, str(tmp_path)).release().read("release_changes")
+    assert dict(changes["record_id", "change"].collect()) == {"old": "removed", "new": "added"}

@@ -137,14 +137,14 @@ def test_the_job_writes_every_output_and_a_rerun_replaces_them(spark, land, tmp_
     (dataset / DOCUMENTS).mkdir(parents=True)
     (dataset / DOCUMENTS / "part-0.txt").write_text('{"tax_id": 99}\n')
 
-    run_rollup(landing, str(inputs), str(tmp_path / "out"), "demo")
+    release = run_rollup(landing, str(inputs), str(tmp_path / "out"), "demo")
 
     def table(name, *columns):
-        return sorted(spark.read.parquet(str(dataset / name)).select(*columns or "*").collect())
+        return sorted(release.read(name).select(*columns or "*").collect())
 
-    assert json_lines(dataset / DOCUMENTS) == [expected_document()]
+    assert json_lines(release.path(DOCUMENTS)) == [expected_document()]
     assert len(DOCUMENT_FIELDS) == 32
-    specimens = spark.read.parquet(str(dataset / "specimens"))
+    specimens = spark.read.parquet(release.path("specimens"))
     assert specimens.schema.simpleString() == SPECIMENS.simpleString()
     assert [row[0] for row in table("specimens")] == ["S1", "S2", "no lineage", "unreadable"]
     assert table("checklist_errors") == [("odd checklist", "CHK_OTHER")]
@@ -214,9 +214,10 @@ def test_exported_parts_agree_with_the_written_documents(spark, damaged_data_dir
 
 
 def test_a_failing_species_goes_whole_to_the_portal_error_table(spark, crowded, tmp_path):
-    load_portal_table(Rollup(crowded.read("samples"), crowded), str(tmp_path), "served")
+    release = load_portal_table(Rollup(crowded.read("samples"), crowded), str(tmp_path), "served")
     loaded = spark.table("served.portal")
     assert loaded.schema.simpleString() == PORTAL.simpleString()
+    assert spark.read.parquet(release.path("portal")).schema == loaded.schema
     assert sorted((row.tax_id, len(row.raw_data)) for row in loaded.collect()) == [(1, 60), (3, 0)]
     (error,) = spark.table("served.portal_errors").collect()
     assert (error.tax_id, error.failed_paths, error.n_failures) == (2, ["specimens.organism"], 1)
@@ -231,16 +232,14 @@ def test_a_taxon_of_402_000_runs_is_one_document_one_row_and_one_index_id(spark,
     rollup, folder = Rollup(materialize(named), landing), str(tmp_path)
 
     publish(folder, rollup.document_output())
-    (text,) = filter(None, (path.read_text() for path in (tmp_path / DOCUMENTS).glob("part-*")))
+    (text,) = filter(None, (path.read_text() for path in (tmp_path / DOCUMENTS).rglob("part-*")))
     document = json.loads(text, object_hook=lambda fields: fields.get("run_accession", fields))
     assert tuple(document) == DOCUMENT_FIELDS
     assert document["experiment"] == [str(i) for i in range(1000)] * 402
     assert [r["accession"] for r in document["records"]] == [f"S{i}" for i in range(1000, 1402)]
 
-    load_portal_table(rollup, folder)
-    assert spark.read.parquet(f"{folder}/portal").selectExpr(
-        "tax_id", "size(raw_data.run_accession)"
-    ).collect() == [(1, 402_000)]
+    portal = load_portal_table(rollup, folder).read("portal")
+    assert portal.selectExpr("tax_id", "size(raw_data.run_accession)").collect() == [(1, 402_000)]
 
     def note_ids(actions):
         for action in actions:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from taxonloom.analytics import sequencing
 from taxonloom.operators import runs
 from taxonloom.plans.crossref import CROSSREF, run_crossref
+from taxonloom.sources.releases import Dataset
 from tests.builders import day, json_lines, page, run, sample
 from tests.comparing import by_key
 
@@ -78,5 +79,6 @@ def test_assemblies_lead_to_all_analyses_of_their_study(spark, frame, tmp_path):
     unnamed, unknown = ({"accession": a, "study": None, "analyses": []} for a in (None, "unknown"))
     assert assembly_lists() == {0: [known, unnamed, known, unknown], 1: []}
     assert assembly_lists(last_only=True) == {0: [unknown], 1: []}
-    reasons = spark.read.parquet(str(tmp_path / f"{CROSSREF}_quarantine")).groupBy("reason").count()
+    release = Dataset(spark, str(tmp_path)).release()
+    reasons = release.read(f"{CROSSREF}_quarantine").groupBy("reason").count()
     assert by_key(reasons, "reason") == {"no_body": ("no_body", 1), "no_study": ("no_study", 2)}

@@ -1,11 +1,7 @@
-"""Stored tables, the search index and lookup tables, above all across stops and retries."""
+"""Stored tables and the search index, above all across stops and retries."""
 
-import io
 import json
-from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
-from pathlib import Path
-from urllib.error import HTTPError
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,17 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from taxonloom.plans import upserts
-from taxonloom.plans.host_chains import fetch_host_chains
-from taxonloom.plans.lookup_table import build_lookup_table
 from taxonloom.plans.portal import index_written_documents
 from taxonloom.plans.rollup import DOCUMENTS
 from taxonloom.schemas import STRING, record
 from taxonloom.sinks.dataset import Output, publish
 from taxonloom.sinks.keyed_table import KeyedTable
 from taxonloom.sinks.search_index import FolderReceiver, send_to_index
-from taxonloom.sources import lookup_services
-from taxonloom.sources.landing import Landing, readable
-from tests.builders import day, line, metagenome, page, run, sample, symbiont, taxon
+from tests.builders import day, line, page, run, sample, taxon
 from tests.comparing import by_key
 
 LOAD_TIME = datetime(2025, 3, 1, 0, 30, 59, tzinfo=timezone(timedelta(hours=1)))
@@ -64,31 +56,6 @@ def test_a_lookup_skips_the_stored_rows_of_other_keys(spark, tmp_path):
     assert sum(metric.value() for metric in rows_read) < 40_000
 
 
-def test_a_failed_write_keeps_every_old_output(spark, frame, tmp_path):
-    def published(first, second):
-        publish(str(tmp_path), Output("first", first), Output("second", second))
-        return stored()
-
-    def stored():
-        return [spark.read.parquet(str(tmp_path / name)).first().n for name in ("first", "second")]
-
-    old, new = frame("n INT", [(1,)]), frame("n INT", [(2,)])
-    assert published(old, old) == [1, 1]
-    with pytest.raises(PySparkException, match="stopped"):
-        published(new, new.repartition(2).where(F.assert_true(F.rand() > 1, "stopped").isNull()))
-    assert stored() == [1, 1] and published(new, new) == [2, 2]
-
-
-def test_named_tables_are_replaced_whatever_they_held(spark, frame, tmp_path):
-    spark.sql("CREATE DATABASE named")
-    for name in ("counts", "bystander"):
-        frame("other STRING", [("earlier",)]).write.saveAsTable(f"named.{name}")
-    for n, folder in enumerate(["first place", "first place", "second place"]):
-        publish(str(tmp_path / folder), Output("counts", frame("n INT", [(n,)])), database="named")
-        assert spark.table("named.counts").collect() == [(n,)]
-    assert spark.table("named.bystander").collect() == [("earlier",)]
-
-
 def test_a_stopped_or_repeated_commit_leaves_the_table_as_it_was(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     old, new = (frame("key INT, value STRING", [(1, value)]) for value in ("old", "new"))
@@ -176,7 +143,7 @@ def test_a_batch_that_cannot_be_delivered_fails_the_load(documents):
 def test_written_documents_are_indexed_unchanged_under_their_programme(spark, frame, tmp_path):
     def indexed(*rows):
         lines = Output(DOCUMENTS, frame("programme STRING, value STRING", list(rows)), "text")
-        publish(str(tmp_path), lines, partition_by=["programme"])
+        publish(str(tmp_path), lines, partition_by="programme")
         return index_written_documents(spark, str(tmp_path), receiver, LOAD_TIME)
 
     receiver, text = FolderReceiver(str(tmp_path / "index")), '{"tax_id":7,"unknown":null}'
@@ -185,76 +152,3 @@ def test_written_documents_are_indexed_unchanged_under_their_programme(spark, fr
     assert sorted(receiver.stored(spark, STRING).collect()) == [(name, "7", text) for name in names]
     with pytest.raises(PySparkException, match="unreadable document"):
         indexed(("north", text[:-1]))
-
-
-def test_host_chains_are_fetched_once_and_can_stand_in_for_the_archive(land, tmp_path):
-    @dataclass
-    class Service:
-        archive: lookup_services.LookupService
-
-        def connect(self, keys):
-            for key in keys:
-                (tmp_path / f"asked {key}").touch(exist_ok=False)
-            return self.archive.connect(keys)
-
-    note = [{"text": "t", "unit": "u", "ontology_terms": ["o"]}, None]
-    chain = [metagenome("M1", "M2"), metagenome("M2", "H"), metagenome("L", "L")]
-    starts = [symbiont("a", "M2"), symbiont("b", ""), metagenome("c", "M1"), metagenome("d", "L")]
-    landing = land(
-        samples=starts,
-        sample_archive=[*chain, sample("H", derived_from="above", note=note, released_at=day(1))],
-    )
-    service = Service(lookup_services.ArchiveSnapshotService(landing.path("sample_archive")))
-    for _ in range(2):
-        fetched = fetch_host_chains(landing.read("samples"), service, str(tmp_path))
-    depths = dict(fetched.select("accession", "depth").collect())
-    assert depths == {"": 1, "M1": 1, "M2": 1, "L": 1, "H": 3}
-    replacement = readable(Landing(landing.spark, str(tmp_path)).read("sample_archive"))
-    assert sorted(replacement.collect()) == sorted(landing.read("sample_archive").collect())
-
-
-def test_a_stopped_lookup_resumes_with_the_keys_it_lacks(spark, frame, tmp_path):
-    @dataclass
-    class Service:
-        log: Path
-        down_after: int
-
-        def connect(self, keys):
-            if len(list(self.log.iterdir())) >= self.down_after:
-                raise ConnectionError("service is down")
-            return self.fetch
-
-        def fetch(self, key):
-            (self.log / str(key)).touch(exist_ok=False)
-            return 200, str(60 // key)
-
-    def asked(log):
-        return {int(path.name) for path in log.iterdir()}
-
-    first, second, path = tmp_path / "first", tmp_path / "second", str(tmp_path / "table")
-    first.mkdir()
-    second.mkdir()
-    keys = frame("key INT", [(key % 300,) for key in range(900)] + [(None,)])
-    with pytest.raises(PySparkException, match="service is down"):
-        build_lookup_table(keys, Service(first, 1), path, callers=1)
-    answers = build_lookup_table(keys, Service(second, 999), path)
-
-    assert asked(first) and asked(second) == set(range(300)) - asked(first)
-    assert sorted(answers.collect()) == [
-        (0, 500, None),
-        *[(key, 200, str(60 // key)) for key in range(1, 300)],
-    ]
-
-
-def test_the_web_service_escapes_keys_and_passes_refusals_on(monkeypatch):
-    def answer(url, timeout):
-        if url.endswith("gone"):
-            raise HTTPError(url, 404, "not found", {}, None)
-        response = io.BytesIO(url.encode())
-        response.status = 200
-        return response
-
-    monkeypatch.setattr(lookup_services, "urlopen", answer)
-    fetch = lookup_services.HttpService("https://names.example/{key}").connect([])
-    assert fetch("a b/c") == (200, "https://names.example/a%20b%2Fc")
-    assert fetch("gone") == (404, None)
