@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from taxonloom.llm.tables import DOCUMENT_COLUMNS
+from taxonloom.sources.releases import Dataset
 from taxonloom.workspace import materialize
 
 TOXIC, COPY, LEAK, PRIVATE = set(range(0, 120, 4)), 200, 201, 202
@@ -43,7 +44,7 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus, monke
     monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "--data", corpus, "--output", corpus])
     corpus_pipeline.main()
-    mixed = spark.read.parquet(f"{corpus}/training_mix").collect()
+    mixed = Dataset(spark, corpus).release().read("training_mix").collect()
     assert {row[:-1] for row in mixed} <= set(seen[-1])
     assert {row.epoch for row in mixed} == {1, 2} and len(set(mixed)) == len(mixed) > 95
 
