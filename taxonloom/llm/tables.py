@@ -9,6 +9,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -20,6 +22,11 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def word_count(text: Column | str) -> Column:
+    """The number of words between ASCII white space; 0 in a null text."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
+
 def row_key(id_column: str, *content: str) -> Column:
     """A short join key that tells rows apart even where their ids repeat or are null."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(*content).alias("content"))
