@@ -12,6 +12,7 @@ CLASHING = """
     block bucket component count deleted draw epoch floor guess held_out host kept key matches node
     original outline page path payload pos proposals rank repeats row score serial shard size sketch
     spans stratum target tokenizer toxic vector verdict weight word
+    best bin collapsed content depth digest document found offset place runs slot top uri
 """.split()
 
 _SYLLABLES = "ba do fi gu ka le mi no pu ra se ti vo za".split()
