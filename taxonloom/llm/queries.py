@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonloom.llm.decontamination import find_contamination
+from taxonloom.llm.digests import joined_sha256
 from taxonloom.llm.language_id import train_language_model
 from taxonloom.llm.mixing import Recipe, plan_mix, repeating_weights
 from taxonloom.llm.near_duplicates import find_near_duplicates
 from taxonloom.llm.page_text import extract_main_text
+from taxonloom.llm.periodic_runs import RunRule, find_runs
 from taxonloom.llm.personal_data import find_personal_data
 from taxonloom.llm.personal_data_rules import BASE_KINDS
+from taxonloom.llm.prefix_trie import build_prefix_trie
+from taxonloom.llm.shards import ShardSet, document_size
 from taxonloom.llm.shingles import Similarity
 from taxonloom.llm.tables import is_held_out, read_table
 from taxonloom.llm.top_k import quantize, top_inner_products
@@ -22,6 +26,7 @@ from taxonloom.workspace import scratch_path
 
 MIX = Recipe(repeating_weights([5, 2, 1]), budget=1.5, max_epochs=2)
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+N_SHARDS = 24
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +124,54 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return texts.select("page_id", "url", "text", n_chars, "n_shared_lines")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reshard the files of the documents into 24 shards of equal bytes, and list what they hold."""
+    old = ShardSet.of_table(spark, f"{data_dir}/documents.parquet")
+    new = old.reshard(old.even_capacities(N_SHARDS), scratch_path(spark, "shards"))
+    text = F.coalesce("document.text", F.lit(""))
+    return new.read().select(
+        "document.doc_id",
+        document_size(text).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the first with the most repeats, and two digests.
+
+    The digests are of the list of all runs, and of the collapsed words with one space between them.
+    """
+
+    def stronger(best: Column, run: Column) -> Column:
+        wins = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(wins, run).otherwise(best)
+
+    def listed(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    found = find_runs(documents, RunRule(min_words=6, min_repeats=4))
+    spaced = F.regexp_replace(F.coalesce("collapsed", F.lit("")), r"\s\s+|[\x09-\x0D]", " ")
+    return found.withColumn("best", F.aggregate("runs", F.get("runs", 0), stronger)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", listed), ""), 256).alias("runs_sha256"),
+        F.sha2(F.trim(spaced), 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' trie, each with a digest of the ids that end there."""
+    trie, node = build_prefix_trie(turns, conv_ids), ["conv_id", "depth"]
+    listed = trie.endings.withColumn("text", F.array_join(F.col("ids").cast("array<string>"), ","))
+    digests = joined_sha256(listed, node, "block", ",")
+    ends = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(digests, node, "left").select(*trie.nodes.columns, ends)

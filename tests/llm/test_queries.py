@@ -3,6 +3,7 @@
 import hashlib
 import html
 import re
+import zlib
 from collections import Counter
 
 import duckdb
@@ -85,3 +86,16 @@ def test_page_texts(spark, data_dir, pages):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", page.html)[0])
         expected = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         assert texts[page_id][1:4] == (page.url, expected, len(expected))
+
+
+def test_balanced_shards(spark, data_dir, docs):
+    placed, sizes = by_key(queries.balanced_shards(spark, data_dir), "doc_id"), Counter()
+    for doc_id, doc in docs.items():
+        data = doc.text.encode()
+        assert placed[doc_id][1:4] == (len(data) + 8, zlib.crc32(data), "bytes")
+        sizes[placed[doc_id].shard] += len(data) + 8
+    n_rows = Counter(row.shard for row in placed.values())
+    largest = max(row.size for row in placed.values())
+    slots = [(shard, slot) for shard in range(24) for slot in range(n_rows[shard])]
+    assert sorted((row.shard, row.slot) for row in placed.values()) == slots
+    assert all(abs(sizes[shard] - sizes.total() / 24) <= largest for shard in range(24))
