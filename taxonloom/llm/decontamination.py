@@ -1,28 +1,37 @@
 """Finding the documents that contain passages of a benchmark, verbatim or lightly edited.
 
-The benchmark is indexed in blocks of bounded size, and the corpus streams past one block at a
-time. A pass stores only its matches, never the texts. ``qgrams`` holds the filter and the alignment.
+The tasks that read the corpus receive the benchmark's text, up to ``BLOCKS_PER_PASS`` blocks of
+bounded size, and index one block at a time. A larger benchmark takes further passes, which store
+only their matches. ``qgrams`` holds the filter and the alignment.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from taxonloom.execution import with_column_once
-from taxonloom.llm.batches import map_texts, valid_text
+from taxonloom.execution import ship_code_with_tasks, with_column_once
+from taxonloom.llm.batches import text_slices, valid_text
 from taxonloom.llm.qgrams import MatchRule, QGramIndex
 from taxonloom.llm.tables import broadcast_if_small, row_key
 from taxonloom.operators.groups import slice_groups, with_earlier_sum
 from taxonloom.workspace import materialize, materialize_measuring
 
 BLOCK_CHARS = 2**21
+BLOCKS_PER_PASS = 16
 
 _MATCHES = "array<struct<item_id: long, edits: int, end: long>>"
 _SLICE_BYTES = 2**19
 
+# The ids and the texts of some benchmark items.
+_Block = tuple[list[int | None], list[str]]
+
 
 def find_contamination(
     documents: DataFrame,
@@ -34,9 +43,10 @@ def find_contamination(
 
     A match has the benchmark's ``item_id``, the fewest ``edits`` of any of its windows, and the
     code point offset at which that window ``end``s in the text; the earliest, on a tie. Matches
-    are ordered by item. Null and empty texts match nothing, on either side. Repeated benchmark
-    rows count once. Ids are only passed on, so they may be null or repeat. Other columns are
-    ignored. Without items every document is clean, and no documents give no rows.
+    are ordered by item. On either side, texts of any length are searched whole, and one that is
+    null or has no letter or digit matches nothing. Repeated benchmark rows count once. Ids are only
+    passed on, so they may be null or repeat. Other columns are ignored. Without items every
+    document is clean, and no documents give no rows.
     """
     matched = _with_matches(documents, F.col("doc_id"), benchmark, rule, block_chars)
     contaminated = (F.size("matches") > 0).alias("contaminated")
@@ -62,10 +72,10 @@ def _with_matches(
     rows = documents.select(kept.alias("kept"), key, "text")
     nothing = F.array().cast(_MATCHES)
     found, passes = nothing, []
-    for number, index in enumerate(_indexes(benchmark, rule, block_chars)):
+    for number, blocks in enumerate(_passes(benchmark, block_chars)):
         if number:
             passes.append(_stored_matches(rows, found))
-        found = _search(index)
+        found = _search(blocks, rule)
     if passes:
         stored = reduce(DataFrame.union, passes).groupBy("key")
         earlier = stored.agg(F.flatten(F.collect_list("matches")).alias("earlier"))
@@ -80,22 +90,37 @@ def _stored_matches(rows: DataFrame, found: Column) -> DataFrame:
     return materialize(searched.where(F.size("matches") > 0).distinct())
 
 
-def _indexes(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[QGramIndex]:
-    """An index for each run of distinct whole items that start within ``block_chars``."""
+def _passes(benchmark: DataFrame, block_chars: int) -> Iterator[list[_Block]]:
+    """Each pass's blocks: runs of distinct whole items that start within ``block_chars``."""
     items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text"))
     order = ["text", "item_id"]
-    sliced = slice_groups(items.where(F.length("text") >= rule.min_chars).distinct(), [], order)
+    sliced = slice_groups(items.where(F.col("text") != "").distinct(), [], order)
     placed = with_earlier_sum(sliced, [], order, F.length("text"), "offset")
-    blocks, last_block = materialize_measuring(
-        placed.withColumn("block", F.floor(F.col("offset") / block_chars)), F.max("block")
+    numbered, n_blocks = materialize_measuring(
+        placed.withColumn("block", F.floor(F.col("offset") / block_chars)), F.max("block") + 1
     )
-    for number in range(0 if last_block is None else last_block + 1):
-        if block := blocks.where(F.col("block") == number).select("item_id", "text").collect():
-            yield QGramIndex(*zip(*block), rule)
-
-
-def _search(index: QGramIndex) -> Column:
-    def search(texts: pa.Array) -> list:
-        return index.search(texts.to_pylist())
-
-    return map_texts(search, _MATCHES, "text", slice_bytes=_SLICE_BYTES)
+    for first in range(0, n_blocks or 0, BLOCKS_PER_PASS):
+        own = numbered.where(F.col("block").between(first, first + BLOCKS_PER_PASS - 1))
+        blocks = defaultdict(lambda: ([], []))
+        for number, item_id, text in own.select("block", "item_id", "text").collect():
+            blocks[number][0].append(item_id)
+            blocks[number][1].append(text)
+        if blocks:
+            yield list(blocks.values())
+
+
+def _search(blocks: list[_Block], rule: MatchRule) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
+
+    @F.arrow_udf(_MATCHES)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index_of = lru_cache(maxsize=1)(lambda number: QGramIndex(*blocks[number], rule))
+        for texts in batches:
+            found = [[] for _ in range(len(texts))]
+            for number, part in product(range(len(blocks)), text_slices(texts, _SLICE_BYTES)):
+                for own, more in zip(found[part], index_of(number).search(texts[part].to_pylist())):
+                    own.extend(more)
+            yield pa.array(found, arrow_type)
+
+    ship_code_with_tasks()
+    return search(valid_text("text"))

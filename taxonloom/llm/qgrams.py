@@ -9,8 +9,10 @@ the others need an alignment only within the band.
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 from numpy.typing import ArrayLike
 
@@ -20,6 +22,7 @@ _SPACE, _BARRIER = ord(" "), 2**32 - 1
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_AT_ONCE, _HITS_AT_ONCE, _BANDS_AT_ONCE = 2**16, 2**17, 2**12
 _TALLY_CELLS = 2**16
+_WINDOWS_PER_CORE = 16
 
 
 @dataclass(frozen=True)
@@ -27,21 +30,20 @@ class MatchRule:
     """When a text contains a passage of a benchmark item.
 
     Both are compared in lower case, with every run of other characters than letters and digits as
-    one space. An item is covered by windows of ``window`` characters, one every ``stride`` and one
-    at its end; a shorter item is one window. A text matches if it holds any window with at most
-    ``edit_percent`` edits per hundred characters. Items under ``min_chars`` would match by chance,
-    and match nothing.
+    one space. A text matches if it holds any ``window`` consecutive characters of an item, or all
+    of a shorter item, with at most ``edit_percent`` edits per hundred characters. With edits, an
+    item of fewer than ``exact_below`` characters would match by chance. It has to occur exactly,
+    as whole words.
     """
 
     window: int = 100
-    stride: int = 10
     edit_percent: int = 10
     q: int = 7
-    min_chars: int = 24
+    exact_below: int = 24
 
     def __post_init__(self) -> None:
-        lengths = np.arange(self.min_chars, self.window + 1)
-        if not len(lengths) or min(self.q, self.stride, self.min_shared(lengths).min()) < 1:
+        lengths = np.arange(self.exact_below, self.window + 1)
+        if not len(lengths) or min(self.q, self.min_shared(lengths).min()) < 1:
             raise ValueError("a match might share no q-gram: lower q or edit_percent")
 
     def max_edits(self, length: np.ndarray | int) -> np.ndarray | int:
@@ -72,7 +74,13 @@ class QGramIndex:
         self._widths = np.minimum(self._lengths, rule.window)
         self._min_shared = rule.min_shared(self._widths).astype(np.int32)
 
-        n_grams = (self._lengths - rule.q + 1) * (self._lengths >= rule.min_chars)
+        self._short_items = ahocorasick.Automaton()
+        for item in np.flatnonzero((self._lengths > 0) & (self._lengths < rule.exact_below)):
+            spaced = _spelt(self._codes[self._starts[item] - 1 :][: self._lengths[item] + 2])
+            self._short_items.add_word(spaced, [*self._short_items.get(spaced, ()), item])
+        self._short_items.make_automaton()
+
+        n_grams = (self._lengths - rule.q + 1) * (self._lengths >= rule.exact_below)
         items, positions = expand_ranges(self._starts, n_grams)
         self._n_bits = min(22, 4 + len(positions).bit_length())
         slots = self._slots(self._codes)[positions]
@@ -85,17 +93,44 @@ class QGramIndex:
         """For each text, its best match with every item that it holds."""
         codes, starts, lengths, origins = self._normalise(texts)
         best: list[dict[int, Match]] = [{} for _ in texts]
-        for items, offsets, diagonals in self._shared_grams(codes):
-            bands = self._promising_bands(items, offsets, diagonals)
-            for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                items, edits, last = self._align(codes, *bands[:, first : first + _BANDS_AT_ONCE])
-                owners = starts.searchsorted(last, "right") - 1
-                ends = origins[np.minimum(last, (starts + lengths)[owners] - 1)] + 1
-                for owner, item, *found in np.column_stack([owners, items, edits, ends]).tolist():
-                    match = Match(self._item_ids[item], *found)
-                    best[owner][item] = min(match, best[owner].get(item, match))
+        for items, edits, last in chain(self._exact_matches(codes), self._near_matches(codes)):
+            owners = starts.searchsorted(last, "right") - 1
+            ends = origins[np.minimum(last, (starts + lengths)[owners] - 1)] + 1
+            found = np.array([owners, items, edits, ends])
+            found = found[:, np.lexsort(found[::-1])]
+            is_best = np.diff(found[:2], prepend=-1).any(axis=0)
+            for owner, item, *rest in found[:, is_best].T.tolist():
+                match = Match(self._item_ids[item], *rest)
+                best[owner][item] = min(match, best[owner].get(item, match))
         return [list(matches.values()) for matches in best]
 
+    def _exact_matches(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Item, edits and last text position of the short items' occurrences."""
+        if len(self._short_items):
+            for hits in batched(self._short_items.iter(_spelt(codes)), _HITS_AT_ONCE):
+                yield np.array([(item, 0, space - 1) for space, items in hits for item in items]).T
+
+    def _near_matches(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """The same for the matching windows of all other items.
+
+        Neighbouring windows have a core in common, which takes no more edits than any of them. So
+        one alignment of it rules out most windows that only overlap a shared passage.
+        """
+        for grams in self._shared_grams(codes):
+            items, starts, diagonals = self._promising_bands(*grams)
+            if not len(items):
+                continue
+            widths, margin = self._widths[items], _WINDOWS_PER_CORE - 1
+            core_starts = starts - starts % _WINDOWS_PER_CORE + margin
+            cores = np.array([items, core_starts, diagonals, np.maximum(widths - margin, 0)])
+            is_new = np.diff(cores, prepend=-1).any(axis=0)
+            least_edits = self._align(codes, cores[:, is_new])[0, is_new.cumsum() - 1]
+            is_open = least_edits <= self._rule.max_edits(widths)
+
+            windows = np.array([items, starts, diagonals, widths])[:, is_open]
+            edits, last = self._align(codes, windows)
+            yield np.array([windows[0], edits, last])[:, edits <= self._rule.max_edits(windows[3])]
+
     def _normalise(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
         """All texts' folded characters, between barriers too wide for any alignment to cross.
 
@@ -170,34 +205,49 @@ class QGramIndex:
         bands = np.union1d(halves[kept] - 1, halves[kept])
         bands = bands[meets_bound(bands, 0, n_offsets)]
 
-        last_windows = (self._lengths - self._widths)[bands // n_halves]
-        owners, numbers = expand_ranges(np.zeros_like(bands), 1 - (-last_windows // rule.stride))
-        bands, windows = bands[owners], np.minimum(numbers * rule.stride, last_windows[owners])
+        # Every window is tried that overlaps this stretch of text somewhere in the band.
         items, halves = np.divmod(bands, n_halves)
+        lead, places = (halves + lowest) * self._half_band, diagonals + offsets
+        firsts = np.maximum(places.min() - lead - 2 * self._half_band - rule.window, 0)
+        lasts = np.minimum(places.max() - lead, (self._lengths - self._widths)[items])
+        owners, windows = expand_ranges(firsts, np.maximum(lasts + 1 - firsts, 0))
+        bands, items, halves = bands[owners], items[owners], halves[owners]
         stops = np.minimum(windows + self._widths[items] - rule.q + 1, n_offsets)
         passes = meets_bound(bands, windows, stops)
         return np.array([items, windows, (halves + lowest) * self._half_band])[:, passes]
 
-    def _align(
-        self, codes: np.ndarray, items: np.ndarray, windows: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """Item, edits and last text position of the windows that match within their band."""
-        band = np.arange(2 * self._half_band, dtype=np.int32)[:, None]
-        widths, patterns = self._widths[items], self._starts[items] + windows
-        reach = np.arange(widths.max() + len(band))[:, None]
-        regions = codes.take(diagonals + windows + reach, mode="clip")
-        costs = np.zeros((len(band), len(items)), np.int32)
-        for row in range(widths.max()):
-            wanted = self._codes.take(patterns + row, mode="clip")
-            step = costs + (regions[row : row + len(band)] != wanted)
+    def _align(self, codes: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Edits and last text position for columns of item, start, lowest diagonal and width."""
+        found = np.zeros((2, windows.shape[1]), np.int64)
+        for first in range(0, windows.shape[1], _BANDS_AT_ONCE):
+            some = slice(first, first + _BANDS_AT_ONCE)
+            found[:, some] = self._align_in_bands(codes, *windows[:, some])
+        return found
+
+    def _align_in_bands(self, codes: np.ndarray, *windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        (items, starts, diagonals, widths), band = windows, 2 * self._half_band
+        reach = np.arange(widths.max() + band)[:, None]
+        regions = codes.take(diagonals + starts + reach, mode="clip")
+        patterns = self._codes.take(self._starts[items] + starts + reach[:-band], mode="clip")
+        costs, shortest = np.zeros((band, len(items)), np.min_scalar_type(len(reach))), widths.min()
+        for row, wanted in enumerate(patterns):
+            step = costs + (regions[row : row + band] != wanted)
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            costs = np.where(row < widths, np.minimum.accumulate(step - band) + band, costs)
-        edits, last = costs.min(axis=0), diagonals + windows + widths - 1 + costs.argmin(axis=0)
-        matches = edits <= self._rule.max_edits(widths)
-        return items[matches], edits[matches], last[matches]
+            for skip in (2**k for k in range((band - 1).bit_length())):
+                np.minimum(step[skip:], step[:-skip] + skip, out=step[skip:])
+            costs = step if row < shortest else np.where(row < widths, step, costs)
+        return costs.min(axis=0), diagonals + starts + widths - 1 + costs.argmin(axis=0)
 
 
 def _folding_table() -> np.ndarray:
     """For each code point its lower case, or a space if it is no letter or digit."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    return np.array([ord(c.lower()[0]) if c.isalnum() else _SPACE for c in characters], np.uint32)
+    codes = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    characters = codes.view("U1")
+    folded = np.where(np.strings.isalnum(characters), codes, _SPACE)
+    capitals = np.flatnonzero(np.strings.istitle(characters) & (folded != _SPACE))
+    folded[capitals] = [ord(capital.lower()[0]) for capital in characters[capitals]]
+    return folded
+
+
+def _spelt(codes: np.ndarray) -> str:
+    return np.where(codes == _BARRIER, _SPACE, codes).tobytes().decode("utf-32-le")

@@ -5,22 +5,25 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from taxonloom.files import folder_bytes
 from taxonloom.llm import qgrams
 from taxonloom.llm.decontamination import drop_contaminated, find_contamination
 from taxonloom.llm.qgrams import MatchRule, QGramIndex
-from taxonloom.workspace import folder_bytes, shared_folder
+from taxonloom.workspace import shared_folder
 
 BENCHMARK = "item_id long, text string"
 
 
-def fewest_edits(window, text):
+def fewest_edits(windows, text):
     letters, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for letter in window:
-        row = np.append(row[0] + 1, np.minimum(row[:-1] + (letters != letter), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
+    rows = np.zeros((len(windows), len(text) + 1), int)
+    for wanted in zip(*windows):
+        replaced = rows[:, :-1] + (letters != np.array(wanted)[:, None])
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(replaced, rows[:, 1:] + 1)])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return rows.min()
 
 
 def brute_force(items, text, rule):
@@ -28,9 +31,9 @@ def brute_force(items, text, rule):
     found = {}
     for item_id, item in enumerate(items):
         width = min(len(item), rule.window)
-        starts = {*range(0, len(item) - width, rule.stride), len(item) - width}
-        edits = min(fewest_edits(item[start : start + width], text) for start in starts)
-        if len(item) >= rule.min_chars and edits <= rule.max_edits(width):
+        edits = fewest_edits([item[i : i + width] for i in range(len(item) - width + 1)], text)
+        is_short = len(item) < rule.exact_below
+        if f" {item} " in f" {text} " if is_short else edits <= rule.max_edits(width):
             found[item_id] = edits
     return found
 
@@ -42,11 +45,11 @@ def corrupted(text, n_edits, rng):
     return text
 
 
-@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, 7, 15, 4, 12)])
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, 15, 4, 12)])
 def test_the_filter_loses_no_match_that_full_alignment_finds(prose, rule, monkeypatch):
     monkeypatch.setattr(qgrams, "_CHARS_AT_ONCE", 300)
     rng = random.Random(12)
-    items = [prose(n) for n in (2, 5, 14, 25)] + ["ab" * 40]
+    items = [prose(n) for n in (1, 2, 5, 14, 25)] + ["ab" * 40]
     texts = []
     for item in items * 25:
         passage = corrupted(item[rng.choice([0, 0, 9]) :], rng.randrange(len(item) // 4), rng)
@@ -58,7 +61,7 @@ def test_the_filter_loses_no_match_that_full_alignment_finds(prose, rule, monkey
     assert 20 < sum(map(bool, expected)) < len(texts) - 20
 
 
-@pytest.mark.parametrize("block_chars", [150, 10**6])
+@pytest.mark.parametrize("block_chars", [9, 150, 10**6])
 def test_odd_rows_in_any_number_of_blocks(documents, cluttered, prose, block_chars):
     a, b, c, long = prose(14), prose(14), prose(30), prose(150_000)
     items = [(2, a), (2, a), (1, b), (None, c), (3, None), (4, ""), (5, "the"), (6, "-" * 40)]
@@ -66,12 +69,34 @@ def test_odd_rows_in_any_number_of_blocks(documents, cluttered, prose, block_cha
     table = documents([*rows, (None, c[70:190]), rows[0]])
     found = find_contamination(table, cluttered(BENCHMARK, items), block_chars=block_chars)
     found = found.sort("doc_id").collect()
-    assert [row.contaminated for row in found] == [True] * 4 + [False] * 4
+    assert [row.contaminated for row in found] == [True] * 4 + [False, False, True, False]
     assert found[0].matches[0][:2] == (None, 0)
     assert found[1].matches == found[2].matches == [(1, 0, len(rows[0][1])), (2, 0, 3 + len(a))]
     assert found[3].matches == [(1, 0, len(rows[1][1]))]
 
 
+def test_a_passage_is_found_wherever_it_starts_in_its_item():
+    item = "".join(random.Random(5).choices("abcdefghijklmnop", k=300))
+    passages = [re.sub("(.{9}).", r"\1x", item[start : start + 100]) for start in range(201)]
+    found = QGramIndex([1], [item], MatchRule()).search(passages)
+    assert [[match.edits for match in matches] for matches in found] == [[10]] * 201
+
+
+def test_a_short_item_is_found_exactly_and_as_whole_words():
+    index = QGramIndex([1, 2], ["What is 17 times 23?", "what is 17 TIMES 23"], MatchRule())
+    texts = ["So: what is 17 times 23? Easy.", "Somewhat is 17 times 23", "What is 17 times 234"]
+    assert index.search(texts) == [[(1, 0, 23), (2, 0, 23)], [], []]
+
+
+def test_a_benchmark_of_ten_blocks_costs_one_pass(spark, documents, frame, prose):
+    items, n_read = [prose(20) for _ in range(10)], spark.sparkContext.accumulator(0)
+    is_counted = F.udf(lambda: not n_read.add(1), "boolean").asNondeterministic()
+    table = documents(enumerate(items)).where(is_counted())
+    found = find_contamination(table, frame(BENCHMARK, list(enumerate(items))), block_chars=139)
+    assert sorted(found.collect()) == [(i, True, [(i, 0, 100)]) for i in range(10)]
+    assert n_read.value == 10
+
+
 def test_clean_rows_stay_whole(documents, cluttered, prose):
     item = prose(20)
     table = documents([(1, item), (1, prose(20)), (None, None)])
@@ -87,7 +112,7 @@ def test_a_benchmark_of_many_blocks_makes_no_copy_of_the_corpus(spark, documents
     leaks = [(0, f"{prose(30_000)} {item}") for item in items]
     table, benchmark = documents(clean + 2 * leaks), frame(BENCHMARK, list(enumerate(items)))
     n_stored = folder_bytes(spark, shared_folder(spark))
-    kept = drop_contaminated(table, benchmark, block_chars=100).collect()
+    kept = drop_contaminated(table, benchmark, block_chars=8).collect()
     assert len(kept) == 2 and set(kept) == set(table.collect()[:2])
     assert folder_bytes(spark, shared_folder(spark)) - n_stored < len(clean[0][1]) / 10
 
