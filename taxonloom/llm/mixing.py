@@ -9,16 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxonloom.llm.tables import broadcast_if_small
-from taxonloom.operators.groups import first_n, slice_groups, with_earlier_sum
+from taxonloom.functions.lists import or_zero
+from taxonloom.llm.tables import broadcast_if_small, word_count
+from taxonloom.operators.groups import slice_groups, with_earlier_sum
 from taxonloom.workspace import materialize
 
 # Adds a ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_TOP_UP_DOCUMENTS = 128
-
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
     """Weigh sources by name."""
@@ -63,11 +61,13 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     Returns one row per input row: ``doc_id``, ``source``, ``size``, the source's ``source_size``
     and ``target``, and ``repeats``. Documents without words count for nothing but are drawn like
     any other. Rows equal in id, text and source are drawn together, a null id is an id like any
-    other, further columns are ignored, and no rows give no rows. Partitioning plays no part.
+    other, further columns are ignored, and no rows give no rows. Partitioning plays no part. A
+    text is taken whole however long, so a source of a few huge ones can miss its target by half of
+    one.
     """
-    sized = _sized(documents, recipe.seed)
+    sized, repeats = _sized(documents, recipe.seed), _repeats(F.col("size")).alias("repeats")
     return sized.join(_source_plans(sized, recipe), "stratum").select(
-        "doc_id", "stratum.source", "size", "source_size", "target", _repeats().alias("repeats")
+        "doc_id", "stratum.source", "size", "source_size", "target", repeats
     )
 
 
@@ -78,9 +78,10 @@ def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """
     plans = _source_plans(_sized(documents, recipe.seed), recipe)
     drawn = documents.drop("epoch").select(F.struct("*").alias("row"), *_lot(recipe.seed))
+    repeats = _repeats(word_count("row.text"))
     return (
         drawn.join(plans, "stratum")
-        .select("row", F.posexplode(F.array_repeat(F.lit(True), _repeats())))
+        .select("row", F.posexplode(F.array_repeat(F.lit(True), repeats)))
         .select("row.*", (F.col("pos") + 1).alias("epoch"))
     )
 
@@ -116,8 +117,7 @@ def _lot(seed: int) -> list[Column]:
 
 
 def _sized(documents: DataFrame, seed: int) -> DataFrame:
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
-    return materialize(documents.select("doc_id", *_lot(seed), size.alias("size")))
+    return materialize(documents.select("doc_id", *_lot(seed), word_count("text").alias("size")))
 
 
 def _source_plans(sized: DataFrame, recipe: Recipe) -> DataFrame:
@@ -136,41 +136,54 @@ def _source_plans(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _partial_epochs(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """Draw whole documents worth ``rest`` words: all before a ``cutoff``, and a few ``extras``.
+    """Draw whole documents worth ``rest`` words, as a few numbers per source.
 
-    The cutoff is the first document in seeded order that doesn't fit. The gap before it is filled
-    with those of the next documents that do, or with that document if this comes nearer.
+    All are drawn up to the ``cutoff``, the first in seeded order that doesn't fit. That leaves a
+    ``gap``. Of all later documents that are no larger, the first ones are drawn while they fit, up
+    to ``last_filler``. One ``extra`` of all the remaining then comes nearest to what is left. Where
+    the document at the cutoff alone comes nearer than all those, it is the extra, with no fillers.
     """
-    rests = targets.where(F.col("rest") > 0).select("stratum", "rest")
+    stratum, draw, size, gap = ["stratum"], F.col("draw"), F.col("size"), F.col("gap")
     lots = sized.groupBy("stratum", "draw").agg(F.sum("size").alias("size"))
-    sliced = slice_groups(lots, ["stratum"], ["draw"])
-    beyond = (
-        with_earlier_sum(sliced, ["stratum"], ["draw"], F.col("size"), "before")
-        .join(rests, "stratum")
-        .select("stratum", "draw", "size", (F.col("rest") - F.col("before")).alias("gap"))
-        .where(F.col("size") > F.col("gap"))
-    )
-    queues = (
-        first_n(beyond, ["stratum"], ["draw"], _TOP_UP_DOCUMENTS)
-        .groupBy("stratum")
-        .agg(F.sort_array(F.collect_list(F.struct("draw", "size", "gap"))).alias("queue"))
+    lots = slice_groups(lots, stratum, ["draw"])
+    cutoffs = broadcast_if_small(
+        with_earlier_sum(lots, stratum, ["draw"], size, "before")
+        .join(targets.where(F.col("rest") > 0).select("stratum", "rest"), stratum)
+        .withColumn("gap", F.col("rest") - F.col("before"))
+        .where((gap >= 0) & (size > gap))
+        .select("stratum", draw.alias("cutoff"), gap, (size - gap).alias("overshoot"))
     )
 
-    def state(gap: Column, draws: Column) -> Column:
-        return F.struct(gap.alias("gap"), draws.alias("draws"))
+    later = lots.join(cutoffs, stratum).where((draw > F.col("cutoff")) & (size <= gap))
+    fillers = (
+        with_earlier_sum(later, stratum, ["draw"], size, "before")
+        .where(F.col("before") + size <= gap)
+        .groupBy(stratum)
+        .agg(F.max(draw).alias("last_filler"), F.sum(size).alias("filled"))
+    )
+    filled = broadcast_if_small(cutoffs.join(fillers, stratum, "left"))
+
+    left = gap - or_zero("filled")
+    candidate = F.struct(F.abs(left - size).alias("miss"), draw)
+    nearest = (
+        lots.join(filled, stratum)
+        .where(~_is_drawn_in_order(size) & (candidate["miss"] < left))
+        .groupBy(stratum)
+        .agg(F.min(candidate).alias("nearest"))
+    )
+    is_filled = F.coalesce("nearest.miss", left) <= F.col("overshoot")
+    return filled.join(nearest, stratum, "left").select(
+        *("stratum", "cutoff", "gap"),
+        F.when(is_filled, F.col("last_filler")).alias("last_filler"),
+        F.when(is_filled, F.col("nearest.draw")).otherwise(F.col("cutoff")).alias("extra"),
+    )
 
-    def take_if_it_fits(so_far: Column, lot: Column) -> Column:
-        taken = state(so_far["gap"] - lot["size"], F.array_append(so_far["draws"], lot["draw"]))
-        return F.when(lot["size"] <= so_far["gap"], taken).otherwise(so_far)
 
-    head = F.col("queue")[0]
-    nothing_taken = state(head["gap"], F.array().cast("array<long>"))
-    filled = F.aggregate("queue", nothing_taken, take_if_it_fits)
-    overshoot = head["size"] - head["gap"]
-    extras = F.when(filled["gap"] <= overshoot, filled["draws"]).otherwise(F.array(head["draw"]))
-    return queues.select("stratum", head["draw"].alias("cutoff"), extras.alias("extras"))
+def _is_drawn_in_order(size: Column) -> Column:
+    is_filler = (F.col("draw") <= F.col("last_filler")).eqNullSafe(True) & (size <= F.col("gap"))
+    return (F.col("draw") < F.col("cutoff")).eqNullSafe(True) | is_filler
 
 
-def _repeats() -> Column:
-    drawn = (F.col("draw") < F.col("cutoff")) | F.array_contains("extras", F.col("draw"))
-    return F.col("epochs") + drawn.eqNullSafe(True).cast("int")
+def _repeats(size: Column) -> Column:
+    is_drawn = _is_drawn_in_order(size) | F.col("draw").eqNullSafe(F.col("extra"))
+    return F.col("epochs") + is_drawn.cast("int")

@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from itertools import accumulate, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxonloom.llm.mixing import (
     Recipe,
@@ -65,6 +67,37 @@ def test_odd_rows_are_planned_and_mixed_alike(documents):
     assert Counter(uses) == Counter((row.doc_id, n, "extra") for row in plan for n in (1, 2))
 
 
+def plain_partial_epoch(sizes, rest):
+    """The places that are drawn, of documents with these sizes in seeded order."""
+    cutoff = sum(total <= rest for total in accumulate(sizes))
+    gap = rest - sum(sizes[:cutoff])
+    small = [i for i in range(cutoff, len(sizes)) if sizes[i] <= gap]
+    more = [i for i, total in zip(small, accumulate(sizes[i] for i in small)) if total <= gap]
+    left = gap - sum(sizes[i] for i in more)
+    others = ((abs(left - sizes[i]), [i]) for i in set(range(cutoff, len(sizes))) - set(more))
+    miss, extra = min((left, []), *others)
+    return {*range(cutoff), *(more + extra if miss <= sizes[cutoff] - gap else [cutoff])}
+
+
+def test_the_partial_epoch_is_topped_up_from_all_documents_as_by_plain_python(documents):
+    rng = random.Random(2)
+    sizes = {f"mixed{n}": [int(rng.paretovariate(0.9)) for _ in range(n)] for n in range(1, 40)}
+    sizes |= {f"lopsided{n}": [1] * 900 + [3000] for n in range(8)}
+    labelled = [(source, n) for source, own in sizes.items() for n in own]
+    table = documents((i, "w " * n, None, source) for i, (source, n) in enumerate(labelled))
+    recipe = Recipe(lambda sources: sources.withColumn("weight", F.col("source_size")), 0.125)
+    draws = table.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text").alias("draw"))
+    plan = plan_mix(table, recipe).join(draws, "doc_id").sort("source", "draw").collect()
+
+    assert len(plan) == len(labelled)
+    for source, rows in groupby(plan, lambda row: row.source):
+        rows, total = list(rows), sum(sizes[source])
+        drawn = plain_partial_epoch([row.size for row in rows], total / 8)
+        assert [row[1:6] for row in rows] == [
+            (*labelled[row.doc_id], total, total / 8, i in drawn) for i, row in enumerate(rows)
+        ]
+
+
 def test_the_seed_chooses_the_partial_epoch(documents):
     table = documents((i, "a b c") for i in range(100))
     first, second = (
