@@ -16,19 +16,24 @@ from taxonloom.workspace import materialize, materialize_measuring
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _WAVE_GROWTH = 16
 _ROUNDING_ALLOWANCE = 1e-9
-_EXACT_IN_DOUBLES = 2**52
+_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2**52, 2**62
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``embedding``.
 
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component,
-    and vectors so large that their inner product with themselves wouldn't fit 64 bits.
+    Left out are rows without an id, and vectors that are null or hold a null or non-finite
+    component. A scaled component that doesn't fit 64 bits fails the job.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    energy = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    return embeddings.where(F.isnotnull("vec_id") & (energy < float(_HIGHEST))).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+
+    def rounded(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error("a scaled component doesn't fit 64 bits")
+        return F.when(F.abs(scaled) >= float(_HIGHEST), too_large).otherwise(F.floor(scaled))
+
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    return embeddings.where(F.isnotnull("vec_id") & is_finite).select(
+        F.col("vec_id").cast("long"), F.transform("embedding", rounded).alias("vector")
     )
 
 
@@ -46,9 +51,13 @@ def top_inner_products(
     vectors for one block of about ``block_rows`` queries. Shards are searched in growing waves,
     and each wave starts from the kth scores that the earlier ones reached.
 
-    Ties go to the smaller id, and no query finds a row with its own id. A shorter vector counts
-    as padded with zeros. Vectors that repeat an id are candidates each; queries that repeat an id
-    count once, by their greatest vector. Other columns are ignored, and no rows give no rows.
+    Ties go to the smaller id, and no query finds a row with its own id. Vectors that repeat an id
+    are candidates each; queries that repeat an id count once, by their greatest vector. A score
+    that the search has to compute and that doesn't fit 64 bits fails the job. Other columns are
+    ignored, and no rows give no rows.
+
+    A shorter vector counts as padded with zeros. A task holds all its rows at the width that both
+    a query and a vector reach, so lower the sizes if a few of each are very long.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -157,7 +166,7 @@ class TreeSearch:
         return self.directions[active] @ ball.centre + self.norms[active] * ball.radius
 
     def _score(self, active: np.ndarray, points: np.ndarray, ids: np.ndarray) -> None:
-        scores = self._products(active, points)
+        scores = self._products(active, points, ids)
         self.n_scored += scores.size
         reaching = np.flatnonzero(scores >= self.floors[active, None].astype(scores.dtype))
         owners, ids = active[reaching // len(points)], ids[reaching % len(points)]
@@ -165,15 +174,22 @@ class TreeSearch:
         scores = scores.ravel()[reaching[is_other]].astype(np.int64)
         self._keep_best(owners[is_other], scores, ids[is_other])
 
-    def _products(self, active: np.ndarray, points: np.ndarray) -> np.ndarray:
+    def _products(self, active: np.ndarray, points: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Exact inner products. Doubles are far faster, and are used where no sum can be rounded.
 
         No partial sum exceeds the product of the two vectors' norms.
         """
         doubles = points.astype(float)
-        if self.norms[active].max() * np.linalg.norm(doubles, axis=1).max() < _EXACT_IN_DOUBLES:
+        greatest = self.norms[active].max() * np.linalg.norm(doubles, axis=1).max()
+        if greatest < _EXACT_IN_DOUBLES:
             return self.directions[active] @ doubles.T
-        return self.queries[active] @ points.T
+        if greatest < _EXACT_IN_LONGS:
+            return self.queries[active] @ points.T
+        scores = self.queries[active].astype(object) @ points.astype(object).T
+        scores[self.query_ids[active, None] == ids] = 0
+        if abs(scores).max() > _HIGHEST:
+            raise OverflowError("an inner product doesn't fit 64 bits")
+        return scores.astype(np.int64)
 
     def _keep_best(self, owners: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Merge candidates into the best ``k`` of the queries that are their ``owners``."""
@@ -188,10 +204,11 @@ class TreeSearch:
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, leaf_rows: int) -> pa.Table:
     lengths = [pc.list_value_length(side["vector"]).to_numpy() for side in (shard, block)]
-    width = np.concatenate(lengths).max(initial=1)
+    width = int(min(own.max(initial=1) for own in lengths))
     points, queries = (np.zeros((len(own), width), np.int64) for own in lengths)
     for matrix, own, side in zip((points, queries), lengths, (shard, block)):
-        matrix[np.arange(width) < own[:, None]] = pc.list_flatten(side["vector"]).to_numpy()
+        components = pc.list_flatten(pc.list_slice(side["vector"], 0, width))
+        matrix[np.arange(width) < own[:, None]] = components.to_numpy()
 
     query_ids = block["query_id"].to_numpy()
     search = TreeSearch(queries, query_ids, block["floor"].fill_null(_LOWEST).to_numpy(), k)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from taxonloom.llm.top_k import TreeSearch, quantize, top_inner_products
 
@@ -32,13 +33,26 @@ def test_search_over_many_shards_blocks_and_waves_equals_brute_force(cluttered):
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(cluttered):
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, None), (3, [None, 1.0]), (None, [1.0, 1.0])]
-    rows += [(4, [math.nan, 1.0]), (5, [-math.inf, 1.0]), (6, [1e30, 0.0])]
+    rows += [(4, [math.nan, 1.0]), (5, [-math.inf, 1.0])]
     vectors = quantize(cluttered(EMBEDDINGS, rows))
     assert dict(vectors.collect()) == {0: [128, -1], 1: [256, 256]}
     found = top_inner_products(vectors, vectors).collect()
     assert sorted(found) == [(0, 1, 1, 127 * 256), (1, 1, 0, 127 * 256)]
 
 
+def test_a_huge_vector_takes_part_and_only_a_real_overflow_fails(cluttered):
+    def search(*vectors):
+        table = quantize(cluttered(EMBEDDINGS, list(enumerate(vectors))))
+        return sorted(top_inner_products(table, table, k=1).collect())
+
+    score = 256 * 256 * 20_000_000
+    found = search([1.0, 0.0], [2e7, 0.0], [0.5] * 100_000)
+    assert found == [(0, 1, 1, score), (1, 1, 0, score), (2, 1, 1, score // 2)]
+    for vectors in ([[2e7], [2e7]], [[1e30]]):
+        with pytest.raises(PySparkException, match="64 bits"):
+            search(*vectors)
+
+
 def test_either_side_may_be_empty(cluttered):
     some, none = (quantize(cluttered(EMBEDDINGS, rows)) for rows in ([(1, [1.0])], []))
     assert top_inner_products(some, none).count() == top_inner_products(none, some).count() == 0
