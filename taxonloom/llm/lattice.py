@@ -1,5 +1,6 @@
 """Sums over all the ways to cut words into the pieces of a fixed vocabulary (Kudo, 2018)."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,8 +9,8 @@ import pyarrow as pa
 
 from taxonloom.llm.batches import expand_ranges, utf8_bytes
 
-# An unbroken run of more bytes is summed in stretches of this length, and no piece spans two.
-MAX_STRETCH = 1024
+# An array operation on the edges of fewer words is slower than taking them one by one.
+_MIN_WORDS_PER_STEP = 12
 
 
 class PieceTrie:
@@ -44,44 +45,47 @@ class Lattice:
     """The pieces of many non-empty words, as edges between the gaps around their bytes.
 
     The edges are grouped into steps by the depth of their start and by their length. The edges of
-    a step share no gap, so one array operation takes that step in all words.
+    a step share no gap, so one array operation takes that step in all words. The *tails* of the few
+    longest words carry on from there edge by edge, however long they are.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
         data, offsets = utf8_bytes(words)
-        n_stretches = -(-np.diff(offsets) // MAX_STRETCH)
-        self._words, numbers = expand_ranges(np.zeros_like(n_stretches), n_stretches)
-        cuts = np.append(offsets[self._words] + MAX_STRETCH * numbers, len(data))
-        lengths = np.diff(cuts)
-        stretches, depths = expand_ranges(np.zeros_like(lengths), lengths)
+        lengths = np.diff(offsets)
+        owners, depths = expand_ranges(np.zeros_like(lengths), lengths)
+        room = lengths[owners] - depths
         self._n_pieces = trie.n_pieces
-        self._first_stretches = np.flatnonzero(numbers == 0)
-        self._first_gaps = cuts[:-1] + np.arange(len(lengths))
+        self._first_gaps = offsets[:-1] + np.arange(len(lengths))
         self._last_gaps = self._first_gaps + lengths
         self._n_gaps = len(data) + len(lengths)
 
-        by_depth = np.argsort(depths.astype(np.uint16), kind="stable")
-        room = (lengths[stretches] - depths)[by_depth]
-        levels = [[] for _ in range(lengths.max(initial=0))]
-        for length, (starts, pieces) in enumerate(trie.matches(data, by_depth, room), 1):
-            gaps = starts + stretches[starts]
+        tail_depth = np.sort(lengths)[:-_MIN_WORDS_PER_STEP].max(initial=0)
+        depths = np.minimum(depths, tail_depth).astype(np.min_scalar_type(tail_depth))
+        by_depth = np.argsort(depths, kind="stable")
+        levels = [[] for _ in range(tail_depth + 1)]
+        for length, (starts, pieces) in enumerate(trie.matches(data, by_depth, room[by_depth]), 1):
+            gaps = starts + owners[starts]
             bounds = depths[starts].searchsorted(np.arange(len(levels) + 1))
             for depth in np.flatnonzero(np.diff(bounds)):
                 own = slice(bounds[depth], bounds[depth + 1])
                 levels[depth].append((gaps[own], gaps[own] + length, pieces[own]))
+        tails = np.hstack([np.zeros((3, 0), np.int64), *levels.pop()])
+        self._tails = tails[:, np.argsort(tails[0], kind="stable")]
         self._steps = [step for level in levels for step in level]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Each word's log-probability under one model, summed over all its segmentations."""
-        totals = self._forward(log_probabilities)[self._last_gaps]
-        return np.add.reduceat(totals, self._first_stretches)
+        return self._forward(log_probabilities)[self._last_gaps]
 
     def expected_counts(self, log_probabilities: np.ndarray, n_uses: np.ndarray) -> np.ndarray:
         """How often each piece is used on average, if each word occurs ``n_uses`` times."""
         forward = self._forward(log_probabilities)
         backward = np.full(len(forward), -np.inf)
-        backward[self._last_gaps] = np.log(n_uses)[self._words] - forward[self._last_gaps]
-        counts = np.zeros(self._n_pieces)
+        backward[self._last_gaps] = np.log(n_uses) - forward[self._last_gaps]
+        starts, ends, pieces = self._tails[:, ::-1]
+        _propagate(backward, ends, starts, log_probabilities[pieces])
+        uses = np.exp(forward[starts] + log_probabilities[pieces] + backward[ends])
+        counts = np.bincount(pieces, uses, self._n_pieces).astype(float)
         for starts, ends, pieces in reversed(self._steps):
             onward = backward[ends] + log_probabilities[pieces]
             backward[starts] = np.logaddexp(backward[starts], onward)
@@ -93,4 +97,16 @@ class Lattice:
         forward[self._first_gaps] = 0
         for starts, ends, pieces in self._steps:
             forward[ends] = np.logaddexp(forward[ends], forward[starts] + log_probabilities[pieces])
+        starts, ends, pieces = self._tails
+        _propagate(forward, starts, ends, log_probabilities[pieces])
         return forward
+
+
+def _propagate(
+    logs: np.ndarray, sources: np.ndarray, targets: np.ndarray, costs: np.ndarray
+) -> None:
+    """Add each edge's source to its target in turn, as probabilities that are held as logs."""
+    values = logs.data
+    for source, target, cost in zip(sources.data, targets.data, costs.data):
+        old, new = values[target], values[source] + cost
+        values[target] = max(old, new) + math.log1p(math.exp(-abs(old - new)))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from taxonloom.llm.language_id import train_language_model
-from taxonloom.llm.lattice import MAX_STRETCH, Lattice, PieceTrie
+from taxonloom.llm.lattice import Lattice, PieceTrie
 from taxonloom.llm.queries import PIECE_VOCABULARY
 from taxonloom.llm.vocabularies import Vocabulary
 
@@ -40,11 +40,23 @@ def test_the_lattice_sums_over_every_segmentation():
     assert lattice.expected_counts(model, np.arange(1, 61)) == pytest.approx(counts)
 
 
-def test_an_unbroken_run_is_scored_whole():
-    n = 3 * MAX_STRETCH + 5
-    lattice = Lattice(pa.array([b"a" * n, b"a"]), PieceTrie(PIECES))
-    scores = lattice.log_likelihoods(np.log(PROBABILITIES))
-    assert scores == pytest.approx([n * math.log(0.3), math.log(0.3)])
+def plain_log_likelihood(word, log_probabilities):
+    forward = [0.0]
+    for end in range(1, len(word) + 1):
+        starts = (i for i in range(max(0, end - 50), end) if word[i:end] in log_probabilities)
+        paths = [forward[i] + log_probabilities[word[i:end]] for i in starts]
+        forward.append(np.logaddexp.reduce(paths))
+    return forward[-1]
+
+
+@pytest.mark.parametrize("n_words", [1, 30])
+def test_long_unbroken_runs_are_summed_over_every_segmentation(n_words):
+    words, model = [b"b" + b"ab" * (600 + 9 * i) for i in range(n_words)], np.log(PROBABILITIES)
+    lattice = Lattice(pa.array(words), PieceTrie(PIECES))
+    expected = [plain_log_likelihood(word, dict(zip(PIECES, model))) for word in words]
+    assert lattice.log_likelihoods(model) == pytest.approx(expected)
+    n_bytes = lattice.expected_counts(model, np.ones(n_words)) @ list(map(len, PIECES))
+    assert n_bytes == pytest.approx(sum(map(len, words)))
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +86,18 @@ def test_unseen_and_odd_texts(documents, pieces):
     assert model.identify(documents([])).count() == 0
 
 
+def test_the_score_is_the_posterior_of_a_plain_forward_pass(documents, pieces):
+    training = [(1, "the then there ether", "x"), (2, "the them these other thee", "y")]
+    model = train_language_model(documents(training), pieces, n_steps=1)
+    texts = ["the", "The thee", "he the"]
+    for text, guess in zip(texts, model.identify(documents(enumerate(texts))).collect()):
+        words = [b" " + word for word in text.lower().encode().split()]
+        models = (dict(zip(pieces, row)) for row in model.log_probabilities)
+        logs = [sum(plain_log_likelihood(word, own) for word in words) for own in models]
+        odds = np.exp(logs) * [4, 5]
+        assert guess[1:] == ("xy"[odds.argmax()], pytest.approx(odds.max() / odds.sum()))
+
+
 def test_a_tie_goes_to_the_first_language(documents, pieces):
     table = documents([(1, "same", "y"), (1, "same", "x")])
     guesses = train_language_model(table, pieces, n_steps=1).identify(table).collect()
