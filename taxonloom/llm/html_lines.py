@@ -22,7 +22,7 @@ _BLOCKS = _names("""
 _VOID = _names("area base br col embed hr img input link meta source track wbr")
 _UNSEEN = "script|style|title|textarea|noscript|template|iframe"
 # Elements, and words in a class, id or role, that mark page furniture.
-_FURNITURE = _names("aside button dialog footer form menu nav select svg")
+_FURNITURE = _names("aside button dialog footer menu nav select svg")
 _FURNITURE_WORDS = _names("""
     ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies footer menu nav navbar navigation newsletter notice popup
@@ -31,6 +31,10 @@ _FURNITURE_WORDS = _names("""
 # With one of these words a class only mentions furniture, as "has-sidebar" does.
 _MODIFIERS = _names("category closed has no open tag with without")
 _ARTICLES = _names("article main")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+
+# How surely an element is furniture. A form or "content-sidebar-wrap" may also wrap the article.
+_PLAIN, _SUSPECT, _CERTAIN = range(3)
 
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -49,17 +53,44 @@ class Line(NamedTuple):
     text: str
     in_article: bool
     is_furniture: bool
+    is_heading: bool
+
+
+class _Region:
+    """An element that is an article or looks like furniture, and the text right inside it."""
+
+    def __init__(self, parent: "_Region | None" = None, tag: str = "", doubt: int = _PLAIN):
+        self.parent, self.tag, self.doubt = None if tag == "main" else parent, tag, doubt
+        self.in_article = tag in _ARTICLES or bool(parent and parent.in_article)
+        self.worst_doubt = max(doubt, self.parent.worst_doubt if self.parent else _PLAIN)
+        self.n_chars, self.has_title = 0, False
+
+    def merit(self) -> tuple:
+        """How likely this is to hold the page's main text."""
+        is_article = self.tag == "article"
+        return (
+            self.worst_doubt < _CERTAIN,
+            self.tag in _ARTICLES,
+            is_article and self.has_title,
+            is_article and self.worst_doubt == _PLAIN,
+            self.n_chars * (1 + self.has_title),
+        )
 
 
 def page_lines(html: str) -> list[Line]:
     """The non-empty blocks in page order, in linear time whatever is wrong with the markup."""
-    lines: list[Line] = []
+    blocks: list[tuple[str, _Region, str]] = []
     pieces: list[str] = []
-    stack, n_open = [("", False, False)], Counter()
+    regions = [_Region()]
+    # The open elements, each with its region and with the heading that it is in, if any.
+    stack, n_open = [("", regions[0], "")], Counter()
 
     def end_line() -> None:
         if text := " ".join("".join(pieces).split()):
-            lines.append(Line(text, *stack[-1][1:]))
+            _, region, heading = stack[-1]
+            region.n_chars += len(text)
+            region.has_title |= heading == "h1"
+            blocks.append((text, region, heading))
         pieces.clear()
 
     parts = _MARKUP.split(_OVERLONG_REFERENCE.sub(r"&#\1", html))
@@ -77,27 +108,49 @@ def page_lines(html: str) -> list[Line]:
                 if closed == tag:
                     break
         elif tag and tag not in _VOID and (tag in _BLOCKS or not attributes.endswith("/")):
-            zone = _zone(tag, attributes, *stack[-1][1:])
-            if zone != stack[-1][1:]:
+            _, region, heading = stack[-1]
+            if (doubt := _doubt(tag, attributes, region)) or tag in _ARTICLES:
                 end_line()
-            stack.append((tag, *zone))
+                regions.append(region := _Region(region, tag, doubt))
+            stack.append((tag, region, tag if tag in _HEADINGS else heading))
             n_open[tag] += 1
         if text:
             pieces.append(unescape(text))
     end_line()
-    return lines
-
-
-def _zone(tag: str, attributes: str, in_article: bool, is_furniture: bool) -> tuple[bool, bool]:
-    if tag == "main":
-        return True, False
-    if tag in _FURNITURE or (tag == "header" and not in_article):
-        return in_article, True
-    if attributes and not is_furniture and tag in _BLOCKS and tag not in ("html", "body"):
-        labels = " ".join(_LABEL.findall(attributes)).lower().split()
-        worded = (set(re.findall("[a-z]+", label)) for label in labels)
-        is_furniture = any(words & _FURNITURE_WORDS and not words & _MODIFIERS for words in worded)
-    return in_article or tag in _ARTICLES, is_furniture
+    furniture = _furniture(regions)
+    return [Line(text, own.in_article, own in furniture, bool(tag)) for text, own, tag in blocks]
+
+
+def _doubt(tag: str, attributes: str, around: _Region) -> int:
+    if tag in _FURNITURE or (tag == "header" and not around.in_article):
+        return _CERTAIN
+    doubt = _SUSPECT if tag == "form" else _PLAIN
+    if attributes and tag in _BLOCKS and tag not in ("html", "body", "main"):
+        for label in " ".join(_LABEL.findall(attributes)).lower().split():
+            words = set(re.findall("[a-z]+", label))
+            if words & _FURNITURE_WORDS and not words & _MODIFIERS:
+                doubt = max(doubt, _CERTAIN if words <= _FURNITURE_WORDS else _SUSPECT)
+    return doubt
+
+
+def _furniture(regions: list[_Region]) -> set[_Region]:
+    """The doubtful regions and all inside them, but none that is or holds the main text.
+
+    Being an article and having a title each outweigh one degree of doubt.
+    """
+    candidates = (
+        region
+        for region in regions
+        if region.n_chars and (region.tag in _ARTICLES) + region.has_title >= region.worst_doubt
+    )
+    main, holders, furniture = max(candidates, key=_Region.merit, default=None), set(), set()
+    while main:
+        holders.add(main)
+        main = main.parent
+    for region in regions:
+        if region not in holders and (region.doubt or region.parent in furniture):
+            furniture.add(region)
+    return furniture
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:

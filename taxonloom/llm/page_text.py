@@ -7,7 +7,9 @@ Differencing can't see furniture that changes from page to page, such as adverts
 blocks that the markup declares as furniture or puts outside the article go as well.
 """
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -24,10 +26,9 @@ from taxonloom.workspace import materialize
 BLOCK_PAGES = 64
 
 # What the markup says about a line.
-_FURNITURE, _UNMARKED, _ARTICLE = range(3)
+_FURNITURE, _UNMARKED, _ARTICLE, _ARTICLE_HEADING = range(4)
 _OUTLINE = "struct<hashes: array<long>, sizes: array<int>, zones: binary>"
 _N_PARTNERS = 8
-_MIN_OWN_SHARE = 0.1
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)([^#]*)"
 
 
@@ -36,12 +37,14 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
 
     A page's partners are the eight nearest of its host in path order, the earlier first on a tie.
     A line goes if the nearest partner shares it. Articles quote the same sentences by chance, so a
-    line inside an ``article`` or ``main`` element goes only if all eight do. A partner that shares
-    nine tenths of the page's text is a copy of it and isn't heeded.
+    line inside an ``article`` or ``main`` element goes only if all eight do, and a heading there
+    never. A page's own lines are those in its article and those that its other partners don't all
+    have. A partner that shares the longest of them is a copy of the page, and isn't heeded.
 
     Null or empty html gives an empty text. A page without a host, or alone on it, is cleaned by its
     markup only. Repeated rows get the same text and count as one partner. Ids are only passed on
-    and may be null. Other columns are ignored, and no rows give no rows.
+    and may be null. Other columns are ignored, and no rows give no rows. A page of any length is
+    read whole, in linear memory; the time is quadratic only in lines shared in another order.
     """
     keyed = pages.select("page_id", "url", "html", row_key("page_id", "url", "html").alias("key"))
     outlines = materialize(
@@ -103,20 +106,38 @@ def _shared_lines(outline: str, partners: str) -> Column:
 def _template_lines(
     partners: list[list[int]], hashes: list[int], sizes: list[int], zones: bytes
 ) -> list[int]:
-    content = [size * (zone != _FURNITURE) for size, zone in zip(sizes, zones)]
-    most_shared = (1 - _MIN_OWN_SHARE) * sum(content)
-    alignments = [common_subsequence(hashes, partner) for partner in partners if partner]
-    heeded = [set(lines) for lines in alignments if sum(content[i] for i in lines) <= most_shared]
+    content = [i for i, zone in enumerate(zones) if zone != _FURNITURE]
+    content.sort(key=sizes.__getitem__, reverse=True)
+    partners = list(filter(None, partners))
+    alignments = [set(common_subsequence(hashes, partner)) for partner in partners]
+    n_sharing = Counter(chain.from_iterable(alignments))
+
+    def is_copy(partner: list[int], shared: set[int]) -> bool:
+        for i in content:
+            if zones[i] != _UNMARKED or n_sharing[i] + (i not in shared) < len(alignments):
+                return i in shared
+        # No other partner tells the page's own lines apart, so the two have to be alike both ways.
+        return shared.issuperset(content[:1] if 2 * len(shared) >= len(partner) else content)
+
+    heeded = [own for partner, own in zip(partners, alignments) if not is_copy(partner, own)]
     if not heeded:
         return []
     everywhere = set.intersection(*heeded) if len(heeded) == _N_PARTNERS else set()
-    return sorted(i for i in heeded[0] if zones[i] != _ARTICLE or i in everywhere)
+    from_article = {i for i in everywhere if zones[i] == _ARTICLE}
+    return sorted(from_article | {i for i in heeded[0] if zones[i] < _ARTICLE})
 
 
 def _zones(lines: Sequence[Line]) -> bytes:
-    if any(line.in_article and not line.is_furniture for line in lines):
-        return bytes(_ARTICLE * (line.in_article and not line.is_furniture) for line in lines)
-    return bytes(_FURNITURE if line.is_furniture else _UNMARKED for line in lines)
+    outside = _FURNITURE if any(x.in_article and not x.is_furniture for x in lines) else _UNMARKED
+
+    def zone(line: Line) -> int:
+        if line.is_furniture:
+            return _FURNITURE
+        if not line.in_article:
+            return outside
+        return _ARTICLE_HEADING if line.is_heading else _ARTICLE
+
+    return bytes(map(zone, lines))
 
 
 def _outlines(htmls: pa.Array) -> list[tuple]:

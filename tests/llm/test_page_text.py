@@ -1,5 +1,6 @@
 """Extracting the main text of pages. The markup is made up, and partly broken on purpose."""
 
+import random
 from functools import cache
 
 import pytest
@@ -84,6 +85,51 @@ def test_declared_furniture_goes_even_without_a_partner(texts_of):
     assert texts_of([(1, "http://a.example/", html)]) == ["Title\nBody\nMore"]
 
 
+def test_what_is_or_holds_the_main_text_is_never_furniture(texts_of):
+    htmls = [
+        "<form id=page><nav>Menu</nav><article><h2>Title</h2><p>Body</article><p>Search</form>",
+        '<div class="content-sidebar-wrap"><article>Title<p>Body</article><aside>Also</aside>',
+        '<main><article class="post comments-enabled">Title<p>Body<div class=share-box>Share',
+        '<article class="sponsored"><h1>Title</h1>Body</article><aside><article>A long teaser',
+        "<form><nav>Menu</nav><h1>Title</h1><p>Body<button>Send</button></form>",
+        "<article>Title<p>Body</article><div class=comment-list><article>A far longer comment",
+        "<p>Title<p>Body</p><div id=comments><article>A far longer comment</div><form>Sign up",
+    ]
+    assert texts_of([(i, None, html) for i, html in enumerate(htmls)]) == ["Title\nBody"] * 7
+
+
+def test_headings_that_all_articles_share_stay(texts_of, prose):
+    recipes = [prose(9) for _ in range(10)]
+    htmls = [f"<article><h2>Ingredients</h2><p>{text}</article>" for text in recipes]
+    texts = texts_of([(i, f"http://a.example/{i}", html) for i, html in enumerate(htmls)])
+    assert texts == [f"Ingredients\n{text}" for text in recipes]
+
+
+def test_a_long_menu_goes_from_a_short_article_that_has_near_copies(texts_of, prose):
+    menu, articles = "<li>".join(prose(4) for _ in range(30)), [prose(3) for _ in range(10)]
+    articles[3:6] = [articles[3]] * 3
+    rows = [(i, f"//a.example/{i}", f"{menu}<p>{articles[i]}<p>{i} views") for i in range(10)]
+    assert texts_of(rows) == [f"{own}\n{i} views" for i, own in enumerate(articles)]
+
+
+def test_pairing_and_deletion_equal_brute_force_without_any_telling_markup(cluttered, prose):
+    rng, template = random.Random(6), [prose(2) for _ in range(12)]
+    urls = [f"http://h{rng.randrange(3)}.example/{path}" for path in rng.sample(range(999), 60)]
+    pages = {url: [line for line in template if rng.random() < 0.6] for url in urls}
+    for lines in pages.values():
+        lines.insert(rng.randrange(len(lines) + 1), prose(20))
+
+    expected = []
+    for page_id, url in enumerate(urls):
+        on_host = sorted(other for other in urls if other[:9] == url[:9])
+        partner = on_host[abs(on_host.index(url) - 1)]
+        kept = [line for line in pages[url] if line not in pages[partner]]
+        expected.append((page_id, url, "\n".join(kept), len(pages[url]) - len(kept)))
+    rows = [(page_id, url, "<div>".join(pages[url])) for page_id, url in enumerate(urls)]
+    table = cluttered("page_id long, url string, html string", rows)
+    assert sorted(extract_main_text(table, block_pages=5).collect()) == expected
+
+
 def test_odd_pages(texts_of, prose):
     long = [prose(5) for _ in range(30_000)]
     rows = [(None, None, "<p>no address"), (1, "http://a.example/1", None), (2, "::", "")]
