@@ -1,4 +1,4 @@
-"""Finding and redacting personal data by weak supervision, in DataFrame operations only.
+"""Finding and redacting personal data and secrets by weak supervision, with DataFrames only.
 
 Patterns propose spans. Layout, validity, gazetteer and context labellers vote on each. Their
 reliabilities are estimated from the votes on the whole corpus, and a classifier trained on the

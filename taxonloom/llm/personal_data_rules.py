@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "national_id", "address", "name")
+KINDS = (*BASE_KINDS, "national_id", "address", "name", "secret")
 LABELLERS = ("layout", "validity", "gazetteer", "context")
 
 # Common given names in English, German, French and Spanish.
@@ -28,7 +28,12 @@ _STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square
 _TOP_LEVEL_DOMAINS = "at au be ca ch com de edu es eu fr gov info io it mx net nl org uk us"
 _FILE_ENDINGS = "css gif jpeg jpg js png svg webp"
 # Words that announce a number or name as something other than personal data.
-_COUNTER_CUES = "build chapter invoice isbn model order release section serial sku tracking version"
+_COUNTER_CUES = """
+    build chapter checksum commit digest invoice isbn md5 model order release section serial sha1
+    sha256 sku tracking version
+"""
+# How the keys and tokens of widely used services begin.
+_KEY_PREFIXES = "AIza AKIA ASIA eyJ gh[opsu]_ github_pat_ glpat- hf_ sk- sk_live_ xox[abps]-"
 
 _CARD_ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|35|6011|62|65)"
 _CALLING_CODES = r"^\+(?:1|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58])"
@@ -200,4 +205,12 @@ FINDERS = (
         listed=rf"(?:^| ){_any_of(_GIVEN_NAMES)} ",
         excluded=rf"(?:^| ){_any_of(_NOT_NAMES)}(?: |$)",
     ),
+    Finder(
+        "secret",
+        r"(?<![\w+/.-])(?=[A-Za-z_+/-]*+\d)\w[\w+/-]{19,}+={0,2}",
+        r"\w*key \w*password \w*secret \w*token authorization bearer credential passwd",
+        layout=r"^(?:\d*+\D++\d){4}",
+        listed=f"^{_any_of(_KEY_PREFIXES)}",
+        excluded=r"^[^A-Za-z]*+$|^(?:(?:[A-Za-z]++|\d++)(?:[_/-]++|$))++$",
+    ),
 )

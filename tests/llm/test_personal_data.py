@@ -1,4 +1,4 @@
-"""Finding and redacting personal data. Every name, address and number is made up for the test."""
+"""Finding and redacting personal data. Every name, number and key is made up for the test."""
 
 import random
 import re
@@ -65,9 +65,12 @@ def test_the_classifier_adds_what_the_labellers_support(documents):
         "She lives at 12 Alder Street now.": "She lives at [ADDRESS] now.",
         "amex 3782 822463 10005 thanks": "amex [CARD] thanks",
         "é😀 7.7.7.171 4111111111111111 é": "é😀 [IP] [CARD] é",
+        f'API_TOKEN = "{"3fa9" * 10}"': 'API_TOKEN = "[SECRET]"',
+        f"Use ghp_{'x1Y2' * 9} there.": "Use [SECRET] there.",
         "Write to +4930123456@example.org!": "Write to [PHONE]!",
     }
     clean = ["Under the Apache License, Version 2.0.", "Blue Whale", "order 000-12-3456"]
+    clean += [f"commit {'3fa9' * 10}", "ten-best-walks-of-2024", f"http://a.example/{'b2' * 12}"]
     cases |= {text: text for text in [*clean, "tracking 9000 1234 5678 9012"]}
     redacted = redact_personal_data(documents(enumerate(cases))).sort("doc_id").collect()
     assert [row.text for row in redacted] == list(cases.values())

@@ -1,5 +1,6 @@
 """The ready-made corpus queries on the sample tables."""
 
+import base64
 import hashlib
 import html
 import re
@@ -47,12 +48,19 @@ def test_personal_data_spans(spark, data_dir, docs):
         base = [":".join(map(str, span)) for span in test_personal_data.plain_spans(doc.text)]
         assert found[doc_id].base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert sum(found[doc_id][1:5]) == len(base)
-        assert set(base) <= set(found[doc_id].spans.split(","))
+        keys = [f"secret:{m.start()}:{m.end()}" for m in re.finditer("[0-9a-f]{40}", doc.text)]
+        assert {*base, *keys} <= set(found[doc_id].spans.split(","))
 
 
 def test_archived_pages(spark, data_dir, pages):
-    sizes = dict(queries.archived_pages(spark, data_dir)["page_id", "payload_bytes"].collect())
-    assert sizes == {page_id: len(page.html.encode()) for page_id, page in pages.items()}
+    records, first_ids = by_key(queries.archived_pages(spark, data_dir), "page_id"), {}
+    assert len({record.record_id for record in records.values()}) == len(pages)
+    for page_id, page in sorted(pages.items()):
+        payload = page.html.encode()
+        first = first_ids.setdefault(payload, page_id)
+        link = ("response", None) if first == page_id else ("revisit", first)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert records[page_id][1:5] == (len(payload), digest, *link)
 
 
 def test_near_duplicate_groups(spark, data_dir, docs):
