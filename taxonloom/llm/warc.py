@@ -12,14 +12,13 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from taxonloom.execution import ship_code_with_tasks
-from taxonloom.files import full_uri
+from taxonloom.files import full_uri, task_file_system
 from taxonloom.llm.batches import SLICE_BYTES, text_slices
 from taxonloom.llm.seekable import SeekableReader, SeekableWriter
 from taxonloom.llm.tables import broadcast_if_small
@@ -63,7 +62,8 @@ class Archive:
         least ``min_revisit_bytes``, the one with the smallest id is a response and the others
         revisit it. Repeated rows give repeated records, a null id counts as the largest, and a
         page without a URL is filed under about:blank. Other columns are ignored, and no rows
-        give an empty archive. An existing archive is never replaced.
+        give an empty archive. A record is never cut, so a very long one makes a long frame. An
+        existing archive is never replaced.
         """
         payload = F.coalesce("html", F.lit("")).cast("binary")
         page = F.struct(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"))
@@ -133,7 +133,7 @@ def _bundle(
     records: Iterator[tuple[dict, bytes]], uri: str, frame_bytes: int, max_bytes: int, level: int
 ) -> Iterator[dict]:
     """Stream records into as many bundles as they need, and yield their index entries."""
-    file_system, root = FileSystem.from_uri(uri)
+    file_system, root = task_file_system(uri)
     for first in records:
         name = f"{uuid.uuid4().hex}.warc.zst"
         file_system.create_dir(root)
@@ -148,7 +148,7 @@ def _bundle(
 
 
 def _fetch(entries: Iterable[dict], uri: str) -> Iterator[bytes]:
-    file_system, root = FileSystem.from_uri(uri)
+    file_system, root = task_file_system(uri)
     for name, in_bundle in groupby(entries, itemgetter("bundle")):
         with file_system.open_input_file(f"{root}/{name}") as file:
             reader = SeekableReader(file)
