@@ -1,5 +1,6 @@
 """Token totals by source, language and tokenizer version, kept current by signed deltas."""
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonloom.execution import ship_code_with_tasks
-from taxonloom.files import matching_paths
+from taxonloom.files import exists, matching_paths
 from taxonloom.llm.batches import valid_text
 from taxonloom.llm.vocabularies import Vocabulary
 
@@ -20,6 +21,7 @@ _TOTAL_COLUMNS = (
     "source string, lang string, tokenizer string, n_documents long, n_tokens long, n_bytes long"
 )
 _ENTRY_COLUMNS = f"doc_id long, {_TOTAL_COLUMNS}"
+_MAX_NAME_BYTES = 104
 
 
 def token_count(text: str, vocabulary: Vocabulary) -> Column:
@@ -36,7 +38,7 @@ def token_count(text: str, vocabulary: Vocabulary) -> Column:
 
 
 class _Commit(NamedTuple):
-    batch_id: str
+    batch_name: str
     path: str
 
 
@@ -47,10 +49,14 @@ class TokenLedger:
     A batch tokenizes only its own texts. What it replaces or deletes is taken back from the stored
     entries, so old texts are never needed. The totals are written last, and a commit counts only
     once they are complete: a stop leaves the ledger as it was. There is one writer.
+
+    Every ``snapshot_every`` commits, the net of all entries so far is stored, sorted by id. Later
+    commits read that instead of the commits before it.
     """
 
     spark: SparkSession
     folder: str
+    snapshot_every: int = 16
 
     def commit(
         self,
@@ -68,11 +74,14 @@ class TokenLedger:
         language like any other, and a null text has no tokens. Other columns are ignored, and an
         empty batch only records its id.
         """
-        commits = self._commits()
-        if any(commit.batch_id == batch_id for commit in commits):
+        commits, batch_name = self._commits(), _batch_name(batch_id)
+        if any(commit.batch_name == batch_name for commit in commits):
             return False
-        path = f"{self.folder}/{len(commits):012d}-{batch_id.encode().hex()}-{uuid.uuid4().hex}"
-        nothing = self._read(_ENTRY_COLUMNS, [])
+        path = f"{self.folder}/{len(commits):012d}-{batch_name}-{uuid.uuid4().hex}"
+        nothing, entries = self._read(_ENTRY_COLUMNS, []), self._entries(commits)
+        if commits and len(commits) % self.snapshot_every == 0:
+            net = _net(entries, "doc_id", *_GROUP)
+            entries = self._store(net.sort("doc_id"), f"{path}/snapshot")
 
         counted = nothing if upserts is None else _counted(upserts, vocabulary)
         credits = self._store(counted, f"{path}/credits")
@@ -81,8 +90,7 @@ class TokenLedger:
         # The range of the ids lets Parquet skip older entries: all of them, if the ids are new.
         lowest, highest = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
         replaced = (
-            self._entries(commits)
-            .where(F.isnull("doc_id") | F.col("doc_id").between(lowest, highest))
+            entries.where(F.isnull("doc_id") | F.col("doc_id").between(lowest, highest))
             .where(F.col("tokenizer") == vocabulary.version)
             .join(touched.toDF("touched"), F.col("doc_id").eqNullSafe(F.col("touched")), "semi")
             .withColumns({name: -F.col(name) for name in _MEASURES})
@@ -104,13 +112,18 @@ class TokenLedger:
         return self._read(_TOTAL_COLUMNS, [f"{commit.path}/totals" for commit in commits[-1:]])
 
     def _entries(self, commits: list[_Commit]) -> DataFrame:
-        paths = [f"{commit.path}/{side}" for commit in commits for side in ("credits", "debits")]
+        paths = []
+        for _, path in reversed(commits):
+            paths += [f"{path}/credits", f"{path}/debits"]
+            if exists(self.spark, f"{path}/snapshot"):
+                paths.append(f"{path}/snapshot")
+                break
         return self._read(_ENTRY_COLUMNS, paths)
 
     def _commits(self) -> list[_Commit]:
         markers = sorted(matching_paths(self.spark, f"{self.folder}/*/totals/_SUCCESS"))
         paths = (marker.removesuffix("/totals/_SUCCESS") for marker in markers)
-        return [_Commit(bytes.fromhex(path.split("-")[-2]).decode(), path) for path in paths]
+        return [_Commit(path.split("-")[-2], path) for path in paths]
 
     def _read(self, columns: str, paths: list[str]) -> DataFrame:
         if not paths:
@@ -122,6 +135,12 @@ class TokenLedger:
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+def _batch_name(batch_id: str) -> str:
+    """A batch id as part of a folder's name: in hex, or as a digest if that would be too long."""
+    data = batch_id.encode()
+    return data.hex() if len(data) <= _MAX_NAME_BYTES else f"h{hashlib.sha256(data).hexdigest()}"
+
+
 def _counted(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return documents.select(
         F.col("doc_id").cast("long"),

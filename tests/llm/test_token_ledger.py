@@ -79,3 +79,14 @@ def test_a_stopped_commit_leaves_no_trace(ledger, documents, ranks, monkeypatch)
 def test_an_empty_batch_only_records_its_id(ledger, documents, ranks):
     assert ledger.commit("", ranks, documents([])) and not ledger.commit("", ranks)
     assert ledger.totals().count() == 0
+
+
+def test_commits_before_the_last_snapshot_are_not_read_again(spark, documents, ranks, tmp_path):
+    ledger, current = TokenLedger(spark, str(tmp_path), snapshot_every=2), {}
+    for n in range(6):
+        current[n % 4] = (n % 4, "word " * n, "en", "a")
+        ledger.commit(f"{'a long batch id ' * 30}{n}", ranks, documents([current[n % 4]]))
+    assert tokens_by_group(ledger.totals()) == recounted(current.values(), ranks)
+    counts = ledger.document_counts()
+    assert {int(uri.split("/")[-3][:12]) for uri in counts.inputFiles()} == {4, 5}
+    assert sorted(counts["doc_id", "n_bytes"].collect()) == [(0, 20), (1, 25), (2, 10), (3, 15)]
