@@ -5,14 +5,16 @@ table. That gives m(m - 1)/2 tables for the price of hashing m half keys.
 
 No bucket is expanded into all its pairs. Equal sets are collapsed first. Then every member of a
 bucket is compared with one pivot, which joins a crowd of near copies in linear time. Only members
-that are still in different components are screened against each other, in tiles. Every link is
-confirmed on the full sets.
+that are still in different components are screened against each other, in tiles. Where those are
+many, as among texts from one template, a prefix filter first takes out all that can't have a link.
+Every link is confirmed on the full sets.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom.execution import join_back
+from taxonloom.functions.lists import or_zero
 from taxonloom.llm.components import between_components, label_components, ordered_pairs, relabelled
 from taxonloom.llm.shingles import SCREEN_FIELDS, Similarity
 from taxonloom.llm.tables import broadcast_if_small, row_key
@@ -33,7 +35,7 @@ def find_near_duplicates(
     ``component_id`` is the smallest id that a chain of links reaches, and ``kept`` says that it is
     the row's own. A text that is null or has no word is linked with nothing. Rows that repeat an
     id are each placed by their own text. A null id is kept only if its component has no other.
-    Other columns are ignored, and no rows give no rows.
+    Texts of any length are compared whole. Other columns are ignored, and no rows give no rows.
     """
     return _classified(documents, similarity, tile_rows).drop("key")
 
@@ -105,23 +107,45 @@ def _components(
     )
     texts = _texts_of(tried, crowded, texts)
     links = _confirmed(tried.where("may_link"), texts, similarity)
+    placed = materialize(_with_component(crowded, label_components(links)))
+    buckets, most_apart = _mixed_buckets(placed, tile_rows)
+    hopeful = _hopeful(placed, buckets, texts, similarity) if most_apart > tile_rows else None
 
     def merged(placed: DataFrame, buckets: DataFrame, visits: Column) -> DataFrame:
-        across = _pairs_across(placed, buckets, visits, similarity)
+        searched = placed if hopeful is None else placed.join(hopeful, "node", "semi")
+        across = _pairs_across(searched, buckets, visits, similarity)
         untried = across.join(ordered_pairs(tried), ["node", "other"], "anti")
         bridges = between_components(_confirmed(untried, texts, similarity), placed)
         bridges, n_bridges = materialize_measuring(bridges, F.count("*"))
         return relabelled(placed, label_components(bridges)) if n_bridges else placed
 
-    placed = materialize(_with_component(crowded, label_components(links)))
-    buckets, n_scattered = _mixed_buckets(placed, tile_rows)
-    if n_scattered:
-        scattered = buckets.where("is_scattered").join(_hubs(placed, tried, links), "bucket")
+    if most_apart > _SCATTERED_TILES * tile_rows:
+        scattered = buckets.where(F.col("n_apart") > _SCATTERED_TILES * tile_rows)
+        scattered = scattered.join(_hubs(placed, tried, links), "bucket")
         placed = materialize(merged(placed, scattered, F.array_contains("hubs", F.col("node"))))
         buckets, _ = _mixed_buckets(placed, tile_rows)
     return merged(placed, buckets, F.col("component") != F.col("largest"))
 
 
+def _hopeful(
+    placed: DataFrame, buckets: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each ``node`` in the buckets that has enough shingles which other components there have too.
+
+    The rarest shingles of any other fill the prefix in which a link would need a shared one.
+    """
+    members = placed.select("node", "component", _buckets(with_halves=True))
+    members = members.join(buckets, "bucket", "semi").select("node", "component").distinct()
+    hashed = members.join(texts, "node").withColumn("hashes", similarity.hashes("text"))
+    shingles = materialize(hashed.drop("text")).selectExpr(
+        "node", "component", "size(hashes) AS size", "explode(hashes) AS shingle"
+    )
+    is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+    shared = shingles.groupBy("shingle").agg(is_shared).where("is_shared").select("shingle")
+    counted = join_back(shingles, shared, ["shingle"], "semi").groupBy("node", "size").count()
+    return materialize(counted.where(f"100 * count >= {similarity.min_percent}L * size"))
+
+
 def _hubs(placed: DataFrame, tried: DataFrame, links: DataFrame) -> DataFrame:
     """Each bucket's ``hubs``: the few members that are linked with most of the pivots they met.
 
@@ -165,13 +189,13 @@ def _buckets(with_halves: bool = False) -> Column:
 
 
 def _mixed_buckets(placed: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
-    """The buckets that hold several components, and how many have a crowd still to join.
+    """The buckets that hold several components, and the most members still to join in one.
 
     The tables of a crowd hold much the same members. Where it is less work, the one bucket of their
     lower half stands in for them all.
     """
     size, n_largest = F.sum("count"), F.max("count")
-    mixed, n_scattered = materialize_measuring(
+    mixed, most_apart = materialize_measuring(
         placed.select("component", _buckets(with_halves=True))
         .groupBy("half", "bucket", "component")
         .count()
@@ -180,16 +204,16 @@ def _mixed_buckets(placed: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
             F.max_by("component", "count").alias("largest"),
             F.ceil(size / tile_rows).alias("n_tiles"),
             (size * (size - n_largest + _SCREENINGS_PER_SHUFFLED_ROW)).alias("work"),
-            (size - n_largest > _SCATTERED_TILES * tile_rows).alias("is_scattered"),
+            (size - n_largest).alias("n_apart"),
             # In a bucket of two, one is the pivot and has been compared with the other.
             ((F.count("*") > 1) & (size > 2)).alias("is_open"),
         )
         .where("is_open"),
-        F.count_if("is_scattered"),
+        or_zero(F.max("n_apart")),
     )
     is_half, work = F.col("bucket") == F.col("half"), F.col("work")
     saved = mixed.groupBy("half").agg(F.sum(F.when(is_half, -work).otherwise(work)).alias("saved"))
-    return join_back(mixed, saved, ["half"]).where(is_half == (F.col("saved") > 0)), n_scattered
+    return join_back(mixed, saved, ["half"]).where(is_half == (F.col("saved") > 0)), most_apart
 
 
 def _pairs_across(

@@ -1,5 +1,6 @@
 """Word shingles: their sketches, and the exact comparison of two texts' sets."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -53,6 +54,14 @@ class Similarity:
         """A set's size, 128-bit ``fingerprint``, ``halves`` of table keys and ``parity`` bitmap."""
         return map_texts(self._sketches, _SKETCH, text)
 
+    def hashes(self, text: str) -> Column:
+        """The distinct hashes of a text's shingles."""
+
+        def hash_sets(texts: pa.Array) -> list[np.ndarray]:
+            return [own.view(np.int64) for own in self._hash_sets(texts)]
+
+        return map_texts(hash_sets, "array<long>", text)
+
     def may_link(self, a: Column, b: Column) -> Column:
         """False only if the ``SCREEN_FIELDS`` of two sketches rule a link out.
 
@@ -96,25 +105,31 @@ class Similarity:
         words = text.encode().lower().split()
         return set(zip(*(words[i:] for i in range(min(self.shingle_words, len(words))))))
 
-    def _sketches(self, texts: pa.Array) -> list[tuple]:
+    def _hash_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words = split_words(pc.ascii_lower(texts))
         spelt = words.vocabulary.cast(pa.large_binary()).to_pylist()
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt))[words.ids]
-        shape = (self.n_halves, self.hashes_per_half)
-        multipliers = np.random.default_rng(self.seed).integers(2**64, size=shape, dtype=np.uint64)
-        multipliers |= 1
-        return [self._sketch(own, multipliers) for own in np.split(hashes, words.bounds[1:-1])]
+        return map(self._hash_set, np.split(hashes, words.bounds[1:-1]))
 
-    def _sketch(self, words: np.ndarray, multipliers: np.ndarray) -> tuple:
+    def _hash_set(self, words: np.ndarray) -> np.ndarray:
         if not len(words):
-            return 0, None, None, None, None
+            return words
         width = min(self.shingle_words, len(words))
         shingles = np.zeros(len(words) - width + 1, np.uint64)
         for i in range(width):
             shingles = _scramble(shingles + words[i : i + len(shingles)])
         shingles.sort()
-        shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])]
+        return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
+    def _sketches(self, texts: pa.Array) -> list[tuple]:
+        shape = (self.n_halves, self.hashes_per_half)
+        multipliers = np.random.default_rng(self.seed).integers(2**64, size=shape, dtype=np.uint64)
+        multipliers |= 1
+        return [self._sketch(own, multipliers) for own in self._hash_sets(texts)]
+
+    def _sketch(self, shingles: np.ndarray, multipliers: np.ndarray) -> tuple:
+        if not len(shingles):
+            return 0, None, None, None, None
         parts = np.split(shingles, range(_SHINGLES_AT_ONCE, len(shingles), _SHINGLES_AT_ONCE))
         minhashes = np.min([(multipliers[..., None] * part).min(axis=-1) for part in parts], axis=0)
         halves = _scramble(minhashes).sum(axis=1).view(np.int64)

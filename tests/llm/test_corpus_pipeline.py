@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline. The insult and the address are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from taxonloom.llm.tables import DOCUMENT_COLUMNS
@@ -53,3 +54,10 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus, monke
 def test_no_documents_give_no_documents(spark, documents, corpus, stage):
     result = stage(spark, documents([]), corpus)
     assert tuple(result.columns[:5]) == DOCUMENT_COLUMNS and result.count() == 0
+
+
+def test_empty_tables_give_an_empty_mix(spark, documents, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        table = documents([]).withColumns({"item_id": F.lit(1), "toxic": F.lit(1)})
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

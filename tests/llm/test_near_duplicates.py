@@ -66,6 +66,21 @@ def test_a_crowd_linked_only_with_its_original_is_not_screened_in_pairs(document
     assert n_components[0] > 1400 and n_components[-1] < 75
 
 
+def test_near_misses_from_one_template_are_not_screened_in_pairs(documents, monkeypatch):
+    def counting(placed, *rest):
+        n_searched.append(placed.count())
+        return pairs_across(placed, *rest)
+
+    n_searched, pairs_across = [], near_duplicates._pairs_across
+    monkeypatch.setattr(near_duplicates, "_pairs_across", counting)
+    template = " ".join(f"w{i}" for i in range(70))
+    texts = [template + "".join(f" own{n}-{i}" for i in range(30)) for n in range(2000)]
+    texts += [text + " more" for text in texts[:10]]
+    found = find_near_duplicates(documents(enumerate(texts)), Similarity(3, 85)).where("NOT kept")
+    assert sorted(found["doc_id", "component_id"].collect()) == [(2000 + i, i) for i in range(10)]
+    assert max(n_searched) <= 20
+
+
 def test_the_threshold_is_inclusive_and_exact(documents):
     texts = []
     for group in range(40):
