@@ -15,15 +15,19 @@ from taxonloom.files import full_uri, literal
 from taxonloom.functions.text import quoted
 from taxonloom.sources.releases import Release
 
+_INCOMING, _OUTGOING = "__incoming_edition", "__outgoing_edition"
+
 
 def register_tables(release: Release, database: str, names: Iterable[str]) -> None:
     """Create each named table of ``database``, or switch it to its output in ``release``."""
     spark = release.spark
     _execute(spark, "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", database)
     for name in names:
+        table = f"{database}.{name}"
+        _drop_stand_ins(spark, table)
         register = _register_view if release.outputs[name].partition_by else _register_table
-        register(release, name, f"{database}.{name}")
-        spark.catalog.refreshTable(f"{database}.{name}")
+        register(release, name, table)
+        spark.catalog.refreshTable(table)
 
 
 def _register_table(release: Release, name: str, table: str) -> None:
@@ -65,13 +69,27 @@ def _create(spark: SparkSession, table: str, definition: str) -> None:
     if kind is None:
         _execute(spark, f"CREATE {definition}", table)
         return
-    new, old = (f"{table}_{state}_{uuid.uuid4().hex[:8]}" for state in ("new", "replaced"))
-    new_kind, old_kind = definition.split()[0], "VIEW" if kind == "VIEW" else "TABLE"
-    _execute(spark, f"CREATE {definition}", new)
-    _execute(spark, f"ALTER {old_kind} IDENTIFIER(?) RENAME TO IDENTIFIER(?)", table, old)
-    _execute(spark, f"ALTER {new_kind} IDENTIFIER(?) RENAME TO IDENTIFIER(?)", new, table)
-    if kind != "MANAGED":
-        _execute(spark, f"DROP {old_kind} IDENTIFIER(?)", old)
+    aside = f"{table}_replaced_{uuid.uuid4().hex[:8]}" if kind == "MANAGED" else table + _OUTGOING
+    _execute(spark, f"CREATE {definition}", table + _INCOMING)
+    try:
+        _rename(spark, table, aside)
+        _rename(spark, table + _INCOMING, table)
+    finally:
+        if not spark.catalog.tableExists(table):
+            _rename(spark, aside, table)
+    _drop_stand_ins(spark, table)
+
+
+def _rename(spark: SparkSession, table: str, name: str) -> None:
+    kind = "VIEW" if _details(spark, table)["Type"] == "VIEW" else "TABLE"
+    _execute(spark, f"ALTER {kind} IDENTIFIER(?) RENAME TO IDENTIFIER(?)", table, name)
+
+
+def _drop_stand_ins(spark: SparkSession, table: str) -> None:
+    """Drop the names that ``_create`` uses in passing. Neither has files of its own."""
+    for name in (table + _INCOMING, table + _OUTGOING):
+        if kind := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(_details(spark, name).get("Type")):
+            _execute(spark, f"DROP {kind} IDENTIFIER(?)", name)
 
 
 def _is_plain_parquet(spark: SparkSession, table: str, schema: StructType) -> bool:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from taxonloom.analytics.releases import changed_records
 from taxonloom.files import Journal, OwnFolder
 from taxonloom.plans.rollup import DOCUMENTS, RECORD_IDS, run_rollup
-from taxonloom.sinks.dataset import Output, publish, publish_routed
+from taxonloom.sinks import catalog
+from taxonloom.sinks.dataset import Output, publish, publish_routed, serve_tables
 from taxonloom.sources.releases import Dataset
 from tests.builders import line, sample, symbiont, taxon
 from tests.stopping import is_stopped
@@ -140,6 +141,27 @@ def test_named_tables_are_replaced_whatever_they_held(spark, frame, tmp_path):
         assert spark.table(f"named.{name}").collect() == [("earlier",)]
 
 
+def test_a_change_of_columns_that_fails_at_any_statement_leaves_a_whole_table(spark, tmp_path):
+    def job(n):
+        publish(str(tmp_path), Output("t", spark.range(1).toDF(f"c{n}")), database="reshaped")
+
+    def failing_once(*statement, execute=catalog._execute):
+        if next(n_statements) == n:
+            raise ConnectionError("the catalog is busy")
+        execute(*statement)
+
+    job(0)
+    for n in range(1, 6):
+        n_statements = count(1)
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(catalog, "_execute", failing_once)
+            job(n)
+        assert spark.table("reshaped.t").first().asDict() in ({f"c{n - 1}": 0}, {f"c{n}": 0})
+        serve_tables(Dataset(spark, str(tmp_path)), "reshaped")
+        assert spark.table("reshaped.t").columns == [f"c{n}"]
+    assert [table.name for table in spark.catalog.listTables("reshaped")] == ["t"]
+
+
 @pytest.mark.parametrize("n_refused", [0, 1, 3])
 def test_routed_outputs_have_their_own_columns_from_one_pass(spark, tmp_path, n_refused):
     n_read = spark.sparkContext.accumulator(0)
