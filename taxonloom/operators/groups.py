@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taxonloom.execution import join_back
 from taxonloom.functions.lists import or_zero
@@ -171,17 +172,20 @@ def presort_large_groups(
         return pieces
     if n_bytes <= _MAX_BROADCAST_BYTES:
         cuts = F.broadcast(cuts)
-
-    def advance(n_passed: Column, step: Column) -> Column:
-        is_passed = F.get("cuts", n_passed + step - 1) <= F.col("turn")
-        return F.when(is_passed, n_passed + step).otherwise(n_passed)
-
     # Spark pushes these two joins down to the scans, so each piece is still built only once.
     small, large = (pieces.join(cuts, list(keys), how) for how in ("anti", "semi"))
-    cuts_passed = F.aggregate(F.lit(list(_SEARCH_STEPS)), F.lit(0), advance)
+    placed, n_passed = large.join(cuts, list(keys)).withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
+    for step in _SEARCH_STEPS:
+        is_passed = F.get("cuts", n_passed + step - 1) <= F.col("turn")
+        placed = placed.withColumn(_SLICE, F.when(is_passed, n_passed + step).otherwise(n_passed))
+    # Spark sorts rows far faster than the entries of a list, which then only has to be checked.
+    turn = pieces.schema["turn"].dataType
+    order = [f"turn.{name}" for name in turn.names] if isinstance(turn, StructType) else ["turn"]
     slices = (
-        large.join(cuts, list(keys))
-        .groupBy(*keys, cuts_passed.alias(_SLICE))
+        placed.drop("cuts")
+        .repartition(*keys, _SLICE)
+        .sortWithinPartitions(order)
+        .groupBy(*keys, _SLICE)
         .agg(F.min("turn").alias("turn"), *_joined_lists(pieces, keys))
     )
     return small.unionByName(slices.drop(_SLICE))
