@@ -96,7 +96,7 @@ def _proposals(text: Column, finder: Finder) -> Column:
         return F.when(F.size(values) > 0, _let(found, locate)).otherwise(F.array())
 
     matches = F.regexp_extract_all(text, F.lit(finder.pattern), 0)
-    return _let(F.when(text.contains(finder.needs), matches), with_gaps)
+    return _let(F.when(finder.may_occur_in(text), matches), with_gaps)
 
 
 def _proposal(

@@ -77,9 +77,9 @@ class Finder:
     """A pattern that proposes spans of one kind, and what the labellers know about them.
 
     The valid matches of a ``base`` finder are personal data whatever the votes say, and its
-    invalid ones never are. A text without ``needs`` isn't searched. ``layout`` is the usual way
-    of writing the kind, ``listed`` and ``excluded`` are the gazetteers for and against, and
-    ``cues`` are words that tend to come just before it.
+    invalid ones never are. A text is searched only if it holds ``needs`` and a match of the cheaper
+    pattern ``sign``. ``layout`` is the usual way of writing the kind, ``listed`` and ``excluded``
+    are the gazetteers for and against, and ``cues`` are words that tend to come just before it.
     """
 
     kind: str
@@ -87,11 +87,17 @@ class Finder:
     cues: str
     base: bool = False
     needs: str = ""
+    sign: str | None = None
     is_valid: Callable[[Column], Column] | None = None
     layout: str | None = None
     listed: str | None = None
     excluded: str | None = None
 
+    def may_occur_in(self, text: Column) -> Column:
+        """False only if a text has no match."""
+        has_needs = text.contains(self.needs)
+        return has_needs & text.rlike(self.sign) if self.sign else has_needs
+
     def validity(self, value: Column) -> Column:
         """Whether a match passes the kind's check, or null if there is none."""
         return self.is_valid(value) if self.is_valid else F.lit(None).cast("boolean")
@@ -131,6 +137,7 @@ _CARD = {
 }
 _PHONE_CUES = "call fax mobile phone tel telefon telephone teléfono téléphone"
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
+_DIGIT_BY_LETTER = r"\d(?:[A-Za-z]|(?<=[A-Za-z]\d))"
 _NAME_WORD = r"\p{Lu}\p{Ll}{1,20}+"
 
 # Look-behinds and possessive repeats keep the base patterns' matches as they are without them,
@@ -207,10 +214,11 @@ FINDERS = (
     ),
     Finder(
         "secret",
-        r"(?<![\w+/.-])(?=[A-Za-z_+/-]*+\d)\w[\w+/-]{19,}+={0,2}",
+        rf"(?<![\w+/.-])(?=[\w+/-]*?{_DIGIT_BY_LETTER})\w[\w+/-]{{19,}}+={{0,2}}",
         r"\w*key \w*password \w*secret \w*token authorization bearer credential passwd",
+        sign=_DIGIT_BY_LETTER,
         layout=r"^(?:\d*+\D++\d){4}",
         listed=f"^{_any_of(_KEY_PREFIXES)}",
-        excluded=r"^[^A-Za-z]*+$|^(?:(?:[A-Za-z]++|\d++)(?:[_/-]++|$))++$",
+        excluded=r"(?:[_/-][a-z]{3,}+){3}",
     ),
 )
