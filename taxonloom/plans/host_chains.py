@@ -59,7 +59,7 @@ def follow_links(
     """
     spark = classified.sparkSession
     visits = BucketedTable(spark, scratch_path(spark, "visits"), _VISIT)
-    answers = answer_table(spark, path, _VISIT["accession"])
+    answers = answer_table(spark, path, _VISIT["accession"], policy)
     wanted = classified.where(has_role(v.SYMBIONT, v.METAGENOME)).select(
         F.col("link").alias("accession"), has_role(v.METAGENOME).alias("leads_on")
     )

@@ -1,13 +1,16 @@
 """Landing a lookup service as a table, so that jobs can join it instead of calling it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from taxonloom import files
-from taxonloom.sinks.bucketed_table import ALL_BUCKETS, BucketedTable, Buckets
-from taxonloom.sources.callers import RequestPolicy, answer_schema, ask_service
+from taxonloom.sinks.bucketed_table import ALL_BUCKETS, NO_BUCKETS, BucketedTable, Buckets
+from taxonloom.sources.callers import GAVE_UP, RequestPolicy, answer_schema, ask_service
 from taxonloom.sources.lookup_services import LookupService
 
+_RECEIPTS = "_receipts"
+
 
 def build_lookup_table(
     keys: DataFrame, service: LookupService, path: str, policy: RequestPolicy = RequestPolicy()
@@ -16,14 +19,25 @@ def build_lookup_table(
 
     Only keys without a saved answer are asked for, so a stopped run resumes where it was.
     """
-    answers = answer_table(keys.sparkSession, path, keys.schema[0])
+    answers = answer_table(keys.sparkSession, path, keys.schema[0], policy)
     add_missing_answers(answers, keys, service, policy)
     return answers.read()
 
 
-def answer_table(spark: SparkSession, path: str, key: StructField) -> BucketedTable:
-    """The answers saved at ``path``."""
-    return BucketedTable(spark, path, answer_schema(key))
+def answer_table(
+    spark: SparkSession, path: str, key: StructField, policy: RequestPolicy
+) -> BucketedTable:
+    """The answers saved at ``path``.
+
+    If the policy retries failed keys and there are any, all other answers are first merged into one
+    batch that replaces the table. Those keys are then missing like any that were never asked for.
+    """
+    answers = BucketedTable(spark, path, answer_schema(key))
+    if policy.retry_failed:
+        saved, has_failed = answers.read().union(_recovered(answers)), F.col("status") == GAVE_UP
+        if not saved.where(has_failed).isEmpty():
+            answers.replace(saved.where(~has_failed))
+    return answers
 
 
 def add_missing_answers(
@@ -40,19 +54,23 @@ def add_missing_answers(
     looked for only there.
     """
     spark, key = answers.spark, answers.schema.names[0]
-    folder, label = f"{answers.folder}/_receipts", str(answers.n_batches)
-    stopped = [
-        files.literal(f"{folder}/{name}")
-        for name in files.child_names(spark, folder)
-        if name.startswith(f"{label}-")
-    ]
-    saved = answers.read(buckets)
-    recovered = saved.limit(0)
-    if stopped:
-        recovered = spark.read.schema(answers.schema).parquet(*stopped).dropDuplicates([key])
-
+    saved, recovered = answers.read(buckets), _recovered(answers)
     pending = keys.toDF(key).dropna().distinct().join(saved.union(recovered), key, "anti")
-    receipts = files.OwnFolder.below(spark, folder, label)
+    receipts = files.OwnFolder.below(spark, f"{answers.folder}/{_RECEIPTS}", str(answers.n_batches))
     fetched = ask_service(pending, service, policy, files.full_uri(spark, receipts.path))
     answers.append(recovered.union(fetched))
     receipts.discard()
+
+
+def _recovered(answers: BucketedTable) -> DataFrame:
+    """The answers in the receipts of stopped attempts at the table's next batch."""
+    spark, folder = answers.spark, f"{answers.folder}/{_RECEIPTS}"
+    stopped = [
+        files.literal(f"{folder}/{name}")
+        for name in files.child_names(spark, folder)
+        if name.startswith(f"{answers.n_batches}-")
+    ]
+    if not stopped:
+        return answers.read(NO_BUCKETS)
+    receipts = spark.read.schema(answers.schema).parquet(*stopped)
+    return receipts.dropDuplicates(answers.schema.names[:1])

@@ -16,9 +16,12 @@ N_BUCKETS = 2**15
 # A set of buckets, as the bits of a number.
 Buckets = int
 ALL_BUCKETS: Buckets = 2**N_BUCKETS - 1
+NO_BUCKETS: Buckets = 0
 
 # More buckets than this are on nearly every page, and a filter for them would skip nothing.
 _MAX_FILTERED_BUCKETS = 256
+# A batch either adds to the earlier ones or takes their place.
+_ADDITION, _BASE = "batch", "base"
 
 
 @dataclass(frozen=True)
@@ -40,21 +43,13 @@ class BucketedTable:
 
     def append(self, rows: DataFrame) -> Buckets:
         """Commit ``rows`` as one batch and return its buckets. No rows add no batch."""
-        bucket = F.pmod(F.xxhash64(rows[0]), F.lit(N_BUCKETS))
-        batch, observation = OwnFolder.below(self.spark, self.folder, "batch"), Observation()
-        (
-            rows.withColumn("_bucket", bucket.cast("int"))
-            .sortWithinPartitions("_bucket")
-            .observe(observation, F.hex(F.bitmap_construct_agg("_bucket")).alias("bitmap"))
-            .write.parquet(batch.path)
-        )
-        buckets = int.from_bytes(bytes.fromhex(observation.get["bitmap"]), "little")
-        if buckets:
-            self._journal.append(self.n_batches, basename(batch.path), hex(buckets))
-            self._batches[basename(batch.path)] = buckets
-        else:
-            batch.discard()
-        return buckets
+        return self._commit(rows, _ADDITION)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Commit ``rows`` in place of all earlier batches, whose files stay for their readers."""
+        earlier = list(self._batches)
+        self._commit(rows, _BASE)
+        self._batches.update(dict.fromkeys(earlier, NO_BUCKETS))
 
     def read(self, buckets: Buckets = ALL_BUCKETS) -> DataFrame:
         """At least the rows in ``buckets``, as of now."""
@@ -69,6 +64,23 @@ class BucketedTable:
             rows = rows.where(" OR ".join(f"_bucket = {i}" for i in wanted))
         return rows.drop("_bucket")
 
+    def _commit(self, rows: DataFrame, kind: str) -> Buckets:
+        bucket = F.pmod(F.xxhash64(rows[0]), F.lit(N_BUCKETS))
+        batch, observation = OwnFolder.below(self.spark, self.folder, kind), Observation()
+        (
+            rows.withColumn("_bucket", bucket.cast("int"))
+            .sortWithinPartitions("_bucket")
+            .observe(observation, F.hex(F.bitmap_construct_agg("_bucket")).alias("bitmap"))
+            .write.parquet(batch.path)
+        )
+        buckets = int.from_bytes(bytes.fromhex(observation.get["bitmap"]), "little")
+        if buckets or kind == _BASE:
+            self._journal.append(self.n_batches, basename(batch.path), hex(buckets))
+            self._batches[basename(batch.path)] = buckets
+        else:
+            batch.discard()
+        return buckets
+
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.folder}/_batches")
@@ -76,4 +88,8 @@ class BucketedTable:
     @cached_property
     def _batches(self) -> dict[str, Buckets]:
         names = self._journal.labels()
-        return {name: int(self._journal.entry(i), 16) for i, name in enumerate(names)}
+        first = max((i for i, name in enumerate(names) if name.startswith(_BASE)), default=0)
+        return {
+            name: int(self._journal.entry(i), 16) if i >= first else NO_BUCKETS
+            for i, name in enumerate(names)
+        }

@@ -37,7 +37,8 @@ class RequestPolicy:
     ``max_attempts`` times, after a pause of ``first_pause_seconds`` that grows by ``pause_growth``
     each time. A caller commits after every ``keys_per_commit``, the most that a stop costs it. If
     more than ``max_failures_per_commit`` of them fail for good, the service counts as down: the job
-    fails and saves none of those. By default there is no such limit.
+    fails and saves none of those. By default there is no such limit. Keys that an earlier run gave
+    up are asked for again only with ``retry_failed``.
     """
 
     callers: int | None = None
@@ -47,6 +48,7 @@ class RequestPolicy:
     pause_growth: float = 2.0
     keys_per_commit: int = 128
     max_failures_per_commit: float = math.inf
+    retry_failed: bool = False
 
     def __post_init__(self) -> None:
         counts = (self.max_attempts, self.keys_per_commit, self.callers)

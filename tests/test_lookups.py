@@ -3,7 +3,7 @@
 import io
 import time
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from urllib.error import HTTPError
 
@@ -23,6 +23,7 @@ from taxonloom.sources.lookup_services import ArchiveSnapshotService, SnapshotSe
 from tests.builders import day, line, metagenome, sample, symbiont, taxon
 
 HASTY = RequestPolicy(callers=2, first_pause_seconds=0)
+INSISTENT = replace(HASTY, retry_failed=True)
 
 
 @pytest.fixture
@@ -115,6 +116,29 @@ def test_a_stopped_lookup_resumes_with_the_keys_it_lacks(frame, logged, tmp_path
     assert asked == [Counter(map(str, range(start, 300))) for start in (100, 200, 300)]
 
 
+def test_after_an_outage_just_the_keys_without_an_answer_are_retried(spark, logged, tmp_path):
+    path, brief = str(tmp_path / "table"), RequestPolicy(1, max_attempts=1, keys_per_commit=5)
+    reader = build_lookup_table(spark.range(1, 11), logged("outage", down_after=7), path, brief)
+    wary = replace(brief, max_failures_per_commit=1)
+    with pytest.raises(PySparkException, match="service is down"):
+        build_lookup_table(spark.range(1, 21), logged("stopped", down_after=4), path, wary)
+
+    for name in ("retry", "rerun"):
+        answers = build_lookup_table(spark.range(1, 21), logged(name), path, INSISTENT)
+        assert sorted(answers.collect()) == [(n, 200, str(60 // n), 1) for n in range(1, 21)]
+    assert logged("retry").asked() == Counter(map(str, [8, 9, 10, *range(15, 21)]))
+    assert not logged("rerun").asked() and reader.where("status = 500").count() == 3
+
+
+def test_a_table_can_be_replaced_by_no_rows(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), spark.range(0).schema)
+    table.append(spark.range(3))
+    table.replace(spark.range(0))
+    table.append(spark.range(7, 8))
+    reopened = BucketedTable(spark, table.folder, table.schema)
+    assert table.read().collect() == reopened.read().collect() == [(7,)]
+
+
 def test_a_task_that_is_run_again_asks_nothing_twice(spark, logged, tmp_path):
     service = logged("repeated")
     answers = ask_service(spark.range(1, 300), service, HASTY, (tmp_path / "receipts").as_uri())
@@ -190,6 +214,19 @@ def test_host_chains_are_fetched_once_and_can_stand_in_for_the_archive(land, log
     assert sorted(replacement.collect()) == sorted(landing.read("sample_archive").collect())
 
 
+def test_a_chain_that_an_outage_cut_goes_on_when_its_key_is_retried(land, logged, tmp_path):
+    chain = [metagenome("M0", "M1"), metagenome("M1", "H"), sample("H")]
+    landing = land(samples=chain[:1], sample_archive=chain)
+
+    def fetch(service, policy):
+        fetched = fetch_host_chains(landing.read("samples"), service, str(tmp_path), policy=policy)
+        return sorted(fetched["depth", "accession", "http_status"].collect())
+
+    assert fetch(logged("down", down_after=0), HASTY) == [(1, "M1", 500)]
+    service = ArchiveSnapshotService(landing.path("sample_archive"))
+    assert fetch(service, INSISTENT) == [(1, "M1", 200), (2, "H", 200)]
+
+
 def test_a_step_along_a_chain_opens_no_file_of_an_earlier_step(land, tmp_path, monkeypatch):
     chain = [metagenome(f"M{i}", f"M{i + 1}") for i in range(6)]
     landing, n_opened = land(samples=chain[:1], sample_archive=chain), []
