@@ -33,10 +33,14 @@ def register_tables(release: Release, database: str, names: Iterable[str]) -> No
 def _register_table(release: Release, name: str, table: str) -> None:
     spark, columns = release.spark, release.outputs[name].columns
     location = quoted(unquote(full_uri(spark, release.path(name))))
-    if _is_plain_parquet(spark, table, StructType.fromDDL(columns)):
-        _execute(spark, f"ALTER TABLE IDENTIFIER(?) SET LOCATION {location}", table)
-    else:
+    added = _added_columns(spark, table, StructType.fromDDL(columns))
+    if added is None:
         _create(spark, table, f"TABLE IDENTIFIER(?) ({columns}) USING parquet LOCATION {location}")
+        return
+    if added.fields:
+        # Until the location follows, the old rows read with nulls in the new columns.
+        _execute(spark, f"ALTER TABLE IDENTIFIER(?) ADD COLUMNS ({added.toDDL()})", table)
+    _execute(spark, f"ALTER TABLE IDENTIFIER(?) SET LOCATION {location}", table)
 
 
 def _register_view(release: Release, name: str, view: str) -> None:
@@ -92,13 +96,15 @@ def _drop_stand_ins(spark: SparkSession, table: str) -> None:
             _execute(spark, f"DROP {kind} IDENTIFIER(?)", name)
 
 
-def _is_plain_parquet(spark: SparkSession, table: str, schema: StructType) -> bool:
+def _added_columns(spark: SparkSession, table: str, schema: StructType) -> StructType | None:
+    """What to append to a plain Parquet table to give it ``schema``; None if that won't do."""
     details = _details(spark, table)
-    return (
-        (details.get("Type"), details.get("Provider")) == ("EXTERNAL", "parquet")
-        and "# Partition Information" not in details
-        and spark.table(table).schema.simpleString() == schema.simpleString()
-    )
+    kind = details.get("Type"), details.get("Provider")
+    if kind != ("EXTERNAL", "parquet") or "# Partition Information" in details:
+        return None
+    present = spark.table(table).schema
+    shared, added = schema[: len(present)], schema[len(present) :]
+    return added if shared.simpleString() == present.simpleString() else None
 
 
 def _details(spark: SparkSession, table: str) -> dict[str, str]:

@@ -79,35 +79,56 @@ def publish_routed(
     return release
 
 
-def serve_tables(dataset: Dataset, database: str, names: Collection[str] | None = None) -> None:
-    """Let the tables of ``database`` show the current release's Parquet outputs, or some of them.
+def restore(dataset: Dataset, number: int, database: str | None = None) -> Release:
+    """Take later runs back, by publishing the outputs of the release ``number`` as the next one.
 
+    Only a manifest is written, and none if those outputs are current already. The releases in
+    between stay readable. Given a ``database``, the tables of the restored outputs follow.
+    """
+    earlier = dataset.release(number)
+    earlier.require(earlier.outputs)
+    if earlier.outputs != dataset.release().outputs:
+        _Draft(dataset, base=earlier).publish()
+    if database:
+        serve_tables(dataset, database)
+    return dataset.release()
+
+
+def serve_tables(
+    dataset: Dataset, database: str, names: Collection[str] | None = None, number: int | None = None
+) -> None:
+    """Let the tables of ``database`` show a release's Parquet outputs, or some of them.
+
+    The release is the current one unless it is given by ``number``. Tables switch one after
+    another, so SQL that must not mix two runs should read a database kept for one release.
     Quarantines aren't for analysts, and are left out.
     """
-    current = dataset.release()
+    release = dataset.release(number)
     tables = [
         name
-        for name, stored in sorted(current.outputs.items())
+        for name, stored in sorted(release.outputs.items())
         if stored.file_format == "parquet" and not name.endswith(QUARANTINE)
         if names is None or name in names
     ]
-    register_tables(current, database, tables)
+    release.require(tables)
+    register_tables(release, database, tables)
 
 
 class _Draft:
-    """A release that is being written, on top of the highest published one below its number."""
+    """A release being written on top of ``base``: by default the highest one below its number."""
 
-    def __init__(self, dataset: Dataset, number: int | None = None):
+    def __init__(self, dataset: Dataset, number: int | None = None, base: Release | None = None):
         published = dataset.numbers()
         if number is None:
             number = max(published, default=0) + 1
         if number < 1:
             raise ValueError("releases are numbered from 1")
-        earlier = [other for other in published if other < number]
+        if base is None and (earlier := [other for other in published if other < number]):
+            base = dataset.release(max(earlier))
         self._dataset, self._spark, self._number = dataset, dataset.spark, number
         self._turn = len(published)
-        self._carried = dataset.release(max(earlier)).outputs if earlier else {}
-        self._n_editions = dataset.manifests.entry(self._turn - 1)["editions"] if published else {}
+        self._carried = base.outputs if base else {}
+        self._n_editions = dataset.edition_counts()
         self.written: dict[str, Stored] = {}
 
     def write(

@@ -5,7 +5,7 @@ Each write of an output is an *edition*, a folder that never changes once it is
 read all outputs through it, so they never see a part of a run, or a mix of two.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taxonloom.files import Journal, child_names, literal
+from taxonloom.files import Journal, child_names, exists, literal
 
 EDITION_PREFIX = "edition-"
 
@@ -51,6 +51,13 @@ class Release:
             raise ValueError(f"{name} has a folder for each {self.outputs[name].partition_by}")
         return self.paths(name)[""]
 
+    def require(self, names: Iterable[str]) -> None:
+        """Fail if a folder of these outputs has been removed. As a table it would seem empty."""
+        for name in names:
+            for path in self.paths(name).values():
+                if not exists(self.spark, path):
+                    raise FileNotFoundError(f"release {self.number} has lost {path}")
+
     def read(self, name: str) -> DataFrame:
         """The rows of an output, with any partition column last. Text lines are in ``value``."""
         stored = self.outputs[name]
@@ -91,6 +98,11 @@ class Dataset:
         stored = {name: Stored(**fields) for name, fields in outputs.items()}
         return Release(self.spark, self.folder, number, stored)
 
+    def edition_counts(self) -> dict[str, int]:
+        """How many editions of each output have been published, in any release."""
+        n_releases = len(self.numbers())
+        return self.manifests.entry(n_releases - 1)["editions"] if n_releases else {}
+
     def unused_editions(self, keep: int = 1) -> list[str]:
         """The edition folders that none of the ``keep`` highest releases needs.
 
@@ -108,7 +120,7 @@ class Dataset:
         }
         return [
             f"{self.folder}/{name}/{edition}"
-            for name in sorted({name for release in kept for name in release.outputs})
+            for name in sorted(self.edition_counts())
             for edition in child_names(self.spark, f"{self.folder}/{name}")
             if edition.startswith(EDITION_PREFIX) and f"{name}/{edition}" not in needed
         ]

@@ -11,7 +11,7 @@ from taxonloom.analytics.releases import changed_records
 from taxonloom.files import Journal, OwnFolder
 from taxonloom.plans.rollup import DOCUMENTS, RECORD_IDS, run_rollup
 from taxonloom.sinks import catalog
-from taxonloom.sinks.dataset import Output, publish, publish_routed, serve_tables
+from taxonloom.sinks.dataset import Output, publish, publish_routed, restore, serve_tables
 from taxonloom.sources.releases import Dataset
 from tests.builders import line, sample, symbiont, taxon
 from tests.stopping import is_stopped
@@ -162,6 +162,56 @@ def test_a_change_of_columns_that_fails_at_any_statement_leaves_a_whole_table(sp
     assert [table.name for table in spark.catalog.listTables("reshaped")] == ["t"]
 
 
+def test_a_table_gains_columns_without_ever_losing_its_name(spark, tmp_path):
+    def job(n):
+        rows = spark.range(1).selectExpr(*(f"array({n}) AS `c {i}`" for i in range(n)))
+        publish(str(tmp_path), Output("t", rows))
+
+    dataset, seen = Dataset(spark, str(tmp_path)), set()
+    job(1)
+    for n in count(2):
+        serve_tables(dataset, "widened")
+        job(n)
+        stopped = is_stopped(partial(serve_tables, dataset, "widened"), after_steps=n - 2)
+        old = [[n - 1]] * (n - 1)
+        seen.add([old, [*old, None], [[n]] * n].index(list(spark.table("widened.t").first())))
+        if not stopped:
+            break
+    assert seen == {0, 1, 2}
+
+
+def test_a_restored_release_is_current_again_without_a_row_being_written(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    good = publish(dataset.folder, *numbers(spark, 1))
+    publish(dataset.folder, *numbers(spark, 2), Output("extra", spark.range(1)), database="undone")
+    before = files_below(tmp_path)
+    for n_steps in count():
+        if not is_stopped(partial(restore, dataset, 1, "undone"), n_steps):
+            break
+        assert shown(dataset.release()) in ([1, 1], [2, 2])
+
+    assert restore(dataset, 1).outputs == good.outputs and dataset.numbers() == [1, 2, 3]
+    assert [spark.table(f"undone.{name}").collect() for name in NAMES] == [[(1,)]] * 2
+    changed = files_below(tmp_path).items() ^ before.items()
+    assert {path.parent.name for path, _ in changed} == {"_releases"}
+    unused = ("extra/edition-000001", "first/edition-000002", "second/edition-000002")
+    assert dataset.unused_editions() == [f"{tmp_path}/{edition}" for edition in unused]
+    assert shown(publish(dataset.folder, numbers(spark, 4)[0])) == [4, 1]
+    assert shown(dataset.release(2)) == [2, 2]
+
+
+def test_a_release_that_has_lost_an_edition_is_neither_restored_nor_served(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    for n in (1, 2):
+        publish(dataset.folder, *numbers(spark, n), database="pruned")
+    (tmp_path / "second" / "edition-000001").rename(tmp_path / "archived")
+    with pytest.raises(FileNotFoundError, match="second/edition-000001"):
+        restore(dataset, 1, "pruned")
+    with pytest.raises(FileNotFoundError, match="second/edition-000001"):
+        serve_tables(dataset, "pruned", number=1)
+    assert (dataset.numbers(), spark.table("pruned.first").collect()) == ([1, 2], [(2,)])
+
+
 @pytest.mark.parametrize("n_refused", [0, 1, 3])
 def test_routed_outputs_have_their_own_columns_from_one_pass(spark, tmp_path, n_refused):
     n_read = spark.sparkContext.accumulator(0)
