@@ -14,7 +14,7 @@ from taxonloom.plans import crossref, harvest, loads, lookup_table, portal, roll
 from taxonloom.plans.host_chains import fetch_host_chains
 from taxonloom.plans.rollup_answers import RollupServices, land_rollup_answers
 from taxonloom.session import build_session
-from taxonloom.sinks.dataset import Output, publish, serve_tables
+from taxonloom.sinks.dataset import Output, publish, restore, serve_tables
 from taxonloom.sinks.study_files import StudyFiles
 from taxonloom.sources.annotation_files import stream_annotation_files
 from taxonloom.sources.callers import RequestPolicy
@@ -67,7 +67,10 @@ _OPTIONS = {
         "default": math.inf,
         "help": f"stop if more keys than this fail for good out of {RequestPolicy.keys_per_commit}",
     },
+    "retry-failed": {"action": "store_true", "help": "ask again for keys that were given up"},
     "release": {"type": int, "help": "number to publish under (default: the next)"},
+    "as-of": {"type": int, "help": "number of the release to show (default: the current one)"},
+    "back-to": {"required": True, "type": int, "help": "number of the release to make current"},
     "keep": {"type": int, "default": 1, "help": "how many of the latest releases are still read"},
     "interval": {"help": "keep running, with batches this far apart, such as '5 minutes'"},
     "database": {"help": "catalog database in which to create or replace the tables"},
@@ -82,7 +85,7 @@ _OPTIONS = {
     "name": {"required": True, "help": "module.function in taxonloom.queries"},
 }
 _CHECKLIST_OPTIONS = ("host-checklists", "metagenome-checklists")
-_REQUEST_OPTIONS = ("callers", "rate", "attempts", "first-pause", "max-failures")
+_REQUEST_OPTIONS = ("callers", "rate", "attempts", "first-pause", "max-failures", "retry-failed")
 
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -106,6 +109,7 @@ def _policy(args: Namespace) -> RequestPolicy:
         max_attempts=args.attempts,
         first_pause_seconds=args.first_pause,
         max_failures_per_commit=args.max_failures,
+        retry_failed=args.retry_failed,
     )
 
 
@@ -364,10 +368,16 @@ def _stream_annotations(spark: SparkSession, args: Namespace) -> None:
     await_all(appends.start_annotation_load(lines, args.output, args.interval))
 
 
-@_job("register", "input", "database", "tables")
+@_job("register", "input", "database", "tables", "as-of")
 def _register(spark: SparkSession, args: Namespace) -> None:
-    """Enter a dataset's current tables into the catalog, so that SQL can name them."""
-    serve_tables(Dataset(spark, args.input), args.database or "default", args.tables)
+    """Enter the tables of a dataset's release into the catalog, so that SQL can name them."""
+    serve_tables(Dataset(spark, args.input), args.database or "default", args.tables, args.as_of)
+
+
+@_job("restore", "input", "back-to", "database")
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Make the outputs of an earlier release of a dataset current again, without copying them."""
+    restore(Dataset(spark, args.input), args.back_to, args.database)
 
 
 @_job("query", "name", "data", "output")

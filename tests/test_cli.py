@@ -101,6 +101,18 @@ def test_a_registered_table_follows_its_dataset(spark, frame, tmp_path, capsys):
     ]
 
 
+def test_an_earlier_release_is_shown_in_its_own_database_or_restored(spark, tmp_path):
+    def counts():
+        return [spark.table(f"{database}.rows").count() for database in ("live", "frozen")]
+
+    for n in (1, 2, 3):
+        publish(str(tmp_path), Output("rows", spark.range(n)), database="live")
+    cli.main(["register", "--input", str(tmp_path), "--database", "frozen", "--as-of", "2"])
+    assert counts() == [3, 2]
+    cli.main(["restore", "--input", str(tmp_path), "--database", "live", "--back-to", "1"])
+    assert counts() == [1, 2]
+
+
 def test_the_changes_between_the_last_two_releases_are_published(spark, frame, tmp_path):
     for record_id in ("old", "new"):
         rows = frame("tax_id STRING, biosample_id STRING", [(record_id, record_id)])
