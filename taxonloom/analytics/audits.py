@@ -12,7 +12,7 @@ from taxonloom.functions.attributes import attribute_texts, attribute_values, fi
 from taxonloom.functions.lists import or_empty
 from taxonloom.functions.structs import named_struct
 from taxonloom.functions.text import ascii_lower, ascii_upper, whole_number
-from taxonloom.operators.groups import earliest, latest
+from taxonloom.operators.groups import earliest, latest, sorted_sets
 from taxonloom.operators.names import known_names
 from taxonloom.operators.similarity import close_texts
 from taxonloom.schemas import RECORD_KINDS, RUN_KIND
@@ -124,18 +124,20 @@ def changed_attributes(exported: DataFrame, archive: DataFrame) -> DataFrame:
 
 def conflicting_individuals(archive: DataFrame) -> DataFrame:
     """The individuals whose samples give more than one taxon or more than one sex."""
-    return (
-        archive.select(
-            first_text(v.TOLID).alias("tolid"), "tax_id", _cleaned(first_text(v.SEX)).alias("sex")
-        )
-        .where(F.col("tolid") != "")
-        .groupBy("tolid")
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.sort_array(F.collect_set("tax_id")).alias("tax_ids"),
-            F.sort_array(F.collect_set(ascii_upper(_informative(F.col("sex"))))).alias("sexes"),
-        )
-        .where((F.size("tax_ids") > 1) | (F.size("sexes") > 1))
+    sex = ascii_upper(_informative(_cleaned(first_text(v.SEX))))
+    labelled = archive.select(first_text(v.TOLID).alias("tolid"), "tax_id", sex.alias("sex"))
+    claims = materialize(labelled.where(F.col("tolid") != "").groupBy(labelled.columns).count())
+    differ = (F.min("tax_id") != F.max("tax_id")) | (F.min("sex") != F.max("sex"))
+    conflicts = (
+        claims.groupBy("tolid")
+        .agg(F.sum("count").alias("n_samples"), differ.alias("differ"))
+        .where("differ")
+    )
+    for name in ("tax_id", "sex"):
+        stated = sorted_sets(claims.dropna(subset=name), ["tolid"], name)
+        conflicts = conflicts.join(stated, "tolid", "left")
+    return conflicts.select(
+        "tolid", "n_samples", or_empty("tax_id").alias("tax_ids"), or_empty("sex").alias("sexes")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
 from taxonloom.functions.structs import named_struct, reshaped
-from taxonloom.operators.groups import cut_into_parts
+from taxonloom.operators.groups import cut_into_parts, sorted_sets
 from taxonloom.operators.samples import has_role
 from taxonloom.operators.species import STAGE_COLUMNS, SYMBIONT_STATUSES
 from taxonloom.operators.taxonomy import with_taxonomies
@@ -76,8 +76,7 @@ def map_entry() -> Column:
 
 def individuals(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, ``tolid``: the specimens' distinct labels, with one null first if any has none."""
-    labels = F.sort_array(F.collect_set(F.struct("tolid")))["tolid"]
-    return members.where(has_role(v.SPECIMEN)).groupBy(*keys).agg(labels.alias("tolid"))
+    return sorted_sets(members.where(has_role(v.SPECIMEN)), keys, "tolid")
 
 
 def document_pieces(members: DataFrame, data: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -143,6 +143,16 @@ def ordered_lists(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_in_turn(presort_large_groups(pieces, keys, weights), keys)
 
 
+def sorted_sets(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row per group, with the ascending list of its distinct values of ``name``, null first.
+
+    Unlike with ``collect_set``, a large group is deduplicated in all tasks and sorted in slices.
+    ``rows`` is read several times.
+    """
+    values = rows.select(*keys, F.col(name).alias("turn")).distinct()
+    return ordered_lists(values.withColumn(name, F.array("turn")), keys)
+
+
 def join_in_turn(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join up each list column of a group's ``pieces`` in order of ``turn``, in one task."""
     return pieces.groupBy(*keys).agg(*_joined_lists(pieces, keys))

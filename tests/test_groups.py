@@ -1,6 +1,7 @@
 """Per-group operations against plain Python, with one group that holds most rows."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import groupby
 from statistics import median
@@ -108,3 +109,14 @@ def test_a_very_large_group_has_few_even_slices_and_null_turns_come_first(spark)
     sizes = [size for (size,) in presorted.select(F.size("ids")).collect()]
     assert 32 < len(sizes) <= 64 and max(sizes) < 1200
     assert groups.join_in_turn(presorted, ["key"]).first().ids == list(range(40_000))
+
+
+def test_the_distinct_values_of_a_hot_group_are_sorted_in_slices(frame, capsys):
+    labels = [f"label {n}" for n in range(10 * groups.SLICE_ENTRIES)]
+    rows = [("hot", label) for label in [*labels, None] * 2]
+    rows += [(None, "b"), (None, "a"), (None, "b"), ("blank", None)]
+    sets = groups.sorted_sets(frame("key STRING, label STRING", rows), ["key"], "label")
+    expected = {"hot": [None, *sorted(labels)], None: ["a", "b"], "blank": [None]}
+    assert dict(sets.collect()) == expected
+    sets.explain()
+    assert re.search(r"hashpartitioning\(key#\d+, _slice", capsys.readouterr().out)
