@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from taxonloom.execution import ship_code_with_tasks
+from taxonloom.execution import join_back, ship_code_with_tasks
 from taxonloom.files import full_uri, task_file_system
 from taxonloom.llm.batches import SLICE_BYTES, text_slices
 from taxonloom.llm.seekable import SeekableReader, SeekableWriter
 from taxonloom.llm.tables import broadcast_if_small
+from taxonloom.workspace import materialize, materialize_measuring
 
 INDEX_COLUMNS = "record_id string, page_id long, bundle string, frame int, offset long, length long"
 RECORD_COLUMNS = (
@@ -32,6 +33,7 @@ RECORD_COLUMNS = (
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _ROW_BYTES = 256
+_CAPTURE = ["sha1", "page"]
 # Neighbouring frames go to one task, which then opens their bundle and its seek table only once.
 _FRAMES_PER_VISIT = 16
 
@@ -60,10 +62,10 @@ class Archive:
 
         The payload is the html in UTF-8, and empty if that is null. Of equal payloads with at
         least ``min_revisit_bytes``, the one with the smallest id is a response and the others
-        revisit it. Repeated rows give repeated records, a null id counts as the largest, and a
-        page without a URL is filed under about:blank. Other columns are ignored, and no rows
-        give an empty archive. A record is never cut, so a very long one makes a long frame. An
-        existing archive is never replaced.
+        revisit it. Repeated rows give records that differ only in their record ids, a null page id
+        counts as the largest, and a page without a URL is filed under about:blank. Other columns
+        are ignored, and no rows give an empty archive. A record is never cut, so a very long one
+        makes a long frame. An existing archive is never replaced.
         """
         payload = F.coalesce("html", F.lit("")).cast("binary")
         page = F.struct(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"))
@@ -72,8 +74,15 @@ class Archive:
             payload.alias("payload"),
             F.unhex(F.sha1(payload)).alias("sha1"),
         )
+        captures, n_repeated = materialize_measuring(
+            digested.groupBy(*_CAPTURE, F.length("payload").alias("n_bytes")).count(),
+            F.count_if(F.col("count") > 1),
+        )
+        numbered = digested.withColumn("repeat", F.lit(0))
+        if n_repeated:
+            numbered = _number_repeats(digested, captures.where("count > 1").select(_CAPTURE))
         originals = (
-            digested.where(F.length("payload") >= min_revisit_bytes)
+            captures.where(F.col("n_bytes") >= min_revisit_bytes)
             .groupBy("sha1")
             .agg(
                 F.min(F.when(F.isnotnull("page.page_id"), F.col("page"))).alias("original"),
@@ -92,7 +101,7 @@ class Archive:
             return _batched(_bundle(records, uri, frame_bytes, bundle_bytes, level), schema)
 
         ship_code_with_tasks()
-        linked = digested.join(broadcast_if_small(originals), "sha1", "left")
+        linked = numbered.join(broadcast_if_small(originals), "sha1", "left")
         linked.mapInArrow(write_bundles, INDEX_COLUMNS).write.parquet(f"{self.folder}/index")
 
     def index(self) -> DataFrame:
@@ -129,6 +138,21 @@ class Archive:
         return full_uri(self.spark, f"{self.folder}/bundles")
 
 
+def _number_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``repeat``, which differs between the rows of each capture and is 0 for one of them.
+
+    Only the rows of the ``repeated`` captures are numbered, in the tasks that read them. They are
+    stored with their numbers, which a second reading might deal differently.
+    """
+    repeated = broadcast_if_small(repeated)
+    single, repeats = (rows.join(repeated, _CAPTURE, how) for how in ("anti", "semi"))
+    repeats = materialize(repeats.withColumn("serial", F.monotonically_increasing_id()))
+    firsts = repeats.groupBy(_CAPTURE).agg(F.min("serial").alias("first_serial"))
+    repeat = (F.col("serial") - F.col("first_serial")).alias("repeat")
+    numbered = join_back(repeats, firsts, _CAPTURE).select(*rows.columns, repeat)
+    return single.withColumn("repeat", F.lit(0)).unionByName(numbered)
+
+
 def _bundle(
     records: Iterator[tuple[dict, bytes]], uri: str, frame_bytes: int, max_bytes: int, level: int
 ) -> Iterator[dict]:
@@ -159,12 +183,12 @@ def _fetch(entries: Iterable[dict], uri: str) -> Iterator[bytes]:
 
 
 def _format_record(
-    date: str, sha1: bytes, page: dict, payload: bytes, original: dict | None
+    date: str, sha1: bytes, page: dict, payload: bytes, repeat: int, original: dict | None
 ) -> tuple[dict, bytes]:
     """A page's ids for the index, and its record."""
     digest = base64.b32encode(sha1).decode()
     is_revisit = original is not None and original["page_id"] != page["page_id"]
-    record_id = _record_id(page, digest)
+    record_id = _record_id(page, digest, repeat)
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _format_head("HTTP/1.1 200 OK", http) + (b"" if is_revisit else payload)
     fields = {
@@ -224,9 +248,10 @@ def _target(page: dict) -> str:
     return quote(page["url"] or "about:blank", safe=punctuation)
 
 
-def _record_id(page: dict, digest: str) -> str:
-    """The same for the same page, so that a revisit can name its original without a lookup."""
-    return uuid.uuid5(uuid.NAMESPACE_URL, f"{page['page_id']} {digest} {page['url']}").urn
+def _record_id(page: dict, digest: str, repeat: int = 0) -> str:
+    """Made from the page alone, so that a revisit can name its original without a lookup."""
+    first = uuid.uuid5(uuid.NAMESPACE_URL, f"{page['page_id']} {digest} {page['url']}")
+    return (uuid.uuid5(first, str(repeat)) if repeat else first).urn
 
 
 def _arrow_schema(columns: str) -> pa.Schema:

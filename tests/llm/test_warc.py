@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+from collections import Counter
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -50,6 +51,18 @@ def test_small_payloads_repeated_rows_and_null_ids(archived):
     assert [record.refers_to for record in records] == [3, None, None, None, None]
 
 
+def test_every_record_has_its_own_id_and_every_revisit_names_one_response(spark, frame, tmp_path):
+    rows = [(1, "u", "ab")] * 40 + [(2, None, "ab"), (None, None, None)] * 3 + [(3, "v", "ab")]
+    archive = Archive(spark, str(tmp_path))
+    archive.write(frame("page_id long, url string, html string", rows).repartition(4), CAPTURED_AT)
+    records = by_key(archive.read(), "record_id")
+    assert Counter(record.page_id for record in records.values()) == Counter(r[0] for r in rows)
+
+    named = archive.read().selectExpr("refers_to_record AS record_id").dropna()
+    (original,) = archive.read(named).collect()
+    assert (named.count(), original.page_id, original.payload) == (4, 1, b"ab")
+
+
 def test_bundles_roll_over_and_any_decoder_reads_them(archived, prose, tmp_path):
     rows = [(i, f"http://a.example/{i}", prose(100)) for i in range(120)]
     archive = archived(rows, frame_bytes=4000, bundle_bytes=10_000)
