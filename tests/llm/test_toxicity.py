@@ -1,7 +1,8 @@
 """Toxic spans and scores. The insults are made up for the test."""
 
 import random
-from itertools import product
+import re
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -65,6 +66,41 @@ def test_unseen_documents_are_scored_and_their_spans_located(documents, cluttere
     assert model.score(documents([])).count() == 0
 
 
+def plain_verdict(model, text):
+    """The score and spans of a short text, from the weights of all its taggings."""
+    tagger, tokens = model.tagger, list(re.finditer(r"\w+", text))
+    weights_of = dict(zip(tagger.known.to_pylist(), tagger.weights.T))
+    forms, evidence = [None, *(token[0].lower() for token in tokens), None], []
+    for before, form, after in zip(forms, forms[1:], forms[2:]):
+        features = enumerate([form, form[:5], form[-5:], before, after])
+        learnt = sum(weights_of[own][row] for row, own in features if own in weights_of)
+        evidence.append(learnt + tagger.bias - 6)
+
+    tags = np.array(list(product([0, 1], repeat=len(tokens))))
+    odds = np.exp(tags @ evidence + tagger.coupling * (tags[:, 1:] * tags[:, :-1]).sum(axis=1))
+    chances = odds @ tags / odds.sum()
+    # Under a hundred tokens, the density of high marginals equals their amount.
+    amount = np.log1p(chances @ chances)
+    score = 1 / (1 + np.exp(-model.calibration @ [1, chances.max(), amount, amount]))
+    stretches = groupby(range(len(tokens)), lambda i: chances[i] >= 0.5)
+    runs = [list(run) for is_toxic, run in stretches if is_toxic]
+    return score, [(tokens[r[0]].start(), tokens[r[-1]].end(), chances[r].max()) for r in runs]
+
+
+def test_scores_and_spans_equal_the_sum_over_all_taggings(documents, frame, corpus, prose):
+    labels = frame(LABELS, [row[::2] for row in corpus])
+    model = train_toxicity_model(documents(row[:2] for row in corpus), labels)
+    rng, words = random.Random(3), [*INSULTS, "SNORGLED", "end.", "é", *prose(12).split()]
+    texts = [rng.choice([" ", ", "]).join(rng.choices(words, k=1 + i % 7)) for i in range(80)]
+
+    scored = model.score(documents(enumerate(texts))).collect()
+    assert len(scored) == len(texts) and {0, 1, 2} <= {len(row.spans) for row in scored}
+    for doc_id, score, spans in scored:
+        expected_score, expected_spans = plain_verdict(model, texts[doc_id])
+        assert score == pytest.approx(expected_score)
+        assert np.array(spans) == pytest.approx(np.array(expected_spans))
+
+
 def test_the_sample_is_bounded_by_documents_and_bytes(documents, frame, corpus):
     table, labels = documents(row[:2] for row in corpus), frame(LABELS, [r[::2] for r in corpus])
     whole, few, small = (
