@@ -98,6 +98,20 @@ class ShardSet:
         """Every row as the struct ``document``, with its ``shard`` and gapless ``slot`` from 0."""
         return self._read(self.files)
 
+    def read_shard(self, shard: int, start: int = 0, stop: int | None = None) -> DataFrame:
+        """The rows of ``read`` in one shard, from the slot ``start`` up to ``stop`` or its end.
+
+        Only the files that hold those slots are opened, so a consumer resumes cheaply where it left
+        off. Slots beyond the end give no rows.
+        """
+        if not 0 <= shard < len(self.sizes):
+            raise IndexError(f"there is no shard {shard} among {len(self.sizes)}")
+        files = [own for own in self.files if own.shard == shard and own.stop_slot > start]
+        if stop is None:
+            stop = max((own.stop_slot for own in files), default=start)
+        rows = self._read([own for own in files if own.first_slot < stop])
+        return rows.where(F.col("slot").between(start, stop - 1))
+
     def even_capacities(self, n_shards: int) -> list[int]:
         """Capacities that share all bytes equally."""
         share, rest = divmod(sum(self.sizes), n_shards)

@@ -117,6 +117,19 @@ def test_odd_rows_and_a_large_group_of_copies_are_spread_whole(stored, tmp_path)
     assert max(map(len, new)) <= 400 and new[0][0]["_metadata"] == new[0][0].shard == "extra"
 
 
+def test_a_stretch_of_a_shard_is_read_from_only_the_files_that_hold_it(stored, tmp_path):
+    old = stored(*([(10 * shard + i, "text") for i in range(10)] for shard in range(3)))
+    shards = old.reshard(old.even_capacities(2), str(tmp_path / "new"))
+    documents = contents(shards)[1]
+    n_files = {(0, None): 2, (2, 10): 1, (10, None): 1, (9, 11): 2, (12, 99): 1, (15, None): 0}
+    for (start, stop), expected in n_files.items():
+        rows = shards.read_shard(1, start, stop)
+        assert [row.document for row in rows.sort("slot").collect()] == documents[start:stop]
+        assert len(rows.inputFiles()) == expected
+    with pytest.raises(IndexError, match="no shard 2"):
+        shards.read_shard(2)
+
+
 def test_no_rows_give_empty_shards(stored, tmp_path):
     old = stored([])
     assert contents(old.reshard(old.even_capacities(3), str(tmp_path / "new"))) == [[], [], []]
