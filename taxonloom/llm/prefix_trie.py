@@ -38,6 +38,18 @@ class PrefixTrie(NamedTuple):
     nodes: DataFrame
     endings: DataFrame
 
+    def drop_contained(self, turns: DataFrame) -> DataFrame:
+        """Of the ``turns`` that the trie was built from, those of one conversation per leaf.
+
+        So a conversation goes if another continues it, or repeats it under a smaller id, as when a
+        chat was logged anew after each reply. Every distinct prefix is still there. The kept rows
+        have all their columns and repeats, and rows without an id stay too.
+        """
+        leaves = broadcast_if_small(self.nodes.where("n_children = 0").select("conv_id"))
+        rows = turns.select(F.col("conv_id").cast("long"), F.struct("*").alias("row"))
+        kept = rows.join(leaves, "conv_id", "semi").union(rows.where(F.isnull("conv_id")))
+        return kept.select("row.*")
+
 
 def build_prefix_trie(
     turns: DataFrame,

@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -78,8 +78,25 @@ def test_the_report_equals_brute_force_on_odd_rows(cluttered, rows):
     assert [kind for _, kind in found.dtypes] == ["bigint"] * 7 + ["string"]
 
 
+def test_conversations_that_another_repeats_or_continues_are_dropped(cluttered, rows):
+    rows += [(None, 0, "a", "b"), (1000, None, None, None), *[(1001, 0, "", "")] * 2]
+    talks, turns = conversations(rows), cluttered(TURNS, rows)
+    contained = {
+        conv_id
+        for conv_id, own in talks.items()
+        for other_id, other in talks.items()
+        if other[: len(own)] == own and (len(other) > len(own) or other_id < conv_id)
+    }
+    kept = build_prefix_trie(turns, segment_turns=3).drop_contained(turns)
+    assert 1000 in contained and 10 < len(contained) < len(talks) and kept.columns == turns.columns
+    expected = Counter(row for row in turns.collect() if row.conv_id not in contained)
+    assert Counter(kept.collect()) == expected
+
+
 def test_no_conversations_give_no_nodes(cluttered):
-    assert trie_report(cluttered(TURNS, [])).count() == 0
+    nothing = cluttered(TURNS, [])
+    assert trie_report(nothing).count() == 0
+    assert build_prefix_trie(nothing).drop_contained(nothing).count() == 0
 
 
 def test_very_long_conversations_branch_where_they_differ(spark):
