@@ -203,8 +203,9 @@ class _Draft:
     ) -> None:
         rows = output.rows.toDF("value") if output.file_format == "text" else output.rows
         relative = {value: self._relative(path) for value, path in folders.items()}
-        columns = rows.schema.toNullable().toDDL()
-        self.written[output.name] = Stored(output.file_format, columns, partition_by, relative)
+        sizes = {value: files.folder_bytes(self._spark, path) for value, path in folders.items()}
+        layout = output.file_format, rows.schema.toNullable().toDDL(), partition_by
+        self.written[output.name] = Stored(*layout, relative, sizes)
 
     def _relative(self, path: str) -> str:
         return path.removeprefix(f"{self._dataset.folder}/")
@@ -213,9 +214,10 @@ class _Draft:
 def _merged(earlier: Stored, later: Stored, partitions: Collection[str]) -> Stored:
     """The ``partitions`` of the later edition, and all others of the earlier."""
     kept = {value: path for value, path in earlier.folders.items() if value not in partitions}
-    if kept and replace(earlier, folders={}) != replace(later, folders={}):
+    if kept and replace(earlier, folders=later.folders, sizes=later.sizes) != later:
         raise ValueError("an output's layout can only change when all its partitions are replaced")
-    return replace(later, folders={**kept, **later.folders})
+    sizes = {value: size for value, size in earlier.sizes.items() if value in kept}
+    return replace(later, folders={**kept, **later.folders}, sizes={**sizes, **later.sizes})
 
 
 def _unite(outputs: Iterable[Output]) -> list[Output]:

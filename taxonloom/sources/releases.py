@@ -6,14 +6,14 @@ read all outputs through it, so they never see a part of a run, or a mix of two.
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taxonloom.files import Journal, child_names, exists, literal
+from taxonloom.files import Journal, child_names, exists, folder_bytes, literal
 
 EDITION_PREFIX = "edition-"
 
@@ -23,13 +23,15 @@ class Stored:
     """How a manifest describes an output.
 
     ``folders`` are relative to the dataset, one under each value of the text column
-    ``partition_by``, or else a single one under ''. ``columns`` is the DDL of their files.
+    ``partition_by``, or else a single one under ''. ``columns`` is the DDL of their files, and
+    ``sizes`` holds the bytes that each folder had when it was written.
     """
 
     file_format: str
     columns: str
     partition_by: str | None
     folders: Mapping[str, str]
+    sizes: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,13 @@ class Release:
         return self.paths(name)[""]
 
     def require(self, names: Iterable[str]) -> None:
-        """Fail if a folder of these outputs has been removed. As a table it would seem empty."""
+        """Fail if these outputs have lost a folder or a file. As tables they'd just seem short."""
         for name in names:
-            for path in self.paths(name).values():
+            for value, path in self.paths(name).items():
                 if not exists(self.spark, path):
                     raise FileNotFoundError(f"release {self.number} has lost {path}")
+                if folder_bytes(self.spark, path) < self.outputs[name].sizes.get(value, 0):
+                    raise FileNotFoundError(f"release {self.number} has lost a part of {path}")
 
     def read(self, name: str) -> DataFrame:
         """The rows of an output, with any partition column last. Text lines are in ``value``."""

@@ -2,6 +2,7 @@
 
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -212,6 +213,35 @@ def test_a_release_that_has_lost_an_edition_is_neither_restored_nor_served(spark
     assert (dataset.numbers(), spark.table("pruned.first").collect()) == ([1, 2], [(2,)])
 
 
+@pytest.mark.parametrize("partition_by", [None, "programme"])
+def test_an_edition_that_was_only_half_removed_is_not_restored(spark, tmp_path, partition_by):
+    def job(programme, **options):
+        rows = spark.range(4, numPartitions=2).withColumn("programme", F.lit(programme))
+        publish(str(tmp_path), Output("rows", rows), partition_by=partition_by, **options)
+
+    dataset = Dataset(spark, str(tmp_path))
+    job("north")
+    job("south", partitions=["south"])
+    job("west")
+    # With partitions, the second release still reads the first one's files.
+    first_folder = min(dataset.release(2).paths("rows").values())
+    min(Path(first_folder).glob("part-*")).unlink()
+    with pytest.raises(FileNotFoundError, match="has lost a part of"):
+        restore(dataset, 2)
+    assert dataset.numbers() == [1, 2, 3]
+
+
+def test_a_manifest_without_sizes_is_still_served_and_built_on(spark, tmp_path):
+    publish(str(tmp_path), *numbers(spark, 1))
+    dataset = Dataset(spark, str(tmp_path))
+    manifest = dataset.manifests.entry(0)
+    for stored in manifest["outputs"].values():
+        del stored["sizes"]
+    dataset.manifests.append(1, "2", manifest)
+    assert shown(publish(dataset.folder, numbers(spark, 3)[0])) == [3, 1]
+    assert shown(restore(dataset, 2, "unsized")) == [1, 1]
+
+
 @pytest.mark.parametrize("n_refused", [0, 1, 3])
 def test_routed_outputs_have_their_own_columns_from_one_pass(spark, tmp_path, n_refused):
     n_read = spark.sparkContext.accumulator(0)
