@@ -1,6 +1,7 @@
-"""What has changed between two releases of a dataset."""
+"""What has changed between two releases of a dataset, and whether that is fit to publish."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,70 @@ def changed_records(older: Release, newer: Release, id_fields: Mapping[str, str]
     'added', 'removed' or 'changed', and ``n_before`` and ``n_after`` count the record's rows. Rows
     are hashed where they are read, so only ids and sums are shuffled.
     """
+    return _compared(older, newer, id_fields).where(F.isnotnull("change"))
+
+
+def change_summary(older: Release, newer: Release, id_fields: Mapping[str, str]) -> DataFrame:
+    """Per output with any records: how many each release has, and how many differ in which way.
+
+    ``loss`` is the share of the older release's records that the newer lacks, and 0 if it had none.
+    New records don't make up for lost ones, as they would in a comparison of row counts.
+    """
+    kinds = ("added", "removed", "changed")
+    return (
+        _compared(older, newer, id_fields)
+        .groupBy("output_name")
+        .agg(
+            *(F.count_if(F.col(name) > 0).alias(name) for name in ("n_before", "n_after")),
+            *(F.count_if(F.col("change") == kind).alias(f"n_{kind}") for kind in kinds),
+        )
+        .withColumn("loss", F.col("n_removed") / F.greatest("n_before", F.lit(1)))
+    )
+
+
+class ExcessiveLoss(RuntimeError):
+    """A release was held back, as it lacks too many of its predecessor's records."""
+
+
+@dataclass(frozen=True)
+class LossLimit:
+    """An audit for ``publish``: no output of ``id_fields`` may lose more than ``max_loss``.
+
+    A run on a partial delivery, or on the answers of a service that was down, ends without an
+    error. This keeps its result from replacing a complete release.
+    """
+
+    id_fields: Mapping[str, str]
+    max_loss: float
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_loss <= 1:
+            raise ValueError("the tolerated loss is a share between 0 and 1")
+
+    def __call__(self, older: Release, newer: Release) -> None:
+        known = {name: field for name, field in self.id_fields.items() if name in older.outputs}
+        if not known:
+            return
+        older.require(known)
+        excessive = change_summary(older, newer, known).where(F.col("loss") > self.max_loss)
+        losses = [
+            f"{row.n_removed} of {row.n_before} records of {row.output_name}"
+            for row in sorted(excessive.collect())
+        ]
+        if losses:
+            raise ExcessiveLoss(f"release {newer.number} would lose {' and '.join(losses)}")
+
+
+def _compared(older: Release, newer: Release, id_fields: Mapping[str, str]) -> DataFrame:
+    """Every record of either release; ``change`` is null if it is the same in both."""
     sides = (
         _hashed_rows(release, name, field).withColumn("sign", F.lit(sign))
         for name, field in id_fields.items()
         for sign, release in ((-1, older), (1, newer))
     )
     before, after = F.col("n_before"), F.col("n_after")
-    change = F.when(before == 0, "added").when(after == 0, "removed").otherwise("changed")
+    differs = (before != after) | (F.col("difference") != 0)
+    change = F.when(before == 0, "added").when(after == 0, "removed").when(differs, "changed")
     return (
         reduce(DataFrame.union, sides)
         .groupBy("output_name", "record_id")
@@ -31,7 +89,6 @@ def changed_records(older: Release, newer: Release, id_fields: Mapping[str, str]
             F.count_if(F.col("sign") > 0).alias("n_after"),
             F.sum(F.col("sign") * F.col("hash").cast("decimal(20)")).alias("difference"),
         )
-        .where((before != after) | (F.col("difference") != 0))
         .select("output_name", "record_id", change.alias("change"), before, after)
     )
 

@@ -9,7 +9,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxonloom.analytics.releases import changed_records
+from taxonloom.analytics.releases import LossLimit, changed_records
 from taxonloom.plans import crossref, harvest, loads, lookup_table, portal, rollup, upserts
 from taxonloom.plans.host_chains import fetch_host_chains
 from taxonloom.plans.rollup_answers import RollupServices, land_rollup_answers
@@ -69,6 +69,10 @@ _OPTIONS = {
     },
     "retry-failed": {"action": "store_true", "help": "ask again for keys that were given up"},
     "release": {"type": int, "help": "number to publish under (default: the next)"},
+    "max-loss": {
+        "type": float,
+        "help": "don't publish if a larger share of the species or specimens would vanish",
+    },
     "as-of": {"type": int, "help": "number of the release to show (default: the current one)"},
     "back-to": {"required": True, "type": int, "help": "number of the release to make current"},
     "keep": {"type": int, "default": 1, "help": "how many of the latest releases are still read"},
@@ -164,13 +168,14 @@ def _merge_studies(spark: SparkSession, args: Namespace) -> None:
 
 @_job(
     "rollup",
-    *("data", "input", "output", "dataset", "line-format", "database", "release"),
+    *("data", "input", "output", "dataset", "line-format", "database", "release", "max-loss"),
     *_CHECKLIST_OPTIONS,
 )
 def _rollup(spark: SparkSession, args: Namespace) -> None:
     """Roll sample lines up into species documents, a specimen table and error tables."""
     landing, places = Landing(spark, args.data), (args.input, args.output, args.dataset)
-    options = (_checklists(args), args.line_format, args.database, args.release)
+    audit = None if args.max_loss is None else LossLimit(rollup.CONTENT_IDS, args.max_loss)
+    options = (_checklists(args), args.line_format, args.database, args.release, audit)
     rollup.run_rollup(landing, *places, *options)
 
 

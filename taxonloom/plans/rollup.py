@@ -15,7 +15,7 @@ from taxonloom.operators import documents, hosts, samples, species
 from taxonloom.operators.groups import join_in_turn, presort_large_groups
 from taxonloom.operators.taxonomy import parse_lineages
 from taxonloom.operators.validation import check_required, conform, quarantine
-from taxonloom.sinks.dataset import QUARANTINE, Output, publish, serve_tables
+from taxonloom.sinks.dataset import QUARANTINE, Audit, Output, publish, serve_tables
 from taxonloom.sources.landing import Landing
 from taxonloom.sources.releases import Dataset, Release
 from taxonloom.sources.sample_lines import (
@@ -28,10 +28,11 @@ from taxonloom.workspace import materialize
 
 DOCUMENTS = "species_documents"
 DOCUMENT_PARTS = "species_document_parts"
-# The outputs that a roll-up serves, each with the field that identifies its records.
+# The outputs that a roll-up serves, each with the field that identifies its records. Only those
+# with content are expected to keep their records, as errors vanish when they are mended.
+CONTENT_IDS = {DOCUMENTS: "tax_id", "specimens": "biosample_id"}
 RECORD_IDS = {
-    DOCUMENTS: "tax_id",
-    "specimens": "biosample_id",
+    **CONTENT_IDS,
     "checklist_errors": "biosample_id",
     "symbionts_errors": "biosample_id",
     "metagenomes_errors": "biosample_id",
@@ -148,12 +149,14 @@ def run_rollup(
     line_format: str = "bare",
     database: str | None = None,
     release: int | None = None,
+    audit: Audit | None = None,
 ) -> Release:
     """Roll up the JSON-line files at ``input_path`` into ``<output_folder>/<dataset>``.
 
     The documents and all tables appear together, as the numbered ``release`` or else the next. For
     a number that is published already, nothing is computed or changed. Given a ``database``, its
-    tables then show the current release under their names.
+    tables then show the current release under their names. If the ``audit`` objects to the new
+    outputs, the job fails and readers keep the old ones.
     """
     target = Dataset(landing.spark, f"{output_folder}/{dataset}")
     if release not in target.numbers():
@@ -161,7 +164,8 @@ def run_rollup(
         parsed = materialize(parse_sample_lines(lines))
         accepted, refused = accepted_samples(parsed), Output(QUARANTINE, refused_lines(parsed))
         rollup = Rollup(accepted, landing, checklists, order=samples.order_by_organism)
-        release = publish(target.folder, *rollup.outputs(), refused, number=release).number
+        outputs = [*rollup.outputs(), refused]
+        release = publish(target.folder, *outputs, number=release, audit=audit).number
     if database:
         serve_tables(target, database, RECORD_IDS)
     return target.release(release)

@@ -21,6 +21,9 @@ from taxonloom.sources.releases import EDITION_PREFIX, Dataset, Release, Stored
 QUARANTINE = "quarantine"
 REFUSED = "refused"
 
+# Is shown a published release and its unpublished successor, and raises to hold that one back.
+Audit = Callable[[Release, Release], None]
+
 
 @dataclass(frozen=True)
 class Output:
@@ -38,13 +41,15 @@ def publish(
     partitions: Collection[str] | None = None,
     database: str | None = None,
     number: int | None = None,
+    audit: Audit | None = None,
 ) -> Release:
     """Write the outputs side by side and publish them together, as the release ``number``.
 
     The number is by default the next. One that is published already stays as it is. Outputs of the
     same name are united, and the dataset's other outputs carry over. Given ``partitions``, values
     of ``partition_by``, only those are replaced, also by nothing. Given a ``database``, each
-    Parquet output but the quarantine becomes a table of it.
+    Parquet output but the quarantine becomes a table of it. If there is an earlier release, the
+    ``audit`` compares the written outputs with it before any reader can see them.
     """
     dataset = Dataset(outputs[0].rows.sparkSession, folder)
     if number is not None and number in dataset.numbers():
@@ -53,7 +58,7 @@ def publish(
         draft = _Draft(dataset, number)
         writes = (partial(draft.write, own, partition_by, partitions) for own in _unite(outputs))
         side_by_side(dataset.spark, writes)
-        release = draft.publish()
+        release = draft.publish(audit)
     if database:
         serve_tables(dataset, database, {output.name for output in outputs})
     return release
@@ -126,7 +131,7 @@ class _Draft:
         if base is None and (earlier := [other for other in published if other < number]):
             base = dataset.release(max(earlier))
         self._dataset, self._spark, self._number = dataset, dataset.spark, number
-        self._turn = len(published)
+        self._turn, self._base = len(published), base
         self._carried = base.outputs if base else {}
         self._n_editions = dataset.edition_counts()
         self.written: dict[str, Stored] = {}
@@ -165,16 +170,19 @@ class _Draft:
         self.write(refused_output(refused))
         aside.discard()
 
-    def publish(self) -> Release:
-        """Make all that was written visible, in one step."""
+    def publish(self, audit: Audit | None = None) -> Release:
+        """Make all that was written visible, in one step, unless the ``audit`` objects."""
         outputs = {**self._carried, **self.written}
+        release = Release(self._spark, self._dataset.folder, self._number, outputs)
+        if audit and self._base:
+            audit(self._base, release)
         counts = {name: self._n_editions.get(name, 0) + 1 for name in self.written}
         manifest = {
             "outputs": {name: asdict(stored) for name, stored in sorted(outputs.items())},
             "editions": self._n_editions | counts,
         }
         self._dataset.manifests.append(self._turn, str(self._number), manifest)
-        return Release(self._spark, self._dataset.folder, self._number, outputs)
+        return release
 
     def _next_edition(self, name: str) -> str:
         number = self._n_editions.get(name, 0) + 1

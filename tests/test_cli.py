@@ -5,10 +5,11 @@ import json
 import pytest
 
 from taxonloom import cli
+from taxonloom.analytics.releases import ExcessiveLoss
 from taxonloom.plans.rollup import RECORD_IDS
 from taxonloom.sinks.dataset import Output, publish
 from taxonloom.sources.releases import Dataset
-from tests.builders import line, run, sample, study, taxon
+from tests.builders import line, run, sample, study, symbiont, taxon
 
 RECEIVER = "taxonloom.sinks.search_index:FolderReceiver"
 
@@ -120,3 +121,19 @@ def test_the_changes_between_the_last_two_releases_are_published(spark, frame, t
     cli.main(["release-changes", "--input", str(tmp_path / "in"), "--output", str(tmp_path)])
     changes = Dataset(spark, str(tmp_path)).release().read("release_changes")
     assert dict(changes["record_id", "change"].collect()) == {"old": "removed", "new": "added"}
+
+
+def test_a_rollup_may_lose_errors_but_no_species(spark, land, tmp_path):
+    landing = land(taxon_xml=[taxon(1), taxon(2)])
+
+    def roll_up(*samples):
+        (tmp_path / "in.jsonl").write_text("\n".join(line(row)["line"] for row in samples))
+        places = f"--data {landing.folder} --input {tmp_path}/in.jsonl --output {tmp_path}"
+        cli.main(f"rollup {places} --dataset d --max-loss 0".split())
+
+    roll_up(sample("S1", 1), sample("S2", 2), symbiont("Y", None))
+    with pytest.raises(ExcessiveLoss, match="1 of 2 records of species_documents and 1 of 2"):
+        roll_up(sample("S1", 1))
+    roll_up(sample("S1", 1), sample("S2", 2))
+    dataset = Dataset(spark, f"{tmp_path}/d")
+    assert (dataset.numbers(), dataset.release().read("specimens").count()) == ([1, 2], 2)

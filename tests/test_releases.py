@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from taxonloom.analytics.releases import changed_records
+from taxonloom.analytics.releases import ExcessiveLoss, LossLimit, change_summary, changed_records
 from taxonloom.files import Journal, OwnFolder
 from taxonloom.plans.rollup import DOCUMENTS, RECORD_IDS, run_rollup
 from taxonloom.sinks import catalog
@@ -276,3 +276,28 @@ def test_two_rollups_are_two_releases_and_their_differences_are_listed(land, tmp
         ("specimens", "S3", "added", 0, 1),
         ("symbionts_errors", "Y", "removed", 1, 0),
     ]
+    assert sorted(change_summary(older, newer, RECORD_IDS).collect()) == [
+        (DOCUMENTS, 2, 3, 1, 0, 1, 0.0),
+        ("specimens", 2, 3, 1, 0, 1, 0.0),
+        ("symbionts_errors", 1, 0, 0, 1, 0, 1.0),
+    ]
+
+
+def test_a_release_that_loses_too_many_records_is_held_back_and_written_over(spark, tmp_path):
+    def job(start, stop):
+        rows = Output("rows", spark.range(start, stop, numPartitions=1))
+        audit = LossLimit({"rows": "id", "absent": "id"}, max_loss=0.2)
+        return publish(str(tmp_path), rows, database="audited", audit=audit)
+
+    dataset = Dataset(spark, str(tmp_path))
+    job(0, 0)
+    job(0, 10)
+    for start, stop, n_lost in ((0, 0, 10), (3, 99, 3)):
+        with pytest.raises(ExcessiveLoss, match=f"3 would lose {n_lost} of 10 records of rows"):
+            job(start, stop)
+        assert (dataset.numbers(), spark.table("audited.rows").count()) == ([1, 2], 10)
+
+    assert job(2, 11).number == 3 and spark.table("audited.rows").count() == 9
+    assert dataset.unused_editions(keep=3) == [] and len(list(tmp_path.rglob("part-*"))) == 3
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        LossLimit({}, max_loss=20)
