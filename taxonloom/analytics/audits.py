@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
+from taxonloom.execution import join_wide
 from taxonloom.functions.attributes import attribute_texts, attribute_values, first_text
 from taxonloom.functions.lists import or_empty
 from taxonloom.functions.structs import named_struct
@@ -107,9 +108,9 @@ def changed_attributes(exported: DataFrame, archive: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     both = F.map_zip_with("old", "new", lambda _, old, new: named_struct(old=old, new=new))
+    newest = latest(versions, ["accession"], ["updated_at", "line_id"])
     return (
-        latest(versions, ["accession"], ["updated_at", "line_id"])
-        .join(current, "accession")
+        join_wide(newest, current, ["accession"])
         .select("accession", F.explode(both).alias("field_name", "sides"))
         .where(~F.col("sides.old").eqNullSafe(F.col("sides.new")))
         .select(

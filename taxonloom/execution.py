@@ -33,6 +33,17 @@ def join_back(
     return rows.join(per_group.select(F.inline(F.array(F.struct(*keys))), *others), list(keys), how)
 
 
+def join_wide(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the input, by sorts that can spill and no broadcast.
+
+    Spark guesses a side's size from its compressed files and takes every text, list and map to be
+    short. It would broadcast a gigabyte of such rows, believing them to be a few megabytes.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores ahead of a step that multiplies them or is costly per row.
 

@@ -9,6 +9,7 @@ from taxonloom.operators.annotations import annotation_rows
 from taxonloom.queries import assemblies, audits, geography, runs, samples, species, taxonomy
 from taxonloom.sources.annotation_files import landed_annotation_lines
 from taxonloom.sources.landing import Landing
+from tests.builders import sample
 
 
 @pytest.fixture
@@ -86,3 +87,10 @@ def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, plan_of):
     joined = join_back(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_attribute_changes_broadcasts_neither_table(spark, land, plan_of):
+    landing = land(samples=[sample("S1", sex="male")], sample_archive=[sample("S1", sex="female")])
+    changes = audits.attribute_changes(spark, landing.folder)
+    assert changes.collect() == [("S1", "sex", "changed", "male", "female")]
+    assert "Broadcast" not in plan_of(changes)
