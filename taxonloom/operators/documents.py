@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
+from taxonloom.execution import join_wide
 from taxonloom.functions.structs import named_struct, reshaped
 from taxonloom.operators.groups import cut_into_parts, sorted_sets
 from taxonloom.operators.samples import has_role
@@ -99,8 +100,9 @@ def whole_documents(
     A document beyond Spark's limit of 2 GB for a row fails the job; ``document_parts`` has none.
     """
     labels = individuals(members, keys).withColumn("tolid", F.transform("tolid", _json_text))
-    heads = _summaries(species, keys).join(labels, keys)
-    return lists.join(heads, keys).select(*keys, _document({n: F.col(n) for n in DOCUMENT_LISTS}))
+    heads = join_wide(_summaries(species, keys), labels, keys)
+    document = _document({name: F.col(name) for name in DOCUMENT_LISTS})
+    return join_wide(lists, heads, keys).select(*keys, document)
 
 
 def document_parts(

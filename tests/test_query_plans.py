@@ -9,7 +9,7 @@ from taxonloom.operators.annotations import annotation_rows
 from taxonloom.queries import assemblies, audits, geography, runs, samples, species, taxonomy
 from taxonloom.sources.annotation_files import landed_annotation_lines
 from taxonloom.sources.landing import Landing
-from tests.builders import sample
+from tests.builders import sample, taxon
 
 
 @pytest.fixture
@@ -94,3 +94,20 @@ def test_attribute_changes_broadcasts_neither_table(spark, land, plan_of):
     changes = audits.attribute_changes(spark, landing.folder)
     assert changes.collect() == [("S1", "sex", "changed", "male", "female")]
     assert "Broadcast" not in plan_of(changes)
+
+
+@pytest.fixture
+def two_species(spark, land):
+    landing = land(samples=[sample("S1", 1), sample("S2", 2)], taxon_xml=[taxon(1), taxon(2)])
+    return species.exported_rollup(spark, landing.folder)
+
+
+def broadcast_columns(plan):
+    inputs = re.findall(r"BroadcastExchange\nInput.*?: (.*)", plan)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_whole_documents_broadcast_neither_summaries_nor_lists(two_species, plan_of):
+    documents = two_species.documents
+    assert sorted(row.tax_id for row in documents.collect()) == [1, 2]
+    assert not broadcast_columns(plan_of(documents)) & {"summary", "records"}
