@@ -129,7 +129,7 @@ def document_parts(
         name: F.expr(f"filter(entries, e -> e.list = {i}).entry")
         for i, name in enumerate(DOCUMENT_LISTS)
     }
-    summarised = parts.join(_summaries(species, keys), keys)
+    summarised = join_wide(parts, _summaries(species, keys), keys)
     return summarised.select(*keys, "part", "n_parts", _document(lists))
 
 

@@ -111,3 +111,9 @@ def test_whole_documents_broadcast_neither_summaries_nor_lists(two_species, plan
     documents = two_species.documents
     assert sorted(row.tax_id for row in documents.collect()) == [1, 2]
     assert not broadcast_columns(plan_of(documents)) & {"summary", "records"}
+
+
+def test_document_parts_broadcast_neither_summaries_nor_parts(two_species, plan_of):
+    parts = two_species.document_parts_output(max_entries=2).rows
+    assert len(parts.collect()) == 4
+    assert not broadcast_columns(plan_of(parts)) & {"summary", "part"}
