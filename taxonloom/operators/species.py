@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonloom import vocabulary as v
-from taxonloom.execution import join_back
+from taxonloom.execution import join_back, join_wide
 from taxonloom.operators.hosts import LINK_ATTRIBUTES
 from taxonloom.operators.names import with_portal_fields
 from taxonloom.operators.samples import has_role
@@ -108,7 +108,8 @@ def summarize_species(
 
 def with_lineage(species: DataFrame, lineages: DataFrame) -> DataFrame:
     """Add ``lineage_outcome`` and ``ancestors``. A taxon without a record has no lineage."""
-    return species.join(lineages, "tax_id", "left").fillna({"lineage_outcome": v.NO_LINEAGE})
+    joined = join_wide(species, lineages, ["tax_id"], "left")
+    return joined.fillna({"lineage_outcome": v.NO_LINEAGE})
 
 
 def has_lineage() -> Column:

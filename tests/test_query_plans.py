@@ -6,6 +6,8 @@ import pytest
 
 from taxonloom.execution import join_back
 from taxonloom.operators.annotations import annotation_rows
+from taxonloom.operators.species import with_lineage
+from taxonloom.operators.taxonomy import parse_lineages
 from taxonloom.queries import assemblies, audits, geography, runs, samples, species, taxonomy
 from taxonloom.sources.annotation_files import landed_annotation_lines
 from taxonloom.sources.landing import Landing
@@ -117,3 +119,10 @@ def test_document_parts_broadcast_neither_summaries_nor_parts(two_species, plan_
     parts = two_species.document_parts_output(max_entries=2).rows
     assert len(parts.collect()) == 4
     assert not broadcast_columns(plan_of(parts)) & {"summary", "part"}
+
+
+def test_lineages_reach_their_species_without_a_broadcast(land, frame, plan_of):
+    lineages = parse_lineages(land(taxon_xml=[taxon(1, genus="Name")]).read("taxon_xml"))
+    joined = with_lineage(frame("tax_id LONG", [(1,), (2,)]), lineages)
+    assert sorted(row[:2] for row in joined.collect()) == [(1, "ok"), (2, "no_lineage")]
+    assert "Broadcast" not in plan_of(joined)
