@@ -8,6 +8,7 @@ from taxonloom.execution import join_back
 from taxonloom.operators.annotations import annotation_rows
 from taxonloom.operators.species import with_lineage
 from taxonloom.operators.taxonomy import parse_lineages
+from taxonloom.plans.rollup import Rollup
 from taxonloom.queries import assemblies, audits, geography, runs, samples, species, taxonomy
 from taxonloom.sources.annotation_files import landed_annotation_lines
 from taxonloom.sources.landing import Landing
@@ -126,3 +127,10 @@ def test_lineages_reach_their_species_without_a_broadcast(land, frame, plan_of):
     joined = with_lineage(frame("tax_id LONG", [(1,), (2,)]), lineages)
     assert sorted(row[:2] for row in joined.collect()) == [(1, "ok"), (2, "no_lineage")]
     assert "Broadcast" not in plan_of(joined)
+
+
+def test_no_task_holds_the_species_of_all_programmes(two_species, plan_of):
+    in_both = two_species.samples.selectExpr("*", "explode(array('north', 'south')) AS programme")
+    documents = Rollup(in_both, two_species.landing, scope=["programme"]).documents
+    assert len(documents.collect()) == 4
+    assert not re.search(r"BroadcastHashJoin.*\nLeft keys.*tax_id#", plan_of(documents))
