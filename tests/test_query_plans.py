@@ -8,11 +8,12 @@ from taxonloom.execution import join_back
 from taxonloom.operators.annotations import annotation_rows
 from taxonloom.operators.species import with_lineage
 from taxonloom.operators.taxonomy import parse_lineages
-from taxonloom.plans.rollup import Rollup
+from taxonloom.plans import harvest
+from taxonloom.plans.rollup import DOCUMENTS, Rollup
 from taxonloom.queries import assemblies, audits, geography, runs, samples, species, taxonomy
 from taxonloom.sources.annotation_files import landed_annotation_lines
 from taxonloom.sources.landing import Landing
-from tests.builders import sample, taxon
+from tests.builders import run, sample, study, taxon
 
 
 @pytest.fixture
@@ -134,3 +135,22 @@ def test_no_task_holds_the_species_of_all_programmes(two_species, plan_of):
     documents = Rollup(in_both, two_species.landing, scope=["programme"]).documents
     assert len(documents.collect()) == 4
     assert not re.search(r"BroadcastHashJoin.*\nLeft keys.*tax_id#", plan_of(documents))
+
+
+def test_an_ingestion_writes_its_documents_without_broadcasting_them(
+    land, plan_of, monkeypatch, tmp_path
+):
+    landing = land(
+        study_registry=[study("ST1", "Census")],
+        sample_archive=[sample("S1")],
+        read_runs=[run("R1")],
+        taxon_xml=[taxon(1)],
+    )
+    plans = {}
+
+    def note_plans(folder, *outputs, **options):
+        plans.update({output.name: plan_of(output.rows) for output in outputs})
+
+    monkeypatch.setattr(harvest, "publish", note_plans)
+    harvest.run_ingestion(landing, landing.read("study_registry"), str(tmp_path / "out"))
+    assert not broadcast_columns(plans[DOCUMENTS]) & {"summary", "records"}
