@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxonloom.execution import join_back
 from taxonloom.operators.annotations import annotation_rows
@@ -13,7 +14,9 @@ from taxonloom.plans.rollup import DOCUMENTS, Rollup
 from taxonloom.queries import assemblies, audits, geography, runs, samples, species, taxonomy
 from taxonloom.sources.annotation_files import landed_annotation_lines
 from taxonloom.sources.landing import Landing
-from tests.builders import run, sample, study, taxon
+from taxonloom.sources.pages import listed_samples, parse_sample_pages
+from taxonloom.workspace import materialize
+from tests.builders import listing, run, sample, study, taxon
 
 
 @pytest.fixture
@@ -154,3 +157,16 @@ def test_an_ingestion_writes_its_documents_without_broadcasting_them(
     monkeypatch.setattr(harvest, "publish", note_plans)
     harvest.run_ingestion(landing, landing.read("study_registry"), str(tmp_path / "out"))
     assert not broadcast_columns(plans[DOCUMENTS]) & {"summary", "records"}
+
+
+def test_a_listing_that_landed_in_one_file_is_shared_among_the_tasks(spark, land):
+    pages_per_core = 100
+    n_pages = pages_per_core * spark.sparkContext.defaultParallelism
+    landed = [listing("ASG", sample(f"S{n}", n), sample("again", n)) for n in range(n_pages)]
+    parsed = materialize(parse_sample_pages(land(api_pages=landed).read("api_pages")))
+    shares = parsed.groupBy(F.spark_partition_id()).agg(F.count_distinct("page_id"))
+    assert max(share for _, share in shares.collect()) < 1.5 * pages_per_core
+
+    kept = listed_samples(parsed).select("accession", "tax_id", "n_seen")
+    expected = [("again", n_pages - 1, n_pages), *((f"S{n}", n, 1) for n in range(n_pages))]
+    assert sorted(kept.collect()) == sorted(expected)
