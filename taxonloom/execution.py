@@ -1,8 +1,9 @@
 """Steps that leave the rows as they are and only change how Spark spends its effort."""
 
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MAX_THREADS = 16
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -60,6 +62,22 @@ def is_narrow(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, n_folders: int) -> Iterator[None]:
+    """Let the block's tasks write their rows as they come, to ``n_folders`` partition folders.
+
+    Spark otherwise sorts all of a task's rows by folder first, and spills what doesn't fit. A task
+    that meets still more folders sorts the rest of its rows.
+    """
+    earlier = spark.conf.get(_OPEN_FILES_SETTING)
+    # Spark goes back to sorting as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(earlier), n_folders + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, earlier)
+
+
 def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps in threads that share the caller's job group and scratch folder.
 

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from taxonloom import files
-from taxonloom.execution import side_by_side
+from taxonloom.execution import side_by_side, unsorted_writes
 from taxonloom.sinks.catalog import register_tables
 from taxonloom.sources.releases import EDITION_PREFIX, Dataset, Release, Stored
 
@@ -159,7 +159,8 @@ class _Draft:
         route, columns = uuid.uuid4().hex, table.rows.drop(REFUSED)
         aside = files.OwnFolder(self._spark, f"{self._next_edition(table.name)}/rows={route}")
         routed = table.rows.selectExpr("*", f"if({REFUSED}, '{route}', 'accepted') AS rows")
-        edition = self._write_edition(Output(table.name, routed.drop(REFUSED)), "rows")
+        with unsorted_writes(self._spark, n_folders=2):
+            edition = self._write_edition(Output(table.name, routed.drop(REFUSED)), "rows")
 
         accepted, refused = f"{edition}/rows=accepted", columns.limit(0)
         if not files.exists(self._spark, accepted):

@@ -5,18 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from taxonloom.execution import join_back
+from taxonloom.execution import join_back, unsorted_writes
 from taxonloom.operators.annotations import annotation_rows
 from taxonloom.operators.species import with_lineage
 from taxonloom.operators.taxonomy import parse_lineages
 from taxonloom.plans import harvest
 from taxonloom.plans.rollup import DOCUMENTS, Rollup
 from taxonloom.queries import assemblies, audits, geography, runs, samples, species, taxonomy
+from taxonloom.sinks.dataset import REFUSED, Output, publish_routed
 from taxonloom.sources.annotation_files import landed_annotation_lines
 from taxonloom.sources.landing import Landing
 from taxonloom.sources.pages import listed_samples, parse_sample_pages
 from taxonloom.workspace import materialize
 from tests.builders import listing, run, sample, study, taxon
+from tests.pacing import rows_awaiting_output
 
 
 @pytest.fixture
@@ -170,3 +172,22 @@ def test_a_listing_that_landed_in_one_file_is_shared_among_the_tasks(spark, land
     kept = listed_samples(parsed).select("accession", "tax_id", "n_seen")
     expected = [("again", n_pages - 1, n_pages), *((f"S{n}", n, 1) for n in range(n_pages))]
     assert sorted(kept.collect()) == sorted(expected)
+
+
+def test_a_routed_table_is_written_while_its_rows_are_still_coming(spark, tmp_path):
+    rows = rows_awaiting_output(spark, tmp_path, 50_000).withColumn(REFUSED, F.expr("id % 10 = 0"))
+    release = publish_routed(str(tmp_path), Output("kept", rows), lambda own: Output("aside", own))
+    assert sorted(row.id for row in release.read("aside").collect()) == list(range(0, 50_000, 10))
+    kept = sorted(row.id for row in release.read("kept").collect())
+    assert kept == [number for number in range(50_000) if number % 10]
+
+
+def test_unsorted_writes_cope_with_more_folders_and_restore_the_session(spark, tmp_path):
+    setting, path = "spark.sql.maxConcurrentOutputFileWriters", str(tmp_path / "rows")
+    earlier = spark.conf.get(setting)
+    rows = spark.range(60, numPartitions=1).selectExpr("id", "int(id % if(id < 30, 2, 6)) AS key")
+    with pytest.raises(InterruptedError), unsorted_writes(spark, n_folders=2):
+        rows.write.option("maxRecordsPerFile", 4).partitionBy("key").parquet(path)
+        raise InterruptedError
+    assert sorted(spark.read.parquet(path).collect()) == rows.collect()
+    assert spark.conf.get(setting) == earlier
